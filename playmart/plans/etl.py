@@ -134,7 +134,7 @@ def resolve_plays(warehouse: Warehouse, events: DataFrame, load: str) -> tuple[D
     numbered = number_rows(
         candidates, SONGPLAYS.key, next_songplay_id(warehouse), accept=star.is_complete_fact()
     )
-    warehouse.append(REFUSED_SONGPLAYS, numbered.rejected, load)
+    warehouse.put(REFUSED_SONGPLAYS, numbered.rejected, load)
     return numbered.rows, numbered.next_number
 
 

@@ -5,6 +5,7 @@ deliveries that those are never read again. Every job here can be repeated after
 """
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from playmart.warehouse.tables import (
     SMALLINT,
     SONGPLAYS,
     SONGS,
+    STAGING_TABLES,
     TIMES,
     TIMESTAMP,
     USERS,
@@ -138,6 +140,17 @@ def apply_deliveries(warehouse: Warehouse, events: DataFrame, song_records: Data
     append_plays(warehouse, events)
 
 
+def load_delivery(warehouse: Warehouse, sources: etl.Sources, day: date) -> None:
+    """The daily job: stage the JSON files delivered on ``day``, and apply them to the star."""
+    load = f"delivery-{day}"
+    etl.Run(warehouse, load).load_staging(sources)
+    events, song_records = (
+        warehouse.read_load(table, load).withColumn("delivery_date", F.lit(day))
+        for table in STAGING_TABLES
+    )
+    apply_deliveries(warehouse, events, song_records)
+
+
 def days_touched(warehouse: Warehouse, run_no: int) -> DataFrame:
     """Each play day's rows before and after a run, and whether the run created or restated it."""
     days = (

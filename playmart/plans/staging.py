@@ -25,10 +25,7 @@ def admit(
     checked = json_files.check_records(records, feed)
     bad_records = checked.where(json_records.is_bad()).count()
     if bad_records:
-        # A second attempt at the load replaces the findings of the first.
-        findings = f"{load}-{feed.source}"
-        warehouse.write(LOAD_ERRORS, json_files.located_errors(checked, feed), findings)
-        warehouse.commit(LOAD_ERRORS, findings, rows=bad_records)
+        warehouse.put(LOAD_ERRORS, json_files.located_errors(checked, feed), f"{load}-{feed.source}")
     if max_errors is not None and bad_records > max_errors:
         raise LoadError(
             f"{feed.source}: {bad_records} bad records, but {max_errors} allowed; "

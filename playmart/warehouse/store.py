@@ -52,6 +52,14 @@ class Warehouse:
         """A new, empty warehouse in the shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str) -> "Warehouse":
+        """Open a warehouse for reading, so that a mistyped location is not taken for empty."""
+        warehouse = cls(spark, location)
+        if not any(map(warehouse.exists, CORE_TABLES)):
+            raise ValueError(f"there is no warehouse in {location}")
+        return warehouse
+
     def path(self, table: Table) -> str:
         return f"{self.location}/{table.name}"
 
@@ -82,6 +90,9 @@ class Warehouse:
         """The committed rows of ``table``; none if it was never written."""
         return self.read_with_loads(table).drop(LOAD)
 
+    def read_load(self, table: Table, load: str) -> DataFrame:
+        return self.read_with_loads(table).where(F.col(LOAD) == load).drop(LOAD)
+
     def read_with_loads(self, table: Table) -> DataFrame:
         """The committed rows of ``table``, each with the name of its ``load``."""
         if all(name[0] in "._" for name in notes.list_folder(self.spark, self.path(table))):
@@ -113,8 +124,12 @@ class Warehouse:
         """Add ``rows``, matched to the columns by name. A named load is added only once."""
         load = load or self.next_load(table, "append")
         if not self.is_committed(table, load):
-            self.write(table, rows, load)
-            self.commit(table, load, **facts)
+            self.put(table, rows, load, **facts)
+
+    def put(self, table: Table, rows: DataFrame, load: str, **facts) -> None:
+        """Write and commit a load, in place of any earlier one of that name."""
+        self.write(table, rows, load)
+        self.commit(table, load, **facts)
 
     def refresh(self, table: Table, rows: DataFrame) -> None:
         """Overwrite a table that can be derived again from others if the write is stopped.
