@@ -26,7 +26,7 @@ def _text_records(names: Sequence[str]) -> T.ArrayType:
 
 
 def parse_object(body: Column, keys: Sequence[str]) -> Column:
-    """Parse ``body`` for use with ``is_one_object`` and ``value_at``.
+    """Parse ``body`` for use with ``is_one_object`` and ``values_of``.
 
     ``from_json`` ignores whatever follows the first value. The body is therefore parsed as the
     first item of an array that ends in a marker, which is reached only if nothing is in between.
@@ -41,41 +41,46 @@ def is_one_object(parsed: Column) -> Column:
     return F.get(parsed, 0).isNotNull() & F.get(parsed, 1).end.isNotNull() & (F.size(parsed) == 2)
 
 
-def value_at(parsed: Column, key_no: int) -> Column:
-    """The value of the key at place ``key_no``, as text."""
-    return F.get(parsed, 0)[f"key_{key_no}"]
+def values_of(parsed: Column, keys: Sequence[str]) -> dict[str, Column]:
+    """The value of each key that was given to ``parse_object``, as text."""
+    record = F.get(parsed, 0)
+    return {key: record[f"key_{n}"] for n, key in enumerate(keys)}
 
 
-def to_type(text: Column, data_type: T.DataType) -> Column:
-    """Convert a quoted or bare number; null if it is none or does not fit ``data_type``.
+def real_number(text: Column) -> Column:
+    """A quoted or bare number as a finite double; null for anything else."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(NUMBER) & (F.abs(number) < float("inf")), number)
 
-    Timestamps are read from whole epoch milliseconds.
-    """
-    if isinstance(data_type, T.DoubleType):
-        number = text.try_cast("double")
-        value = F.when(F.abs(number) < float("inf"), number)
-    elif isinstance(data_type, T.TimestampNTZType):
-        in_range = text.try_cast("double").between(MIN_MILLIS, MAX_MILLIS)
-        value = F.when(in_range, from_epoch_millis(_whole_number(text)))
-    else:
-        value = _whole_number(text).try_cast(data_type)
-    return F.when(text.rlike(NUMBER), value)
-
-
-def _whole_number(text: Column) -> Column:
-    """Digits as they stand, or a form like ``5.0`` or ``1e3`` that a double holds exactly."""
+
+def whole_number(text: Column) -> Column:
+    """Digits as a bigint, or a form like ``5.0`` or ``1e3`` that a double holds exactly."""
     number = text.try_cast("double")
     is_exact = (number == F.rint(number)) & (F.abs(number) < 2**53)
-    return F.coalesce(text.try_cast("bigint"), F.when(is_exact, number.try_cast("bigint")))
+    return F.when(text.rlike(r"\A[+-]?\d++\z"), text.try_cast("bigint")).when(
+        text.rlike(NUMBER) & is_exact, number.try_cast("bigint")
+    )
 
 
-def to_text(text: Column, body: Column) -> Column:
+def plain_text(text: Column, body: Column) -> Column:
     """Keep text as it is, but write a bare whole number such as ``1540919166796.0`` in digits.
 
     The parser hands such numbers over in floating-point notation; ``body`` tells them from
     quoted text that looks the same.
     """
-    is_bare_float = text.rlike(r"\A-?\d++\.(?:0|\d++E\d++)\z") & ~body.contains(
-        F.concat(F.lit('"'), text, F.lit('"'))
+    is_bare_float = (
+        text.between("-", ":")
+        & text.rlike(r"\A-?\d++\.(?:0|\d++E\d++)\z")
+        & ~body.contains(F.concat(F.lit('"'), text, F.lit('"')))
     )
-    return F.coalesce(F.when(is_bare_float, _whole_number(text).cast("string")), text)
+    return F.coalesce(F.when(is_bare_float, whole_number(text).cast("string")), text)
+
+
+def fit(value: Column, data_type: T.DataType) -> Column:
+    """Give a converted value its column's type, or null if it is out of range.
+
+    A timestamp is taken from whole epoch milliseconds.
+    """
+    if isinstance(data_type, T.TimestampNTZType):
+        return F.when(value.between(MIN_MILLIS, MAX_MILLIS), from_epoch_millis(value))
+    return value.try_cast(data_type)

@@ -1,20 +1,17 @@
 """Normal forms of names and titles, and the parts of a user agent."""
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark ships this library for its collations, but has no function for normal forms.
+_NORMALIZER = "com.ibm.icu.text.Normalizer"
+
 
 def comparable(text: Column) -> Column:
     """Unicode NFC, lower case, single spaces between words and none around them."""
-
-    @F.pandas_udf("string")
-    def composed(values: pd.Series) -> pd.Series:
-        return values.str.normalize("NFC")
-
-    # ASCII is already composed, so only the other values travel to Python.
-    non_ascii = F.when(F.octet_length(text) > F.length(text), text)
-    lowered = F.lower(F.coalesce(composed(non_ascii), text))
+    composed = F.java_method(F.lit(_NORMALIZER), F.lit("compose"), text, F.lit(False))
+    has_non_ascii = F.octet_length(text) > F.length(text)
+    lowered = F.lower(F.when(has_non_ascii, composed).otherwise(text))
     return F.trim(F.regexp_replace(lowered, " +", " "))
 
 

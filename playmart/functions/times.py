@@ -50,8 +50,10 @@ def epoch_micros(ts: Column | str) -> Column:
     return micros_between(_epoch(), ts)
 
 
-def hour_start(ts: Column | str) -> Column:
-    return F.timestamp_add("HOUR", F.hour(ts), F.to_date(ts).cast("timestamp_ntz"))
+def hour_start(ts: Column | str, every: int = 1) -> Column:
+    """The start of the clock hour of ``ts``, or of its block of ``every`` hours in the day."""
+    hour = F.hour(ts) - F.hour(ts) % every
+    return F.timestamp_add("HOUR", hour, F.to_date(ts).cast("timestamp_ntz"))
 
 
 def week_start(ts: Column | str) -> Column:

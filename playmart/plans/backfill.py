@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.calendar import distinct_dates
 from playmart.operators.joins import lookup, union_all
-from playmart.operators.numbering import number_rows, repeat_rows
+from playmart.operators.numbering import Numbered, number_rows, repeat_rows
 from playmart.operators.ordered import with_running_totals
 from playmart.plans import etl, incremental, star
-from playmart.plans.incremental import DAILY_SONGPLAYS
-from playmart.session import materialize
-from playmart.warehouse.store import Warehouse, folder_columns
+from playmart.session import in_parallel, materialize, scratch_table
+from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import ARTISTS, FACT_COLUMNS, SONGPLAYS, SONGS
 
 IDS_PER_BLOCK = 1_000_000
@@ -19,58 +19,52 @@ def backfill(warehouse: Warehouse, events: DataFrame, song_records: DataFrame) -
     """Merge new ``song_records`` and make the fact what ``events`` give against the new catalog.
 
     ``events`` are the deliveries that the fact holds. Only plays that name a changed artist or a
-    new song are resolved again. Rows that stay keep their ids, and no id is used twice. The
-    catalog is merged last and the fact is compared with its target, so a stopped backfill can
-    simply be run again.
+    new song are resolved again, and only days that lose rows are rewritten. Rows that stay keep
+    their ids, and no id is used twice. The fact is compared with its target and changed in one
+    commit, and the catalog is merged last, so a stopped backfill can simply be run again.
 
     Returns each fact row whose number of copies changed, with ``rows_before`` and ``rows_after``.
     """
-    incremental.require_incremental(warehouse, SONGPLAYS)
-    artists = materialize(star.credited_artists(incremental.leaders_with(warehouse, song_records)))
-    new_songs = incremental.unknown_songs(warehouse, song_records).select(SONGS.columns)
-    moments = materialize(_affected_moments(events, warehouse.read(ARTISTS), artists, new_songs))
+    artists, new_songs = in_parallel(
+        warehouse.spark,
+        lambda: scratch_table(
+            star.credited_artists(incremental.leaders_with(warehouse, song_records))
+        ),
+        lambda: scratch_table(
+            incremental.unknown_songs(warehouse, song_records).select(SONGS.columns)
+        ),
+    )
+    names = scratch_table(_changed_names(warehouse.read(ARTISTS), artists))
+    moments = scratch_table(_affected_moments(events, names, new_songs))
 
     songs = warehouse.read(SONGS).unionByName(new_songs)
     replayed = events.join(moments, ["userid", "ts"], "left_semi")
     wanted = star.fact_candidates(replayed, artists, songs).where(star.is_complete_fact())
-    fact = warehouse.read_for_update(DAILY_SONGPLAYS)
-    fact_moments = moments.select(star.user_id(), F.col("ts").alias("songplay_timestamp"))
-    stored = materialize(fact.join(fact_moments, fact_moments.columns, "left_semi"))
-    changes = materialize(_count_differences(stored, wanted))
+    as_in_fact = moments.select(star.user_id(), F.col("ts").alias("songplay_timestamp"))
+    stored = warehouse.read(SONGPLAYS).join(as_in_fact, as_in_fact.columns, "left_semi")
 
-    _delete_lost(warehouse, fact, stored, changes)
-    _insert_gained(warehouse, changes)
+    changes = correct_fact(warehouse, materialize(stored), wanted)
     incremental.merge_catalog(warehouse, song_records)
     return changes
 
 
-def _affected_moments(
-    events: DataFrame, old_artists: DataFrame, new_artists: DataFrame, new_songs: DataFrame
-) -> DataFrame:
-    """User and time of the plays whose matches may change: all that a fact row keeps of a play."""
-    moves = union_all(
-        rows.select(F.col("name").alias("artist"), "artist_id", F.lit(sign).alias("sign"))
-        for rows, sign in ((old_artists, -1), (new_artists, 1))
-    )
-    names = (
-        moves.groupBy("artist", "artist_id")
-        .agg((F.sum("sign") != 0).alias("artist_changed"))
-        .where("artist_changed")
-        .select("artist", "artist_changed")
-        .distinct()
+def correct_fact(warehouse: Warehouse, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Insert and delete fact rows so that its part ``stored`` becomes ``wanted``, ids aside."""
+    changes = materialize(count_differences(stored, wanted))
+    lost, gained = in_parallel(
+        warehouse.spark,
+        lambda: scratch_table(_surplus_copies(stored, changes)),
+        lambda: _missing_copies(changes, etl.next_songplay_id(warehouse)),
     )
-    titles = new_songs.select(
-        F.col("title").alias("song"),
-        F.col("duration").alias("length"),
-        F.lit(True).alias("song_added"),
-    ).distinct()
-    flagged = lookup(star.plays(events, "userid", "ts"), names, ["artist"], "left")
-    flagged = lookup(flagged, titles, ["song", "length"], "left")
-    affected = flagged.where(F.col("artist_changed") | F.col("song_added"))
-    return affected.select("userid", "ts").distinct()
-
-
-def _count_differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    days = {str(day) for day in distinct_dates(lost, "play_date")}
+    kept = warehouse.read_periods(SONGPLAYS, days).join(lost, SONGPLAYS.key, "left_anti")
+    corrected = kept.unionByName(gained.rows)
+    warehouse.restate(SONGPLAYS, corrected, periods=days, next_id=gained.next_number)
+    return changes
+
+
+def count_differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The fact rows of which ``stored`` and ``wanted`` hold different numbers."""
     is_stored = F.col(SONGPLAYS.key).isNotNull()
     return (
         union_all([stored, wanted])
@@ -80,33 +74,44 @@ def _count_differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _delete_lost(
-    warehouse: Warehouse, fact: DataFrame, stored: DataFrame, changes: DataFrame
-) -> None:
-    """Rewrite the folders that hold surplus copies; the copies with the lowest ids stay."""
+def _changed_names(old_artists: DataFrame, new_artists: DataFrame) -> DataFrame:
+    """Each ``artist`` name that now leads to other ids, or to another number of rows."""
+    moves = union_all(
+        rows.select(F.col("name").alias("artist"), "artist_id", F.lit(sign).alias("sign"))
+        for rows, sign in ((old_artists, -1), (new_artists, 1))
+    )
+    balances = moves.groupBy("artist", "artist_id").agg(F.sum("sign").alias("balance"))
+    return balances.where("balance != 0").select("artist").distinct()
+
+
+def _affected_moments(events: DataFrame, names: DataFrame, new_songs: DataFrame) -> DataFrame:
+    """User and time of the plays whose matches may change: all that a fact row keeps of a play."""
+    titles = new_songs.selectExpr("title AS song", "duration AS length", "true AS song_added")
+    flagged = star.plays(events, "userid", "ts").join(
+        names.withColumn("artist_changed", F.lit(True)), "artist", "left"
+    )
+    return (
+        lookup(flagged, titles.distinct(), ["song", "length"], "left")
+        .where("artist_changed OR song_added")
+        .select("userid", "ts")
+        .distinct()
+    )
+
+
+def _surplus_copies(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Id and day of the rows to delete. Of several copies, those with the lowest ids stay."""
     shrunk = changes.where(F.col("rows_after") < F.col("rows_before"))
     copies = with_running_totals(
-        lookup(stored, shrunk, FACT_COLUMNS),
+        materialize(lookup(stored, shrunk, FACT_COLUMNS)),
         FACT_COLUMNS,
         F.floor(F.col(SONGPLAYS.key) / IDS_PER_BLOCK),
         [SONGPLAYS.key],
         copy_no=F.lit(1),
     )
-    places = folder_columns(DAILY_SONGPLAYS)
     surplus = copies.where(F.col("copy_no") > F.col("rows_after"))
-    lost = materialize(surplus.select(SONGPLAYS.key, *places))
-    folders = lost.select(places).distinct().collect()
-    if folders:
-        days = fact.where(F.col("play_date").isin([day for day, _ in folders]))
-        touched = days.join(lost.select(places).distinct(), places, "left_semi")
-        kept = touched.join(lost, SONGPLAYS.key, "left_anti")
-        warehouse.restate(DAILY_SONGPLAYS, kept, folders=folders)
+    return surplus.select(SONGPLAYS.key, F.to_date("songplay_timestamp").alias("play_date"))
 
 
-def _insert_gained(warehouse: Warehouse, changes: DataFrame) -> None:
+def _missing_copies(changes: DataFrame, first_id: int) -> Numbered:
     gained = repeat_rows(changes, F.col("rows_after") - F.col("rows_before"), "copy_no")
-    first_id = etl.next_songplay_id(warehouse)
-    rows, _, next_id = number_rows(gained.select(*FACT_COLUMNS), SONGPLAYS.key, first_id)
-    if next_id > first_id:
-        load = f"backfill-{first_id}-to-{next_id - 1}"
-        incremental.append_fact_rows(warehouse, rows, load, next_id=next_id)
+    return number_rows(gained.select(*FACT_COLUMNS), SONGPLAYS.key, first_id)

@@ -5,8 +5,9 @@ by which a restart skips it.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import union_all
 from playmart.operators.numbering import number_rows
 from playmart.plans import staging, star
+from playmart.session import in_parallel, running
 from playmart.sources import json_files
 from playmart.sources.json_records import SONG_FEED, Feed, event_feed
 from playmart.sources.path_mapping import PathMapping
@@ -21,8 +23,10 @@ from playmart.warehouse.inventory import row_counts
 from playmart.warehouse.notes import Journal
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import (
+    ARTIST_LEADERS,
     ARTISTS,
     CORE_TABLES,
+    DATED_USERS,
     REFUSED_SONGPLAYS,
     SONGPLAYS,
     SONGS,
@@ -37,6 +41,9 @@ log = logging.getLogger(__name__)
 
 StopCheck = Callable[[Table], bool]
 
+# Writes one table's load, and returns the facts for its receipt.
+Step = Callable[[], dict]
+
 
 class RunStopped(Exception):
     """A run was asked to stop. ``resume`` finishes it."""
@@ -66,8 +73,16 @@ class Run:
     should_stop: StopCheck | None = None
 
     def load_staging(self, sources: Sources) -> None:
-        self._load(event_feed(sources.log_paths), sources.log_folder, sources.max_errors)
-        self._load(SONG_FEED, sources.song_folder, sources.max_errors)
+        def load(feed: Feed, folder: str) -> dict:
+            records = json_files.read_records(self.warehouse.spark.read, folder, feed)
+            return staging.write_load(self.warehouse, feed, records, self.name, sources.max_errors)
+
+        self._do_steps(
+            {
+                STAGING_EVENTS: partial(load, event_feed(sources.log_paths), sources.log_folder),
+                STAGING_SONGS: partial(load, SONG_FEED, sources.song_folder),
+            }
+        )
 
     def transform(self) -> None:
         """Fill the star from all rows of the staging tables."""
@@ -75,31 +90,27 @@ class Run:
 
     def fill_star(self, events: DataFrame, song_records: DataFrame) -> None:
         """Append the four dimensions and then the fact. Nothing stored is merged or removed."""
-        self.fill(USERS, star.users(events))
-        self.fill(SONGS, star.songs(song_records))
-        self.fill(ARTISTS, star.artists(song_records))
-        self.fill(TIMES, star.times(events))
+        self._do_steps(
+            {
+                USERS: lambda: self._write(DATED_USERS, star.dated_users(events)),
+                **self._catalog_steps(song_records),
+                TIMES: lambda: self._write(TIMES, star.times(events)),
+            }
+        )
         self.fill_fact(events)
 
+    def fill_catalog(self, song_records: DataFrame) -> None:
+        """Append only the two dimensions against which plays are resolved."""
+        self._do_steps(self._catalog_steps(song_records))
+
     def fill_fact(self, events: DataFrame) -> None:
-        if self._is_due(SONGPLAYS):
-            rows, next_id = resolve_plays(self.warehouse, events, self.name)
-            self.fill(SONGPLAYS, rows, next_id=next_id)
-
-    def fill(self, table: Table, rows: DataFrame, **facts) -> None:
-        if not self._is_due(table):
-            return
-        self.warehouse.write(table, rows, self.name)
-        if self.should_stop and self.should_stop(table):
-            raise RunStopped(f"{self.name} stopped before committing {table.name}")
-        self.warehouse.commit(table, self.name, attempt=self.attempt, **facts)
-        log.info("%s committed %s", self.name, table.name)
+        self._do_steps({SONGPLAYS: lambda: write_fact(self.warehouse, events, self.name)})
 
     def report(self) -> DataFrame:
         """One row per step: the attempt that committed it, if any, and its table's rows."""
 
         def step(step_no: int, table: Table) -> DataFrame:
-            attempt = self.warehouse.receipts(table).entries().get(self.name, {}).get("attempt")
+            attempt = self.warehouse.receipts(table).note(self.name).get("attempt")
             return row_counts(self.warehouse, [table]).select(
                 F.lit(step_no).alias("step_no"),
                 "table_name",
@@ -109,14 +120,27 @@ class Run:
 
         return union_all(step(step_no, table) for step_no, table in enumerate(CORE_TABLES, 1))
 
-    def _load(self, feed: Feed, folder: str, max_errors: int | None) -> None:
-        if self._is_due(feed.table):
-            records = json_files.read_records(self.warehouse.spark.read, folder, feed)
-            rows = staging.admit(self.warehouse, feed, records, self.name, max_errors)
-            self.fill(feed.table, rows)
+    def _catalog_steps(self, song_records: DataFrame) -> dict[Table, Step]:
+        def write_artists() -> dict:
+            self.warehouse.put(ARTIST_LEADERS, star.artist_leaders(song_records), self.name)
+            leaders = self.warehouse.read_load(ARTIST_LEADERS, self.name)
+            return self._write(ARTISTS, star.credited_artists(leaders))
+
+        return {SONGS: lambda: self._write(SONGS, star.songs(song_records)), ARTISTS: write_artists}
 
-    def _is_due(self, table: Table) -> bool:
-        return not self.warehouse.is_committed(table, self.name)
+    def _write(self, table: Table, rows: DataFrame) -> dict:
+        return self.warehouse.write(table, rows, self.name)
+
+    def _do_steps(self, steps: Mapping[Table, Step]) -> None:
+        """Write the steps that are still due side by side, and commit them in their order."""
+        due = [table for table in steps if not self.warehouse.is_committed(table, self.name)]
+        with running(self.warehouse.spark, *(steps[table] for table in due)) as writes:
+            for table, write in zip(due, writes):
+                facts = write.result()
+                if self.should_stop and self.should_stop(table):
+                    raise RunStopped(f"{self.name} stopped before committing {table.name}")
+                self.warehouse.commit(table, self.name, attempt=self.attempt, **facts)
+                log.info("%s committed %d rows to %s", self.name, facts["rows"], table.name)
 
 
 def next_songplay_id(warehouse: Warehouse) -> int:
@@ -124,18 +148,22 @@ def next_songplay_id(warehouse: Warehouse) -> int:
     return warehouse.receipts(SONGPLAYS).latest("next_id", 0)
 
 
-def resolve_plays(warehouse: Warehouse, events: DataFrame, load: str) -> tuple[DataFrame, int]:
-    """Resolve plays against the stored artists and songs, and give them the next free ids.
+def write_fact(warehouse: Warehouse, events: DataFrame, load: str) -> dict:
+    """Resolve plays against the stored artists and songs, and write them with the next free ids.
 
-    Rows that break a not-null rule are reported in the table of refused rows. Returns the others
-    and the ``next_id``, which belongs on the receipt of the load that stores them.
+    Rows that break a not-null rule are reported in the table of refused rows. Returns the facts
+    with which to commit the load.
     """
     candidates = star.fact_candidates(events, warehouse.read(ARTISTS), warehouse.read(SONGS))
-    numbered = number_rows(
+    accepted, rejected, next_id = number_rows(
         candidates, SONGPLAYS.key, next_songplay_id(warehouse), accept=star.is_complete_fact()
     )
-    warehouse.put(REFUSED_SONGPLAYS, numbered.rejected, load)
-    return numbered.rows, numbered.next_number
+    facts, refused = in_parallel(
+        warehouse.spark,
+        lambda: warehouse.write(SONGPLAYS, accepted, load),
+        lambda: warehouse.put(REFUSED_SONGPLAYS, rejected.hint("rebalance"), load),
+    )
+    return {**facts, "next_id": next_id, "refused_rows": refused["rows"]}
 
 
 def run_log(warehouse: Warehouse) -> Journal:

@@ -1,53 +1,35 @@
 """Keep a star current from new deliveries alone, without doubling rows.
 
-The tables carry a few columns beyond the declared ones, which remember enough of earlier
-deliveries that those are never read again. Every job here can be repeated after a stop.
+The dimensions remember enough of earlier deliveries that those are never read again. The jobs
+work on an empty warehouse as on one that a whole run filled, and can be repeated after a stop.
 """
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.calendar import distinct_dates
 from playmart.operators.joins import lookup, union_all
 from playmart.plans import etl, star
+from playmart.session import in_parallel
 from playmart.warehouse.store import LOAD, Warehouse
 from playmart.warehouse.tables import (
+    ARTIST_LEADERS,
     ARTISTS,
-    DATE,
-    DOUBLE,
-    INT,
-    SMALLINT,
+    DATED_SONGS,
+    DATED_USERS,
     SONGPLAYS,
     SONGS,
     STAGING_TABLES,
     TIMES,
-    TIMESTAMP,
-    USERS,
     Table,
 )
 
-DATED_USERS = USERS.with_columns(last_play_ts=TIMESTAMP)
-DATED_SONGS = SONGS.with_columns(first_delivery=DATE)
-ARTIST_LEADERS = Table(
-    "artist_leaders", ARTISTS.with_columns(year=SMALLINT, duration=DOUBLE).schema
-)
-DAILY_SONGPLAYS = replace(
-    SONGPLAYS.with_columns(run_no=INT, play_date=DATE), partitioned_by="play_date"
-)
-
-
-def require_incremental(warehouse: Warehouse, table: Table) -> None:
-    """Refuse a table that a whole run filled, as it lacks the columns that merges rely on."""
-    if set(etl.run_log(warehouse).names()) & set(warehouse.receipts(table).names()):
-        raise ValueError(f"{table.name} was filled by a whole run; reset it before merging into it")
-
 
 def merge_sightings(warehouse: Warehouse, sightings: DataFrame, load: str | None = None) -> None:
-    require_incremental(warehouse, USERS)
-    stored = warehouse.read_for_update(DATED_USERS).drop(LOAD)
-    warehouse.restate(DATED_USERS, star.latest_sightings(stored.unionByName(sightings)), load)
+    merged = star.latest_sightings(warehouse.read(DATED_USERS).unionByName(sightings))
+    warehouse.restate(DATED_USERS, merged, load)
 
 
 def merge_users(warehouse: Warehouse, events: DataFrame) -> None:
@@ -57,8 +39,8 @@ def merge_users(warehouse: Warehouse, events: DataFrame) -> None:
 
 def leaders_with(warehouse: Warehouse, song_records: DataFrame) -> DataFrame:
     """The leading artist credits as they would be after a merge of ``song_records``."""
-    stored = warehouse.read_for_update(ARTIST_LEADERS).drop(LOAD)
-    return star.leading_credits(stored.unionByName(star.artist_credits(song_records)))
+    credits = star.artist_credits(song_records)
+    return star.leading_credits(warehouse.read(ARTIST_LEADERS).unionByName(credits))
 
 
 def merge_artists(warehouse: Warehouse, song_records: DataFrame) -> None:
@@ -67,9 +49,8 @@ def merge_artists(warehouse: Warehouse, song_records: DataFrame) -> None:
     The leaders are a table of their own because they include artists who are absent from the
     dimension, and must stay so when songs of older years arrive.
     """
-    require_incremental(warehouse, ARTISTS)
     warehouse.restate(ARTIST_LEADERS, leaders_with(warehouse, song_records))
-    warehouse.refresh(ARTISTS, star.credited_artists(warehouse.read(ARTIST_LEADERS)))
+    warehouse.restate(ARTISTS, star.credited_artists(warehouse.read(ARTIST_LEADERS)))
 
 
 def first_deliveries(song_records: DataFrame) -> DataFrame:
@@ -83,61 +64,59 @@ def unknown_songs(warehouse: Warehouse, song_records: DataFrame) -> DataFrame:
 
 def merge_songs(warehouse: Warehouse, song_records: DataFrame) -> str:
     """Insert the descriptions that are not stored yet, and return the name of their load."""
-    require_incremental(warehouse, SONGS)
     load = warehouse.next_load(DATED_SONGS, "merge")
     warehouse.append(DATED_SONGS, unknown_songs(warehouse, song_records), load)
     return load
 
 
 def merge_catalog(warehouse: Warehouse, song_records: DataFrame) -> None:
-    merge_songs(warehouse, song_records)
-    merge_artists(warehouse, song_records)
+    in_parallel(
+        warehouse.spark,
+        lambda: merge_songs(warehouse, song_records),
+        lambda: merge_artists(warehouse, song_records),
+    )
 
 
 def merge_times(warehouse: Warehouse, events: DataFrame) -> None:
-    stored = warehouse.read(TIMES).select(TIMES.key)
-    warehouse.append(TIMES, lookup(star.times(events), stored, [TIMES.key], "left_anti"))
-
+    """Insert the moments that are not stored yet. Only the days concerned are compared."""
+    moments = star.times(events)
+    if warehouse.folders(TIMES):
+        day = F.to_date(TIMES.key)
+        is_concerned = day.isin(distinct_dates(events, F.to_date("ts"))) | day.isNull()
+        stored = warehouse.read(TIMES).where(is_concerned).select(TIMES.key)
+        moments = lookup(moments, stored, [TIMES.key], "left_anti")
+    warehouse.append(TIMES, moments)
 
-def _next_run_no(warehouse: Warehouse) -> int:
-    return warehouse.receipts(DAILY_SONGPLAYS).latest("run_no", 0) + 1
 
-
-def append_fact_rows(warehouse: Warehouse, rows: DataFrame, load: str, **facts) -> None:
-    """Store keyed fact rows as the next run, adding files only to the days on which they fall."""
-    run_no = _next_run_no(warehouse)
-    dated = rows.withColumns(
-        {"run_no": F.lit(run_no), "play_date": F.to_date("songplay_timestamp")}
-    )
-    warehouse.append(DAILY_SONGPLAYS, dated, load, run_no=run_no, **facts)
-
-
-def append_plays(warehouse: Warehouse, events: DataFrame) -> None:
-    """Add the plays of those deliveries that the fact does not hold yet.
+def append_plays(warehouse: Warehouse, events: DataFrame) -> str | None:
+    """Add the plays of those deliveries that the fact does not hold yet; return their load.
 
     Plays may rightly repeat, so rows cannot tell whether a delivery was applied. The receipts
-    list the delivery dates instead, and each date is applied once, as a whole.
+    list the delivery dates instead, and each date is applied once, as a whole. Files are added
+    only to the days on which the plays fall, however late they come.
     """
-    require_incremental(warehouse, SONGPLAYS)
-    receipts = warehouse.receipts(DAILY_SONGPLAYS).entries().values()
-    applied = {day for receipt in receipts for day in receipt.get("deliveries", ())}
-    offered = (day for (day,) in events.select("delivery_date").distinct().collect())
-    days = sorted(day for day in offered if str(day) not in applied)
+    receipts = warehouse.receipts(SONGPLAYS).newest_first()
+    applied = {day for _, receipt in receipts for day in receipt.get("deliveries", ())}
+    days = [day for day in distinct_dates(events, "delivery_date") if str(day) not in applied]
     if not days:
-        warehouse.commit(DAILY_SONGPLAYS, "nothing-new", run_no=_next_run_no(warehouse))
-        return
+        return None
     load = f"deliveries-{days[0]}-to-{days[-1]}"
-    fresh = events.where(F.col("delivery_date").isin(days))
-    rows, next_id = etl.resolve_plays(warehouse, fresh, load)
-    append_fact_rows(warehouse, rows, load, next_id=next_id, deliveries=days)
+    facts = etl.write_fact(warehouse, events.where(F.col("delivery_date").isin(days)), load)
+    warehouse.commit(SONGPLAYS, load, deliveries=days, **facts)
+    return load
 
 
-def apply_deliveries(warehouse: Warehouse, events: DataFrame, song_records: DataFrame) -> None:
-    """Bring the dimensions up to date, then append the new plays. Stored plays stay as they are."""
-    merge_users(warehouse, events)
-    merge_catalog(warehouse, song_records)
-    merge_times(warehouse, events)
-    append_plays(warehouse, events)
+def apply_deliveries(
+    warehouse: Warehouse, events: DataFrame, song_records: DataFrame
+) -> str | None:
+    """Bring the dimensions up to date, then ``append_plays``. Stored plays stay as they are."""
+    in_parallel(
+        warehouse.spark,
+        lambda: merge_users(warehouse, events),
+        lambda: merge_catalog(warehouse, song_records),
+        lambda: merge_times(warehouse, events),
+    )
+    return append_plays(warehouse, events)
 
 
 def load_delivery(warehouse: Warehouse, sources: etl.Sources, day: date) -> None:
@@ -151,14 +130,13 @@ def load_delivery(warehouse: Warehouse, sources: etl.Sources, day: date) -> None
     apply_deliveries(warehouse, events, song_records)
 
 
-def days_touched(warehouse: Warehouse, run_no: int) -> DataFrame:
-    """Each play day's rows before and after a run, and whether the run created or restated it."""
+def days_touched(warehouse: Warehouse, load: str | None) -> DataFrame:
+    """Each play day's rows without and with a load, and whether it created or restated the day."""
     days = (
-        warehouse.read(DAILY_SONGPLAYS)
-        .where(F.col("run_no") <= run_no)
+        warehouse.read_with_folders(SONGPLAYS)
         .groupBy("play_date")
         .agg(
-            F.count_if(F.col("run_no") < run_no).alias("rows_before"),
+            F.count_if(~F.col(LOAD).eqNullSafe(load)).alias("rows_before"),
             F.count("*").alias("rows_after"),
         )
     )

@@ -4,13 +4,14 @@ Each function runs the job for real and returns what the warehouse then holds.
 """
 
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import union_all
 from playmart.plans import etl, staging, star
-from playmart.session import materialize
+from playmart.session import in_parallel
 from playmart.sources import json_records
 from playmart.sources.archive import Archive
 from playmart.sources.json_records import SONG_FEED, Feed
@@ -32,16 +33,20 @@ from playmart.warehouse.tables import (
 
 def _staged_warehouse(archive: Archive) -> Warehouse:
     warehouse = Warehouse.scratch(archive.spark)
-    warehouse.append(STAGING_EVENTS, archive.log_events)
-    warehouse.append(STAGING_SONGS, archive.song_records)
+    in_parallel(
+        archive.spark,
+        lambda: warehouse.append(STAGING_EVENTS, archive.log_events),
+        lambda: warehouse.append(STAGING_SONGS, archive.song_records),
+    )
     return warehouse
 
 
 def _restored_sources(archive: Archive) -> etl.Sources:
     feed = archive.event_feed()
-    return etl.Sources(
-        archive.restore(feed), feed.paths, archive.restore(SONG_FEED), max_errors=None
+    logs, songs = in_parallel(
+        archive.spark, lambda: archive.restore(feed), lambda: archive.restore(SONG_FEED)
     )
+    return etl.Sources(logs, feed.paths, songs, max_errors=None)
 
 
 def _loaded(archive: Archive, feed: Feed) -> DataFrame:
@@ -78,20 +83,18 @@ def load_song_files(spark: SparkSession, folder: str) -> DataFrame:
 def load_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
     """Stage only the daily deliveries that are free of errors, and report on each."""
     archive, warehouse = Archive(spark, folder), Warehouse.scratch(spark)
-    return union_all(
-        staging.load_clean_deliveries(warehouse, feed, archive.raw_records(feed))
-        for feed in (archive.event_feed(), SONG_FEED)
+    loads = (
+        partial(staging.load_clean_deliveries, warehouse, feed, archive.raw_records(feed))
+        for feed in archive.feeds()
     )
+    return union_all(in_parallel(spark, *loads))
 
 
 def load_error_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every record that a load refuses, with its place and the reason."""
     archive = Archive(spark, folder)
-    refused = union_all(
-        json_records.errors(json_records.check(archive.raw_records(feed), feed), feed)
-        for feed in (archive.event_feed(), SONG_FEED)
-    )
-    return stored(LOAD_ERRORS, refused)
+    refused = (json_records.errors(archive.checked(feed), feed) for feed in archive.feeds())
+    return stored(LOAD_ERRORS, union_all(refused))
 
 
 def build_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,8 +120,7 @@ def build_times(spark: SparkSession, folder: str) -> DataFrame:
 def build_songplays(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact: plays resolved against the stored catalog, with a generated key."""
     archive, run = Archive(spark, folder), etl.start_run(Warehouse.scratch(spark))
-    run.fill(SONGS, star.songs(archive.song_records))
-    run.fill(ARTISTS, star.artists(archive.song_records))
+    run.fill_catalog(archive.song_records)
     run.fill_fact(archive.log_events)
     return run.warehouse.read(SONGPLAYS)
 
@@ -143,7 +145,7 @@ def etl_append_run(spark: SparkSession, folder: str) -> DataFrame:
     archive = Archive(spark, folder)
     warehouse = _staged_warehouse(archive)
     etl.start_run(warehouse).transform()
-    first = materialize(inventory.row_counts(warehouse, CORE_TABLES, "rows_after_first"))
+    first = inventory.row_counts(warehouse, CORE_TABLES, "rows_after_first")
     etl.append(warehouse, _restored_sources(archive))
     second = inventory.row_counts(warehouse, CORE_TABLES, "rows_after_second")
     return first.join(second, "table_name")

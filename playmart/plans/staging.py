@@ -1,9 +1,10 @@
 """Loads of JSON records into the staging tables. Nothing is staged before all of it is checked."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from playmart.session import materialize
+from playmart.operators.calendar import distinct_dates
+from playmart.session import materialize, on_all_cores
 from playmart.sources import json_files, json_records
 from playmart.sources.json_records import BLANK, Feed
 from playmart.warehouse.store import Warehouse
@@ -14,49 +15,75 @@ class LoadError(Exception):
     """A load met more bad records than it allows, and staged nothing."""
 
 
-def admit(
+def write_load(
     warehouse: Warehouse, feed: Feed, records: DataFrame, load: str, max_errors: int | None = 0
-) -> DataFrame:
-    """Return the staging rows of records read from files, and quarantine the bad ones.
+) -> dict:
+    """Write the good ones among records read from files, and quarantine the bad ones.
+
+    A single pass checks and writes, and notes which files hold bad records. Only those are read
+    again, to locate the errors. Returns the facts with which to commit the load.
 
     Raises:
         LoadError: More than ``max_errors`` records are bad. ``None`` allows any number.
     """
-    checked = json_files.check_records(records, feed)
-    bad_records = checked.where(json_records.is_bad()).count()
-    if bad_records:
-        warehouse.put(LOAD_ERRORS, json_files.located_errors(checked, feed), f"{load}-{feed.source}")
+    checked, seen = json_records.check(records, feed), Observation()
+    flawed = F.collect_set(F.when(json_records.is_bad(), F.col("file_path")))
+    watched = checked.observe(seen, flawed.alias("flawed_files"))
+    facts = warehouse.write(feed.table, json_records.good_rows(watched, feed), load)
+
+    bad_records = 0
+    if flawed_files := seen.get["flawed_files"]:
+        suspects = checked.where(F.col("file_path").isin(flawed_files))
+        errors = json_files.located_errors(suspects, feed)
+        bad_records = warehouse.put(LOAD_ERRORS, errors, f"{load}-{feed.source}")["rows"]
     if max_errors is not None and bad_records > max_errors:
+        # Without a receipt the rows are invisible; this also frees their space.
+        warehouse.write(feed.table, checked.limit(0), load)
         raise LoadError(
             f"{feed.source}: {bad_records} bad records, but {max_errors} allowed; "
             f"see {warehouse.path(LOAD_ERRORS)}"
         )
-    return json_records.good_rows(checked, feed)
+    return {**facts, "bad_records": bad_records}
+
+
+def load_records(
+    warehouse: Warehouse, feed: Feed, records: DataFrame, load: str, max_errors: int | None = 0
+) -> None:
+    """Append records read from files to the feed's staging table, unless ``load`` already did."""
+    if not warehouse.is_committed(feed.table, load):
+        warehouse.commit(feed.table, load, **write_load(warehouse, feed, records, load, max_errors))
 
 
 def load_folder(warehouse: Warehouse, feed: Feed, folder: str, max_errors: int | None = 0) -> None:
     """Append the records of all files below ``folder`` to the feed's staging table."""
-    load = warehouse.next_load(feed.table, "files")
     records = json_files.read_records(warehouse.spark.read, folder, feed)
-    warehouse.append(feed.table, admit(warehouse, feed, records, load, max_errors), load)
+    load_records(warehouse, feed, records, warehouse.next_load(feed.table, "files"), max_errors)
 
 
 def load_clean_deliveries(warehouse: Warehouse, feed: Feed, records: DataFrame) -> DataFrame:
     """Stage each daily delivery among archived ``records`` wholly, or not at all if it has errors.
 
-    All deliveries are checked in one pass and the clean ones appended in one write, so the cost
+    All deliveries are judged in one pass and the clean ones appended in a second, so the cost
     does not depend on their number. Returns one row per delivery with its counts and its fate.
     """
-    checked = materialize(json_records.check(records, feed))
-    counts = checked.groupBy("delivery_date").agg(
+
+    def records_where(condition):
+        return F.sum(F.when(condition, F.col("records")).otherwise(0))
+
+    checked = json_records.check(on_all_cores(records), feed)
+    tallied = json_records.tally(checked, "delivery_date", "file_path")
+    counts = tallied.groupBy("delivery_date").agg(
         F.count_distinct("file_path").alias("files"),
-        F.count_if(F.col("outcome") != BLANK).alias("records"),
-        F.count_if(json_records.is_bad()).alias("bad_records"),
+        records_where(F.col("outcome") != BLANK).alias("records"),
+        records_where(json_records.is_bad()).alias("bad_records"),
     )
     deliveries = materialize(counts.withColumn("committed", F.col("bad_records") == 0))
-    clean = checked.join(deliveries.where("committed"), "delivery_date", "left_semi")
-    warehouse.append(LOAD_ERRORS, json_records.errors(checked, feed))
-    warehouse.append(feed.table, json_records.good_rows(clean, feed))
+    clean_days = distinct_dates(deliveries.where("committed"), "delivery_date")
+    clean = checked.where(F.col("delivery_date").isin(clean_days))
+
+    load = warehouse.next_load(feed.table, "deliveries")
+    warehouse.put(LOAD_ERRORS, json_records.errors(tallied, feed), f"{load}-{feed.source}")
+    warehouse.append(feed.table, json_records.good_rows(clean, feed), load, deliveries=clean_days)
     return deliveries.select(
         F.lit(feed.source).alias("source"),
         "*",

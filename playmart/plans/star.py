@@ -5,6 +5,7 @@ stay, so a dimension key can repeat, which the audits then show.
 """
 
 from collections.abc import Callable
+from datetime import date
 from functools import cache, reduce
 from operator import and_
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from playmart.functions.times import weekday
 from playmart.operators.ranking import keep_greatest
 from playmart.sources.archive import Archive
-from playmart.warehouse.store import Warehouse
+from playmart.warehouse.store import Folder, Warehouse
 from playmart.warehouse.tables import (
     ARTISTS,
     REQUIRED_FACT_COLUMNS,
@@ -63,9 +64,13 @@ def latest_sightings(sightings: DataFrame) -> DataFrame:
     return keep_greatest(sightings, "user_id", ["last_play_ts"])
 
 
+def dated_users(events: DataFrame) -> DataFrame:
+    """Each user as of their most recent play, with the time of that play."""
+    return latest_sightings(user_sightings(events))
+
+
 def users(events: DataFrame) -> DataFrame:
-    """Each user as of their most recent play."""
-    return latest_sightings(user_sightings(events)).select(USERS.columns)
+    return dated_users(events).select(USERS.columns)
 
 
 def songs(song_records: DataFrame) -> DataFrame:
@@ -93,13 +98,17 @@ def leading_credits(credits: DataFrame) -> DataFrame:
     return keep_greatest(credits, "artist_id", ["year", "duration"])
 
 
+def artist_leaders(song_records: DataFrame) -> DataFrame:
+    return leading_credits(artist_credits(song_records))
+
+
 def credited_artists(leaders: DataFrame) -> DataFrame:
     return leaders.where(all_present("duration")).select(ARTISTS.columns)
 
 
 def artists(song_records: DataFrame) -> DataFrame:
     """Each artist as credited on their longest song of their newest year."""
-    return credited_artists(leading_credits(artist_credits(song_records)))
+    return credited_artists(artist_leaders(song_records))
 
 
 def calendar(moments: DataFrame) -> DataFrame:
@@ -173,8 +182,16 @@ class Star:
         self._read = cache(read)
 
     @classmethod
-    def stored(cls, warehouse: Warehouse) -> "Star":
-        return cls(warehouse.read)
+    def stored(
+        cls, warehouse: Warehouse, first_day: date | None = None, last_day: date | None = None
+    ) -> "Star":
+        """The stored star. Of the fact, only the folders of the given play days are opened."""
+
+        def is_wanted(folder: Folder) -> bool:
+            day = folder.period
+            return day is None or str(first_day or day) <= day <= str(last_day or day)
+
+        return cls(lambda table: warehouse.read(table, is_wanted))
 
     @classmethod
     def derived(cls, events: DataFrame, song_records: DataFrame) -> "Star":
@@ -209,19 +226,22 @@ class Star:
         return self._read(table)
 
     def joined(self) -> DataFrame:
-        """One wide table of plays with all four dimensions; repeated keys multiply rows."""
-        fact = ["songplay_timestamp", "user_id", "user_level", "song_id", "artist_id", "session_id"]
-        dimensions = {
-            "user_id": self.users.selectExpr("user_id", "gender", "level AS current_level"),
-            "song_id": self.songs.selectExpr("song_id", "title", "year AS song_year", "duration"),
-            "artist_id": self.artists.selectExpr(
-                "artist_id", "name AS artist_name", "location AS artist_location"
-            ),
-            "songplay_timestamp": self.times.selectExpr(
-                "start_time AS songplay_timestamp", "hour", "week", "weekday"
-            ),
-        }
-        wide = self.songplays.select(fact)
-        for key, dimension in dimensions.items():
-            wide = wide.join(dimension, key).select(*wide.columns, *dimension.drop(key).columns)
-        return wide
+        """One wide table of plays with all four dimensions; repeated keys multiply rows.
+
+        The times grow with the plays, so they are joined first, while the rows are still narrow.
+        """
+        fact = self.songplays.drop(SONGPLAYS.key, "location", "user_agent")
+        user = self.users.selectExpr("user_id", "gender", "level AS current_level")
+        song = self.songs.selectExpr("song_id", "title", "year AS song_year", "duration")
+        artist = self.artists.selectExpr(
+            "artist_id", "name AS artist_name", "location AS artist_location"
+        )
+        time = self.times.selectExpr("start_time AS songplay_timestamp", "hour", "week", "weekday")
+        columns = (name for part in (fact, user, song, artist, time) for name in part.columns)
+        return (
+            fact.join(time, "songplay_timestamp")
+            .join(user, "user_id")
+            .join(song, "song_id")
+            .join(artist, "artist_id")
+            .select(*dict.fromkeys(columns))
+        )

@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.plans import backfill, history, incremental
-from playmart.plans.incremental import DAILY_SONGPLAYS, DATED_SONGS, DATED_USERS
-from playmart.session import materialize
 from playmart.sources.archive import Archive, split_deliveries
 from playmart.warehouse.store import LOAD, Warehouse, stored
-from playmart.warehouse.tables import ARTISTS, USERS
+from playmart.warehouse.tables import ARTISTS, DATED_SONGS, DATED_USERS, SONGPLAYS, USERS
 
 CUTOFF = "2019-01-01"
 
@@ -21,7 +19,7 @@ def users_upsert(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> Data
     earlier, later = split_deliveries(Archive(spark, folder).log_events, cutoff)
     warehouse = Warehouse.scratch(spark)
     incremental.merge_users(warehouse, earlier)
-    before = materialize(warehouse.read(USERS))
+    before = warehouse.read(USERS)
     incremental.merge_users(warehouse, later)
     return incremental.with_changes(USERS, before, warehouse.read(DATED_USERS))
 
@@ -31,7 +29,7 @@ def artists_upsert(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> Da
     earlier, later = split_deliveries(Archive(spark, folder).song_records, cutoff)
     warehouse = Warehouse.scratch(spark)
     incremental.merge_artists(warehouse, earlier)
-    before = materialize(warehouse.read(ARTISTS))
+    before = warehouse.read(ARTISTS)
     incremental.merge_artists(warehouse, later)
     return incremental.with_changes(ARTISTS, before, warehouse.read(ARTISTS))
 
@@ -42,7 +40,7 @@ def songs_merge(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataF
     warehouse = Warehouse.scratch(spark)
     incremental.merge_songs(warehouse, earlier)
     merge = incremental.merge_songs(warehouse, later)
-    songs = warehouse.read_with_loads(DATED_SONGS)
+    songs = warehouse.read_with_folders(DATED_SONGS)
     return songs.withColumn("inserted", F.col(LOAD) == merge).drop(LOAD)
 
 
@@ -51,11 +49,13 @@ def songplays_incremental_append(
 ) -> DataFrame:
     """Extend a star by later deliveries; return the fact with the run that added each row."""
     archive, warehouse = Archive(spark, folder), Warehouse.scratch(spark)
-    for events, song_records in zip(
+    earlier, later = zip(
         split_deliveries(archive.log_events, cutoff), split_deliveries(archive.song_records, cutoff)
-    ):
-        incremental.apply_deliveries(warehouse, events, song_records)
-    return warehouse.read(DAILY_SONGPLAYS).drop("play_date")
+    )
+    first_load = incremental.apply_deliveries(warehouse, *earlier)
+    incremental.apply_deliveries(warehouse, *later)
+    run_no = F.when(F.col(LOAD) == first_load, 1).otherwise(2).alias("run_no")
+    return warehouse.read_with_folders(SONGPLAYS).select(*SONGPLAYS.columns, run_no)
 
 
 def songplays_catalog_backfill(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
@@ -70,10 +70,10 @@ def songplays_catalog_backfill(spark: SparkSession, folder: str, cutoff: str = C
 def songplays_late_day_restate(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
     """Add later deliveries to a fact kept by play day, and show what happened to each day."""
     archive, warehouse = Archive(spark, folder), Warehouse.scratch(spark)
+    earlier, later = split_deliveries(archive.log_events, cutoff)
     incremental.merge_catalog(warehouse, archive.song_records)
-    for events in split_deliveries(archive.log_events, cutoff):
-        incremental.append_plays(warehouse, events)
-    return incremental.days_touched(warehouse, run_no=2)
+    incremental.append_plays(warehouse, earlier)
+    return incremental.days_touched(warehouse, incremental.append_plays(warehouse, later))
 
 
 def songplays_as_of_catalog(spark: SparkSession, folder: str) -> DataFrame:

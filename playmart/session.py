@@ -1,9 +1,12 @@
-"""The Spark session and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, the shared folder for intermediate results, and concurrent jobs."""
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -30,6 +33,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan before costly work per row, if its splits would leave most cores idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and point checkpoints at it.
 
@@ -39,7 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="playmart-")
     if context.getCheckpointDir() is None:
@@ -56,3 +65,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that the planner knows the true size.
+
+    Use it for the side of a join that is usually small. If it is, it is broadcast before the
+    large side has been shuffled; if not, the join shuffles as usual. The row order is lost.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def running(spark: SparkSession, *jobs: Callable[[], object]) -> Iterator[list[Future]]:
+    """Submit independent jobs together, so that one's last tasks do not leave the cluster idle.
+
+    The block is left only when all of them have ended, even after a failure.
+    """
+    with ThreadPoolExecutor(max(len(jobs), 1)) as threads:
+        yield [threads.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+
+
+def in_parallel(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent jobs together, and return their results in order."""
+    with running(spark, *jobs) as results:
+        return [result.result() for result in results]

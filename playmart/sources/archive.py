@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.session import scratch_folder
+from playmart.session import on_all_cores, scratch_folder
 from playmart.sources import path_mapping
-from playmart.sources.json_records import RECORD_SEPARATOR, SONG_FEED, Feed, event_feed
+from playmart.sources.json_records import RECORD_SEPARATOR, SONG_FEED, Feed, check, event_feed
 from playmart.warehouse.tables import BIGINT, DATE, STAGING_EVENTS, STAGING_SONGS, STRING, schema
 
 LOG_EVENTS = STAGING_EVENTS.with_columns(delivery_date=DATE).schema
@@ -51,9 +51,16 @@ class Archive:
         """The activity-log feed, with the path mapping kept in the table ``log_paths``."""
         return event_feed(path_mapping.from_rows(self._read("log_paths", LOG_PATHS)))
 
+    def feeds(self) -> tuple[Feed, Feed]:
+        return self.event_feed(), SONG_FEED
+
     def raw_records(self, feed: Feed) -> DataFrame:
         return self.song_files if feed.source == SONG_FEED.source else self.log_lines
 
+    def checked(self, feed: Feed) -> DataFrame:
+        """The feed's archived records, typed and judged."""
+        return check(on_all_cores(self.raw_records(feed)), feed)
+
     def restore(self, feed: Feed) -> str:
         """Write the feed's archived JSON back as files, and return the new folder."""
         folder = scratch_folder(self.spark, feed.source)

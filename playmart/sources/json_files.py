@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from playmart.operators.joins import lookup
-from playmart.session import materialize
 from playmart.sources import json_records
 from playmart.sources.json_records import Feed
 
@@ -22,21 +21,19 @@ def read_records(reader: DataFrameReader | DataStreamReader, folder: str, feed:
     )
 
 
-def check_records(records: DataFrame, feed: Feed) -> DataFrame:
-    """Type and judge the output of ``read_records`` once, keeping the order of reading."""
-    in_order = records.withColumn("read_no", F.monotonically_increasing_id())
-    return materialize(json_records.check(in_order, feed))
-
-
 def located_errors(checked: DataFrame, feed: Feed) -> DataFrame:
-    """The bad records in the output of ``check_records``, each with its number in its file.
+    """The bad ones among records that were just read and checked, numbered within their files.
 
     That number is the record's place in its split plus the sizes of the earlier splits, so no
     file has to pass through a single task.
     """
     split = ["file_path", "split_start"]
-    splits = checked.groupBy(split).agg(F.max("read_no").alias("last"), F.count("*").alias("size"))
+    in_order = checked.withColumn("line_no", F.monotonically_increasing_id())
+    tallied = json_records.tally(in_order, *split)
+    splits = tallied.groupBy(split).agg(
+        F.max("last_line_no").alias("last"), F.sum("records").alias("size")
+    )
     lines_so_far = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = splits.select(*split, (lines_so_far - F.col("last")).alias("shift"))
-    bad = lookup(checked.where(json_records.is_bad()), shifts, split)
-    return json_records.errors(bad.withColumn("line_no", F.col("read_no") + F.col("shift")), feed)
+    located = lookup(tallied, shifts, split).withColumn("line_no", F.expr("line_no + shift"))
+    return json_records.errors(located, feed)

@@ -1,5 +1,6 @@
 """Typing and validation of JSON records, one record per row of text."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -7,8 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import json_values
+from playmart.operators.joins import named
+from playmart.session import materialize
 from playmart.sources.path_mapping import PathMapping, by_column_name, split_path
-from playmart.warehouse.tables import LOAD_ERRORS, STAGING_EVENTS, STAGING_SONGS, STRING, Table
+from playmart.warehouse.tables import (
+    DOUBLE,
+    LOAD_ERRORS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    STRING,
+    Table,
+)
 
 GOOD, BLANK, MALFORMED, BAD_VALUE = "good", "blank", "malformed", "bad_value"
 
@@ -38,6 +48,11 @@ class Feed:
                 f"{self.table.name} needs {len(self.table.columns)} paths, not {len(self.paths)}"
             )
 
+    @property
+    def keys(self) -> list[str]:
+        """The top-level JSON keys that the paths read."""
+        return list(dict.fromkeys(split_path(path)[0] for path in self.paths if path))
+
 
 def event_feed(paths: PathMapping) -> Feed:
     """Activity logs: one JSON object per line, mapped to the columns by ``paths``."""
@@ -54,60 +69,79 @@ SONG_FEED = Feed(
 )
 
 
+def _once(expression: Column) -> Column:
+    """Compute ``expression`` once per row: Spark copies no filter through a generator."""
+    return F.explode(F.array(expression))
+
+
 def extract(records: DataFrame, feed: Feed) -> DataFrame:
     """Add each column's value in ``body`` as text, and whether the body ``is_object``."""
     steps = [path and split_path(path) for path in feed.paths]
-    keys = list(dict.fromkeys(step[0] for step in steps if step))
     parsed = F.col("_parsed")
-    is_object = json_values.is_one_object(parsed)
+    values = json_values.values_of(parsed, feed.keys)
 
     def text_at(step: tuple[str, str] | None) -> Column:
         if not step:
             return F.lit(None).cast("string")
         key, below = step
-        text = json_values.value_at(parsed, keys.index(key))
-        return F.get_json_object(text, f"${below}") if below else text
+        return F.get_json_object(values[key], f"${below}") if below else values[key]
 
-    # Filters cannot be pushed through a generator, so the body is parsed exactly once.
-    parse_once = F.explode(F.array(json_values.parse_object(F.col("body"), keys)))
-    return records.withColumn("_parsed", parse_once).select(
+    parse = _once(json_values.parse_object(F.col("body"), feed.keys))
+    return records.withColumn("_parsed", parse).select(
         *records.columns,
-        is_object.alias("is_object"),
+        json_values.is_one_object(parsed).alias("is_object"),
         *(text_at(step).alias(name) for name, step in zip(feed.table.columns, steps)),
     )
 
 
+def _convert(extracted: DataFrame, feed: Feed) -> tuple[DataFrame, dict[str, Column]]:
+    """Convert the extracted texts; return the rows, and the typed value of each column in them.
+
+    The columns of a kind are converted as one array. An expression per column would make the
+    generated code too long for the JVM to compile, and the load twice as slow.
+    """
+    converters = {
+        STRING: lambda text: json_values.plain_text(text, F.col("body")),
+        DOUBLE: json_values.real_number,
+    }
+    kinds = defaultdict(list)
+    for column in feed.table.schema:
+        kinds[converters.get(column.dataType, json_values.whole_number)].append(column)
+
+    arrays, typed = [], {}
+    for n, (convert, columns) in enumerate(kinds.items()):
+        texts = F.array([column.name for column in columns])
+        arrays.append(F.transform(texts, convert).alias(f"kind_{n}"))
+        for place, column in enumerate(columns):
+            value = F.get(f"_converted.kind_{n}", place)
+            typed[column.name] = json_values.fit(value, column.dataType)
+    for name, limit in feed.text_limits.items():
+        typed[name] = F.substring(typed[name], 1, limit)
+    return extracted.withColumn("_converted", _once(F.struct(arrays))), typed
+
+
 def check(records: DataFrame, feed: Feed) -> DataFrame:
     """Type every record and judge it.
 
     Adds the feed's columns, ``outcome`` and, for a bad value, the first refused ``column_name``.
-    Only records that are not good keep their ``body``.
     """
-    body = F.col("body")
-    typed, refusals = {}, []
-    for column in feed.table.schema:
-        name, text = column.name, F.col(column.name)
-        if column.dataType != STRING:
-            typed[name] = json_values.to_type(text, column.dataType)
-            refusals.append(F.when((text != "") & typed[name].isNull(), name))
-        elif name in feed.text_limits:
-            typed[name] = F.substring(json_values.to_text(text, body), 1, feed.text_limits[name])
-        else:
-            typed[name] = json_values.to_text(text, body)
-
+    converted, typed = _convert(extract(records, feed), feed)
+    refusals = [
+        F.when((F.col(column.name) != "") & typed[column.name].isNull(), column.name)
+        for column in feed.table.schema
+        if column.dataType != STRING
+    ]
     first_refused = F.when(F.col("is_object"), F.coalesce(*refusals, F.lit(None).cast("string")))
     outcome = (
         F.when(F.col("column_name").isNotNull(), BAD_VALUE)
         .when(F.col("is_object"), GOOD)
-        .when(json_values.is_blank(body), BLANK)
+        .when(json_values.is_blank(F.col("body")), BLANK)
         .otherwise(MALFORMED)
     )
     return (
-        extract(records, feed)
-        .withColumns({**typed, "column_name": first_refused})
-        .withColumn("outcome", outcome)
-        .withColumn("body", F.when(~is_good(), body))
-        .drop("is_object")
+        converted.withColumn("column_name", _once(first_refused))
+        .withColumns({**typed, "outcome": outcome})
+        .drop("is_object", "_converted")
     )
 
 
@@ -124,8 +158,20 @@ def good_rows(checked: DataFrame, feed: Feed) -> DataFrame:
     return checked.where(is_good()).select(feed.table.columns)
 
 
+def tally(checked: DataFrame, *place: str) -> DataFrame:
+    """Count the ``records`` per ``place`` and outcome, but keep each bad one with its line.
+
+    The result is small unless much is bad, so counts and errors need no second parse.
+    """
+    details = {name: F.when(is_bad(), F.col(name)) for name in ("line_no", "body")}
+    counted = checked.groupBy(*place, "outcome", "column_name", *named(**details)).agg(
+        F.count("*").alias("records"), F.max("line_no").alias("last_line_no")
+    )
+    return materialize(counted)
+
+
 def errors(checked: DataFrame, feed: Feed) -> DataFrame:
-    """The rows of the error table for checked records that carry their file and line."""
+    """The rows of the error table for checked or tallied records with their file and line."""
     return (
         checked.where(is_bad())
         .withColumns({"source": F.lit(feed.source), "reason": F.col("outcome")})

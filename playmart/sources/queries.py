@@ -11,8 +11,7 @@ PLACE = ("file_path", "line_no")
 
 
 def _typed(archive: Archive, feed: Feed) -> DataFrame:
-    checked = json_records.check(archive.raw_records(feed), feed)
-    return checked.where(json_records.is_good()).select(*PLACE, *feed.table.columns)
+    return archive.checked(feed).where(json_records.is_good()).select(*PLACE, *feed.table.columns)
 
 
 def staged_events(spark: SparkSession, folder: str) -> DataFrame:

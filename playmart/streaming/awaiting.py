@@ -6,12 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.times import week_start
 from playmart.operators.joins import union_all
 from playmart.plans import star
+from playmart.session import in_parallel
 from playmart.streaming import runner
 from playmart.warehouse.store import LOAD, Warehouse
-from playmart.warehouse.tables import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, Table, schema
+from playmart.warehouse.tables import (
+    BIGINT,
+    DATE,
+    DOUBLE,
+    INT,
+    STRING,
+    TIMESTAMP,
+    Table,
+    by_week,
+    schema,
+)
 
 MAX_DAYS_WAITED = 7
 
@@ -22,12 +32,12 @@ RESOLVED_PLAYS = Table(
     "resolved_plays", schema(**_PLAY, song_id=STRING, play_delivery=DATE, days_waited=INT)
 )
 HELD_PLAYS = Table(
-    "held_plays",
-    schema(**_PLAY, title=STRING, duration=DOUBLE, play_delivery=DATE, week=DATE),
-    partitioned_by="week",
+    "resolved_plays/_held",
+    schema(**_PLAY, title=STRING, duration=DOUBLE, play_delivery=DATE),
+    partitioned_by=by_week("play_delivery"),
 )
 ARRIVALS = Table(
-    "song_arrivals", schema(song_id=STRING, title=STRING, duration=DOUBLE, arrived=DATE)
+    "resolved_plays/_arrivals", schema(song_id=STRING, title=STRING, duration=DOUBLE, arrived=DATE)
 )
 
 
@@ -54,18 +64,24 @@ def resolve_batch(warehouse: Warehouse, batch: DataFrame, load: str) -> None:
         return
     is_play = F.col("song_id").isNull()
     plays = batch.where(is_play).withColumnRenamed("delivery_date", "play_delivery")
-    warehouse.append(HELD_PLAYS, plays.withColumn("week", week_start("play_delivery")), load)
-    delivered = batch.where(~is_play).groupBy(DESCRIPTION).agg(F.min("delivery_date").alias("arrived"))
-    unseen = delivered.join(warehouse.read(ARRIVALS), DESCRIPTION, "left_anti")
-    warehouse.append(ARRIVALS, unseen, load)
+    delivered = batch.where(~is_play).groupBy(DESCRIPTION)
+    unseen = delivered.agg(F.min("delivery_date").alias("arrived")).join(
+        warehouse.read(ARRIVALS), DESCRIPTION, "left_anti"
+    )
+    in_parallel(
+        warehouse.spark,
+        lambda: warehouse.append(HELD_PLAYS, plays, load),
+        lambda: warehouse.append(ARRIVALS, unseen, load),
+    )
 
-    oldest = F.lit(first_day - timedelta(days=MAX_DAYS_WAITED))
+    oldest = first_day - timedelta(days=MAX_DAYS_WAITED)
+    oldest_week = str(oldest - timedelta(days=oldest.weekday()))
     waiting = (
-        warehouse.read_with_loads(HELD_PLAYS)
-        .where((F.col("week") >= week_start(oldest)) & (F.col("play_delivery") >= oldest))
+        warehouse.read_with_folders(HELD_PLAYS, lambda folder: folder.period >= oldest_week)
+        .where(F.col("play_delivery") >= oldest)
         .withColumnRenamed(LOAD, "play_load")
     )
-    recent = warehouse.read_with_loads(ARRIVALS).where(F.col("arrived") >= first_day)
+    recent = warehouse.read_with_folders(ARRIVALS).where(F.col("arrived") >= first_day)
     matches = (
         waiting.join(recent, ["title", "duration"])
         .withColumn("days_waited", F.datediff("arrived", "play_delivery"))

@@ -4,23 +4,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.times import hour_start, week_start
+from playmart.functions.times import hour_start
 from playmart.plans import star
+from playmart.session import in_parallel
 from playmart.streaming import runner
-from playmart.warehouse.store import LOAD, Warehouse
-from playmart.warehouse.tables import BIGINT, DATE, STAGING_EVENTS, STRING, TIMESTAMP, Table, schema
+from playmart.warehouse.store import Warehouse
+from playmart.warehouse.tables import (
+    BIGINT,
+    DATE,
+    STAGING_EVENTS,
+    STRING,
+    TIMESTAMP,
+    Table,
+    by_week,
+    schema,
+)
 
 MAX_DAYS_LATE = 3
 
 HOURLY_PLAYS = Table(
     "hourly_plays",
-    schema(hour_start=TIMESTAMP, level=STRING, plays=BIGINT, listeners=BIGINT, week=DATE),
-    partitioned_by="week",
+    schema(hour_start=TIMESTAMP, level=STRING, plays=BIGINT, listeners=BIGINT),
+    spread_evenly=True,
 )
 HOURLY_USERS = Table(
-    "hourly_users",
-    schema(hour_start=TIMESTAMP, level=STRING, userid=BIGINT, plays=BIGINT, week=DATE),
-    partitioned_by="week",
+    "hourly_plays/_users",
+    schema(hour_start=TIMESTAMP, level=STRING, userid=BIGINT, plays=BIGINT),
+    partitioned_by=by_week("hour_start"),
 )
 LATE_PLAYS = Table(
     "late_plays",
@@ -28,7 +38,9 @@ LATE_PLAYS = Table(
 ).with_columns(delivery_date=DATE)
 
 
-def keep_counts(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
+def keep_counts(
+    warehouse: Warehouse, events: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep ``HOURLY_PLAYS`` current, and set plays that come too late aside in ``LATE_PLAYS``.
 
     Lateness is judged by each row's own delivery date, so the batches do not affect the result.
@@ -38,23 +50,26 @@ def keep_counts(warehouse: Warehouse, events: DataFrame, every: str | None = Non
 
 
 def count_batch(warehouse: Warehouse, plays: DataFrame, load: str) -> None:
-    """Append who played in which hour, then count again the weeks in which those hours lie."""
+    """Append who played in which hour, then count those hours again."""
     too_late = F.datediff("delivery_date", F.to_date("ts")) > MAX_DAYS_LATE
-    warehouse.append(LATE_PLAYS, plays.where(too_late), load)
-
     by_user = (
         plays.where(~too_late)
         .groupBy(hour_start("ts").alias("hour_start"), "level", "userid")
         .agg(F.count("*").alias("plays"))
-        .withColumn("week", week_start("hour_start"))
     )
-    warehouse.append(HOURLY_USERS, by_user, load)
+    added, _ = in_parallel(
+        warehouse.spark,
+        lambda: warehouse.append(HOURLY_USERS, by_user, load),
+        lambda: warehouse.put(LATE_PLAYS, plays.where(too_late), load),
+    )
 
-    stored = warehouse.read_with_loads(HOURLY_USERS)
-    weeks = stored.where(F.col(LOAD) == load).select("week").distinct().collect()
-    counts = (
-        stored.where(F.col("week").isin([week for (week,) in weeks]))
-        .groupBy("week", "hour_start", "level")
+    # The calendar bounds the number of hours, so they can be broadcast.
+    hours = F.broadcast(warehouse.read_load(HOURLY_USERS, load).select("hour_start").distinct())
+    recounted = (
+        warehouse.read_periods(HOURLY_USERS, added["periods"])
+        .join(hours, "hour_start", "left_semi")
+        .groupBy("hour_start", "level")
         .agg(F.sum("plays").alias("plays"), F.count_distinct("userid").alias("listeners"))
     )
-    warehouse.refresh(HOURLY_PLAYS, counts)
+    unaffected = warehouse.read(HOURLY_PLAYS).join(hours, "hour_start", "left_anti")
+    warehouse.restate(HOURLY_PLAYS, unaffected.unionByName(recounted), load)

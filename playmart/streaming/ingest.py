@@ -17,8 +17,7 @@ def load_files(
     """Stage each JSON file below ``folder`` once. Bad records are quarantined and stop nothing."""
 
     def stage(warehouse: Warehouse, records: DataFrame, load: str) -> None:
-        rows = staging.admit(warehouse, feed, records, load, max_errors=None)
-        warehouse.append(feed.table, rows, load)
+        staging.load_records(warehouse, feed, records, load, max_errors=None)
 
     records = json_files.read_records(warehouse.spark.readStream, folder, feed)
     return runner.start(records, warehouse, feed.table, stage, every)

@@ -5,14 +5,18 @@ Each function returns the table that its job leaves behind.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import star
-from playmart.plans.incremental import DATED_USERS
+from playmart.plans import etl
 from playmart.session import scratch_folder
 from playmart.sources.archive import Archive, write_json_files
 from playmart.streaming import awaiting, dedupe, hourly, ingest, spells, trending
 from playmart.streaming.runner import delivery_waves, replay
 from playmart.warehouse.store import Warehouse
-from playmart.warehouse.tables import ARTISTS, SONGPLAYS, SONGS
+from playmart.warehouse.tables import DATED_USERS, SONGPLAYS
+
+
+def _log(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """All rows of the log, cut down to the columns that a job reads, as a replay copies them."""
+    return Archive(spark, folder).log_events.select("delivery_date", "page", "ts", *columns)
 
 
 def stream_load_event_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,50 +31,56 @@ def stream_load_event_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_songplays(spark: SparkSession, folder: str) -> DataFrame:
     """Append arriving plays to the fact, resolved against a catalog that is stored beforehand."""
-    archive, warehouse = Archive(spark, folder), Warehouse.scratch(spark)
-    warehouse.append(SONGS, star.songs(archive.song_records))
-    warehouse.append(ARTISTS, star.artists(archive.song_records))
-    replay(ingest.append_songplays, warehouse, archive.log_events)
+    warehouse = Warehouse.scratch(spark)
+    etl.start_run(warehouse).fill_catalog(Archive(spark, folder).song_records)
+    listener = ("userid", "level", "sessionid", "location", "useragent")
+    log = _log(spark, folder, *listener, "artist", "song", "length")
+    replay(ingest.append_songplays, warehouse, log)
     return warehouse.read(SONGPLAYS)
 
 
 def stream_users(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the users dimension current, though plays arrive out of order."""
     warehouse = Warehouse.scratch(spark)
-    replay(ingest.keep_users, warehouse, Archive(spark, folder).log_events)
+    log = _log(spark, folder, "userid", "firstname", "lastname", "gender", "level")
+    replay(ingest.keep_users, warehouse, log)
     return warehouse.read(DATED_USERS)
 
 
 def stream_dedupe_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Pass on each play once, however often it is delivered."""
     warehouse = Warehouse.scratch(spark)
-    replay(dedupe.pass_on_once, warehouse, Archive(spark, folder).log_events)
+    log = _log(spark, folder, "userid", "sessionid", "iteminsession", "artist", "song", "length")
+    replay(dedupe.pass_on_once, warehouse, log)
     return warehouse.read(dedupe.UNIQUE_PLAYS)
 
 
 def stream_hourly_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Keep hourly plays and listeners per level, without the plays that come too late."""
     warehouse = Warehouse.scratch(spark)
-    replay(hourly.keep_counts, warehouse, Archive(spark, folder).log_events)
-    return warehouse.read(hourly.HOURLY_PLAYS).drop("week")
+    log = _log(spark, folder, "userid", "sessionid", "iteminsession", "level", "artist", "song")
+    replay(hourly.keep_counts, warehouse, log)
+    return warehouse.read(hourly.HOURLY_PLAYS)
 
 
 def stream_trending_songs(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the lists of the songs that gained most plays against the day before."""
     warehouse = Warehouse.scratch(spark)
-    replay(trending.keep_lists, warehouse, Archive(spark, folder).log_events)
+    replay(trending.keep_lists, warehouse, _log(spark, folder, "artist", "song"))
     return warehouse.read(trending.TRENDING_SONGS)
 
 
 def stream_listening_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each user's spells of listening, split by half an hour of silence."""
     warehouse = Warehouse.scratch(spark)
-    replay(spells.keep_spells, warehouse, Archive(spark, folder).log_events)
-    return warehouse.read(spells.SPELLS).drop("week")
+    replay(spells.keep_spells, warehouse, _log(spark, folder, "userid"))
+    return warehouse.read(spells.SPELLS)
 
 
 def stream_plays_await_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Hold plays and resolve them when their song's metadata arrives within a week."""
-    archive, warehouse = Archive(spark, folder), Warehouse.scratch(spark)
-    replay(awaiting.resolve_plays, warehouse, archive.log_events, archive.song_records)
+    warehouse = Warehouse.scratch(spark)
+    log = _log(spark, folder, "userid", "sessionid", "song", "length")
+    catalog = Archive(spark, folder).song_records.select("delivery_date", *awaiting.DESCRIPTION)
+    replay(awaiting.resolve_plays, warehouse, log, catalog)
     return warehouse.read(awaiting.RESOLVED_PLAYS)

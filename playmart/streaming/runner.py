@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.operators.calendar import distinct_dates
 from playmart.operators.joins import union_all
 from playmart.session import scratch_folder
 from playmart.warehouse.store import Warehouse
@@ -36,6 +37,7 @@ def start(
     one it takes what has landed and stops. Its progress is kept inside the folder of ``table``,
     so that the two are always reset together.
     """
+    warehouse.claim(table)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
@@ -48,8 +50,7 @@ def start(
 
 def delivery_waves(*tables: DataFrame, waves: int = REPLAY_WAVES) -> Iterator[Column]:
     """Conditions that cut the deliveries of ``tables`` into runs of days, earliest first."""
-    dates = union_all(rows.select("delivery_date") for rows in tables).distinct()
-    days = sorted(day for (day,) in dates.collect())
+    days = distinct_dates(union_all(tables), "delivery_date")
     for wave in batched(days, max(1, math.ceil(len(days) / waves))):
         yield F.col("delivery_date").between(wave[0], wave[-1])
 

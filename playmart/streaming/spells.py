@@ -1,28 +1,31 @@
 """Spells of listening: a user's plays, split wherever more than half an hour passes."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.times import week_start
+from playmart.operators.calendar import distinct_dates
 from playmart.operators.ordered import merge_intervals
 from playmart.plans import star
 from playmart.streaming import runner
-from playmart.warehouse.store import CURRENT, LOAD, Warehouse
-from playmart.warehouse.tables import BIGINT, DATE, TIMESTAMP, Table, schema
+from playmart.warehouse.store import Warehouse
+from playmart.warehouse.tables import BIGINT, TIMESTAMP, Table, by_week, schema
 
 SILENCE = timedelta(minutes=30)
 
 SPELLS = Table(
     "listening_spells",
-    schema(userid=BIGINT, spell_start=TIMESTAMP, spell_end=TIMESTAMP, plays=BIGINT, week=DATE),
-    partitioned_by="week",
+    schema(userid=BIGINT, spell_start=TIMESTAMP, spell_end=TIMESTAMP, plays=BIGINT),
+    partitioned_by=by_week("spell_start"),
 )
 
 
-def keep_spells(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
+def keep_spells(
+    warehouse: Warehouse, events: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep ``SPELLS`` current, open spells included. A late play may extend or unite old spells."""
     plays = star.plays(events, "userid", "ts").select("userid", "ts")
     return runner.start(plays, warehouse, SPELLS, merge_batch, every)
@@ -30,26 +33,26 @@ def keep_spells(warehouse: Warehouse, events: DataFrame, every: str | None = Non
 
 def merge_batch(warehouse: Warehouse, plays: DataFrame, load: str) -> None:
     """Merge plays into the stored spells, rewriting only the weeks that they can affect."""
-    stored = warehouse.read_for_update(SPELLS)
-    played = {week for (week,) in plays.select(week_start("ts")).distinct().collect()}
-    weeks = played | _weeks_reaching(stored, played)
-
+    played = distinct_dates(plays, week_start("ts"))
+    weeks = {str(week) for week in (*played, *_weeks_reaching(warehouse, played))}
     instants = plays.selectExpr("userid", "ts AS spell_start", "ts AS spell_end", "1L AS plays")
-    nearby = stored.where(F.col("week").isin(weeks)).select(instants.columns)
-    merged = merge_intervals(
-        nearby.unionByName(instants), "userid", "spell_start", "spell_end", "plays", SILENCE
-    ).withColumns({"week": week_start("spell_start"), LOAD: F.lit(CURRENT)})
-    warehouse.restate(SPELLS, merged, load, folders=[(week, CURRENT) for week in weeks])
+    intervals = warehouse.read_periods(SPELLS, weeks).unionByName(instants)
+    merged = merge_intervals(intervals, "userid", "spell_start", "spell_end", "plays", SILENCE)
+    warehouse.restate(SPELLS, merged, load, periods=weeks)
 
 
-def _weeks_reaching(spells: DataFrame, played: set) -> set:
+def _weeks_reaching(warehouse: Warehouse, played: list[date]) -> list[date]:
     """A spell is filed under its first week, but may touch the week before and any later ones."""
-    reaches = spells.groupBy("week").agg(
-        week_start(F.min("spell_start") - F.lit(SILENCE)),
-        week_start(F.max("spell_end") + F.lit(SILENCE)),
+    reaches = (
+        warehouse.read_with_folders(SPELLS)
+        .groupBy("week")
+        .agg(
+            week_start(F.min("spell_start") - F.lit(SILENCE)),
+            week_start(F.max("spell_end") + F.lit(SILENCE)),
+        )
     )
-    return {
+    return [
         week
         for week, first, last in reaches.collect()
         if any(first <= other <= last for other in played)
-    }
+    ]

@@ -1,39 +1,36 @@
 """The songs that gained most plays over 24 hours, for a window starting every six hours.
 
-Time is counted in six-hour slots since 1970, and a window is named by its first slot.
+Plays are counted per six-hour slot, and a window is the sum of four slots.
 """
 
-from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.times import HOUR, from_epoch_micros, week_start
+from playmart.functions.times import hour_start
 from playmart.operators.ranking import top_k
 from playmart.plans import star
 from playmart.streaming import runner
-from playmart.warehouse.store import LOAD, Warehouse
-from playmart.warehouse.tables import BIGINT, DATE, INT, STRING, TIMESTAMP, Table, schema
+from playmart.warehouse.store import Warehouse
+from playmart.warehouse.tables import BIGINT, INT, STRING, TIMESTAMP, Table, by_week, schema
 
 SLOT_HOURS = 6
 SLOTS_PER_DAY = 24 // SLOT_HOURS
 LIST_SIZE = 10
 
-# Relative to a slot: the windows that hold it, up to 0, and those that are compared with these.
-_WINDOW_OFFSETS = range(1 - SLOTS_PER_DAY, SLOTS_PER_DAY + 1)
-
 TRENDING_SONGS = Table(
     "trending_songs",
     schema(
         window_start=TIMESTAMP, position=INT, artist=STRING, song=STRING, plays=BIGINT, gain=BIGINT
     ),
+    spread_evenly=True,
 )
 SLOT_PLAYS = Table(
-    "slot_plays",
-    schema(slot=INT, artist=STRING, song=STRING, plays=BIGINT, week=DATE),
-    partitioned_by="week",
+    "trending_songs/_slots",
+    schema(slot_start=TIMESTAMP, artist=STRING, song=STRING, plays=BIGINT),
+    partitioned_by=by_week("slot_start"),
 )
 
 
@@ -45,46 +42,43 @@ def keep_lists(warehouse: Warehouse, events: DataFrame, every: str | None = None
 
 def rank_batch(warehouse: Warehouse, plays: DataFrame, load: str) -> None:
     """Append the batch's counts per slot, then rank again only the windows that they affect."""
-    counts = plays.groupBy(
-        _slot("ts").alias("slot"), week_start("ts").alias("week"), "artist", "song"
-    ).agg(F.count("*").alias("plays"))
-    warehouse.append(SLOT_PLAYS, counts, load)
-
-    stored = warehouse.read_with_loads(SLOT_PLAYS)
-    slots = stored.where(F.col(LOAD) == load).select("slot").distinct().collect()
-    windows = {slot + offset for (slot,) in slots for offset in _WINDOW_OFFSETS}
-    lists = warehouse.read_for_update(TRENDING_SONGS).drop(LOAD)
-    unaffected = lists.where(~_slot("window_start").isin(windows))
-    warehouse.restate(TRENDING_SONGS, unaffected.unionByName(_rank(stored, windows)), load)
-
-
-def _slot(ts: str) -> Column:
-    return F.unix_date(F.to_date(ts)) * SLOTS_PER_DAY + (F.hour(ts) / SLOT_HOURS).cast("int")
-
+    counts = plays.groupBy(hour_start("ts", SLOT_HOURS).alias("slot_start"), "artist", "song")
+    added = warehouse.append(SLOT_PLAYS, counts.agg(F.count("*").alias("plays")), load)
+
+    # The calendar bounds the number of windows, so they can be broadcast.
+    slots = warehouse.read_load(SLOT_PLAYS, load).select("slot_start").distinct()
+    windows = F.broadcast(_with_windows(slots).select("window_start"))
+    weeks_around = {
+        str(date.fromisoformat(week) + timedelta(weeks=away))
+        for week in added["periods"]
+        for away in (-1, 0, 1)
+    }
+    ranked = _rank(warehouse.read_periods(SLOT_PLAYS, weeks_around), windows)
+    unaffected = warehouse.read(TRENDING_SONGS).join(windows, "window_start", "left_anti")
+    warehouse.restate(TRENDING_SONGS, unaffected.unionByName(ranked), load)
+
+
+def _with_windows(slots: DataFrame) -> DataFrame:
+    """Repeat each slot for the windows that it ``is_inside``, and for those a day after them."""
+    offset = F.explode(F.sequence(F.lit(1 - SLOTS_PER_DAY), F.lit(SLOTS_PER_DAY)))
+    window_start = F.timestamp_add("HOUR", F.col("offset") * SLOT_HOURS, "slot_start")
+    return slots.withColumn("offset", offset).withColumns(
+        {"window_start": window_start, "is_inside": F.col("offset") <= 0}
+    )
 
-def _week_of(slot: int) -> date:
-    day = date(1970, 1, 1) + timedelta(days=slot // SLOTS_PER_DAY)
-    return day - timedelta(days=day.weekday())
 
+def _rank(slot_plays: DataFrame, windows: DataFrame) -> DataFrame:
+    def plays_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("plays")).otherwise(0))
 
-def _rank(slot_plays: DataFrame, windows: Collection[int]) -> DataFrame:
-    weeks = {_week_of(window - offset) for window in windows for offset in _WINDOW_OFFSETS}
-    is_inside = F.col("offset") <= 0
+    # A song has few slots. Shuffling them before they are repeated moves an eighth of the rows.
+    by_song = slot_plays.repartition("artist", "song")
+    now, day_before = plays_where(F.col("is_inside")), plays_where(~F.col("is_inside"))
     gains = (
-        slot_plays.where(F.col("week").isin(weeks))
-        .withColumn("offset", F.explode(F.lit(list(_WINDOW_OFFSETS))))
-        .withColumn("window", F.col("slot") + F.col("offset"))
-        .where(F.col("window").isin(windows))
-        .groupBy("window", "artist", "song")
-        .agg(
-            F.sum(F.when(is_inside, F.col("plays"))).alias("plays"),
-            F.sum(F.when(is_inside, F.col("plays")).otherwise(-F.col("plays"))).alias("gain"),
-        )
+        _with_windows(by_song)
+        .join(windows, "window_start", "left_semi")
+        .groupBy("window_start", "artist", "song")
+        .agg(now.alias("plays"), (now - day_before).alias("gain"))
         .where("gain > 0")
     )
-    window_start = from_epoch_micros(F.col("window") * (SLOT_HOURS * HOUR))
-    return (
-        top_k(gains, ["window"], [F.desc("gain"), "artist", "song"], LIST_SIZE)
-        .withColumn("window_start", window_start)
-        .select(TRENDING_SONGS.columns)
-    )
+    return top_k(gains, ["window_start"], [F.desc("gain"), "artist", "song"], LIST_SIZE)

@@ -1,12 +1,14 @@
 """Reports on what a warehouse holds."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import union_all
-from playmart.warehouse.store import LOAD, Warehouse
+from playmart.session import in_parallel
+from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import Table
 
 
@@ -36,16 +38,19 @@ def stored_columns(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     """One row per column of each table as its files have it, with the table's row count."""
 
     def describe(table: Table) -> DataFrame:
-        found = warehouse.spark.read.parquet(warehouse.path(table)).drop(LOAD).dtypes
-        columns = [
-            F.struct(
-                F.lit(number).alias("column_no"),
-                F.lit(name).alias("column_name"),
-                F.lit(data_type).alias("data_type"),
+        any_folder = next(iter(warehouse.folders(table)), None)
+        found = warehouse.spark.read.parquet(warehouse.path(table, any_folder)).dtypes
+        columns = F.posexplode(F.lit([list(column) for column in found]))
+        return (
+            row_counts(warehouse, [table])
+            .select("*", columns)
+            .selectExpr(
+                "table_name",
+                "pos + 1 AS column_no",
+                "col[0] AS column_name",
+                "col[1] AS data_type",
+                "row_count",
             )
-            for number, (name, data_type) in enumerate(found, 1)
-        ]
-        counted = row_counts(warehouse, [table])
-        return counted.select("table_name", F.inline(F.array(columns)), "row_count")
+        )
 
-    return union_all(map(describe, tables))
+    return union_all(in_parallel(warehouse.spark, *(partial(describe, table) for table in tables)))

@@ -2,12 +2,13 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -66,14 +67,18 @@ class Journal:
     def names(self) -> list[str]:
         return [self._name(file) for file in self._files()]
 
-    def entries(self) -> dict[str, dict]:
-        """The newest note under each name."""
-        return {self._name(file): self._read(file) for file in self._files()}
+    def newest_first(self) -> Iterator[tuple[str, dict]]:
+        """Each note with its name. A note is read only when the iteration reaches it."""
+        return ((self._name(file), self._read(file)) for file in reversed(self._files()))
+
+    def note(self, name: str) -> dict:
+        """The newest note under ``name``; empty if there is none."""
+        files = [file for file in self._files() if self._name(file) == name]
+        return self._read(files[-1]) if files else {}
 
     def latest(self, fact: str, default=None):
         """The value of ``fact`` in the newest note that states it."""
-        notes = (self._read(file) for file in reversed(self._files()))
-        return next((note[fact] for note in notes if fact in note), default)
+        return next((note[fact] for _, note in self.newest_first() if fact in note), default)
 
     def add(self, name: str, **facts) -> None:
         number = len(self._files()) + 1

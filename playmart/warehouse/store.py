@@ -1,34 +1,48 @@
-"""Tables as plain Parquet folders, written so that any job can be stopped and run again.
+"""Tables as Parquet folders, written so that any job can be stopped and run again.
 
-Every append goes into a folder of its own, ``load=<name>``, and counts only once a receipt for
-it stands in the table's ``_loads`` folder. A stopped append is thus invisible, and its next
-attempt overwrites it. Each table has one writer at a time.
+Each write is a named load with a folder of its own::
+
+    <location>/users/load=run-1/
+    <location>/songplays/play_date=2018-11-22/load=run-1/
+
+A load counts only once a receipt for it stands in the table's ``_loads`` folder. A stopped write
+is thus invisible, and its next attempt overwrites it. A receipt can also say that its load takes
+the place of earlier ones, so a reader sees a restated table either before or after, never in
+between. Each table has one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+import threading
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.session import scratch_folder
+from playmart.session import in_parallel, scratch_folder
 from playmart.warehouse import notes
-from playmart.warehouse.tables import CORE_TABLES, STRING, Table
+from playmart.warehouse.tables import CORE_TABLES, DATE, STRING, Table
 
 LOAD = "load"
+EVERYTHING = "everything"
+
+# Spark's folder name for a null partition value.
+_NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
-# The one load of a table that is restated in place rather than appended to.
-CURRENT = "current"
 
+class Folder(NamedTuple):
+    """The files that one load wrote for one period, which is an ISO date or ``None``."""
 
-def folder_columns(table: Table) -> list[str]:
-    return [table.partitioned_by, LOAD] if table.partitioned_by else [LOAD]
+    load: str
+    period: str | None
 
 
 def arrange(table: Table, rows: DataFrame) -> DataFrame:
     """Partition and sort ``rows`` as the files of ``table`` should hold them."""
-    if table.partitioned_by:
-        return rows.hint("rebalance", table.partitioned_by)
+    if periods := table.partitioned_by:
+        # Unlike a repartition, a rebalance cuts an oversized period into several files.
+        return rows.withColumn(periods.name, periods.of_row()).hint("rebalance", periods.name)
     if table.sorted_by:
         # The hash lets the rows of one oversized key run on into the next file.
         ranges = rows.repartitionByRange(table.sorted_by, F.xxhash64(*table.columns))
@@ -46,6 +60,7 @@ class Warehouse:
             raise ValueError("a warehouse needs a folder of its own")
         self.spark = spark
         self.location = location.rstrip("/")
+        self._claiming = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -60,12 +75,50 @@ class Warehouse:
             raise ValueError(f"there is no warehouse in {location}")
         return warehouse
 
-    def path(self, table: Table) -> str:
-        return f"{self.location}/{table.name}"
+    def path(self, table: Table, folder: Folder | None = None) -> str:
+        root = f"{self.location}/{table.name}"
+        if folder is None:
+            return root
+        period = f"/{table.partitioned_by.name}={folder.period}" if table.partitioned_by else ""
+        return f"{root}{period}/{LOAD}={folder.load}"
 
     def exists(self, table: Table) -> bool:
         return notes.exists(self.spark, self.path(table))
 
+    def claim(self, table: Table) -> None:
+        """Mark the folder of ``table`` as this warehouse's own, before anything is put there.
+
+        Raises:
+            ValueError: Something else made that folder, so it must not be overwritten.
+        """
+        name = table.name.partition("/")[0]
+        folder, mark = f"{self.location}/{name}", f"{self.location}/_tables/{name}.json"
+        with self._claiming:
+            if notes.exists(self.spark, mark):
+                return
+            if notes.exists(self.spark, folder):
+                raise ValueError(f"{folder} exists, but is not a table of this warehouse")
+            notes.write_note(self.spark, mark, {"table": name})
+
+    def create(self, tables: Sequence[Table] = CORE_TABLES) -> None:
+        """Create those of ``tables`` that are missing, empty and with their declared schemas."""
+        self._write_empty(tables, mode="ignore")
+
+    def reset(self, tables: Sequence[Table] = CORE_TABLES) -> None:
+        """Drop each of ``tables`` with its data and receipts, and create it anew."""
+        self._write_empty(tables, mode="overwrite")
+
+    def _write_empty(self, tables: Sequence[Table], mode: str) -> None:
+        for table in tables:
+            self.claim(table)
+        writes = (
+            partial(self._no_rows(table).write.parquet, self.path(table), mode) for table in tables
+        )
+        in_parallel(self.spark, *writes)
+
+    def _no_rows(self, table: Table) -> DataFrame:
+        return self.spark.range(0).select().to(table.schema)
+
     def receipts(self, table: Table) -> notes.Journal:
         return notes.Journal(self.spark, f"{self.path(table)}/_loads")
 
@@ -76,126 +129,110 @@ class Warehouse:
         """An unused load name; the same one again until something is committed."""
         return f"{label}-{len(self.receipts(table).names()) + 1}"
 
-    def create(self, tables: Sequence[Table] = CORE_TABLES) -> None:
-        """Create those of ``tables`` that are missing, empty and with their declared schemas."""
-        for table in tables:
-            self._no_rows(table).write.mode("ignore").parquet(self.path(table))
-
-    def reset(self, tables: Sequence[Table] = CORE_TABLES) -> None:
-        """Replace each of ``tables``, data and receipts included, by an empty one."""
-        for table in tables:
-            self._no_rows(table).write.mode("overwrite").parquet(self.path(table))
-
-    def read(self, table: Table) -> DataFrame:
-        """The committed rows of ``table``; none if it was never written."""
-        return self.read_with_loads(table).drop(LOAD)
+    def folders(self, table: Table) -> list[Folder]:
+        """The committed folders of ``table`` that no later load has replaced."""
+        current, replaced = set(), set()
+        for load, receipt in self.receipts(table).newest_first():
+            current |= {Folder(load, period) for period in set(receipt["periods"]) - replaced}
+            if receipt.get("replaces") == EVERYTHING:
+                break
+            replaced.update(receipt.get("replaces", ()))
+        return sorted(current)
+
+    def replaced_paths(self, table: Table) -> list[str]:
+        """Folders that new readers no longer see, for the storage's retention rules to remove."""
+        written = {
+            Folder(load, period)
+            for load, receipt in self.receipts(table).newest_first()
+            for period in receipt["periods"]
+        }
+        return sorted(self.path(table, folder) for folder in written - {*self.folders(table)})
+
+    def read(self, table: Table, only: Callable[[Folder], bool] | None = None) -> DataFrame:
+        """The committed rows of ``table``; none if it was never written.
+
+        Folders that fail the test ``only`` are not even listed.
+        """
+        return self.read_with_folders(table, only).select(table.columns)
 
     def read_load(self, table: Table, load: str) -> DataFrame:
-        return self.read_with_loads(table).where(F.col(LOAD) == load).drop(LOAD)
-
-    def read_with_loads(self, table: Table) -> DataFrame:
-        """The committed rows of ``table``, each with the name of its ``load``."""
-        if all(name[0] in "._" for name in notes.list_folder(self.spark, self.path(table))):
-            return self._no_rows(table.with_columns(load=STRING))
-        visible = [CURRENT, *self.receipts(table).names()]
-        return self._scan(table, self.path(table)).where(F.col(LOAD).isin(visible))
+        return self.read(table, lambda folder: folder.load == load)
+
+    def read_periods(self, table: Table, periods: Collection[str]) -> DataFrame:
+        return self.read(table, lambda folder: folder.period in periods)
+
+    def read_with_folders(
+        self, table: Table, only: Callable[[Folder], bool] | None = None
+    ) -> DataFrame:
+        """Like ``read``, with each row's period and ``load`` as partition columns."""
+        period = {table.partitioned_by.name: DATE} if table.partitioned_by else {}
+        located = table.with_columns(**period, load=STRING)
+        paths = [self.path(table, folder) for folder in filter(only, self.folders(table))]
+        if not paths:
+            return self._no_rows(located)
+        reader = self.spark.read.schema(located.schema).option("basePath", self.path(table))
+        return reader.parquet(*paths)
 
     def register_views(self, tables: Sequence[Table] = CORE_TABLES) -> None:
-        """Make ``tables`` available to ``spark.sql`` under their names."""
+        """Make ``tables`` available to ``spark.sql``. A filter on the period prunes folders."""
         for table in tables:
-            self.read(table).createOrReplaceTempView(table.name)
+            self.read_with_folders(table).drop(LOAD).createOrReplaceTempView(table.name)
 
-    def write(self, table: Table, rows: DataFrame, load: str) -> None:
-        """Write the files of a load, over those of an earlier attempt, without committing it."""
+    def write(self, table: Table, rows: DataFrame, load: str) -> dict:
+        """Write the files of a load, over those of an earlier attempt, without committing it.
+
+        Columns are matched by name. Returns the facts that belong on the load's receipt.
+        """
         if not re.fullmatch(r"[\w-]+", load, re.ASCII):
             raise ValueError(f"a load name holds only letters, digits, '_' and '-': {load!r}")
-        declared = rows.select(table.columns).to(table.schema)
-        if table.partitioned_by:
-            self._overwrite_folders(table, declared.withColumn(LOAD, F.lit(load)))
-        else:
-            folder = f"{self.path(table)}/{LOAD}={load}"
-            arrange(table, declared).write.mode("overwrite").parquet(folder)
+        self.claim(table)
+        arranged = arrange(table, rows.select(table.columns).to(table.schema))
+        written, row_count = Observation(), F.count("*").alias("rows")
+        if not table.partitioned_by:
+            folder = self.path(table, Folder(load, None))
+            arranged.observe(written, row_count).write.parquet(folder, "overwrite")
+            return {"periods": [None], **written.get}
+
+        period = table.partitioned_by.name
+        periods = F.collect_set(F.coalesce(F.col(period).cast("string"), F.lit(_NO_PERIOD)))
+        (
+            arranged.observe(written, row_count, periods.alias("periods"))
+            .withColumn(LOAD, F.lit(load))
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self.path(table), "overwrite", partitionBy=[period, LOAD])
+        )
+        return {"rows": written.get["rows"], "periods": sorted(written.get["periods"])}
 
     def commit(self, table: Table, load: str, **facts) -> None:
-        """Make a written load visible, noting ``facts`` on its receipt."""
-        self.receipts(table).add(load, **facts)
+        """Make a written load visible, with the ``facts`` from ``write`` and any others."""
+        self.receipts(table).add(load, **{"rows": 0, "periods": [], **facts})
 
-    def append(self, table: Table, rows: DataFrame, load: str | None = None, **facts) -> None:
-        """Add ``rows``, matched to the columns by name. A named load is added only once."""
-        load = load or self.next_load(table, "append")
-        if not self.is_committed(table, load):
-            self.put(table, rows, load, **facts)
-
-    def put(self, table: Table, rows: DataFrame, load: str, **facts) -> None:
-        """Write and commit a load, in place of any earlier one of that name."""
-        self.write(table, rows, load)
-        self.commit(table, load, **facts)
-
-    def refresh(self, table: Table, rows: DataFrame) -> None:
-        """Overwrite a table that can be derived again from others if the write is stopped.
-
-        Of a partitioned table, only the partitions that occur in ``rows`` are overwritten.
-        """
-        self.write(table, rows, CURRENT)
+    def put(self, table: Table, rows: DataFrame, load: str, **facts) -> dict:
+        """Write and commit a load, in place of any earlier one of that name; return its receipt."""
+        receipt = {**self.write(table, rows, load), **facts}
+        self.commit(table, load, **receipt)
+        return receipt
 
-    def read_for_update(self, table: Table) -> DataFrame:
-        """Finish a stopped ``restate``, then return the committed rows with their ``load``."""
-        self._publish_pending(table)
-        return self.read_with_loads(table)
+    def append(self, table: Table, rows: DataFrame, load: str | None = None, **facts) -> dict:
+        """Add ``rows`` and return their receipt. A named load is added only once."""
+        load = load or self.next_load(table, "append")
+        return self.receipts(table).note(load) or self.put(table, rows, load, **facts)
 
     def restate(
         self,
         table: Table,
         rows: DataFrame,
         load: str | None = None,
-        folders: Sequence[Sequence] = (),
-    ) -> None:
-        """Replace a table's content by ``rows`` that were derived from ``read_for_update``.
+        periods: Collection[str] | None = None,
+        **facts,
+    ) -> dict:
+        """Let ``rows`` take the place of the given ``periods``, or else of the whole table.
 
-        Of a partitioned table, the ``folders``, pairs of partition value and load, are replaced,
-        and ``rows`` carry their ``load``. The rows are saved beside the table first, so that the
-        replacement can be finished after a stop, when the old rows are already gone.
+        The rows may be derived from the table itself, because its old files are left as they are.
         """
+        replaces = EVERYTHING if periods is None else sorted(periods)
         load = load or self.next_load(table, "restate")
-        if self.is_committed(table, load):
-            return
-        pending = self._pending(table)
-        rows.write.mode("overwrite").parquet(pending)
-        notes.write_note(self.spark, f"{pending}/_plan.json", {"load": load, "folders": folders})
-        self._publish_pending(table)
-
-    def _pending(self, table: Table) -> str:
-        return f"{self.path(table)}/_pending/rows"
-
-    def _publish_pending(self, table: Table) -> None:
-        pending = self._pending(table)
-        if not notes.exists(self.spark, f"{pending}/_plan.json"):
-            return
-        plan = notes.read_note(self.spark, f"{pending}/_plan.json")
-        if self.is_committed(table, plan["load"]):
-            return
-        rows = self._scan(table, pending)
-        if table.partitioned_by:
-            self._overwrite_folders(table, rows)
-            filled = rows.select(folder_columns(table)).distinct().collect()
-            emptied = {*map(tuple, plan["folders"])} - {(str(day), load) for day, load in filled}
-            for day, load in emptied:
-                folder = f"{self.path(table)}/{table.partitioned_by}={day}/{LOAD}={load}"
-                self._no_rows(table).drop(table.partitioned_by).write.parquet(folder, "overwrite")
-        else:
-            self.refresh(table, rows)
-        self.commit(table, plan["load"])
-
-    def _overwrite_folders(self, table: Table, rows: DataFrame) -> None:
-        writer = arrange(table, rows).write.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(folder_columns(table)).parquet(self.path(table), "overwrite")
-
-    def _scan(self, table: Table, folder: str) -> DataFrame:
-        stored = table.with_columns(load=STRING)
-        return self.spark.read.schema(stored.schema).parquet(folder).select(stored.columns)
-
-    def _no_rows(self, table: Table) -> DataFrame:
-        return self.spark.range(0).select().to(table.schema)
+        return self.append(table, rows, load, replaces=replaces, **facts)
 
 
 def stored(table: Table, rows: DataFrame) -> DataFrame:

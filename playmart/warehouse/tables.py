@@ -1,9 +1,14 @@
 """The declared tables: columns, keys and layout."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playmart.functions.times import week_start
+
 STRING, DOUBLE, DATE = T.StringType(), T.DoubleType(), T.DateType()
 SMALLINT, INT, BIGINT = T.ShortType(), T.IntegerType(), T.LongType()
 TIMESTAMP, BINARY = T.TimestampNTZType(), T.BinaryType()
@@ -13,6 +18,22 @@ def schema(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in columns.items()])
 
 
+@dataclass(frozen=True)
+class Periods:
+    """A folder ``<name>=<date>`` for each day or week into which the time ``column`` falls."""
+
+    name: str
+    column: str
+    first_day: Callable[[str], Column]
+
+    def of_row(self) -> Column:
+        return self.first_day(self.column)
+
+
+def by_week(column: str) -> Periods:
+    return Periods("week", column, week_start)
+
+
 @dataclass(frozen=True)
 class Table:
     """A table of the warehouse.
@@ -21,7 +42,7 @@ class Table:
         key: The primary key. It is audited, not enforced.
         sorted_by: Files cover disjoint ranges of this column and are sorted by it, so that a
             reader who filters on it skips the other files.
-        partitioned_by: Each value of this date column has a folder of its own.
+        partitioned_by: Each period has a folder of its own, and can be read or restated alone.
         spread_evenly: Rows are dealt into files of equal size, however they arrived.
     """
 
@@ -29,7 +50,7 @@ class Table:
     schema: T.StructType
     key: str | None = None
     sorted_by: str | None = None
-    partitioned_by: str | None = None
+    partitioned_by: Periods | None = None
     spread_evenly: bool = False
 
     @property
@@ -145,6 +166,7 @@ SONGPLAYS = Table(
         user_agent=STRING,
     ),
     key="songplay_id",
+    partitioned_by=Periods("play_date", "songplay_timestamp", F.to_date),
 )
 
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
@@ -162,6 +184,15 @@ FOREIGN_KEYS = (
     ForeignKey(SONGS, "artist_id", ARTISTS),
 )
 
+# What the dimensions remember beyond their declared columns, so that a new delivery can be merged
+# in without the earlier ones. The leaders lie inside the artists' folder and are reset with it.
+
+DATED_USERS = USERS.with_columns(last_play_ts=TIMESTAMP)
+DATED_SONGS = SONGS.with_columns(first_delivery=DATE)
+ARTIST_LEADERS = Table(
+    "artists/_leaders", ARTISTS.with_columns(year=SMALLINT, duration=DOUBLE).schema
+)
+
 # Side tables for what the loads and the fact insert turn away.
 
 LOAD_ERRORS = Table(

@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from playmart.plans import etl, history, incremental, star, upkeep_queries
 from playmart.plans.backfill import backfill
-from playmart.plans.incremental import DAILY_SONGPLAYS, DATED_SONGS
 from playmart.plans.star import Star
 from playmart.sources.archive import Archive, split_deliveries
-from playmart.warehouse.tables import ARTISTS, FACT_COLUMNS, SONGPLAYS, STAR_TABLES, USERS
+from playmart.warehouse.tables import (
+    ARTISTS,
+    DATED_SONGS,
+    FACT_COLUMNS,
+    SONGPLAYS,
+    STAR_TABLES,
+    USERS,
+)
 from tests.support import (
     Crash,
     at,
@@ -85,10 +91,19 @@ def test_songs_with_nulls_are_not_inserted_twice(spark, warehouse):
     assert holds(warehouse.read(DATED_SONGS), (None, "Alpha", "A1", None, 200.5, day("2018-11-01")))
 
 
-def test_merging_into_the_tables_of_a_whole_run_is_refused(spark, warehouse):
-    etl.start_run(warehouse).fill(USERS, star.users(events(spark, play())))
-    with pytest.raises(ValueError, match="reset it"):
-        incremental.merge_users(warehouse, events(spark, play()))
+def test_deliveries_can_follow_a_whole_run(spark, warehouse, odd_archive):
+    archive = Archive(spark, odd_archive)
+    whole = archive.log_events, archive.song_records
+    earlier, later = zip(*(split_deliveries(rows, "2018-12-10") for rows in whole))
+    etl.start_run(warehouse, reset=True).fill_star(*earlier)
+    incremental.apply_deliveries(warehouse, *later)
+
+    for table in STAR_TABLES[:-1]:
+        assert bag(warehouse.read(table)) == bag(Star.derived(*whole)[table]), table.name
+    first, second = Star.derived(*earlier), Star.derived(later[0], archive.song_records)
+    fact = warehouse.read(SONGPLAYS)
+    assert bag(fact, *FACT_COLUMNS) == bag(first.songplays) + bag(second.songplays)
+    assert holds(fact.select("songplay_id"), *((n,) for n in range(fact.count())))
 
 
 def test_overlapping_deliveries_end_in_the_dimensions_of_a_rebuild(spark, warehouse, odd_archive):
@@ -113,7 +128,8 @@ def test_each_run_resolves_its_own_plays_and_continues_the_ids(spark, odd_archiv
     old_songs, _ = split_deliveries(archive.song_records, upkeep_queries.CUTOFF)
     fact = upkeep_queries.songplays_incremental_append(spark, odd_archive)
 
-    for run_no, staged in {1: (old_events, old_songs), 2: (new_events, archive.song_records)}.items():
+    runs = [(old_events, old_songs), (new_events, archive.song_records)]
+    for run_no, staged in enumerate(runs, 1):
         added = fact.where(F.col("run_no") == run_no)
         assert bag(added, *FACT_COLUMNS) == bag(Star.derived(*staged).songplays)
     keys = sorted(bag(fact, "run_no", "songplay_id").elements())
@@ -129,20 +145,20 @@ def test_late_plays_leave_the_files_of_other_days_alone(spark, warehouse):
     incremental.append_plays(warehouse, events(spark, play(), play(ts=at("2018-11-21"))))
     untouched = files("2018-11-21")
     late = events(spark, play(delivery_date=LATER), play(delivery_date=LATER, ts=at("1970-01-01")))
-    for _ in range(2):
-        incremental.append_plays(warehouse, late)
+    load = incremental.append_plays(warehouse, late)
+    assert incremental.append_plays(warehouse, late) is None
 
     assert untouched and files("2018-11-21") == untouched
     assert warehouse.read(SONGPLAYS).count() == 4
     assert holds(
-        incremental.days_touched(warehouse, run_no=2),
+        incremental.days_touched(warehouse, load),
         (day("1970-01-01"), 0, 1, "created"),
         (day("2018-11-21"), 1, 1, "untouched"),
         (day("2018-11-22"), 1, 2, "restated"),
     )
 
 
-@pytest.mark.parametrize("stop_at", [None, "restate", "backfill", "merge"])
+@pytest.mark.parametrize("stop_at", [None, "songplays", "songs", "artists/_leaders", "artists"])
 def test_a_backfill_keeps_ids_and_survives_a_stop(spark, warehouse, monkeypatch, stop_at):
     bo = {"artist_id": "A2", "artist_name": "Bo", "song_id": "S2", "title": "Beta"}
     cid = {"artist_id": "A3", "artist_name": "Cid", "song_id": "S3", "title": "Gamma"}
@@ -164,7 +180,9 @@ def test_a_backfill_keeps_ids_and_survives_a_stop(spark, warehouse, monkeypatch,
     before = dict(bag(warehouse.read(SONGPLAYS), "songplay_id", "song_id").keys())
 
     if stop_at:
-        stopping = crash_on(monkeypatch, warehouse, "commit", lambda _, load, **__: stop_at in load)
+        stopping = crash_on(
+            monkeypatch, warehouse, "commit", lambda table, load, **facts: table.name == stop_at
+        )
         with stopping, pytest.raises(Crash):
             backfill(warehouse, log, song_records(spark, *arriving))
     else:
@@ -174,7 +192,7 @@ def test_a_backfill_keeps_ids_and_survives_a_stop(spark, warehouse, monkeypatch,
     repeated = backfill(warehouse, log, song_records(spark, *arriving))
     assert stop_at or repeated.isEmpty()
 
-    fact = warehouse.read(DAILY_SONGPLAYS)
+    fact = warehouse.read(SONGPLAYS)
     rebuilt = Star.derived(log, song_records(spark, *known, *arriving))
     assert bag(fact, *FACT_COLUMNS) == bag(rebuilt.songplays)
     assert bag(warehouse.read(ARTISTS)) == bag(rebuilt.artists)

@@ -147,7 +147,8 @@ def test_a_load_over_its_allowance_stages_nothing_but_reports(warehouse, tmp_pat
     for allowance in ({}, {"max_errors": 1}):
         with pytest.raises(staging.LoadError, match="2 bad records"):
             staging.load_folder(warehouse, EVENT_FEED, str(tmp_path / "logs"), **allowance)
-    assert not warehouse.exists(STAGING_EVENTS)
+    assert warehouse.read(STAGING_EVENTS).isEmpty()
+    assert warehouse.spark.read.parquet(warehouse.path(STAGING_EVENTS)).isEmpty()
     assert holds(
         warehouse.read(LOAD_ERRORS).drop("file_path"),
         ("log_lines", 2, "malformed", None, "broken"),
@@ -161,7 +162,8 @@ def test_a_load_over_its_allowance_stages_nothing_but_reports(warehouse, tmp_pat
 def test_line_numbers_hold_when_a_file_is_read_in_splits(spark, warehouse, tmp_path):
     lines = [f"line {n}" if n % 97 == 0 else {"userId": n} for n in range(1, 1001)]
     for name in "ab":
-        write_file(tmp_path / f"logs/{name}.json", *lines)
+        write_file(tmp_path / f"logs/100% odd é/{name}.json", *lines)
+    write_file(tmp_path / "logs/clean.json", {"userId": 0})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         staging.load_folder(warehouse, EVENT_FEED, str(tmp_path / "logs"), max_errors=None)
     found = {

@@ -5,11 +5,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from playmart.plans import incremental
-from playmart.plans.incremental import DATED_USERS
 from playmart.sources.archive import Archive, split_deliveries
 from playmart.sources.json_records import event_feed
 from playmart.streaming import awaiting, dedupe, hourly, ingest, queries, runner, spells, trending
-from playmart.warehouse.tables import LOAD_ERRORS, SONGPLAYS, STAGING_EVENTS
+from playmart.warehouse.tables import DATED_USERS, LOAD_ERRORS, SONGPLAYS, STAGING_EVENTS
 from tests.support import (
     LOG_PATHS,
     Crash,
@@ -67,12 +66,14 @@ def test_shuffled_batches_and_crashes_change_nothing(
 ):
     job, table = JOBS[form]
     log = Archive(spark, odd_archive).log_events
+    if table == SONGPLAYS:
+        incremental.merge_catalog(warehouse, Archive(spark, odd_archive).song_records)
     comes_first = F.xxhash64(*log.columns) > 0
     job(warehouse, land(log.where(comes_first), tmp_path / "in")).awaitTermination()
     run_with_crashes(monkeypatch, job, warehouse, land(log.where(~comes_first), tmp_path / "in"))
 
     found = warehouse.read(table)
-    assert_same_table(found.drop("week", "songplay_id"), expected(odd_archive, form))
+    assert_same_table(found.drop("songplay_id"), expected(odd_archive, form))
     if table == SONGPLAYS:
         assert max(bag(found, "songplay_id").values()) == 1
 
@@ -109,7 +110,7 @@ def test_a_late_play_unites_spells_across_a_week_boundary(spark, warehouse, tmp_
     for moments in ([sunday, monday], [midnight]):
         arriving = events(spark, *(play(ts=ts) for ts in moments))
         spells.keep_spells(warehouse, land(arriving, tmp_path / "in")).awaitTermination()
-    assert holds(warehouse.read(spells.SPELLS).drop("week"), (1, sunday, monday, 3))
+    assert holds(warehouse.read(spells.SPELLS), (1, sunday, monday, 3))
 
 
 def test_a_late_play_can_take_a_song_off_the_trending_list(spark, warehouse, tmp_path):

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from playmart.plans import queries
 from playmart.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
-from playmart.warehouse.store import CURRENT, LOAD, Warehouse
-from playmart.warehouse.tables import BIGINT, CORE_TABLES, DATE, STRING, Table, schema
-from tests.support import Crash, bag, connect, crash_on, day, frame, holds, settings
+from playmart.warehouse.store import Warehouse
+from playmart.warehouse.tables import BIGINT, CORE_TABLES, DATE, STRING, Periods, Table, schema
+from tests.support import Crash, bag, connect, crash_on, day, frame, holds, settings, write_file
 
 NUMBERS = Table("numbers", schema(id=BIGINT))
-BY_DAY = Table("by_day", schema(id=BIGINT, day=DATE), partitioned_by="day")
+BY_DAY = Table(
+    "by_day", schema(id=BIGINT, day=DATE), partitioned_by=Periods("on", "day", F.to_date)
+)
+DAYS = [day("2018-11-01"), day("2018-11-02"), day("2018-11-03"), None]
 SMALL_FILES = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -98,25 +101,54 @@ def test_evenly_spread_tables_do_not_keep_the_shape_of_their_input(spark, wareho
     assert [len(file) for file in files_of(warehouse, table)] == [100] * 8
 
 
-def test_restating_replaces_and_empties_only_the_given_folders(spark, warehouse):
-    days = [day("2018-11-01"), day("2018-11-02"), day("2018-11-03")]
-    warehouse.refresh(BY_DAY, frame(spark, "id long, day date", enumerate(days)))
-    revised = warehouse.read_for_update(BY_DAY).where("id = 0").withColumn("id", F.col("id") + 10)
-    warehouse.restate(BY_DAY, revised, folders=[(days[0], CURRENT), (days[1], CURRENT)])
-    assert holds(warehouse.read(BY_DAY), (10, days[0]), (2, days[2]))
+def numbered_days(spark, days=DAYS):
+    return frame(spark, "id long, day date", enumerate(days))
 
 
-def test_a_restatement_that_stopped_halfway_is_finished_once(spark, warehouse, monkeypatch):
+def test_restating_replaces_and_empties_only_the_given_periods(spark, warehouse):
+    warehouse.append(BY_DAY, numbered_days(spark), "first")
+    revised = warehouse.read(BY_DAY).where("id = 0").withColumn("id", F.col("id") + 10)
+    warehouse.restate(BY_DAY, revised, periods=["2018-11-01", "2018-11-02"])
+    assert holds(warehouse.read(BY_DAY), (10, DAYS[0]), (2, DAYS[2]), (3, None))
+    assert warehouse.replaced_paths(BY_DAY) == [
+        f"{warehouse.path(BY_DAY)}/on={replaced}/load=first" for replaced in DAYS[:2]
+    ]
+
+
+def test_a_stopped_restatement_is_invisible_and_then_done_once(spark, warehouse, monkeypatch):
     def add_one():
-        rows = warehouse.read_for_update(NUMBERS).drop(LOAD)
+        rows = warehouse.read(NUMBERS)
         warehouse.restate(NUMBERS, rows.withColumn("id", F.col("id") + 1), "add-one")
 
-    warehouse.refresh(NUMBERS, spark.range(2))
+    warehouse.append(NUMBERS, spark.range(2))
     with crash_on(monkeypatch, warehouse, "commit"), pytest.raises(Crash):
         add_one()
-    warehouse.refresh(NUMBERS, spark.range(0))
-    add_one()
-    assert holds(warehouse.read(NUMBERS), (1,), (2,))
+    opened_earlier = warehouse.read(NUMBERS)
+    for _ in range(2):
+        add_one()
+        assert holds(warehouse.read(NUMBERS), (1,), (2,))
+    assert holds(opened_earlier, (0,), (1,))
+
+
+def test_a_retry_with_fewer_periods_hides_those_of_the_stopped_attempt(spark, warehouse):
+    warehouse.write(BY_DAY, numbered_days(spark), "load")
+    receipt = warehouse.append(BY_DAY, numbered_days(spark, DAYS[:1]), "load")
+    assert receipt == {"rows": 1, "periods": ["2018-11-01"]}
+    assert holds(warehouse.read(BY_DAY), (0, DAYS[0]))
+
+
+def test_only_the_folders_of_the_wanted_periods_are_opened(spark, warehouse):
+    warehouse.append(BY_DAY, numbered_days(spark))
+    (file,) = warehouse.read_periods(BY_DAY, ["2018-11-02"]).inputFiles()
+    assert "on=2018-11-02" in file
+
+
+def test_a_folder_that_something_else_made_is_never_overwritten(spark, warehouse):
+    foreign = Path(warehouse.location, "users", "photo.txt")
+    write_file(foreign, "not a table")
+    with pytest.raises(ValueError, match="not a table of this warehouse"):
+        warehouse.reset()
+    assert foreign.read_text() == "not a table"
 
 
 def test_a_mistyped_location_is_not_read_as_an_empty_warehouse(spark, tmp_path):
