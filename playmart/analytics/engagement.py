@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.functions.nulls import all_present
 from playmart.functions.times import HOUR, micros_between, week_start
 from playmart.operators.joins import lookup, union_all
 from playmart.operators.ordered import exact_median
-from playmart.plans.star import all_present, plays
+from playmart.plans.star import plays
 from playmart.session import materialize
 
 ACTIVE_DAYS = (1, 7, 28)

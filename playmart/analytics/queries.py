@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.analytics import audience, charts, engagement, sessions, sketches, traffic
-from playmart.plans.star import Star
+from playmart.plans.star import archived_star
 from playmart.sources.archive import Archive
 from playmart.warehouse.store import stored
 
@@ -12,67 +12,67 @@ def song_titles_on_day(
     spark: SparkSession, folder: str, start: str = "2018-11-22", end: str = "2018-11-23"
 ) -> DataFrame:
     """The titles of the songs played from ``start`` up to ``end``."""
-    return charts.song_titles(Star.archived(spark, folder), start, end)
+    return charts.song_titles(archived_star(spark, folder), start, end)
 
 
 def star_join_all_dims(spark: SparkSession, folder: str) -> DataFrame:
     """One wide table of plays with user, song, artist and calendar attached."""
-    return Star.archived(spark, folder).joined()
+    return archived_star(spark, folder).joined()
 
 
 def daily_top_songs(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most played songs of each day."""
-    return charts.daily_top_songs(Star.archived(spark, folder))
+    return charts.daily_top_songs(archived_star(spark, folder))
 
 
 def weekly_artist_chart(spark: SparkSession, folder: str) -> DataFrame:
     """The top 40 artists of each week, with their movement."""
-    return charts.weekly_artist_chart(Star.archived(spark, folder))
+    return charts.weekly_artist_chart(archived_star(spark, folder))
 
 
 def top_artists_by_location(spark: SparkSession, folder: str) -> DataFrame:
     """The five most played artists of each location, against their overall popularity."""
-    return charts.top_artists_by_location(Star.archived(spark, folder))
+    return charts.top_artists_by_location(archived_star(spark, folder))
 
 
 def release_decade_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's listening by the decade in which the songs came out."""
-    return charts.release_decade_share(Star.archived(spark, folder))
+    return charts.release_decade_share(archived_star(spark, folder))
 
 
 def catalog_long_tail(spark: SparkSession, folder: str) -> DataFrame:
     """The whole catalog ranked by plays, to show how concentrated listening is."""
-    return charts.catalog_long_tail(Star.archived(spark, folder))
+    return charts.catalog_long_tail(archived_star(spark, folder))
 
 
 def artist_origin_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Where the played music comes from, on a one-degree grid."""
-    return charts.artist_origin_grid(Star.archived(spark, folder))
+    return charts.artist_origin_grid(archived_star(spark, folder))
 
 
 def artist_paid_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each artist's monthly share of paid listening, by plays and by subscribers."""
-    return charts.artist_paid_share(Star.archived(spark, folder))
+    return charts.artist_paid_share(archived_star(spark, folder))
 
 
 def plays_by_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
     """When people listen, as a full grid of weekday and hour."""
-    return audience.plays_by_weekday_hour(Star.archived(spark, folder))
+    return audience.plays_by_weekday_hour(archived_star(spark, folder))
 
 
 def audience_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Plays, listeners and songs by month, level and gender, with every subtotal."""
-    return audience.audience_cube(Star.archived(spark, folder))
+    return audience.audience_cube(archived_star(spark, folder))
 
 
 def user_listening_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One row per listener, with volume, breadth, favourites and longest streak."""
-    return audience.listening_profiles(Star.archived(spark, folder))
+    return audience.listening_profiles(archived_star(spark, folder))
 
 
 def discovery_and_repeat(spark: SparkSession, folder: str) -> DataFrame:
     """Each artist's new listeners per week, and how many return within two weeks."""
-    return audience.discovery_and_repeat(Star.archived(spark, folder))
+    return audience.discovery_and_repeat(archived_star(spark, folder))
 
 
 def active_listeners_rolling(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +107,7 @@ def song_skip_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def song_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Which song follows which within sessions, and how likely."""
-    return sessions.transitions(Star.archived(spark, folder).songplays)
+    return sessions.transitions(archived_star(spark, folder).songplays)
 
 
 def peak_concurrent_plays(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +122,7 @@ def client_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_listeners_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Store daily listener sketches, and answer each artist's months and all time from them."""
-    daily = sketches.daily_listener_sketches(Star.archived(spark, folder).songplays)
+    daily = sketches.daily_listener_sketches(archived_star(spark, folder).songplays)
     return sketches.listeners_by_period(stored(sketches.LISTENER_SKETCHES, daily))
 
 

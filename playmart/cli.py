@@ -5,25 +5,29 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart import reports
 from playmart.analytics import charts
-from playmart.plans import etl, incremental
+from playmart.plans import daily, etl, incremental
 from playmart.plans.staging import LoadError
-from playmart.plans.star import Star
+from playmart.plans.star import StoredStar
 from playmart.quality import audits
 from playmart.session import build_session, materialize
-from playmart.sources import path_mapping
-from playmart.sources.json_records import event_feed
+from playmart.sources import json_files, path_mapping
+from playmart.sources.json_records import SONG_FEED, event_feed
 from playmart.streaming import ingest
 from playmart.warehouse.store import Warehouse
+from playmart.warehouse.tables import ARTIST_LEADERS, CORE_TABLES
 
 QUERY_MODULES = (
     "sources.queries",
+    "warehouse.queries",
     "plans.queries",
+    "plans.stage_queries",
     "plans.upkeep_queries",
     "quality.queries",
     "analytics.queries",
@@ -71,7 +75,26 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
-    incremental.load_delivery(Warehouse(spark, args.warehouse), _sources(spark, args), args.day)
+    warehouse = Warehouse(spark, args.warehouse)
+    daily.load_delivery(warehouse, _sources(spark, args), args.day, args.backfill)
+
+
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    feed = event_feed(path_mapping.from_file(spark, args.log_paths))
+    logs = json_files.outcomes(spark, args.logs, feed)
+    found = logs.unionByName(json_files.outcomes(spark, args.songs, SONG_FEED))
+    found.orderBy(found.columns).show(truncate=False)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    incremental.compact_days(Warehouse.existing(spark, args.warehouse), args.max_folders)
+
+
+def _replaced(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    for table in (*CORE_TABLES, ARTIST_LEADERS):
+        for path in warehouse.replaced_paths(table):
+            print(path)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -81,7 +104,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
-    star = Star.stored(Warehouse.existing(spark, args.warehouse))
+    star = StoredStar(Warehouse.existing(spark, args.warehouse))
     keys = materialize(audits.key_summary(star))
     keys.show()
     audits.foreign_keys(star).show()
@@ -89,8 +112,12 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _titles(spark: SparkSession, args: argparse.Namespace) -> None:
-    star = Star.stored(Warehouse.existing(spark, args.warehouse))
-    _emit(charts.song_titles(star, args.start, args.end), args)
+    star = StoredStar(Warehouse.existing(spark, args.warehouse), args.start.date(), args.end.date())
+    _emit(charts.song_titles(star, str(args.start), str(args.end)), args)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    _emit(reports.run(Warehouse.existing(spark, args.warehouse), args.name), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,18 +130,25 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    warehouse, logs, songs, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    warehouse, logs, songs, allowance, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
     warehouse.add_argument("--warehouse", required=True, help="folder that holds the tables")
     logs.add_argument("--logs", required=True, help="folder tree of JSON activity logs")
     logs.add_argument("--log-paths", required=True, help="file that maps log keys to columns")
     songs.add_argument("--songs", required=True, help="folder tree of JSON song files")
-    songs.add_argument(
+    allowance.add_argument(
         "--max-errors", type=int, default=0, help="bad records allowed per load; -1 for any number"
     )
     output.add_argument("--output", help="new folder for the whole result, as Parquet")
     output.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+    loading = (warehouse, logs, songs, allowance)
 
-    parser = argparse.ArgumentParser(prog="playmart", description="A song-play warehouse on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="playmart",
+        description="A song-play warehouse on Spark. @FILE reads options from a file, one a line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, handler: Callable, purpose: str, *options: argparse.ArgumentParser):
@@ -124,18 +158,27 @@ def _parser() -> argparse.ArgumentParser:
 
     command("create", _create, "create the tables that are missing", warehouse)
     command("reset", _reset, "replace the staging and star tables by empty ones", warehouse)
-    command("reload", _run, "reset, load the files and build the star", warehouse, logs, songs)
-    command("append", _run, "load and build again without a reset", warehouse, logs, songs)
-    command("resume", _run, "finish a run that was stopped", warehouse, logs, songs)
-    deliver = command("deliver", _deliver, "merge in one day's files", warehouse, logs, songs)
+    command("check", _check, "count good and bad records without loading any", logs, songs)
+    command("reload", _run, "reset, load the files and build the star", *loading)
+    command("append", _run, "load and build again without a reset", *loading)
+    command("resume", _run, "finish a run that was stopped", *loading)
+
+    deliver = command("deliver", _deliver, "merge in one day's files", *loading)
     deliver.add_argument("day", type=date.fromisoformat, help="the day of the delivery")
+    deliver.add_argument("--backfill", action="store_true", help="also correct earlier plays")
     watch = command("watch", _watch, "stage log files as they land", warehouse, logs)
     watch.add_argument("--every", help="interval, such as '10 minutes'; without it, run once")
+    compact = command("compact", _compact, "unite the folders of each play day", warehouse)
+    compact.add_argument("--max-folders", type=int, default=8, help="folders that a day may keep")
+    command("replaced", _replaced, "list the folders that no reader needs any more", warehouse)
+
     command("audit", _audit, "check the keys; the status is 1 if any repeats", warehouse)
     titles = command("titles", _titles, "titles played in a range of time", warehouse, output)
-    titles.add_argument("start", help="inclusive")
-    titles.add_argument("end", help="exclusive")
+    titles.add_argument("start", type=datetime.fromisoformat, help="inclusive")
+    titles.add_argument("end", type=datetime.fromisoformat, help="exclusive")
     command("sql", _sql, "run Spark SQL on the tables", warehouse, output).add_argument("statement")
+    report = command("report", _report, "run a named report on the tables", warehouse, output)
+    report.add_argument("name", choices=reports.names(), metavar="name")
     query = command("query", _query, "run a named job or report on an archive", output)
     query.add_argument("name", choices=sorted(archive_queries()), metavar="name")
     query.add_argument("--archive", required=True, help="folder of archived deliveries")

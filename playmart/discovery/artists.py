@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.analytics.sessions import FACT_SESSION
+from playmart.functions.nulls import all_present
 from playmart.operators import baskets
 from playmart.operators.communities import bipartite_communities
 from playmart.operators.graphs import component_roots
 from playmart.operators.joins import lookup, with_group_totals
-from playmart.plans.star import all_present
 
 
 def identity_clusters(song_records: DataFrame) -> DataFrame:

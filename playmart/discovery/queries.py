@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.discovery import artists, listeners, songs
-from playmart.plans.star import Star
+from playmart.plans.star import archived_star
 from playmart.sources.archive import Archive
 
 
@@ -14,27 +14,27 @@ def artist_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def related_artists(spark: SparkSession, folder: str) -> DataFrame:
     """For each artist, the ten most often heard in the same sessions."""
-    return artists.related(Star.archived(spark, folder).songplays)
+    return artists.related(archived_star(spark, folder).songplays)
 
 
 def frequent_artist_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs and triples of artists often played in one session, as seeds for playlists."""
-    return artists.frequent_sets(Star.archived(spark, folder).songplays)
+    return artists.frequent_sets(archived_star(spark, folder).songplays)
 
 
 def artist_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Scenes of artists who share listeners."""
-    return artists.scenes(Star.archived(spark, folder).songplays)
+    return artists.scenes(archived_star(spark, folder).songplays)
 
 
 def song_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Each song's PageRank along play-next transitions."""
-    return songs.flow_rank(Star.archived(spark, folder).songplays)
+    return songs.flow_rank(archived_star(spark, folder).songplays)
 
 
 def song_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """A vector for each song, learned from its neighbours in sessions."""
-    return songs.embeddings(Star.archived(spark, folder).songplays)
+    return songs.embeddings(archived_star(spark, folder).songplays)
 
 
 def similar_listeners(spark: SparkSession, folder: str) -> DataFrame:

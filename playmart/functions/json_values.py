@@ -76,11 +76,14 @@ def plain_text(text: Column, body: Column) -> Column:
     return F.coalesce(F.when(is_bare_float, whole_number(text).cast("string")), text)
 
 
-def fit(value: Column, data_type: T.DataType) -> Column:
-    """Give a converted value its column's type, or null if it is out of range.
+def typed(text: Column, data_type: T.DataType) -> Column:
+    """A quoted or bare number as ``data_type``; null if it is no number or does not fit.
 
     A timestamp is taken from whole epoch milliseconds.
     """
+    if isinstance(data_type, T.DoubleType):
+        return real_number(text)
+    number = whole_number(text)
     if isinstance(data_type, T.TimestampNTZType):
-        return F.when(value.between(MIN_MILLIS, MAX_MILLIS), from_epoch_millis(value))
-    return value.try_cast(data_type)
+        return F.when(number.between(MIN_MILLIS, MAX_MILLIS), from_epoch_millis(number))
+    return number.try_cast(data_type)

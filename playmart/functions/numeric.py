@@ -1,4 +1,4 @@
-"""The little arithmetic that the models share."""
+"""The little arithmetic that reports and models share."""
 
 import math
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sum_where(condition: Column, amount: str) -> Column:
+    """The sum of ``amount`` over the rows that meet ``condition``; 0 if none of a group does."""
+    return F.sum(F.when(condition, F.col(amount)).otherwise(0))
+
+
 def dot(left: Column, right: Column) -> Column:
     products = F.zip_with(left, right, lambda a, b: a * b)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import moment
 from playmart.models import forecast, recommend, segments, skips, subscribers
-from playmart.plans.star import Star
+from playmart.plans.star import archived_star
 from playmart.sources.archive import Archive
 from playmart.warehouse.store import stored
 
@@ -14,7 +14,7 @@ AS_OF = "2019-01-01"
 
 def recommend_songs(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     """Write ten unheard songs for each user."""
-    past = Star.archived(spark, folder).songplays.where(F.col("songplay_timestamp") < moment(as_of))
+    past = archived_star(spark, folder).songplays.where(F.col("songplay_timestamp") < moment(as_of))
     return stored(recommend.RECOMMENDATIONS, recommend.recommend(past))
 
 
@@ -40,4 +40,4 @@ def listener_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def artist_play_forecast(spark: SparkSession, folder: str, as_of: str = "2019-01-21") -> DataFrame:
     """Every artist's expected plays on each day of the coming week."""
-    return forecast.next_week(Star.archived(spark, folder).songplays, as_of)
+    return forecast.next_week(archived_star(spark, folder).songplays, as_of)

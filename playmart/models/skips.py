@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.analytics import sessions
+from playmart.functions.nulls import all_present
 from playmart.functions.numeric import base_log_odds, logistic
 from playmart.functions.times import moment
 from playmart.operators.joins import lookup
-from playmart.plans.star import all_present
 from playmart.session import materialize
 
 # The groups that each shift the odds of a skip, and the ridge penalty on their effects.

@@ -10,9 +10,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.functions.nulls import all_present
 from playmart.functions.numeric import base_log_odds, dot, logistic
 from playmart.functions.times import month_start
-from playmart.plans.star import all_present, is_play
+from playmart.plans.star import is_play
 from playmart.session import materialize
 
 RIDGE_PENALTY = 0.02

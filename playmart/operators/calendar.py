@@ -1,10 +1,23 @@
 """The days that occur in a table, by which a job decides which folders to touch."""
 
+from collections.abc import Sequence
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def distinct_dates(rows: DataFrame, day: Column | str) -> list[date]:
     """The non-null values of a date column, in order. The calendar bounds their number."""
     return sorted(found for (found,) in rows.select(day).distinct().collect() if found)
+
+
+def on_days(ts: str, days: Sequence[date]) -> Column:
+    """Whether ``ts`` falls on one of the sorted ``days``, as ranges that a Parquet scan can use."""
+    ranges = ["false"]
+    for _, run in groupby(enumerate(days), lambda placed: placed[1].toordinal() - placed[0]):
+        consecutive = [day for _, day in run]
+        first, last = f"{consecutive[0]} 00:00:00", f"{consecutive[-1]} 23:59:59.999999"
+        ranges.append(f"`{ts}` BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")
+    return F.expr(" OR ".join(ranges))

@@ -39,7 +39,7 @@ def backfill(warehouse: Warehouse, events: DataFrame, song_records: DataFrame) -
 
     songs = warehouse.read(SONGS).unionByName(new_songs)
     replayed = events.join(moments, ["userid", "ts"], "left_semi")
-    wanted = star.fact_candidates(replayed, artists, songs).where(star.is_complete_fact())
+    wanted = star.songplays(replayed, artists, songs)
     as_in_fact = moments.select(star.user_id(), F.col("ts").alias("songplay_timestamp"))
     stored = warehouse.read(SONGPLAYS).join(as_in_fact, as_in_fact.columns, "left_semi")
 

@@ -23,8 +23,8 @@ from playmart.warehouse.inventory import row_counts
 from playmart.warehouse.notes import Journal
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import (
-    ARTIST_LEADERS,
     ARTISTS,
+    ARTIST_LEADERS,
     CORE_TABLES,
     DATED_USERS,
     REFUSED_SONGPLAYS,
@@ -85,10 +85,12 @@ class Run:
         )
 
     def transform(self) -> None:
-        """Fill the star from all rows of the staging tables."""
-        self.fill_star(self.warehouse.read(STAGING_EVENTS), self.warehouse.read(STAGING_SONGS))
+        """Fill the star from all rows of the staging tables, and note which loads those were."""
+        loads = [folder.load for folder in self.warehouse.folders(STAGING_EVENTS)]
+        events = self.warehouse.read(STAGING_EVENTS, lambda folder: folder.load in loads)
+        self.fill_star(events, self.warehouse.read(STAGING_SONGS), staged_loads=loads)
 
-    def fill_star(self, events: DataFrame, song_records: DataFrame) -> None:
+    def fill_star(self, events: DataFrame, song_records: DataFrame, **facts) -> None:
         """Append the four dimensions and then the fact. Nothing stored is merged or removed."""
         self._do_steps(
             {
@@ -97,14 +99,15 @@ class Run:
                 TIMES: lambda: self._write(TIMES, star.times(events)),
             }
         )
-        self.fill_fact(events)
+        self.fill_fact(events, **facts)
 
     def fill_catalog(self, song_records: DataFrame) -> None:
         """Append only the two dimensions against which plays are resolved."""
         self._do_steps(self._catalog_steps(song_records))
 
-    def fill_fact(self, events: DataFrame) -> None:
-        self._do_steps({SONGPLAYS: lambda: write_fact(self.warehouse, events, self.name)})
+    def fill_fact(self, events: DataFrame, **facts) -> None:
+        """Append the plays among ``events`` to the fact, with ``facts`` on their receipt."""
+        self._do_steps({SONGPLAYS: lambda: write_fact(self.warehouse, events, self.name) | facts})
 
     def report(self) -> DataFrame:
         """One row per step: the attempt that committed it, if any, and its table's rows."""

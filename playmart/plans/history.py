@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.times import hour_start
+from playmart.operators.dimensions import join_dimensions
 from playmart.operators.joins import lookup
 from playmart.operators.ordered import with_next, with_previous, with_running_totals
 from playmart.plans import star
 from playmart.plans.incremental import first_deliveries
-from playmart.session import materialize
+from playmart.session import materialize, scratch_table
 from playmart.warehouse.tables import (
     ARTISTS,
     BIGINT,
@@ -61,9 +62,12 @@ def songplays_as_of_delivery(events: DataFrame, song_records: DataFrame) -> Data
 
     One join with validity ranges takes the place of a rebuild for every day.
     """
-    logged = star.plays(events, "userid", "ts")
-    credited = star.match_artists(logged, artist_history(song_records), "valid_from", "valid_to")
-    matched = star.match_songs(credited, first_deliveries(song_records), "first_delivery")
+    versions = scratch_table(artist_history(song_records))
+    matched = join_dimensions(
+        star.plays(events, "userid", "ts"),
+        star.artists_as_logged(versions, "valid_from", "valid_to"),
+        star.songs_as_logged(first_deliveries(song_records), "first_delivery"),
+    )
     day = F.col("delivery_date")
     known = matched.where(
         (day >= F.col("valid_from"))

@@ -4,24 +4,24 @@ The dimensions remember enough of earlier deliveries that those are never read a
 work on an empty warehouse as on one that a whole run filled, and can be repeated after a stop.
 """
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.calendar import distinct_dates
+from playmart.operators.calendar import distinct_dates, on_days
 from playmart.operators.joins import lookup, union_all
 from playmart.plans import etl, star
 from playmart.session import in_parallel
 from playmart.warehouse.store import LOAD, Warehouse
 from playmart.warehouse.tables import (
-    ARTIST_LEADERS,
     ARTISTS,
+    ARTIST_LEADERS,
     DATED_SONGS,
     DATED_USERS,
     SONGPLAYS,
     SONGS,
-    STAGING_TABLES,
     TIMES,
     Table,
 )
@@ -78,16 +78,21 @@ def merge_catalog(warehouse: Warehouse, song_records: DataFrame) -> None:
 
 
 def merge_times(warehouse: Warehouse, events: DataFrame) -> None:
-    """Insert the moments that are not stored yet. Only the days concerned are compared."""
+    """Insert the moments that are not stored yet. Only the days concerned are read."""
     moments = star.times(events)
     if warehouse.folders(TIMES):
-        day = F.to_date(TIMES.key)
-        is_concerned = day.isin(distinct_dates(events, F.to_date("ts"))) | day.isNull()
+        days = distinct_dates(star.plays(events), F.to_date("ts"))
+        is_concerned = on_days(TIMES.key, days) | F.col(TIMES.key).isNull()
         stored = warehouse.read(TIMES).where(is_concerned).select(TIMES.key)
         moments = lookup(moments, stored, [TIMES.key], "left_anti")
     warehouse.append(TIMES, moments)
 
 
+def applied_deliveries(warehouse: Warehouse) -> set[date]:
+    """The delivery dates whose plays ``append_plays`` has added to the fact."""
+    return set(map(date.fromisoformat, warehouse.receipts(SONGPLAYS).latest("deliveries", ())))
+
+
 def append_plays(warehouse: Warehouse, events: DataFrame) -> str | None:
     """Add the plays of those deliveries that the fact does not hold yet; return their load.
 
@@ -95,14 +100,13 @@ def append_plays(warehouse: Warehouse, events: DataFrame) -> str | None:
     list the delivery dates instead, and each date is applied once, as a whole. Files are added
     only to the days on which the plays fall, however late they come.
     """
-    receipts = warehouse.receipts(SONGPLAYS).newest_first()
-    applied = {day for _, receipt in receipts for day in receipt.get("deliveries", ())}
-    days = [day for day in distinct_dates(events, "delivery_date") if str(day) not in applied]
+    applied = applied_deliveries(warehouse)
+    days = [day for day in distinct_dates(events, "delivery_date") if day not in applied]
     if not days:
         return None
     load = f"deliveries-{days[0]}-to-{days[-1]}"
     facts = etl.write_fact(warehouse, events.where(F.col("delivery_date").isin(days)), load)
-    warehouse.commit(SONGPLAYS, load, deliveries=days, **facts)
+    warehouse.commit(SONGPLAYS, load, deliveries=sorted({*applied, *days}), **facts)
     return load
 
 
@@ -119,15 +123,17 @@ def apply_deliveries(
     return append_plays(warehouse, events)
 
 
-def load_delivery(warehouse: Warehouse, sources: etl.Sources, day: date) -> None:
-    """The daily job: stage the JSON files delivered on ``day``, and apply them to the star."""
-    load = f"delivery-{day}"
-    etl.Run(warehouse, load).load_staging(sources)
-    events, song_records = (
-        warehouse.read_load(table, load).withColumn("delivery_date", F.lit(day))
-        for table in STAGING_TABLES
-    )
-    apply_deliveries(warehouse, events, song_records)
+def compact_days(warehouse: Warehouse, max_folders: int = 1) -> list[str]:
+    """Rewrite as one the folders of each play day that has more than ``max_folders``.
+
+    Late plays add a small folder to their day with every delivery, which slows its readers. Rows
+    and ids stay as they are. Returns the days that were rewritten.
+    """
+    folders = Counter(folder.period for folder in warehouse.folders(SONGPLAYS))
+    days = sorted(day for day, count in folders.items() if count > max_folders)
+    if days:
+        warehouse.restate(SONGPLAYS, warehouse.read_periods(SONGPLAYS, days), periods=days)
+    return days
 
 
 def days_touched(warehouse: Warehouse, load: str | None) -> DataFrame:

@@ -7,7 +7,6 @@ from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playmart.operators.joins import union_all
 from playmart.plans import etl, staging, star
@@ -23,24 +22,12 @@ from playmart.warehouse.tables import (
     LOAD_ERRORS,
     SONGPLAYS,
     SONGS,
-    STAGING_EVENTS,
-    STAGING_SONGS,
     STAR_TABLES,
     TIMES,
     USERS,
 )
 
 
-def _staged_warehouse(archive: Archive) -> Warehouse:
-    warehouse = Warehouse.scratch(archive.spark)
-    in_parallel(
-        archive.spark,
-        lambda: warehouse.append(STAGING_EVENTS, archive.log_events),
-        lambda: warehouse.append(STAGING_SONGS, archive.song_records),
-    )
-    return warehouse
-
-
 def _restored_sources(archive: Archive) -> etl.Sources:
     feed = archive.event_feed()
     logs, songs = in_parallel(
@@ -55,20 +42,6 @@ def _loaded(archive: Archive, feed: Feed) -> DataFrame:
     return warehouse.read(feed.table)
 
 
-def create_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the missing star tables beside filled staging tables, which keep their rows."""
-    warehouse = _staged_warehouse(Archive(spark, folder))
-    warehouse.create()
-    return inventory.stored_columns(warehouse, CORE_TABLES)
-
-
-def warehouse_reset(spark: SparkSession, folder: str) -> DataFrame:
-    """Reset a warehouse with filled staging tables, and list the columns of the empty tables."""
-    warehouse = _staged_warehouse(Archive(spark, folder))
-    warehouse.reset()
-    return inventory.stored_columns(warehouse, CORE_TABLES)
-
-
 def load_event_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Load the activity logs from JSON files, quarantining any number of bad lines."""
     archive = Archive(spark, folder)
@@ -136,17 +109,19 @@ def etl_full_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Reset, load the JSON files and build the star; return its plays with their dimensions."""
     warehouse = Warehouse.scratch(spark)
     etl.reload(warehouse, _restored_sources(Archive(spark, folder)))
-    wide = star.Star.stored(warehouse).joined()
+    wide = star.StoredStar(warehouse).joined()
     return wide.drop("gender", "song_year", "duration", "artist_location", "hour")
 
 
 def etl_append_run(spark: SparkSession, folder: str) -> DataFrame:
     """Build the star, run again on the JSON files without a reset, and count rows after each."""
-    archive = Archive(spark, folder)
-    warehouse = _staged_warehouse(archive)
+    archive, warehouse = Archive(spark, folder), Warehouse.scratch(spark)
+    sources, _ = in_parallel(
+        spark, lambda: _restored_sources(archive), lambda: staging.load_archive(warehouse, archive)
+    )
     etl.start_run(warehouse).transform()
     first = inventory.row_counts(warehouse, CORE_TABLES, "rows_after_first")
-    etl.append(warehouse, _restored_sources(archive))
+    etl.append(warehouse, sources)
     second = inventory.row_counts(warehouse, CORE_TABLES, "rows_after_second")
     return first.join(second, "table_name")
 
@@ -157,34 +132,3 @@ def etl_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     with suppress(etl.RunStopped):
         etl.reload(warehouse, sources, should_stop=lambda table: table == ARTISTS)
     return etl.resume(warehouse, sources).report()
-
-
-def filter_plays(spark: SparkSession, folder: str) -> DataFrame:
-    """The staged events that may reach the fact: plays by known users."""
-    return star.plays(Archive(spark, folder).log_events, "userid")
-
-
-def user_sightings(spark: SparkSession, folder: str) -> DataFrame:
-    """What each play says about its user, under the names and types of the dimension."""
-    return star.user_sightings(Archive(spark, folder).log_events)
-
-
-def plays_with_artist_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Plays matched by artist name alone, so including songs that the catalog lacks."""
-    archive = Archive(spark, folder)
-    matched = star.match_artists(star.plays(archive.log_events), star.artists(archive.song_records))
-    return matched.select("ts", "userid", "artist", "song", "artist_id")
-
-
-def plays_with_song_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Plays matched by title and length alone, so including artists under an outdated name."""
-    archive = Archive(spark, folder)
-    matched = star.match_songs(star.plays(archive.log_events), star.songs(archive.song_records))
-    return matched.select("ts", "userid", "artist", "song", "length", "song_id")
-
-
-def fact_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """Plays resolved to both ids, before the fact's not-null rules and its generated key."""
-    archive = Archive(spark, folder)
-    catalog = archive.song_records
-    return star.fact_candidates(archive.log_events, star.artists(catalog), star.songs(catalog))

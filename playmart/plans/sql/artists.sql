@@ -1,9 +1,2 @@
-WITH newest AS (
-    FROM song_records
-    WHERE artist_id IS NOT NULL
-    QUALIFY year = max(year) OVER (PARTITION BY artist_id)
-)
-SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
-    artist_latitude AS latitude, artist_longitude AS longitude
-FROM newest
-QUALIFY duration = max(duration) OVER (PARTITION BY artist_id)
+-- uses: artist_leaders
+SELECT * EXCLUDE (year, duration) FROM artist_leaders WHERE duration IS NOT NULL

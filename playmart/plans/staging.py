@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from playmart.functions.numeric import sum_where
 from playmart.operators.calendar import distinct_dates
-from playmart.session import materialize, on_all_cores
+from playmart.session import in_parallel, materialize, on_all_cores
 from playmart.sources import json_files, json_records
+from playmart.sources.archive import Archive
 from playmart.sources.json_records import BLANK, Feed
 from playmart.warehouse.store import Warehouse
-from playmart.warehouse.tables import LOAD_ERRORS
+from playmart.warehouse.tables import LOAD_ERRORS, STAGING_EVENTS, STAGING_SONGS
+
+# Files are hashed into this many groups, which bounds what a load must remember of flawed ones.
+FILE_GROUPS = 4096
 
 
 class LoadError(Exception):
@@ -20,21 +25,21 @@ def write_load(
 ) -> dict:
     """Write the good ones among records read from files, and quarantine the bad ones.
 
-    A single pass checks and writes, and notes which files hold bad records. Only those are read
-    again, to locate the errors. Returns the facts with which to commit the load.
+    A single pass checks and writes, and notes which groups of files hold bad records. Only those
+    are read again, to locate the errors. Returns the facts with which to commit the load.
 
     Raises:
         LoadError: More than ``max_errors`` records are bad. ``None`` allows any number.
     """
     checked, seen = json_records.check(records, feed), Observation()
-    flawed = F.collect_set(F.when(json_records.is_bad(), F.col("file_path")))
-    watched = checked.observe(seen, flawed.alias("flawed_files"))
+    file_group = F.pmod(F.hash("file_path"), FILE_GROUPS)
+    flawed = F.collect_set(F.when(json_records.is_bad(), file_group))
+    watched = checked.observe(seen, flawed.alias("flawed_groups"))
     facts = warehouse.write(feed.table, json_records.good_rows(watched, feed), load)
 
     bad_records = 0
-    if flawed_files := seen.get["flawed_files"]:
-        suspects = checked.where(F.col("file_path").isin(flawed_files))
-        errors = json_files.located_errors(suspects, feed)
+    if flawed_groups := seen.get["flawed_groups"]:
+        errors = json_files.located_errors(checked.where(file_group.isin(flawed_groups)), feed)
         bad_records = warehouse.put(LOAD_ERRORS, errors, f"{load}-{feed.source}")["rows"]
     if max_errors is not None and bad_records > max_errors:
         # Without a receipt the rows are invisible; this also frees their space.
@@ -60,22 +65,27 @@ def load_folder(warehouse: Warehouse, feed: Feed, folder: str, max_errors: int |
     load_records(warehouse, feed, records, warehouse.next_load(feed.table, "files"), max_errors)
 
 
+def load_archive(warehouse: Warehouse, archive: Archive) -> None:
+    """Append the deliveries that an archive holds in typed form to both staging tables."""
+    in_parallel(
+        warehouse.spark,
+        lambda: warehouse.append(STAGING_EVENTS, archive.log_events),
+        lambda: warehouse.append(STAGING_SONGS, archive.song_records),
+    )
+
+
 def load_clean_deliveries(warehouse: Warehouse, feed: Feed, records: DataFrame) -> DataFrame:
     """Stage each daily delivery among archived ``records`` wholly, or not at all if it has errors.
 
     All deliveries are judged in one pass and the clean ones appended in a second, so the cost
     does not depend on their number. Returns one row per delivery with its counts and its fate.
     """
-
-    def records_where(condition):
-        return F.sum(F.when(condition, F.col("records")).otherwise(0))
-
     checked = json_records.check(on_all_cores(records), feed)
     tallied = json_records.tally(checked, "delivery_date", "file_path")
     counts = tallied.groupBy("delivery_date").agg(
         F.count_distinct("file_path").alias("files"),
-        records_where(F.col("outcome") != BLANK).alias("records"),
-        records_where(json_records.is_bad()).alias("bad_records"),
+        sum_where(F.col("outcome") != BLANK, "records").alias("records"),
+        sum_where(json_records.is_bad(), "records").alias("bad_records"),
     )
     deliveries = materialize(counts.withColumn("committed", F.col("bad_records") == 0))
     clean_days = distinct_dates(deliveries.where("committed"), "delivery_date")

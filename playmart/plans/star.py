@@ -4,15 +4,16 @@ Text and durations are compared exactly. No rule repairs data: tied or conflicti
 stay, so a dimension key can repeat, which the audits then show.
 """
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 from datetime import date
-from functools import cache, reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions.nulls import all_present
 from playmart.functions.times import weekday
+from playmart.operators.dimensions import broadcast_if_small, join_dimensions
+from playmart.operators.joins import lookup
 from playmart.operators.ranking import keep_greatest
 from playmart.sources.archive import Archive
 from playmart.warehouse.store import Folder, Warehouse
@@ -33,11 +34,6 @@ def is_play() -> Column:
     return F.col("page") == PLAY_PAGE
 
 
-def all_present(*columns: str) -> Column:
-    """Whether none of ``columns`` is null, in a form that is pushed down to a Parquet scan."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns), F.lit(True))
-
-
 def plays(events: DataFrame, *required: str) -> DataFrame:
     """The events that are plays and have a value in each ``required`` column."""
     return events.where(is_play() & all_present(*required))
@@ -111,8 +107,8 @@ def artists(song_records: DataFrame) -> DataFrame:
     return credited_artists(artist_leaders(song_records))
 
 
-def calendar(moments: DataFrame) -> DataFrame:
-    """Add the calendar fields of ``start_time``. The ISO week stands beside the calendar year."""
+def calendar_fields(ts: str) -> dict[str, Column]:
+    """The calendar fields of a time column. The ISO week stands beside the calendar year."""
     fields = {
         "hour": F.hour,
         "day": F.dayofmonth,
@@ -121,28 +117,23 @@ def calendar(moments: DataFrame) -> DataFrame:
         "year": F.year,
         "weekday": weekday,
     }
-    return moments.withColumns(
-        {name: field("start_time").cast("smallint") for name, field in fields.items()}
-    )
+    return {name: field(ts).cast("smallint") for name, field in fields.items()}
 
 
 def times(events: DataFrame) -> DataFrame:
     """Every moment at which a song was played, by a known user or not."""
-    return calendar(plays(events).select(F.col("ts").alias("start_time")).distinct())
+    moments = plays(events).select(F.col("ts").alias("start_time")).distinct()
+    return moments.withColumns(calendar_fields("start_time"))
 
 
-def match_artists(logged: DataFrame, artist_rows: DataFrame, *carried: str) -> DataFrame:
-    """Pair each play with the ``artist_id`` of every artist of the logged name."""
-    by_name = artist_rows.select(F.col("name").alias("artist"), "artist_id", *carried)
-    return logged.join(by_name, "artist")
+def artists_as_logged(artist_rows: DataFrame, *carried: str) -> DataFrame:
+    """Each ``artist_id`` under the column by which the log names it."""
+    return artist_rows.selectExpr("name AS artist", "artist_id", *carried)
 
 
-def match_songs(logged: DataFrame, song_rows: DataFrame, *carried: str) -> DataFrame:
-    """Pair each play with the ``song_id`` of every song of the logged title and length."""
-    by_title = song_rows.select(
-        F.col("title").alias("song"), F.col("duration").alias("length"), "song_id", *carried
-    )
-    return logged.join(by_title, ["song", "length"])
+def songs_as_logged(song_rows: DataFrame, *carried: str) -> DataFrame:
+    """Each ``song_id`` under the two columns by which the log names it."""
+    return song_rows.selectExpr("title AS song", "duration AS length", "song_id", *carried)
 
 
 def as_fact(matched: DataFrame, *carried: str) -> DataFrame:
@@ -163,11 +154,11 @@ def as_fact(matched: DataFrame, *carried: str) -> DataFrame:
 def fact_candidates(events: DataFrame, artist_rows: DataFrame, song_rows: DataFrame) -> DataFrame:
     """Resolve the plays of known users to artist and song ids.
 
-    Artist and song are matched independently. Unmatched plays vanish, and several matches
-    multiply. The catalog grows with the data, so neither join is hinted: adaptive execution
-    broadcasts a side that measures small, and otherwise splits the partitions of hit songs.
+    Artist and song are matched independently, the one by name and the other by title and length.
+    Unmatched plays vanish, and several matches multiply.
     """
-    return as_fact(match_songs(match_artists(plays(events, "userid"), artist_rows), song_rows))
+    catalog = artists_as_logged(artist_rows), songs_as_logged(song_rows)
+    return as_fact(join_dimensions(plays(events, "userid"), *catalog))
 
 
 def is_complete_fact() -> Column:
@@ -175,46 +166,21 @@ def is_complete_fact() -> Column:
     return all_present(*REQUIRED_FACT_COLUMNS)
 
 
-class Star:
-    """The fact and its four dimensions, each fetched through ``read`` when first used."""
-
-    def __init__(self, read: Callable[[Table], DataFrame]):
-        self._read = cache(read)
+def songplays(events: DataFrame, artist_rows: DataFrame, song_rows: DataFrame) -> DataFrame:
+    """The rows of the fact, without its generated key."""
+    return fact_candidates(events, artist_rows, song_rows).where(is_complete_fact())
 
-    @classmethod
-    def stored(
-        cls, warehouse: Warehouse, first_day: date | None = None, last_day: date | None = None
-    ) -> "Star":
-        """The stored star. Of the fact, only the folders of the given play days are opened."""
 
-        def is_wanted(folder: Folder) -> bool:
-            day = folder.period
-            return day is None or str(first_day or day) <= day <= str(last_day or day)
+class Star(ABC):
+    """The fact and its four dimensions. Reports work alike on a stored and on a derived star."""
 
-        return cls(lambda table: warehouse.read(table, is_wanted))
-
-    @classmethod
-    def derived(cls, events: DataFrame, song_records: DataFrame) -> "Star":
-        """The star as views on staged rows. Its fact has no generated key."""
-
-        def songplays() -> DataFrame:
-            return fact_candidates(events, star.artists, star.songs).where(is_complete_fact())
-
-        rules = {
-            USERS: lambda: users(events),
-            SONGS: lambda: songs(song_records),
-            ARTISTS: lambda: artists(song_records),
-            TIMES: lambda: times(events),
-            SONGPLAYS: songplays,
-        }
-        star = cls(lambda table: rules[table]())
-        return star
+    @abstractmethod
+    def __getitem__(self, table: Table) -> DataFrame:
+        """The rows of one of the five tables."""
 
-    @classmethod
-    def archived(cls, spark: SparkSession, folder: str) -> "Star":
-        """The star derived from the typed deliveries of an archive."""
-        archive = Archive(spark, folder)
-        return cls.derived(archive.log_events, archive.song_records)
+    @abstractmethod
+    def _with_calendar(self, fact: DataFrame) -> DataFrame:
+        """Attach the fields of the times dimension to rows of the fact."""
 
     users = property(lambda self: self[USERS])
     songs = property(lambda self: self[SONGS])
@@ -222,26 +188,67 @@ class Star:
     times = property(lambda self: self[TIMES])
     songplays = property(lambda self: self[SONGPLAYS])
 
-    def __getitem__(self, table: Table) -> DataFrame:
-        return self._read(table)
-
     def joined(self) -> DataFrame:
         """One wide table of plays with all four dimensions; repeated keys multiply rows.
 
-        The times grow with the plays, so they are joined first, while the rows are still narrow.
+        The times grow with the plays, so they come first, while the rows are still narrow.
         """
         fact = self.songplays.drop(SONGPLAYS.key, "location", "user_agent")
-        user = self.users.selectExpr("user_id", "gender", "level AS current_level")
-        song = self.songs.selectExpr("song_id", "title", "year AS song_year", "duration")
-        artist = self.artists.selectExpr(
-            "artist_id", "name AS artist_name", "location AS artist_location"
-        )
-        time = self.times.selectExpr("start_time AS songplay_timestamp", "hour", "week", "weekday")
-        columns = (name for part in (fact, user, song, artist, time) for name in part.columns)
-        return (
-            fact.join(time, "songplay_timestamp")
-            .join(user, "user_id")
-            .join(song, "song_id")
-            .join(artist, "artist_id")
-            .select(*dict.fromkeys(columns))
-        )
+        attributes = {
+            USERS: ["gender", "level AS current_level"],
+            SONGS: ["title", "year AS song_year", "duration"],
+            ARTISTS: ["name AS artist_name", "location AS artist_location"],
+        }
+        wide, columns = self._with_calendar(fact), fact.columns
+        for table, chosen in attributes.items():
+            dimension = self[table].where(all_present(table.key)).selectExpr(table.key, *chosen)
+            wide = lookup(wide, broadcast_if_small(dimension), [table.key])
+            columns = [*columns, *dimension.columns[1:]]
+        return wide.select(*columns, "hour", "week", "weekday")
+
+
+class StoredStar(Star):
+    """The star in a warehouse. Of the fact, only the folders of the given play days are opened."""
+
+    def __init__(self, warehouse: Warehouse, first_day: date = date.min, last_day: date = date.max):
+        self._warehouse = warehouse
+        self._first_day, self._last_day = first_day.isoformat(), last_day.isoformat()
+
+    def __getitem__(self, table: Table) -> DataFrame:
+        return self._warehouse.read(table, self._is_wanted)
+
+    def _is_wanted(self, folder: Folder) -> bool:
+        return folder.period is None or self._first_day <= folder.period <= self._last_day
+
+    def _with_calendar(self, fact: DataFrame) -> DataFrame:
+        moments = self.times.withColumnRenamed(TIMES.key, "songplay_timestamp")
+        return fact.join(moments, "songplay_timestamp")
+
+
+class DerivedStar(Star):
+    """The star as views on staged rows. Its fact has no generated key."""
+
+    def __init__(self, events: DataFrame, song_records: DataFrame):
+        self._rules = {
+            USERS: lambda: users(events),
+            SONGS: lambda: songs(song_records),
+            ARTISTS: lambda: artists(song_records),
+            TIMES: lambda: times(events),
+            SONGPLAYS: lambda: songplays(events, self.artists, self.songs),
+        }
+        self._views: dict[Table, DataFrame] = {}
+
+    def __getitem__(self, table: Table) -> DataFrame:
+        if table not in self._views:
+            self._views[table] = self._rules[table]()
+        return self._views[table]
+
+    def _with_calendar(self, fact: DataFrame) -> DataFrame:
+        # Freshly derived times hold each play's moment exactly once, so no join is needed.
+        return fact.withColumns(calendar_fields("songplay_timestamp"))
+
+
+def archived_star(spark: SparkSession, folder: str) -> Star:
+    """The star derived from the typed deliveries of an archive."""
+    archive = Archive(spark, folder)
+    return DerivedStar(archive.log_events, archive.song_records)

@@ -76,6 +76,21 @@ def songplays_late_day_restate(spark: SparkSession, folder: str, cutoff: str = C
     return incremental.days_touched(warehouse, incremental.append_plays(warehouse, later))
 
 
+def songplays_compaction(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Compact the play days that late deliveries have split; list each day's rows and folders."""
+    archive, warehouse = Archive(spark, folder), Warehouse.scratch(spark)
+    incremental.merge_catalog(warehouse, archive.song_records)
+    for events in split_deliveries(archive.log_events, cutoff):
+        incremental.append_plays(warehouse, events)
+    rewritten = incremental.compact_days(warehouse)
+    return (
+        warehouse.read_with_folders(SONGPLAYS)
+        .groupBy("play_date")
+        .agg(F.count("*").alias("row_count"), F.count_distinct(LOAD).alias("folders"))
+        .withColumn("compacted", F.col("play_date").cast("string").isin(rewritten))
+    )
+
+
 def songplays_as_of_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The fact as daily runs would have written it, each against the catalog of its day."""
     archive = Archive(spark, folder)

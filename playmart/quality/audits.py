@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup, union_all, with_group_totals
-from playmart.plans.star import Star, all_present
+from playmart.functions.nulls import all_present
+from playmart.functions.numeric import sum_where
+from playmart.operators.joins import lookup, named, union_all, with_group_totals
+from playmart.plans.star import Star
+from playmart.session import materialize
 from playmart.warehouse.tables import (
     ARTISTS,
+    DIMENSIONS,
     FOREIGN_KEYS,
     REQUIRED_FACT_COLUMNS,
     SONGS,
-    TIMES,
     USERS,
     ForeignKey,
     Table,
@@ -37,7 +40,19 @@ def key_summary(star: Star) -> DataFrame:
             F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("surplus_rows"),
         )
 
-    return union_all(map(summary, (USERS, SONGS, ARTISTS, TIMES)))
+    return union_all(map(summary, DIMENSIONS))
+
+
+def repeated_keys(star: Star) -> DataFrame:
+    """Every dimension key that has more than one row, the worst first."""
+
+    def repeated(table: Table) -> DataFrame:
+        counts = star[table].groupBy(table.key).agg(F.count(table.key).alias("key_rows"))
+        key = named(table_name=F.lit(table.name), key_value=F.col(table.key).cast("string"))
+        return counts.where("key_rows > 1").select(*key, "key_rows")
+
+    found = materialize(union_all(map(repeated, DIMENSIONS)))
+    return found.orderBy(F.desc("key_rows"), "table_name", "key_value")
 
 
 def not_null(candidates: DataFrame, required: Sequence[str] = REQUIRED_FACT_COLUMNS) -> DataFrame:
@@ -55,54 +70,72 @@ def not_null(candidates: DataFrame, required: Sequence[str] = REQUIRED_FACT_COLU
     ).select(F.inline("per_column"), "candidate_rows", "refused_rows")
 
 
-def foreign_keys(star: Star, links: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
-    """Per foreign key, the child rows that have no parent row or more than one.
+def _references(star: Star, links: Sequence[ForeignKey]) -> DataFrame:
+    """Each ``value`` of each ``link``, with its ``uses`` by child rows and its ``parents``.
 
-    Child and parent values of all keys are counted in one aggregation, so each child table is
-    read once and nothing is joined.
+    Child and parent values of all links are counted in one aggregation, so each child table is
+    read once and nothing is joined. Values keep their own types until they have been counted.
     """
-    spark = star.songplays.sparkSession
-
-    def child_values(table: Table) -> DataFrame:
-        values = [
-            F.struct(F.lit(n).alias("link"), F.col(link.column).cast("string").alias("value"))
-            for n, link in enumerate(links)
-            if link.child == table
-        ]
-        return star[table].select(F.inline(F.array(values)), F.lit(True).alias("is_child"))
-
-    def parent_values(n: int, table: Table) -> DataFrame:
-        value = F.col(table.key).cast("string").alias("value")
-        return star[table].select(F.lit(n).alias("link"), value, F.lit(False).alias("is_child"))
-
-    children = [child_values(table) for table in dict.fromkeys(link.child for link in links)]
-    parents = [parent_values(n, link.parent) for n, link in enumerate(links)]
-    uses = (
+    slots = [link.parent.schema[link.parent.key].dataType.simpleString() for link in links]
+
+    def value(n: int, column: str) -> Column:
+        filled = {slot: F.lit(None).cast(slot) for slot in slots} | {slots[n]: F.col(column)}
+        return F.struct(named(link=F.lit(n), **filled))
+
+    def values(table: Table, columns: dict[int, str], is_child: bool) -> DataFrame:
+        listed = F.array([value(n, column) for n, column in columns.items()])
+        return star[table].select(F.inline(listed), F.lit(is_child).alias("is_child"))
+
+    children = [
+        values(child, {n: link.column for n, link in enumerate(links) if link.child == child}, True)
+        for child in dict.fromkeys(link.child for link in links)
+    ]
+    parents = [values(link.parent, {n: link.parent.key}, False) for n, link in enumerate(links)]
+    kinds = list(dict.fromkeys(slots))
+    return (
         union_all(children + parents)
-        .dropna(subset="value")
-        .groupBy("link", "value")
+        .dropna("all", subset=kinds)
+        .groupBy("link", *kinds)
         .agg(F.count_if("is_child").alias("uses"), F.count_if(~F.col("is_child")).alias("parents"))
+        .withColumn("value", F.coalesce(*(F.col(kind).cast("string") for kind in kinds)))
+        .drop(*kinds)
     )
-    # An unused value per key keeps the keys of empty tables in the report.
-    unused = spark.range(len(links), numPartitions=1).selectExpr(
-        "int(id) AS link", "0L AS uses", "1L AS parents"
+
+
+def _tables_of_link(links: Sequence[ForeignKey]) -> list[Column]:
+    return named(
+        child_table=F.lit([link.child.name for link in links])[F.col("link")],
+        parent_table=F.lit([link.parent.name for link in links])[F.col("link")],
     )
 
-    def rows_where(condition):
-        return F.sum(F.when(condition, F.col("uses")).otherwise(0))
 
+def foreign_keys(star: Star, links: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
+    """Per foreign key, the child rows that have no parent row or more than one."""
+    references = _references(star, links)
+    # An unused value per link keeps the links of empty tables in the report.
+    unused = references.sparkSession.range(len(links), numPartitions=1).selectExpr(
+        "int(id) AS link", "0L AS uses", "1L AS parents"
+    )
     return (
-        union_all([uses, unused])
-        .groupBy(
-            F.lit([link.child.name for link in links])[F.col("link")].alias("child_table"),
-            F.lit([link.parent.name for link in links])[F.col("link")].alias("parent_table"),
-        )
+        union_all([references, unused])
+        .groupBy("link")
         .agg(
+            *_tables_of_link(links),
             F.sum("uses").alias("checked_rows"),
-            rows_where(F.col("parents") == 0).alias("orphan_rows"),
+            sum_where(F.col("parents") == 0, "uses").alias("orphan_rows"),
             F.count_if(F.col("parents") == 0).alias("orphan_keys"),
-            rows_where(F.col("parents") > 1).alias("ambiguous_rows"),
+            sum_where(F.col("parents") > 1, "uses").alias("ambiguous_rows"),
         )
+        .drop("link")
+    )
+
+
+def orphans(star: Star, links: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
+    """Each referenced key that its dimension lacks, with the rows that refer to it."""
+    return (
+        _references(star, links)
+        .where("parents = 0")
+        .select(*_tables_of_link(links), *named(key_value=F.col("value"), child_rows=F.col("uses")))
     )
 
 
@@ -111,9 +144,9 @@ def key_conflicts(star: Star, tables: Sequence[Table] = (USERS, SONGS, ARTISTS))
 
     def cells(table: Table) -> DataFrame:
         keyed = star[table].dropna(subset=table.key)
-        repeated = with_group_totals(keyed, [table.key], key_rows=F.count("*")).where("key_rows > 1")
+        counted = with_group_totals(keyed, [table.key], key_rows=F.count("*"))
         attributes = [name for name in table.columns if name != table.key]
-        as_text = repeated.select(
+        as_text = counted.where("key_rows > 1").select(
             F.lit(table.name).alias("table_name"),
             F.col(table.key).alias("key_value"),
             "key_rows",

@@ -1,9 +1,12 @@
 """The state of staged deliveries: column profiles, lateness and lost rows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from playmart.plans.star import all_present
+from playmart.functions.nulls import all_present
+from playmart.functions.numeric import sum_where
+from playmart.session import on_all_cores
 from playmart.warehouse.tables import STRING
 
 
@@ -16,17 +19,15 @@ def column_profile(rows: DataFrame, table_name: str) -> DataFrame:
     fields = rows.schema.fields
     slots = {field.dataType: f"{field.dataType.typeName()}_value" for field in fields}
     slots.setdefault(STRING, "string_value")
-    cells = [
-        F.struct(
-            F.lit(n).alias("column_no"),
-            *(
-                (F.col(field.name) if kind == field.dataType else F.lit(None).cast(kind)).alias(slot)
-                for kind, slot in slots.items()
-            ),
-        )
-        for n, field in enumerate(fields)
-    ]
-    values = rows.select(F.inline(F.array(cells))).groupBy("column_no", *slots.values()).count()
+    empty = {slot: F.lit(None).cast(kind).alias(slot) for kind, slot in slots.items()}
+
+    def cell(n: int, field: StructField) -> Column:
+        slot = slots[field.dataType]
+        filled = empty | {slot: F.col(field.name).alias(slot)}
+        return F.struct(F.lit(n).alias("column_no"), *filled.values())
+
+    cells = F.inline(F.array([cell(n, field) for n, field in enumerate(fields)]))
+    values = on_all_cores(rows).select(cells).groupBy("column_no", *slots.values()).count()
     # A null that occurs no times keeps the columns of an empty table in the report.
     padding = rows.sparkSession.range(len(fields), numPartitions=1).selectExpr(
         "int(id) AS column_no", "0L AS count"
@@ -35,10 +36,6 @@ def column_profile(rows: DataFrame, table_name: str) -> DataFrame:
     text = F.col(slots[STRING])
     is_null = F.coalesce(*(F.when(F.col(slot).isNotNull(), 1) for slot in slots.values())).isNull()
     is_text = F.lit([field.dataType == STRING for field in fields])[F.col("column_no")]
-
-    def rows_where(condition):
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     return (
         values.unionByName(padding, allowMissingColumns=True)
         .groupBy("column_no")
@@ -46,9 +43,9 @@ def column_profile(rows: DataFrame, table_name: str) -> DataFrame:
             F.lit(table_name).alias("table_name"),
             F.lit(rows.columns)[F.col("column_no")].alias("column_name"),
             F.sum("count").alias("row_count"),
-            rows_where(is_null).alias("null_count"),
+            sum_where(is_null, "count").alias("null_count"),
             F.count_if(~is_null).alias("distinct_count"),
-            F.when(is_text, rows_where(text == "")).alias("empty_count"),
+            F.when(is_text, sum_where(text == "", "count")).alias("empty_count"),
             F.max(F.length(text)).alias("max_length"),
         )
         .drop("column_no")

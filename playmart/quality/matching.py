@@ -6,12 +6,13 @@ Plays are counted per logged song before any join, so a hit song is one row howe
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.functions.nulls import all_present
 from playmart.functions.text import comparable
 from playmart.operators.edit_distance import join_within_edits
 from playmart.operators.joins import lookup
 from playmart.operators.ordered import with_nearest
 from playmart.operators.ranking import top_k
-from playmart.plans.star import all_present, plays
+from playmart.plans.star import plays
 from playmart.session import materialize
 
 LOGGED_SONG = ["artist", "song", "length"]

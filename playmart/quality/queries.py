@@ -2,35 +2,50 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans.queries import fact_candidates
-from playmart.plans.star import Star
+from playmart.plans.stage_queries import fact_candidates
+from playmart.plans.star import archived_star, is_complete_fact
 from playmart.quality import audits, deliveries, matching
 from playmart.sources.archive import Archive
 
 
 def audit_song_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per ``song_id`` of the songs; more than one means conflicting descriptions."""
-    return audits.key_counts(Star.archived(spark, folder).songs, "song_id")
+    return audits.key_counts(archived_star(spark, folder).songs, "song_id")
 
 
 def audit_artist_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per ``artist_id`` of the artists; more than one means tied credits that differ."""
-    return audits.key_counts(Star.archived(spark, folder).artists, "artist_id")
+    return audits.key_counts(archived_star(spark, folder).artists, "artist_id")
 
 
 def audit_start_times(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per ``start_time`` of the times; a rightly built dimension has one each."""
-    return audits.key_counts(Star.archived(spark, folder).times, "start_time")
+    return audits.key_counts(archived_star(spark, folder).times, "start_time")
 
 
 def audit_user_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per ``user_id`` of the users; more than one means tied last plays that differ."""
-    return audits.key_counts(Star.archived(spark, folder).users, "user_id")
+    return audits.key_counts(archived_star(spark, folder).users, "user_id")
 
 
 def audit_key_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The four key audits at a glance, with one row per dimension."""
-    return audits.key_summary(Star.archived(spark, folder))
+    return audits.key_summary(archived_star(spark, folder))
+
+
+def repeated_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys that break uniqueness in any of the four dimensions, the worst first."""
+    return audits.repeated_keys(archived_star(spark, folder))
+
+
+def refused_songplays(spark: SparkSession, folder: str) -> DataFrame:
+    """The resolved plays that the fact turns away because a required column is null."""
+    return fact_candidates(spark, folder).where(~is_complete_fact())
+
+
+def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys that the star refers to although their dimension lacks them."""
+    return audits.orphans(archived_star(spark, folder))
 
 
 def audit_fact_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,17 +55,17 @@ def audit_fact_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Missing and ambiguous parents for each foreign key of the star."""
-    return audits.foreign_keys(Star.archived(spark, folder))
+    return audits.foreign_keys(archived_star(spark, folder))
 
 
 def dimension_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The columns in which the rows of a repeated dimension key disagree."""
-    return audits.key_conflicts(Star.archived(spark, folder))
+    return audits.key_conflicts(archived_star(spark, folder))
 
 
 def song_artist_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Songs that the fact credits to an artist whom the catalog does not list for them."""
-    return audits.song_artist_mismatches(Star.archived(spark, folder))
+    return audits.song_artist_mismatches(archived_star(spark, folder))
 
 
 def staging_column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,13 +88,13 @@ def session_item_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def play_match_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery, how many plays reach the fact and why the others vanish."""
-    star = Star.archived(spark, folder)
+    star = archived_star(spark, folder)
     return matching.match_report(Archive(spark, folder).log_events, star.artists, star.songs)
 
 
 def fact_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Logged songs that match several catalog rows and so count several times in the fact."""
-    star = Star.archived(spark, folder)
+    star = archived_star(spark, folder)
     return matching.fanout(Archive(spark, folder).log_events, star.artists, star.songs)
 
 

@@ -1,12 +1,12 @@
 """The records in a tree of JSON files, with enough of their place to report errors by line."""
 
-from pyspark.sql import DataFrame, DataFrameReader, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from playmart.operators.joins import lookup
 from playmart.sources import json_records
-from playmart.sources.json_records import Feed
+from playmart.sources.json_records import BLANK, Feed
 
 
 def read_records(reader: DataFrameReader | DataStreamReader, folder: str, feed: Feed) -> DataFrame:
@@ -21,6 +21,16 @@ def read_records(reader: DataFrameReader | DataStreamReader, folder: str, feed:
     )
 
 
+def outcomes(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """Count the records below ``folder`` by outcome and refused column, without staging any."""
+    checked = json_records.check(read_records(spark.read, folder, feed), feed)
+    return (
+        checked.where(F.col("outcome") != BLANK)
+        .groupBy(F.lit(feed.source).alias("source"), "outcome", "column_name")
+        .agg(F.count("*").alias("records"))
+    )
+
+
 def located_errors(checked: DataFrame, feed: Feed) -> DataFrame:
     """The bad ones among records that were just read and checked, numbered within their files.
 

@@ -1,6 +1,5 @@
 """Typing and validation of JSON records, one record per row of text."""
 
-from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -11,14 +10,7 @@ from playmart.functions import json_values
 from playmart.operators.joins import named
 from playmart.session import materialize
 from playmart.sources.path_mapping import PathMapping, by_column_name, split_path
-from playmart.warehouse.tables import (
-    DOUBLE,
-    LOAD_ERRORS,
-    STAGING_EVENTS,
-    STAGING_SONGS,
-    STRING,
-    Table,
-)
+from playmart.warehouse.tables import LOAD_ERRORS, STAGING_EVENTS, STAGING_SONGS, STRING, Table
 
 GOOD, BLANK, MALFORMED, BAD_VALUE = "good", "blank", "malformed", "bad_value"
 
@@ -70,54 +62,35 @@ SONG_FEED = Feed(
 
 
 def _once(expression: Column) -> Column:
-    """Compute ``expression`` once per row: Spark copies no filter through a generator."""
+    """Shield ``expression`` from filters on it, each of which would parse the record again.
+
+    Spark pushes a filter down by copying the expressions that it reads, but not past a generator.
+    """
     return F.explode(F.array(expression))
 
 
 def extract(records: DataFrame, feed: Feed) -> DataFrame:
     """Add each column's value in ``body`` as text, and whether the body ``is_object``."""
-    steps = [path and split_path(path) for path in feed.paths]
-    parsed = F.col("_parsed")
-    values = json_values.values_of(parsed, feed.keys)
+    keys, parsed = feed.keys, F.col("_parsed")
+    values = json_values.values_of(parsed, keys)
 
-    def text_at(step: tuple[str, str] | None) -> Column:
-        if not step:
+    def text_at(path: str | None) -> Column:
+        if not path:
             return F.lit(None).cast("string")
-        key, below = step
+        key, below = split_path(path)
         return F.get_json_object(values[key], f"${below}") if below else values[key]
 
-    parse = _once(json_values.parse_object(F.col("body"), feed.keys))
-    return records.withColumn("_parsed", parse).select(
+    return records.withColumn("_parsed", json_values.parse_object(F.col("body"), keys)).select(
         *records.columns,
         json_values.is_one_object(parsed).alias("is_object"),
-        *(text_at(step).alias(name) for name, step in zip(feed.table.columns, steps)),
+        *(text_at(path).alias(name) for name, path in zip(feed.table.columns, feed.paths)),
     )
 
 
-def _convert(extracted: DataFrame, feed: Feed) -> tuple[DataFrame, dict[str, Column]]:
-    """Convert the extracted texts; return the rows, and the typed value of each column in them.
-
-    The columns of a kind are converted as one array. An expression per column would make the
-    generated code too long for the JVM to compile, and the load twice as slow.
-    """
-    converters = {
-        STRING: lambda text: json_values.plain_text(text, F.col("body")),
-        DOUBLE: json_values.real_number,
-    }
-    kinds = defaultdict(list)
-    for column in feed.table.schema:
-        kinds[converters.get(column.dataType, json_values.whole_number)].append(column)
-
-    arrays, typed = [], {}
-    for n, (convert, columns) in enumerate(kinds.items()):
-        texts = F.array([column.name for column in columns])
-        arrays.append(F.transform(texts, convert).alias(f"kind_{n}"))
-        for place, column in enumerate(columns):
-            value = F.get(f"_converted.kind_{n}", place)
-            typed[column.name] = json_values.fit(value, column.dataType)
-    for name, limit in feed.text_limits.items():
-        typed[name] = F.substring(typed[name], 1, limit)
-    return extracted.withColumn("_converted", _once(F.struct(arrays))), typed
+def objects(records: DataFrame, feed: Feed) -> DataFrame:
+    """The records that are one JSON object, with each column's value as text."""
+    extracted = extract(records, feed).withColumn("is_object", _once(F.col("is_object")))
+    return extracted.where("is_object").drop("is_object")
 
 
 def check(records: DataFrame, feed: Feed) -> DataFrame:
@@ -125,24 +98,45 @@ def check(records: DataFrame, feed: Feed) -> DataFrame:
 
     Adds the feed's columns, ``outcome`` and, for a bad value, the first refused ``column_name``.
     """
-    converted, typed = _convert(extract(records, feed), feed)
-    refusals = [
-        F.when((F.col(column.name) != "") & typed[column.name].isNull(), column.name)
-        for column in feed.table.schema
-        if column.dataType != STRING
-    ]
-    first_refused = F.when(F.col("is_object"), F.coalesce(*refusals, F.lit(None).cast("string")))
-    outcome = (
-        F.when(F.col("column_name").isNotNull(), BAD_VALUE)
-        .when(F.col("is_object"), GOOD)
-        .when(json_values.is_blank(F.col("body")), BLANK)
-        .otherwise(MALFORMED)
+    numeric = [column for column in feed.table.schema if column.dataType != STRING]
+    conversions = {
+        f"_typed_{column.name}": json_values.typed(F.col(column.name), column.dataType)
+        for column in numeric
+    }
+    typed = {column.name: F.col(name) for column, name in zip(numeric, conversions)}
+
+    def verdict(outcome: str, column_name: str | None = None) -> Column:
+        return F.struct(named(outcome=F.lit(outcome), column_name=F.lit(column_name).cast(STRING)))
+
+    is_blank = json_values.is_blank(F.col("body"))
+    judged = F.when(
+        ~F.col("is_object"), F.when(is_blank, verdict(BLANK)).otherwise(verdict(MALFORMED))
     )
-    return (
-        converted.withColumn("column_name", _once(first_refused))
-        .withColumns({**typed, "outcome": outcome})
-        .drop("is_object", "_converted")
+    for name, value in typed.items():
+        judged = judged.when(value.isNull() & (F.col(name) != ""), verdict(BAD_VALUE, name))
+    checked = (
+        extract(records, feed)
+        .withColumns(conversions)
+        .withColumn("_verdict", _once(judged.otherwise(verdict(GOOD))))
+        .withColumns(typed)
     )
+    return _with_plain_texts(checked, feed).select(
+        *records.columns, *feed.table.columns, "_verdict.*"
+    )
+
+
+def _with_plain_texts(extracted: DataFrame, feed: Feed) -> DataFrame:
+    """Write whole numbers in the text columns as digits, and cut over-long text.
+
+    The columns are converted as one array. An expression for each would make the generated code
+    too long for the JVM to compile.
+    """
+    names = [column.name for column in feed.table.schema if column.dataType == STRING]
+    plain = F.transform(F.array(names), lambda text: json_values.plain_text(text, F.col("body")))
+    texts = {name: F.get("_texts", place) for place, name in enumerate(names)}
+    for name, limit in feed.text_limits.items():
+        texts[name] = F.substring(texts[name], 1, limit)
+    return extracted.withColumn("_texts", plain).withColumns(texts)
 
 
 def is_good() -> Column:

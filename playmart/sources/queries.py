@@ -1,11 +1,14 @@
 """The stages of a load on their own, for looking into an archive without staging anything."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmart.sources import json_records
+from playmart.functions import json_values
+from playmart.session import on_all_cores
+from playmart.sources import json_files, json_records
 from playmart.sources.archive import Archive
 from playmart.sources.json_records import SONG_FEED, Feed
-from playmart.warehouse.tables import STAGING_EVENTS
+from playmart.warehouse.tables import STAGING_EVENTS, TIMESTAMP
 
 PLACE = ("file_path", "line_no")
 
@@ -22,8 +25,16 @@ def staged_events(spark: SparkSession, folder: str) -> DataFrame:
 def mapped_log_values(spark: SparkSession, folder: str) -> DataFrame:
     """What the path mapping finds in each well-formed log line, as text and before any typing."""
     archive = Archive(spark, folder)
-    extracted = json_records.extract(archive.log_lines, archive.event_feed())
-    return extracted.where("is_object").select(*PLACE, *STAGING_EVENTS.columns)
+    objects = json_records.objects(on_all_cores(archive.log_lines), archive.event_feed())
+    return objects.select(*PLACE, *STAGING_EVENTS.columns)
+
+
+def log_line_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Each well-formed log line's time as it was sent, and the UTC timestamp that this means."""
+    converted = json_values.typed(F.col("ts"), TIMESTAMP)
+    return mapped_log_values(spark, folder).select(
+        *PLACE, F.col("ts").alias("epoch_millis"), converted.alias("ts")
+    )
 
 
 def typed_log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +46,15 @@ def typed_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 def typed_song_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each good song file with its path, its numbers typed and over-long text cut."""
     return _typed(Archive(spark, folder), SONG_FEED)
+
+
+def log_file_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run over the log files: how many lines a load would stage or refuse, and why."""
+    archive = Archive(spark, folder)
+    feed = archive.event_feed()
+    return json_files.outcomes(spark, archive.restore(feed), feed)
+
+
+def song_file_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run over the song files, whose keys are matched to the columns by name."""
+    return json_files.outcomes(spark, Archive(spark, folder).restore(SONG_FEED), SONG_FEED)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.functions.nulls import all_present
 from playmart.operators.joins import union_all
 from playmart.plans import star
 from playmart.session import in_parallel
@@ -52,7 +53,7 @@ def resolve_plays(
     plays = star.plays(events, "userid", "ts").selectExpr(
         *_PLAY, "song AS title", "length AS duration", "delivery_date"
     )
-    described = song_records.where(star.all_present(*DESCRIPTION))
+    described = song_records.where(all_present(*DESCRIPTION))
     both = union_all([plays, described.select(*DESCRIPTION, "delivery_date")])
     return runner.start(both, warehouse, RESOLVED_PLAYS, resolve_batch, every)
 

@@ -1,13 +1,11 @@
 """Pass on each play once, however often and however late it is delivered."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.plans import star
+from playmart.session import settings
 from playmart.streaming import runner
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import STAGING_EVENTS, Table
@@ -27,22 +25,6 @@ _STATE_ON_DISK = {
 }
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started inside keep their state in RocksDB; the session is left as it was."""
-    before = {name: spark.conf.get(name, None) for name in _STATE_ON_DISK}
-    for name, value in _STATE_ON_DISK.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def pass_on_once(
     warehouse: Warehouse, events: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -67,5 +49,5 @@ def pass_on_once(
             plays.count()
         warehouse.append(UNIQUE_PLAYS, plays, load)
 
-    with _state_on_disk(events.sparkSession):
+    with settings(events.sparkSession, _STATE_ON_DISK):
         return runner.start(new_plays, warehouse, UNIQUE_PLAYS, append, every)

@@ -5,10 +5,11 @@ Plays are counted per six-hour slot, and a window is the sum of four slots.
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.functions.numeric import sum_where
 from playmart.functions.times import hour_start
 from playmart.operators.ranking import top_k
 from playmart.plans import star
@@ -68,12 +69,10 @@ def _with_windows(slots: DataFrame) -> DataFrame:
 
 
 def _rank(slot_plays: DataFrame, windows: DataFrame) -> DataFrame:
-    def plays_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("plays")).otherwise(0))
-
     # A song has few slots. Shuffling them before they are repeated moves an eighth of the rows.
     by_song = slot_plays.repartition("artist", "song")
-    now, day_before = plays_where(F.col("is_inside")), plays_where(~F.col("is_inside"))
+    now = sum_where(F.col("is_inside"), "plays")
+    day_before = sum_where(~F.col("is_inside"), "plays")
     gains = (
         _with_windows(by_song)
         .join(windows, "window_start", "left_semi")

@@ -6,11 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import union_all
+from playmart.operators.joins import named, union_all
 from playmart.session import in_parallel
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import Table
 
+# The random part of the names that Spark gives to the files of one write.
+_WRITE_ID = r"-\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}"
+
 
 def row_counts(warehouse: Warehouse, tables: Sequence[Table], name: str = "row_count") -> DataFrame:
     return union_all(
@@ -54,3 +57,20 @@ def stored_columns(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
         )
 
     return union_all(in_parallel(warehouse.spark, *(partial(describe, table) for table in tables)))
+
+
+def file_layout(warehouse: Warehouse, table: Table) -> DataFrame:
+    """One row per data file: its rows and, in a sorted table, its range of keys.
+
+    A reader who filters on the key opens only the files whose range holds it.
+    """
+    key = table.sorted_by
+    ranges = named(first_key=F.min(key), last_key=F.max(key)) if key else []
+    within_table = F.substring_index("file", f"/{table.name}/", -1)
+    return (
+        warehouse.read(table)
+        .withColumn("file", F.input_file_name())
+        .groupBy("file")
+        .agg(F.count("*").alias("row_count"), *ranges)
+        .withColumn("file", F.regexp_replace(within_table, _WRITE_ID, ""))
+    )

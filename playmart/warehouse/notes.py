@@ -1,6 +1,7 @@
 """Small JSON notes on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -17,14 +18,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in ``folder``; none if it is missing."""
-    file_system, located = _locate(spark, folder)
-    if not file_system.exists(located):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(located))
-
-
 def read_note(spark: SparkSession, path: str) -> dict:
     file_system, located = _locate(spark, path)
     stream = file_system.open(located)
@@ -48,38 +41,48 @@ def write_note(spark: SparkSession, path: str, facts: dict) -> None:
 
 
 class Journal:
-    """A folder of named notes that remembers the order in which they were added."""
+    """A folder of named notes that remembers the order in which they were added.
+
+    Only ``names`` and a full iteration fetch more of the folder's listing than one entry.
+    """
+
+    _DIGITS = 9
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
 
-    def _files(self) -> list[str]:
-        return [name for name in list_folder(self._spark, self._folder) if name.endswith(".json")]
+    def _listing(self, name: str = "*"):
+        """The statuses of the notes whose name matches, oldest first."""
+        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._folder)
+        file_system, pattern = _locate(self._spark, f"{folder}/{'?' * self._DIGITS}-{name}.json")
+        return file_system.globStatus(pattern) or []
+
+    def _name(self, status) -> str:
+        return status.getPath().getName()[self._DIGITS + 1 :].removesuffix(".json")
 
-    def _read(self, file: str) -> dict:
-        return read_note(self._spark, f"{self._folder}/{file}")
+    def __len__(self) -> int:
+        return len(self._listing())
 
-    @staticmethod
-    def _name(file: str) -> str:
-        return file.removesuffix(".json").partition("-")[2]
+    def __contains__(self, name: str) -> bool:
+        return len(self._listing(name)) > 0
 
     def names(self) -> list[str]:
-        return [self._name(file) for file in self._files()]
+        return [self._name(status) for status in self._listing()]
 
-    def newest_first(self) -> Iterator[tuple[str, dict]]:
+    def newest_first(self, name: str = "*") -> Iterator[tuple[str, dict]]:
         """Each note with its name. A note is read only when the iteration reaches it."""
-        return ((self._name(file), self._read(file)) for file in reversed(self._files()))
+        for status in reversed(self._listing(name)):
+            yield self._name(status), read_note(self._spark, status.getPath().toString())
 
     def note(self, name: str) -> dict:
         """The newest note under ``name``; empty if there is none."""
-        files = [file for file in self._files() if self._name(file) == name]
-        return self._read(files[-1]) if files else {}
+        return next((note for _, note in self.newest_first(name)), {})
 
     def latest(self, fact: str, default=None):
         """The value of ``fact`` in the newest note that states it."""
         return next((note[fact] for _, note in self.newest_first() if fact in note), default)
 
     def add(self, name: str, **facts) -> None:
-        number = len(self._files()) + 1
-        write_note(self._spark, f"{self._folder}/{number:09d}-{name}.json", facts)
+        file = f"{len(self) + 1:0{self._DIGITS}d}-{name}.json"
+        write_note(self._spark, f"{self._folder}/{file}", facts)

@@ -6,9 +6,9 @@ Each write is a named load with a folder of its own::
     <location>/songplays/play_date=2018-11-22/load=run-1/
 
 A load counts only once a receipt for it stands in the table's ``_loads`` folder. A stopped write
-is thus invisible, and its next attempt overwrites it. A receipt can also say that its load takes
-the place of earlier ones, so a reader sees a restated table either before or after, never in
-between. Each table has one writer at a time.
+is thus invisible, and its next attempt overwrites it. The newest receipt lists all folders that
+count, so a reader sees a restated table either before or after, never in between. Each table has
+one writer at a time.
 """
 
 import re
@@ -123,21 +123,15 @@ class Warehouse:
         return notes.Journal(self.spark, f"{self.path(table)}/_loads")
 
     def is_committed(self, table: Table, load: str) -> bool:
-        return load in self.receipts(table).names()
+        return load in self.receipts(table)
 
     def next_load(self, table: Table, label: str) -> str:
         """An unused load name; the same one again until something is committed."""
-        return f"{label}-{len(self.receipts(table).names()) + 1}"
+        return f"{label}-{len(self.receipts(table)) + 1}"
 
     def folders(self, table: Table) -> list[Folder]:
         """The committed folders of ``table`` that no later load has replaced."""
-        current, replaced = set(), set()
-        for load, receipt in self.receipts(table).newest_first():
-            current |= {Folder(load, period) for period in set(receipt["periods"]) - replaced}
-            if receipt.get("replaces") == EVERYTHING:
-                break
-            replaced.update(receipt.get("replaces", ()))
-        return sorted(current)
+        return [Folder(*listed) for listed in self.receipts(table).latest("folders", [])]
 
     def replaced_paths(self, table: Table) -> list[str]:
         """Folders that new readers no longer see, for the storage's retention rules to remove."""
@@ -205,7 +199,11 @@ class Warehouse:
 
     def commit(self, table: Table, load: str, **facts) -> None:
         """Make a written load visible, with the ``facts`` from ``write`` and any others."""
-        self.receipts(table).add(load, **{"rows": 0, "periods": [], **facts})
+        replaces = facts.get("replaces", ())
+        earlier = [] if replaces == EVERYTHING else self.folders(table)
+        kept = [old for old in earlier if old.load != load and old.period not in replaces]
+        added = [Folder(load, period) for period in facts["periods"]]
+        self.receipts(table).add(load, **facts, folders=kept + added)
 
     def put(self, table: Table, rows: DataFrame, load: str, **facts) -> dict:
         """Write and commit a load, in place of any earlier one of that name; return its receipt."""

@@ -170,7 +170,8 @@ SONGPLAYS = Table(
 )
 
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
-STAR_TABLES = (USERS, SONGS, ARTISTS, TIMES, SONGPLAYS)
+DIMENSIONS = (USERS, SONGS, ARTISTS, TIMES)
+STAR_TABLES = (*DIMENSIONS, SONGPLAYS)
 CORE_TABLES = STAGING_TABLES + STAR_TABLES
 
 FACT_COLUMNS = tuple(name for name in SONGPLAYS.columns if name != SONGPLAYS.key)

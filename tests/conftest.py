@@ -12,6 +12,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
         # No result may depend on the zone, so the tests run in one with daylight saving.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),

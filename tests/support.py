@@ -137,18 +137,6 @@ def assert_same_table(actual, wanted: pa.Table) -> None:
             assert math.isclose(a, b, rel_tol=1e-11) if both_doubles else a == b, (left, right)
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 class Crash(Exception):
     """Stands for a job that dies."""
 

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.analytics import queries as analytics
-from playmart.discovery import queries as discovery
 from playmart.discovery import songs
+from playmart.discovery import queries as discovery
 from playmart.functions.times import moment
 from playmart.models import forecast, recommend, skips, subscribers
 from playmart.models import queries as models
-from playmart.plans.star import Star
+from playmart.plans.star import archived_star
 from playmart.sources.archive import Archive
 from tests.support import assert_same_table, expected, frame, holds
 from tests.test_operators import plain_pagerank
@@ -91,7 +91,7 @@ def test_listeners_keep_to_their_community_far_beyond_chance(spark, medium_archi
 
 
 def test_embeddings_tell_later_transitions_from_chance(spark, medium_archive):
-    fact = Star.archived(spark, medium_archive).songplays
+    fact = archived_star(spark, medium_archive).songplays
     learned = songs.embeddings(fact.where(F.col("songplay_timestamp") < moment(AS_OF)))
     vectors = {song: np.array(vector) for song, vector in learned.collect()}
     assert np.allclose(np.linalg.norm(list(vectors.values()), axis=1), 1, atol=1e-5)
@@ -208,7 +208,7 @@ def test_the_forecast_beats_repeating_last_week(spark, large_archive):
 
 
 def test_the_forecast_ignores_the_week_that_it_predicts(spark, odd_archive):
-    fact = Star.archived(spark, odd_archive).songplays
+    fact = archived_star(spark, odd_archive).songplays
     past = fact.where(F.col("songplay_timestamp") < moment(AS_OF))
     whole, part = (
         table(forecast.next_week(rows, AS_OF).orderBy("artist_id", "play_date"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.plans import etl, history, incremental, star, upkeep_queries
 from playmart.plans.backfill import backfill
-from playmart.plans.star import Star
+from playmart.plans.star import DerivedStar
 from playmart.sources.archive import Archive, split_deliveries
 from playmart.warehouse.tables import (
     ARTISTS,
@@ -99,8 +99,8 @@ def test_deliveries_can_follow_a_whole_run(spark, warehouse, odd_archive):
     incremental.apply_deliveries(warehouse, *later)
 
     for table in STAR_TABLES[:-1]:
-        assert bag(warehouse.read(table)) == bag(Star.derived(*whole)[table]), table.name
-    first, second = Star.derived(*earlier), Star.derived(later[0], archive.song_records)
+        assert bag(warehouse.read(table)) == bag(DerivedStar(*whole)[table]), table.name
+    first, second = DerivedStar(*earlier), DerivedStar(later[0], archive.song_records)
     fact = warehouse.read(SONGPLAYS)
     assert bag(fact, *FACT_COLUMNS) == bag(first.songplays) + bag(second.songplays)
     assert holds(fact.select("songplay_id"), *((n,) for n in range(fact.count())))
@@ -119,7 +119,7 @@ def test_overlapping_deliveries_end_in_the_dimensions_of_a_rebuild(spark, wareho
 
     assert first_fact < fact == bag(warehouse.read(SONGPLAYS))
     for table in STAR_TABLES[:-1]:
-        assert bag(warehouse.read(table)) == bag(Star.derived(*whole)[table]), table.name
+        assert bag(warehouse.read(table)) == bag(DerivedStar(*whole)[table]), table.name
 
 
 def test_each_run_resolves_its_own_plays_and_continues_the_ids(spark, odd_archive):
@@ -131,7 +131,7 @@ def test_each_run_resolves_its_own_plays_and_continues_the_ids(spark, odd_archiv
     runs = [(old_events, old_songs), (new_events, archive.song_records)]
     for run_no, staged in enumerate(runs, 1):
         added = fact.where(F.col("run_no") == run_no)
-        assert bag(added, *FACT_COLUMNS) == bag(Star.derived(*staged).songplays)
+        assert bag(added, *FACT_COLUMNS) == bag(DerivedStar(*staged).songplays)
     keys = sorted(bag(fact, "run_no", "songplay_id").elements())
     assert [songplay_id for _, songplay_id in keys] == list(range(len(keys)))
 
@@ -158,6 +158,20 @@ def test_late_plays_leave_the_files_of_other_days_alone(spark, warehouse):
     )
 
 
+def test_compaction_keeps_rows_and_ids_and_skips_whole_days(spark, warehouse):
+    incremental.merge_catalog(warehouse, song_records(spark, record()))
+    incremental.append_plays(warehouse, events(spark, play(), play(ts=at("2018-11-21"))))
+    late = events(spark, play(delivery_date=LATER))
+    incremental.append_plays(warehouse, late)
+    before = bag(warehouse.read(SONGPLAYS))
+
+    assert incremental.compact_days(warehouse) == ["2018-11-22"]
+    assert incremental.compact_days(warehouse) == []
+    assert incremental.append_plays(warehouse, late) is None
+    assert bag(warehouse.read(SONGPLAYS)) == before
+    assert (len(warehouse.folders(SONGPLAYS)), etl.next_songplay_id(warehouse)) == (2, 3)
+
+
 @pytest.mark.parametrize("stop_at", [None, "songplays", "songs", "artists/_leaders", "artists"])
 def test_a_backfill_keeps_ids_and_survives_a_stop(spark, warehouse, monkeypatch, stop_at):
     bo = {"artist_id": "A2", "artist_name": "Bo", "song_id": "S2", "title": "Beta"}
@@ -193,7 +207,7 @@ def test_a_backfill_keeps_ids_and_survives_a_stop(spark, warehouse, monkeypatch,
     assert stop_at or repeated.isEmpty()
 
     fact = warehouse.read(SONGPLAYS)
-    rebuilt = Star.derived(log, song_records(spark, *known, *arriving))
+    rebuilt = DerivedStar(log, song_records(spark, *known, *arriving))
     assert bag(fact, *FACT_COLUMNS) == bag(rebuilt.songplays)
     assert bag(warehouse.read(ARTISTS)) == bag(rebuilt.artists)
     kept = [min(pair for pair in before.items() if pair[1] == song) for song in ("S1", "S3")]

@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 
 from playmart.plans import staging
+from playmart.session import settings
 from playmart.sources import json_records, path_mapping
 from playmart.sources.json_records import SONG_FEED, event_feed
 from playmart.warehouse.tables import LOAD_ERRORS, STAGING_EVENTS, STAGING_SONGS
-from tests.support import LOG_PATHS, at, bag, day, frame, holds, settings, write_file
+from tests.support import LOG_PATHS, at, bag, day, frame, holds, write_file
 
 EVENT_FEED = event_feed(LOG_PATHS)
 

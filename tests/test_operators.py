@@ -11,13 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.operators import baskets, graphs, ordered
+from playmart.operators.calendar import on_days
 from playmart.operators.communities import bipartite_communities
 from playmart.operators.edit_distance import join_within_edits
 from playmart.operators.joins import with_group_totals
 from playmart.operators.numbering import number_rows, repeat_rows
 from playmart.operators.ranking import keep_greatest
 from playmart.operators.set_similarity import similar_sets
-from tests.support import at, bag, frame, holds
+from tests.support import at, bag, day, frame, holds
 
 NOON = at("2018-11-22 12:00")
 
@@ -46,6 +47,15 @@ def test_numbers_follow_the_order_without_gaps_over_uneven_partitions(spark):
     assert (rejected.count(), following) == (169, 36)
 
 
+def test_runs_of_days_include_their_first_and_last_moment(spark):
+    days = [day("2018-11-03"), day("2018-11-04"), day("2018-11-06")]
+    midnights = [at(f"2018-11-0{n}") for n in range(2, 9)]
+    moments = [(ts - timedelta(microseconds=back),) for ts in midnights for back in (0, 1)]
+    rows = frame(spark, "ts timestamp_ntz", moments)
+    assert holds(rows.where(on_days("ts", days)), *(m for m in moments if m[0].date() in days))
+    assert rows.where(on_days("ts", [])).isEmpty()
+
+
 def test_rows_repeat_across_chunks(spark):
     counts = frame(spark, "times long", [(0,), (-1,), (None,), (1,), (3,), (7,)])
     repeated = repeat_rows(counts, F.col("times"), "copy", chunk=3)

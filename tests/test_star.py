@@ -3,11 +3,11 @@
 import pytest
 
 from playmart.analytics.charts import song_titles
-from playmart.plans import etl, star
-from playmart.plans.star import Star
+from playmart.plans import etl
+from playmart.plans.star import DerivedStar, StoredStar
 from playmart.quality import audits
 from playmart.warehouse.store import Warehouse
-from playmart.warehouse.tables import REFUSED_SONGPLAYS, STAR_TABLES
+from playmart.warehouse.tables import REFUSED_SONGPLAYS, STAR_TABLES, USERS
 from tests.support import at, bag, events, holds, play, record, song_records
 
 SONG_COLUMNS = "song_id title artist_id artist_name artist_location year duration".split()
@@ -58,7 +58,7 @@ def filled(spark, staged):
 
 @pytest.fixture(scope="module")
 def built(filled):
-    return Star.stored(filled)
+    return StoredStar(filled)
 
 
 def test_users_come_from_their_latest_play_and_ties_stay(built):
@@ -117,9 +117,10 @@ def test_rows_that_break_a_not_null_rule_are_reported(filled):
 
 
 def test_the_derived_star_equals_the_stored_one(staged, built):
-    derived = Star.derived(*staged)
+    derived = DerivedStar(*staged)
     for table in STAR_TABLES:
         assert bag(derived[table]) == bag(built[table].drop("songplay_id"))
+    assert bag(derived.joined()) == bag(built.joined())
 
 
 def test_titles_of_a_day_include_its_start_but_not_its_end(built):
@@ -129,7 +130,9 @@ def test_titles_of_a_day_include_its_start_but_not_its_end(built):
 
 def test_analysts_can_query_the_tables_by_name(spark, filled):
     filled.register_views()
-    by_name = spark.sql("SELECT name, count(*) FROM songplays JOIN artists USING (artist_id) GROUP BY 1")
+    by_name = spark.sql(
+        "SELECT name, count(*) FROM songplays JOIN artists USING (artist_id) GROUP BY name"
+    )
     assert holds(by_name, ("Ann", 3), ("Ann feat. Bo", 1), ("Cid", 4))
 
 
@@ -143,8 +146,11 @@ def test_only_songs_can_lack_a_parent(built):
     assert holds(orphans, ("songs", "artists", 10, 3, 2, 2))
 
 
-def test_the_foreign_key_audit_finds_plays_of_a_lost_user(spark, built):
-    nobody = star.users(events(spark))
-    damaged = Star(lambda table: nobody if table.name == "users" else built[table])
+def test_the_foreign_key_audit_finds_plays_of_lost_users(warehouse, staged):
+    etl.start_run(warehouse).fill_star(*staged)
+    warehouse.reset([USERS])
+    damaged = StoredStar(warehouse)
     findings = audits.foreign_keys(damaged).where("parent_table = 'users'")
     assert holds(findings, ("songplays", "users", 6, 6, 3, 0))
+    orphans = audits.orphans(damaged).where("parent_table = 'users'")
+    assert holds(orphans.select("key_value", "child_rows"), ("10", 2), ("11", 3), ("12", 1))

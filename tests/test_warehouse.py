@@ -5,11 +5,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.plans import queries
-from playmart.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from playmart.plans import staging
+from playmart.session import CHECKPOINT_SETTING, scratch_folder, settings, shared_folder
+from playmart.sources.archive import Archive
+from playmart.warehouse import inventory, queries
+from playmart.warehouse.notes import Journal
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import BIGINT, CORE_TABLES, DATE, STRING, Periods, Table, schema
-from tests.support import Crash, bag, connect, crash_on, day, frame, holds, settings, write_file
+from tests.support import Crash, bag, connect, crash_on, day, expected, frame, holds, write_file
 
 NUMBERS = Table("numbers", schema(id=BIGINT))
 BY_DAY = Table(
@@ -45,6 +48,15 @@ def test_a_load_is_invisible_until_committed_and_its_retry_replaces_it(spark, wa
     assert holds(warehouse.read(NUMBERS), (0,), (1,))
 
 
+def test_receipts_keep_their_order_and_tell_similar_names_apart(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "odd [name] {1,2}"))
+    names = [f"batch-{n}" for n in range(12, 0, -1)]
+    for name in names:
+        journal.add(name, said=name)
+    assert (journal.names(), journal.latest("said")) == (names, "batch-1")
+    assert journal.note("batch-2") == {"said": "batch-2"} and "2" not in journal
+
+
 def test_a_load_name_cannot_leave_the_table_folder(spark, warehouse):
     with pytest.raises(ValueError, match="load name"):
         warehouse.append(NUMBERS, spark.range(1), "x/../../elsewhere")
@@ -65,21 +77,26 @@ def test_create_keeps_rows_and_reset_drops_only_the_named_tables(spark, warehous
     assert holds(warehouse.read(NUMBERS), (0,))
 
 
-def test_a_reset_warehouse_has_the_declared_columns_and_no_rows(spark, small_archive):
+def test_a_reset_warehouse_has_the_declared_columns_and_no_rows(spark, warehouse, small_archive):
+    staging.load_archive(warehouse, Archive(spark, small_archive))
+    warehouse.reset()
     declared = [
         (table.name, number, field.name, field.dataType.simpleString(), 0)
         for table in CORE_TABLES
         for number, field in enumerate(table.schema, 1)
     ]
-    assert holds(queries.warehouse_reset(spark, small_archive), *declared)
+    assert holds(inventory.stored_columns(warehouse, CORE_TABLES), *declared)
 
 
-def test_creating_the_tables_leaves_filled_staging_alone(spark, odd_archive):
+def test_creating_the_tables_leaves_filled_staging_alone(spark, warehouse, odd_archive):
+    staging.load_archive(warehouse, Archive(spark, odd_archive))
+    warehouse.create()
     counts = connect(odd_archive).sql(
         "SELECT 'staging_events', count(*) FROM log_events "
         "UNION ALL SELECT 'staging_songs', count(*) FROM song_records"
     )
-    found = dict(bag(queries.create_tables(spark, odd_archive), "table_name", "row_count").keys())
+    described = inventory.stored_columns(warehouse, CORE_TABLES)
+    found = dict(bag(described, "table_name", "row_count").keys())
     assert found == {table.name: 0 for table in CORE_TABLES} | dict(counts.fetchall())
 
 
@@ -101,6 +118,22 @@ def test_evenly_spread_tables_do_not_keep_the_shape_of_their_input(spark, wareho
     assert [len(file) for file in files_of(warehouse, table)] == [100] * 8
 
 
+def test_the_layout_report_shows_disjoint_key_ranges(spark, medium_archive):
+    with settings(spark, SMALL_FILES):
+        files = queries.sorted_song_files(spark, medium_archive).orderBy("file").collect()
+    bounds = [key for file in files for key in (file.first_key, file.last_key)]
+    assert len(files) == 8 and bounds == sorted(bounds)
+    assert sum(file.row_count for file in files) == expected(medium_archive, "songs").num_rows
+
+
+def test_the_layout_report_shows_even_staging_files(spark, medium_archive):
+    with settings(spark, SMALL_FILES):
+        files = queries.even_staging_files(spark, medium_archive).collect()
+    sizes = [file.row_count for file in files]
+    assert len(sizes) == 8 and max(sizes) - min(sizes) <= 1
+    assert sum(sizes) == Archive(spark, medium_archive).song_records.count()
+
+
 def numbered_days(spark, days=DAYS):
     return frame(spark, "id long, day date", enumerate(days))
 
@@ -137,6 +170,12 @@ def test_a_retry_with_fewer_periods_hides_those_of_the_stopped_attempt(spark, wa
     assert holds(warehouse.read(BY_DAY), (0, DAYS[0]))
 
 
+def test_a_load_that_is_put_again_loses_its_earlier_periods(spark, warehouse):
+    warehouse.put(BY_DAY, numbered_days(spark), "load")
+    warehouse.put(BY_DAY, numbered_days(spark, DAYS[:1]), "load")
+    assert holds(warehouse.read(BY_DAY), (0, DAYS[0]))
+
+
 def test_only_the_folders_of_the_wanted_periods_are_opened(spark, warehouse):
     warehouse.append(BY_DAY, numbered_days(spark))
     (file,) = warehouse.read_periods(BY_DAY, ["2018-11-02"]).inputFiles()
