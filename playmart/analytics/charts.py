@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.analytics import measures
 from playmart.functions.times import within
+from playmart.operators.dimensions import broadcast_if_small
 from playmart.operators.joins import lookup
 from playmart.operators.numbering import number_rows
 from playmart.operators.ordered import with_running_totals
@@ -113,7 +114,7 @@ def artist_origin_grid(star: Star) -> DataFrame:
         F.floor(point.longitude).cast("int").alias("lon_cell"),
     )
     listening = (
-        lookup(star.songplays, homes, ["artist_id"])
+        lookup(star.songplays, broadcast_if_small(homes), ["artist_id"])
         .groupBy(cell)
         .agg(measures.plays(), measures.listeners())
     )

@@ -41,7 +41,8 @@ def rolling_listeners(events: DataFrame) -> DataFrame:
 
 def retention_cohorts(events: DataFrame) -> DataFrame:
     """For the users who first played in each week, how many play in each later week."""
-    weeks = plays(events, "userid", "ts").select("userid", week_start("ts").alias("week")).distinct()
+    played = plays(events, "userid", "ts")
+    weeks = played.select("userid", week_start("ts").alias("week")).distinct()
     weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since")
     return (
         weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("userid")))

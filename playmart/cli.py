@@ -21,7 +21,7 @@ from playmart.sources import json_files, path_mapping
 from playmart.sources.json_records import SONG_FEED, event_feed
 from playmart.streaming import ingest
 from playmart.warehouse.store import Warehouse
-from playmart.warehouse.tables import ARTIST_LEADERS, CORE_TABLES
+from playmart.warehouse.tables import ARTIST_LEADERS, CORE_TABLES, SIDE_TABLES
 
 QUERY_MODULES = (
     "sources.queries",
@@ -90,10 +90,10 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     incremental.compact_days(Warehouse.existing(spark, args.warehouse), args.max_folders)
 
 
-def _replaced(spark: SparkSession, args: argparse.Namespace) -> None:
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse.existing(spark, args.warehouse)
-    for table in (*CORE_TABLES, ARTIST_LEADERS):
-        for path in warehouse.replaced_paths(table):
+    for table in (*CORE_TABLES, *SIDE_TABLES, ARTIST_LEADERS):
+        for path in warehouse.unused_paths(table):
             print(path)
 
 
@@ -121,7 +121,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    Warehouse.existing(spark, args.warehouse).register_views()
+    Warehouse.existing(spark, args.warehouse).register_views(CORE_TABLES + SIDE_TABLES)
     _emit(spark.sql(args.statement), args)
 
 
@@ -170,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help="interval, such as '10 minutes'; without it, run once")
     compact = command("compact", _compact, "unite the folders of each play day", warehouse)
     compact.add_argument("--max-folders", type=int, default=8, help="folders that a day may keep")
-    command("replaced", _replaced, "list the folders that no reader needs any more", warehouse)
+    command("unused", _unused, "list the folders that no reader needs any more", warehouse)
 
     command("audit", _audit, "check the keys; the status is 1 if any repeats", warehouse)
     titles = command("titles", _titles, "titles played in a range of time", warehouse, output)

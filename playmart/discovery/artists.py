@@ -42,7 +42,8 @@ def session_artists(songplays: DataFrame) -> DataFrame:
 
 def related(songplays: DataFrame, size: int = 10, min_sessions: int = 2) -> DataFrame:
     """For each artist, those whose sessions overlap most with theirs."""
-    partners = baskets.nearest_partners(session_artists(songplays), FACT_SESSION, size, min_sessions)
+    members = session_artists(songplays)
+    partners = baskets.nearest_partners(members, FACT_SESSION, size, min_sessions)
     return partners.selectExpr(
         "item AS artist_id",
         "position",

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.analytics import sessions
-from playmart.functions.nulls import all_present
 from playmart.functions.numeric import base_log_odds, logistic
 from playmart.functions.times import moment
 from playmart.operators.joins import lookup
@@ -22,7 +21,7 @@ def predict(events: DataFrame, as_of: str) -> DataFrame:
     so the parameters are tables of any size. Unknown users and songs have no effect. A listen
     teaches the model only if the listen that reveals its outcome also came before ``as_of``.
     """
-    judged = materialize(sessions.with_skips(sessions.listens(events)).where(all_present("next_ts")))
+    judged = materialize(sessions.judged_listens(events))
     training = judged.where(F.col("next_ts") < moment(as_of))
     size, skips = training.agg(F.count("*"), F.count_if("skipped")).first()
     base = base_log_odds(skips, size)

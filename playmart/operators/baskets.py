@@ -3,14 +3,17 @@
 Both operators take distinct rows of a basket's key and an ``item``, and both are exact.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup, union_all
+from playmart.operators.dimensions import broadcast_if_small
+from playmart.operators.joins import lookup, named, union_all
+from playmart.operators.numbering import number_rows
 from playmart.operators.ranking import top_k
-from playmart.session import materialize
+from playmart.session import materialize, scratch_table
 
 WIDE_BASKET = 256
 
@@ -118,42 +121,83 @@ def _wide_only_candidates(
 
 
 def frequent_sets(
-    members: DataFrame, basket: Sequence[str], min_baskets: int, one_in: int
+    members: DataFrame,
+    basket: Sequence[str],
+    min_baskets: int,
+    one_in: int,
+    wide: int = WIDE_BASKET,
 ) -> DataFrame:
     """Pairs and triples in at least ``min_baskets`` baskets and in one of every ``one_in``.
 
     Returns ``item_1`` to ``item_3`` in rising order, ``baskets``, ``support`` and ``lift``. As in
-    Apriori (Agrawal and Srikant, 1994), baskets are cut down to the frequent items first. Their
-    number is at most ``one_in`` times the mean basket size, whatever the volume of data, and that
-    bounds even the widest basket. Only frequent pairs are extended to triples.
+    Apriori (Agrawal and Srikant, 1994), baskets are cut down to the frequent items, and only
+    frequent pairs are extended. The widest baskets are never listed: they are too few to make a
+    set frequent alone, so the others propose the sets, and the widest are only asked about those.
     """
     members = materialize(members)
     total = members.select(*basket).distinct().count()
-    is_frequent = F.col("shared") >= max(min_baskets, -(-total // one_in))
-    names = ["item_1", "item_2", "item_3"]
-
-    singles = materialize(
-        members.groupBy("item").agg(F.count("*").alias("shared")).where(is_frequent)
-    )
-    lists = materialize(_item_lists(lookup(members, singles, ["item"], "left_semi"), basket))
-    pairs = materialize(_count_pairs(lists, "item_1", "item_2").where(is_frequent))
+    needed = max(min_baskets, math.ceil(total / one_in))
+    singles = members.groupBy("item").agg(F.count("*").alias("shared"))
+    singles = broadcast_if_small(scratch_table(singles.where(F.col("shared") >= needed)))
+    common = members.join(singles, "item", "left_semi")
+    narrow, widest, set_aside = _set_aside_widest(common, basket, wide, at_most=needed // 2)
+
+    def frequent(occurrences: DataFrame, items: Sequence[str]) -> DataFrame:
+        counts = occurrences.groupBy(*items).agg(F.count("*").alias("shared"))
+        proposed = scratch_table(counts.where(F.col("shared") >= needed - set_aside))
+        if not set_aside:
+            return proposed
+        completed = _add_baskets(proposed, items, widest, basket)
+        return scratch_table(completed.where(F.col("shared") >= needed))
+
+    names = first, second, third = ["item_1", "item_2", "item_3"]
+    listed_pairs = _pick_next(_pick_next(materialize(_item_lists(narrow, basket)), first), second)
+    pairs = frequent(listed_pairs, [first, second])
+    pair_keys = broadcast_if_small(pairs.drop("shared"))
 
     def with_frequent_pair(rows: DataFrame, *pair: str) -> DataFrame:
-        return rows.join(pairs.drop("shared").toDF(*pair), list(pair), "left_semi")
+        return rows.join(pair_keys.toDF(*pair), list(pair), "left_semi")
+
+    grown = _pick_next(with_frequent_pair(listed_pairs, first, second), third)
+    grown = with_frequent_pair(with_frequent_pair(grown, first, third), second, third)
+    return _with_lift(union_all([pairs, frequent(grown, names)]), names, singles, total)
 
-    grown = with_frequent_pair(_pick_next(_pick_next(lists, "item_1"), "item_2"), "item_1", "item_2")
-    grown = with_frequent_pair(_pick_next(grown, "item_3"), "item_1", "item_3")
-    grown = with_frequent_pair(grown, "item_2", "item_3")
-    triples = grown.groupBy(names).agg(F.count("*").alias("shared")).where(is_frequent)
 
-    support = F.col("shared") / max(total, 1)
-    sets, by_chance = union_all([pairs, triples]), F.lit(1.0)
-    for name in names:
-        sets = sets.join(singles.select("item", support).toDF(name, f"{name}_support"), name, "left")
+def _set_aside_widest(
+    members: DataFrame, basket: Sequence[str], wide: int, at_most: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """Take out up to ``at_most`` baskets of more than ``wide`` items, the widest first.
+
+    Returns the members of the other baskets, the members of these, and their number.
+    """
+    sizes = members.groupBy(*basket).agg(F.count("*").alias("width"))
+    widest_first = sizes.where(F.col("width") > wide).orderBy(F.desc("width"), *basket)
+    ranked, _, found = number_rows(widest_first, "place")
+    if not found:
+        return members, members.limit(0), 0
+    chosen = ranked.where(F.col("place") < at_most)
+    others, widest = (lookup(members, chosen, basket, how) for how in ("left_anti", "left_semi"))
+    return others, materialize(widest), min(found, at_most)
+
+
+def _add_baskets(
+    sets: DataFrame, items: Sequence[str], members: DataFrame, basket: Sequence[str]
+) -> DataFrame:
+    """Raise each set's ``shared`` by the baskets of ``members`` that hold all of its ``items``."""
+    first, *others = items
+    held = lookup(sets, members.withColumnRenamed("item", first), [first])
+    for name in others:
+        held = lookup(held, members.withColumnRenamed("item", name), [*basket, name], "left_semi")
+    both = sets.unionByName(held.select(*items, F.lit(1).alias("shared")))
+    return both.groupBy(*items).agg(F.sum("shared").alias("shared"))
+
+
+def _with_lift(sets: DataFrame, items: Sequence[str], singles: DataFrame, total: int) -> DataFrame:
+    support, by_chance = F.col("shared") / max(total, 1), F.lit(1.0)
+    for name in items:
+        alone = singles.select("item", support).toDF(name, f"{name}_support")
+        sets = sets.join(alone, name, "left")
         by_chance *= F.coalesce(f"{name}_support", F.lit(1.0))
     return sets.select(
-        *names,
-        F.col("shared").alias("baskets"),
-        support.alias("support"),
-        (support / by_chance).alias("lift"),
+        *items, *named(baskets=F.col("shared"), support=support, lift=support / by_chance)
     )

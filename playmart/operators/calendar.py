@@ -1,7 +1,7 @@
 """The days that occur in a table, by which a job decides which folders to touch."""
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +13,26 @@ def distinct_dates(rows: DataFrame, day: Column | str) -> list[date]:
     return sorted(found for (found,) in rows.select(day).distinct().collect() if found)
 
 
-def on_days(ts: str, days: Sequence[date]) -> Column:
-    """Whether ``ts`` falls on one of the sorted ``days``, as ranges that a Parquet scan can use."""
-    ranges = ["false"]
+def on_days(ts: str, days: Sequence[date], margin: timedelta = timedelta()) -> Column:
+    """Whether ``ts`` falls on one of the sorted ``days``, or at most ``margin`` away from one."""
+    return touches_days(ts, ts, days, margin)
+
+
+def touches_days(start: str, end: str, days: Sequence[date], margin: timedelta) -> Column:
+    """Whether the time from ``start`` to ``end`` comes within ``margin`` of one of the ``days``.
+
+    Each run of consecutive days becomes one range, by which a Parquet scan can skip row groups.
+    """
+    slack, ranges = f"INTERVAL {margin.total_seconds()} SECOND", ["false"]
     for _, run in groupby(enumerate(days), lambda placed: placed[1].toordinal() - placed[0]):
         consecutive = [day for _, day in run]
-        first, last = f"{consecutive[0]} 00:00:00", f"{consecutive[-1]} 23:59:59.999999"
-        ranges.append(f"`{ts}` BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")
+        ranges.append(
+            f"`{end}` >= TIMESTAMP_NTZ '{consecutive[0]} 00:00:00' - {slack} "
+            f"AND `{start}` <= TIMESTAMP_NTZ '{consecutive[-1]} 23:59:59.999999' + {slack}"
+        )
     return F.expr(" OR ".join(ranges))
+
+
+def weeks_of(days: Iterable[date]) -> set[str]:
+    """The Monday of each of ``days``, as the folders of a weekly table are named."""
+    return {str(day - timedelta(days=day.weekday())) for day in days}

@@ -5,11 +5,13 @@ keys meet their matches by broadcast and only the long tail is shuffled. Listeni
 that this spares much of the shuffle, and it leaves no hot key in what remains.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.nulls import all_present
+from playmart.operators.joins import lookup
 from playmart.session import planned_bytes, scratch_table
 
 BROADCAST_SETTING = "spark.playmart.broadcastBytes"
@@ -73,6 +75,21 @@ def join_dimensions(
     return tail.unionByName(head)
 
 
+def summarize_unmatched(
+    rows: DataFrame, known: DataFrame, summarize: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Summarize the rows that equal no row of ``known`` in its columns; nulls never match.
+
+    ``summarize`` must group by those columns, among others. If ``known`` is too large to weed out
+    the rows where they lie, all are summarized first, so that a hot key joins as few rows.
+    """
+    keys = known.columns
+    known = known.where(all_present(*keys))
+    if fits_broadcast(known):
+        return summarize(rows.join(F.broadcast(known), keys, "left_anti"))
+    return lookup(summarize(rows), known.distinct(), keys, "left_anti")
+
+
 def _join_each(rows: DataFrame, dimensions: Sequence[DataFrame]) -> DataFrame:
     for dimension in dimensions:
         rows = rows.join(dimension, [name for name in dimension.columns if name in rows.columns])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup, union_all, with_group_totals
+from playmart.operators.joins import lookup, named, union_all, with_group_totals
 from playmart.operators.numbering import number_rows
 from playmart.session import materialize, shuffle_partitions
 
@@ -86,7 +86,7 @@ def pagerank(
     finally:
         edges.unpersist()
     score = parts.where(is_base).select("part").scalar() + F.coalesce("part", F.lit(0.0))
-    return nodes.join(parts, "id", "left").select(F.col("source").alias("node"), score.alias("score"))
+    return nodes.join(parts, "id", "left").select(named(node=F.col("source"), score=score))
 
 
 def _chances(weighted: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -107,6 +107,7 @@ def _chances(weighted: DataFrame, nodes: DataFrame) -> DataFrame:
 def _sharded(edges: DataFrame, edges_per_shard: int) -> DataFrame:
     """Partition edges by source, cutting those of a hub into shards of bounded size."""
     shards = edges.groupBy("id").agg(F.ceil(F.count("*") / edges_per_shard).alias("shards"))
-    counted = lookup(lookup(edges, shards, ["id"]), shards.toDF("target", "target_shards"), ["target"])
+    of_targets = shards.toDF("target", "target_shards")
+    counted = lookup(lookup(edges, shards, ["id"]), of_targets, ["target"])
     placed = counted.withColumn("shard", F.pmod(F.xxhash64("target"), "shards")).drop("shards")
     return placed.repartition(shuffle_partitions(edges.sparkSession), "id", "shard")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.calendar import distinct_dates
+from playmart.operators.dimensions import broadcast_if_small
 from playmart.operators.joins import lookup, union_all
 from playmart.operators.numbering import Numbered, number_rows, repeat_rows
 from playmart.operators.ordered import with_running_totals
@@ -35,7 +36,7 @@ def backfill(warehouse: Warehouse, events: DataFrame, song_records: DataFrame) -
         ),
     )
     names = scratch_table(_changed_names(warehouse.read(ARTISTS), artists))
-    moments = scratch_table(_affected_moments(events, names, new_songs))
+    moments = broadcast_if_small(scratch_table(_affected_moments(events, names, new_songs)))
 
     songs = warehouse.read(SONGS).unionByName(new_songs)
     replayed = events.join(moments, ["userid", "ts"], "left_semi")
@@ -88,10 +89,10 @@ def _affected_moments(events: DataFrame, names: DataFrame, new_songs: DataFrame)
     """User and time of the plays whose matches may change: all that a fact row keeps of a play."""
     titles = new_songs.selectExpr("title AS song", "duration AS length", "true AS song_added")
     flagged = star.plays(events, "userid", "ts").join(
-        names.withColumn("artist_changed", F.lit(True)), "artist", "left"
+        broadcast_if_small(names.withColumn("artist_changed", F.lit(True))), "artist", "left"
     )
     return (
-        lookup(flagged, titles.distinct(), ["song", "length"], "left")
+        lookup(flagged, broadcast_if_small(titles.distinct()), ["song", "length"], "left")
         .where("artist_changed OR song_added")
         .select("userid", "ts")
         .distinct()

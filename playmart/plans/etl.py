@@ -135,15 +135,24 @@ class Run:
         return self.warehouse.write(table, rows, self.name)
 
     def _do_steps(self, steps: Mapping[Table, Step]) -> None:
-        """Write the steps that are still due side by side, and commit them in their order."""
+        """Write the steps that are still due side by side, and commit them in their order.
+
+        After a stop or a failure, the output of the steps that did not commit is discarded.
+        """
         due = [table for table in steps if not self.warehouse.is_committed(table, self.name)]
-        with running(self.warehouse.spark, *(steps[table] for table in due)) as writes:
-            for table, write in zip(due, writes):
-                facts = write.result()
-                if self.should_stop and self.should_stop(table):
-                    raise RunStopped(f"{self.name} stopped before committing {table.name}")
-                self.warehouse.commit(table, self.name, attempt=self.attempt, **facts)
-                log.info("%s committed %d rows to %s", self.name, facts["rows"], table.name)
+        try:
+            with running(self.warehouse.spark, *(steps[table] for table in due)) as writes:
+                for table, write in zip(due, writes):
+                    self._commit(table, write.result())
+        finally:
+            for table in due:
+                self.warehouse.discard(table, self.name)
+
+    def _commit(self, table: Table, facts: dict) -> None:
+        if self.should_stop and self.should_stop(table):
+            raise RunStopped(f"{self.name} stopped before committing {table.name}")
+        self.warehouse.commit(table, self.name, attempt=self.attempt, **facts)
+        log.info("%s committed %d rows to %s", self.name, facts["rows"], table.name)
 
 
 def next_songplay_id(warehouse: Warehouse) -> int:

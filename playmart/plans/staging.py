@@ -42,11 +42,10 @@ def write_load(
         errors = json_files.located_errors(checked.where(file_group.isin(flawed_groups)), feed)
         bad_records = warehouse.put(LOAD_ERRORS, errors, f"{load}-{feed.source}")["rows"]
     if max_errors is not None and bad_records > max_errors:
-        # Without a receipt the rows are invisible; this also frees their space.
-        warehouse.write(feed.table, checked.limit(0), load)
+        warehouse.discard(feed.table, load)
         raise LoadError(
             f"{feed.source}: {bad_records} bad records, but {max_errors} allowed; "
-            f"see {warehouse.path(LOAD_ERRORS)}"
+            f"see the table {LOAD_ERRORS.name}"
         )
     return {**facts, "bad_records": bad_records}
 

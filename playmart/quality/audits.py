@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.nulls import all_present
 from playmart.functions.numeric import sum_where
+from playmart.operators.dimensions import summarize_unmatched
 from playmart.operators.joins import lookup, named, union_all, with_group_totals
 from playmart.plans.star import Star
 from playmart.session import materialize
@@ -167,10 +168,9 @@ def key_conflicts(star: Star, tables: Sequence[Table] = (USERS, SONGS, ARTISTS))
 def song_artist_mismatches(star: Star) -> DataFrame:
     """Pairs of song and artist in the fact that no description of the song backs."""
     pair = ["song_id", "artist_id"]
-    unbacked = (
-        star.songplays.join(star.songs, pair, "left_anti")
-        .groupBy(pair)
-        .agg(F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners"))
+    counts = named(plays=F.count("*"), listeners=F.count_distinct("user_id"))
+    unbacked = summarize_unmatched(
+        star.songplays, star.songs.select(pair), lambda fact: fact.groupBy(pair).agg(*counts)
     )
     owners = star.songs.groupBy("song_id").agg(F.min("artist_id").alias("catalog_artist_id"))
     return lookup(unbacked, owners, ["song_id"], "left").select(

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from playmart.functions.nulls import all_present
 from playmart.functions.text import comparable
+from playmart.operators.dimensions import summarize_unmatched
 from playmart.operators.edit_distance import join_within_edits
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, named
 from playmart.operators.ordered import with_nearest
 from playmart.operators.ranking import top_k
 from playmart.plans.star import plays
@@ -72,11 +73,11 @@ def fanout(events: DataFrame, artists: DataFrame, songs: DataFrame) -> DataFrame
 def missing_songs(events: DataFrame, song_records: DataFrame) -> DataFrame:
     """Played songs that the catalog lacks, with the nearest duration known under their title."""
     known = song_records.select(F.col("title").alias("song"), "duration")
-    unknown = plays(events, "song", "length").join(
-        known.withColumnRenamed("duration", "length"), ["song", "length"], "left_anti"
-    )
-    missing = unknown.groupBy(LOGGED_SONG).agg(
-        F.count("*").alias("plays"), F.count_distinct("userid").alias("listeners")
+    counts = named(plays=F.count("*"), listeners=F.count_distinct("userid"))
+    missing = summarize_unmatched(
+        plays(events, "song", "length"),
+        known.withColumnRenamed("duration", "length"),
+        lambda logged: logged.groupBy(LOGGED_SONG).agg(*counts),
     )
     return with_nearest(materialize(missing), known, ["song"], "length", "duration").select(
         *missing.columns, F.col("nearest.duration").alias("nearest_duration")

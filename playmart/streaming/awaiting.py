@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.nulls import all_present
+from playmart.operators.calendar import weeks_of
+from playmart.operators.dimensions import join_dimensions
 from playmart.operators.joins import union_all
 from playmart.plans import star
 from playmart.session import in_parallel
@@ -76,7 +78,7 @@ def resolve_batch(warehouse: Warehouse, batch: DataFrame, load: str) -> None:
     )
 
     oldest = first_day - timedelta(days=MAX_DAYS_WAITED)
-    oldest_week = str(oldest - timedelta(days=oldest.weekday()))
+    (oldest_week,) = weeks_of([oldest])
     waiting = (
         warehouse.read_with_folders(HELD_PLAYS, lambda folder: folder.period >= oldest_week)
         .where(F.col("play_delivery") >= oldest)
@@ -84,7 +86,7 @@ def resolve_batch(warehouse: Warehouse, batch: DataFrame, load: str) -> None:
     )
     recent = warehouse.read_with_folders(ARRIVALS).where(F.col("arrived") >= first_day)
     matches = (
-        waiting.join(recent, ["title", "duration"])
+        join_dimensions(waiting, recent)
         .withColumn("days_waited", F.datediff("arrived", "play_delivery"))
         .where(F.col("days_waited").between(1, MAX_DAYS_WAITED))
         .where((F.col("play_load") == load) | (F.col(LOAD) == load))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.times import hour_start
+from playmart.operators.calendar import distinct_dates, on_days, weeks_of
 from playmart.plans import star
 from playmart.session import in_parallel
 from playmart.streaming import runner
@@ -50,26 +51,26 @@ def keep_counts(
 
 
 def count_batch(warehouse: Warehouse, plays: DataFrame, load: str) -> None:
-    """Append who played in which hour, then count those hours again."""
+    """Append who played in which hour, then count the hours of those days again."""
     too_late = F.datediff("delivery_date", F.to_date("ts")) > MAX_DAYS_LATE
     by_user = (
         plays.where(~too_late)
         .groupBy(hour_start("ts").alias("hour_start"), "level", "userid")
         .agg(F.count("*").alias("plays"))
     )
-    added, _ = in_parallel(
+    in_parallel(
         warehouse.spark,
         lambda: warehouse.append(HOURLY_USERS, by_user, load),
         lambda: warehouse.put(LATE_PLAYS, plays.where(too_late), load),
     )
 
-    # The calendar bounds the number of hours, so they can be broadcast.
-    hours = F.broadcast(warehouse.read_load(HOURLY_USERS, load).select("hour_start").distinct())
+    days = distinct_dates(warehouse.read_load(HOURLY_USERS, load), F.to_date("hour_start"))
+    is_affected = on_days("hour_start", days)
     recounted = (
-        warehouse.read_periods(HOURLY_USERS, added["periods"])
-        .join(hours, "hour_start", "left_semi")
+        warehouse.read_periods(HOURLY_USERS, weeks_of(days))
+        .where(is_affected)
         .groupBy("hour_start", "level")
         .agg(F.sum("plays").alias("plays"), F.count_distinct("userid").alias("listeners"))
     )
-    unaffected = warehouse.read(HOURLY_PLAYS).join(hours, "hour_start", "left_anti")
+    unaffected = warehouse.read(HOURLY_PLAYS).where(~is_affected)
     warehouse.restate(HOURLY_PLAYS, unaffected.unionByName(recounted), load)

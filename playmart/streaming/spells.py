@@ -1,13 +1,12 @@
 """Spells of listening: a user's plays, split wherever more than half an hour passes."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.times import week_start
-from playmart.operators.calendar import distinct_dates
+from playmart.operators.calendar import distinct_dates, touches_days, weeks_of
 from playmart.operators.ordered import merge_intervals
 from playmart.plans import star
 from playmart.streaming import runner
@@ -32,27 +31,17 @@ def keep_spells(
 
 
 def merge_batch(warehouse: Warehouse, plays: DataFrame, load: str) -> None:
-    """Merge plays into the stored spells, rewriting only the weeks that they can affect."""
-    played = distinct_dates(plays, week_start("ts"))
-    weeks = {str(week) for week in (*played, *_weeks_reaching(warehouse, played))}
+    """Merge plays with the stored spells near their days, and rewrite the weeks concerned.
+
+    A spell is filed under the week of its start, which may lie long before the play that joins it.
+    """
+    days = distinct_dates(plays, F.to_date("ts"))
+    is_near = touches_days("spell_start", "spell_end", days, SILENCE)
+    filed_under = distinct_dates(warehouse.read_with_folders(SPELLS).where(is_near), "week")
+    weeks = weeks_of([*days, *filed_under])
+
+    stored = warehouse.read_periods(SPELLS, weeks)
     instants = plays.selectExpr("userid", "ts AS spell_start", "ts AS spell_end", "1L AS plays")
-    intervals = warehouse.read_periods(SPELLS, weeks).unionByName(instants)
+    intervals = stored.where(is_near).unionByName(instants)
     merged = merge_intervals(intervals, "userid", "spell_start", "spell_end", "plays", SILENCE)
-    warehouse.restate(SPELLS, merged, load, periods=weeks)
-
-
-def _weeks_reaching(warehouse: Warehouse, played: list[date]) -> list[date]:
-    """A spell is filed under its first week, but may touch the week before and any later ones."""
-    reaches = (
-        warehouse.read_with_folders(SPELLS)
-        .groupBy("week")
-        .agg(
-            week_start(F.min("spell_start") - F.lit(SILENCE)),
-            week_start(F.max("spell_end") + F.lit(SILENCE)),
-        )
-    )
-    return [
-        week
-        for week, first, last in reaches.collect()
-        if any(first <= other <= last for other in played)
-    ]
+    warehouse.restate(SPELLS, stored.where(~is_near).unionByName(merged), load, periods=weeks)

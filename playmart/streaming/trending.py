@@ -3,7 +3,9 @@
 Plays are counted per six-hour slot, and a window is the sum of four slots.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.numeric import sum_where
 from playmart.functions.times import hour_start
+from playmart.operators.calendar import distinct_dates, on_days
 from playmart.operators.ranking import top_k
 from playmart.plans import star
 from playmart.streaming import runner
-from playmart.warehouse.store import Warehouse
+from playmart.warehouse.store import Folder, Warehouse
 from playmart.warehouse.tables import BIGINT, INT, STRING, TIMESTAMP, Table, by_week, schema
 
+DAY = timedelta(days=1)
 SLOT_HOURS = 6
 SLOTS_PER_DAY = 24 // SLOT_HOURS
 LIST_SIZE = 10
@@ -42,42 +46,39 @@ def keep_lists(warehouse: Warehouse, events: DataFrame, every: str | None = None
 
 
 def rank_batch(warehouse: Warehouse, plays: DataFrame, load: str) -> None:
-    """Append the batch's counts per slot, then rank again only the windows that they affect."""
+    """Append the batch's counts per slot, then rank again only the windows near their days.
+
+    A play counts for the windows that start up to a day before it, and against those that start
+    up to a day after it. Those windows in turn need the slots of one more day on either side.
+    """
     counts = plays.groupBy(hour_start("ts", SLOT_HOURS).alias("slot_start"), "artist", "song")
-    added = warehouse.append(SLOT_PLAYS, counts.agg(F.count("*").alias("plays")), load)
-
-    # The calendar bounds the number of windows, so they can be broadcast.
-    slots = warehouse.read_load(SLOT_PLAYS, load).select("slot_start").distinct()
-    windows = F.broadcast(_with_windows(slots).select("window_start"))
-    weeks_around = {
-        str(date.fromisoformat(week) + timedelta(weeks=away))
-        for week in added["periods"]
-        for away in (-1, 0, 1)
-    }
-    ranked = _rank(warehouse.read_periods(SLOT_PLAYS, weeks_around), windows)
-    unaffected = warehouse.read(TRENDING_SONGS).join(windows, "window_start", "left_anti")
+    warehouse.append(SLOT_PLAYS, counts.agg(F.count("*").alias("plays")), load)
+
+    days = distinct_dates(warehouse.read_load(SLOT_PLAYS, load), F.to_date("slot_start"))
+    is_affected = on_days("window_start", days, DAY)
+    slots = warehouse.read(SLOT_PLAYS, partial(_is_near, days))
+    gains = _gains(slots.where(on_days("slot_start", days, 2 * DAY))).where(is_affected)
+    ranked = top_k(gains, ["window_start"], [F.desc("gain"), "artist", "song"], LIST_SIZE)
+    unaffected = warehouse.read(TRENDING_SONGS).where(~is_affected)
     warehouse.restate(TRENDING_SONGS, unaffected.unionByName(ranked), load)
 
 
-def _with_windows(slots: DataFrame) -> DataFrame:
-    """Repeat each slot for the windows that it ``is_inside``, and for those a day after them."""
-    offset = F.explode(F.sequence(F.lit(1 - SLOTS_PER_DAY), F.lit(SLOTS_PER_DAY)))
-    window_start = F.timestamp_add("HOUR", F.col("offset") * SLOT_HOURS, "slot_start")
-    return slots.withColumn("offset", offset).withColumns(
-        {"window_start": window_start, "is_inside": F.col("offset") <= 0}
-    )
+def _is_near(days: Sequence[date], folder: Folder) -> bool:
+    """Whether the week of ``folder`` comes within two days of one of ``days``."""
+    monday = date.fromisoformat(folder.period)
+    return any(-2 <= (day - monday).days <= 6 + 2 for day in days)
 
 
-def _rank(slot_plays: DataFrame, windows: DataFrame) -> DataFrame:
-    # A song has few slots. Shuffling them before they are repeated moves an eighth of the rows.
-    by_song = slot_plays.repartition("artist", "song")
-    now = sum_where(F.col("is_inside"), "plays")
-    day_before = sum_where(~F.col("is_inside"), "plays")
-    gains = (
-        _with_windows(by_song)
-        .join(windows, "window_start", "left_semi")
-        .groupBy("window_start", "artist", "song")
+def _gains(slot_plays: DataFrame) -> DataFrame:
+    """Each song's ``plays`` and ``gain`` in the windows in which it gained."""
+    offset = F.col("offset")
+    now, day_before = sum_where(offset <= 0, "plays"), sum_where(offset > 0, "plays")
+    window_start = F.col("slot_start") + offset * F.lit(timedelta(hours=SLOT_HOURS))
+    return (
+        # A song has few slots. Shuffling them before they are repeated moves an eighth of the rows.
+        slot_plays.repartition("artist", "song")
+        .withColumn("offset", F.explode(F.sequence(F.lit(1 - SLOTS_PER_DAY), F.lit(SLOTS_PER_DAY))))
+        .groupBy(window_start.alias("window_start"), "artist", "song")
         .agg(now.alias("plays"), (now - day_before).alias("gain"))
         .where("gain > 0")
     )
-    return top_k(gains, ["window_start"], [F.desc("gain"), "artist", "song"], LIST_SIZE)

@@ -11,9 +11,6 @@ from playmart.session import in_parallel
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import Table
 
-# The random part of the names that Spark gives to the files of one write.
-_WRITE_ID = r"-\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}"
-
 
 def row_counts(warehouse: Warehouse, tables: Sequence[Table], name: str = "row_count") -> DataFrame:
     return union_all(
@@ -41,8 +38,8 @@ def stored_columns(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     """One row per column of each table as its files have it, with the table's row count."""
 
     def describe(table: Table) -> DataFrame:
-        any_folder = next(iter(warehouse.folders(table)), None)
-        found = warehouse.spark.read.parquet(warehouse.path(table, any_folder)).dtypes
+        any_folder = next((folder.within(table) for folder in warehouse.folders(table)), "")
+        found = warehouse.spark.read.parquet(f"{warehouse.path(table)}/{any_folder}").dtypes
         columns = F.posexplode(F.lit([list(column) for column in found]))
         return (
             row_counts(warehouse, [table])
@@ -66,11 +63,7 @@ def file_layout(warehouse: Warehouse, table: Table) -> DataFrame:
     """
     key = table.sorted_by
     ranges = named(first_key=F.min(key), last_key=F.max(key)) if key else []
-    within_table = F.substring_index("file", f"/{table.name}/", -1)
-    return (
-        warehouse.read(table)
-        .withColumn("file", F.input_file_name())
-        .groupBy("file")
-        .agg(F.count("*").alias("row_count"), *ranges)
-        .withColumn("file", F.regexp_replace(within_table, _WRITE_ID, ""))
-    )
+    part = F.regexp_extract(F.input_file_name(), r"/part-(\d+)-[^/]*$", 1).cast("int")
+    located = warehouse.read_with_folders(table).withColumn("file_no", part)
+    place = [name for name in located.columns if name not in table.columns]
+    return located.groupBy(place).agg(F.count("*").alias("row_count"), *ranges)

@@ -3,23 +3,38 @@
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path in Hadoop's form."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.exists(located)
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    """The Hadoop statuses of the paths below ``folder`` that match a glob pattern, in order."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, located = locate(spark, f"{literal}/{pattern}")
+    return file_system.globStatus(located) or []
+
+
+def relative_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob pattern, without that folder."""
+    depth = len(pattern.split("/"))
+    paths = (status.getPath().toString() for status in matching(spark, folder, pattern))
+    return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+
 def read_note(spark: SparkSession, path: str) -> dict:
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     stream = file_system.open(located)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -29,7 +44,7 @@ def read_note(spark: SparkSession, path: str) -> dict:
 
 def write_note(spark: SparkSession, path: str, facts: dict) -> None:
     """Write a new note. It takes its name only when complete, so nobody reads half of it."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     draft = located.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
@@ -52,11 +67,8 @@ class Journal:
         self._spark = spark
         self._folder = folder
 
-    def _listing(self, name: str = "*"):
-        """The statuses of the notes whose name matches, oldest first."""
-        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._folder)
-        file_system, pattern = _locate(self._spark, f"{folder}/{'?' * self._DIGITS}-{name}.json")
-        return file_system.globStatus(pattern) or []
+    def _listing(self, name: str = "*") -> Sequence:
+        return matching(self._spark, self._folder, f"{'?' * self._DIGITS}-{name}.json")
 
     def _name(self, status) -> str:
         return status.getPath().getName()[self._DIGITS + 1 :].removesuffix(".json")

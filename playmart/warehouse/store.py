@@ -1,18 +1,21 @@
 """Tables as Parquet folders, written so that any job can be stopped and run again.
 
-Each write is a named load with a folder of its own::
+Each write belongs to a named load and goes to new folders::
 
-    <location>/users/load=run-1/
-    <location>/songplays/play_date=2018-11-22/load=run-1/
+    <location>/users/generation-1/load=run-1.5f0c2a9e41d7/
+    <location>/songplays/generation-1/play_date=2018-11-22/load=run-1.b83d07c6e215/
 
-A load counts only once a receipt for it stands in the table's ``_loads`` folder. A stopped write
-is thus invisible, and its next attempt overwrites it. The newest receipt lists all folders that
-count, so a reader sees a restated table either before or after, never in between. Each table has
-one writer at a time.
+A write counts only once a receipt for it stands in the table's ``_loads`` folder. The newest
+receipt lists all folders that count, so a stopped write is invisible, and a reader sees a
+restated table either before or after, never in between. Each table has one writer at a time.
+
+Nothing is overwritten, and a job removes only what it has just written itself. Files that a
+reset or a restatement has dropped are left for the storage's retention job: see ``unused_paths``.
 """
 
 import re
 import threading
+import uuid
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -32,10 +35,19 @@ _NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Folder(NamedTuple):
-    """The files that one load wrote for one period, which is an ISO date or ``None``."""
+    """The files that one write of a load made for one period, which is an ISO date or ``None``."""
 
     load: str
-    period: str | None
+    write_id: str
+    period: str | None = None
+
+    @property
+    def name(self) -> str:
+        return f"{self.load}.{self.write_id}"
+
+    def within(self, table: Table) -> str:
+        period = f"{table.partitioned_by.name}={self.period}/" if table.partitioned_by else ""
+        return f"{period}{LOAD}={self.name}"
 
 
 def arrange(table: Table, rows: DataFrame) -> DataFrame:
@@ -52,6 +64,23 @@ def arrange(table: Table, rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _write_files(table: Table, rows: DataFrame, root: str, folder: Folder) -> tuple[int, list]:
+    """Write ``rows`` in one pass, and return their number and the periods that they fell into."""
+    written, row_count = Observation(), F.count("*").alias("rows")
+    if not table.partitioned_by:
+        rows.observe(written, row_count).write.parquet(f"{root}/{folder.within(table)}")
+        return written.get["rows"], [None]
+
+    period = table.partitioned_by.name
+    periods = F.collect_set(F.coalesce(F.col(period).cast("string"), F.lit(_NO_PERIOD)))
+    (
+        rows.observe(written, row_count, periods.alias("periods"))
+        .withColumn(LOAD, F.lit(folder.name))
+        .write.parquet(root, mode="append", partitionBy=[period, LOAD])
+    )
+    return written.get["rows"], sorted(written.get["periods"])
+
+
 class Warehouse:
     """The tables under one location."""
 
@@ -61,6 +90,7 @@ class Warehouse:
         self.spark = spark
         self.location = location.rstrip("/")
         self._claiming = threading.Lock()
+        self._uncommitted: dict[tuple[str, str], list[str]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -75,47 +105,48 @@ class Warehouse:
             raise ValueError(f"there is no warehouse in {location}")
         return warehouse
 
-    def path(self, table: Table, folder: Folder | None = None) -> str:
-        root = f"{self.location}/{table.name}"
-        if folder is None:
-            return root
-        period = f"/{table.partitioned_by.name}={folder.period}" if table.partitioned_by else ""
-        return f"{root}{period}/{LOAD}={folder.load}"
+    def _generations(self, table: Table) -> notes.Journal:
+        """One note for the creation of ``table``, and one for each reset."""
+        return notes.Journal(self.spark, f"{self.location}/_tables/{table.owner}")
+
+    def path(self, table: Table) -> str:
+        """The folder of the table's current generation."""
+        generation = f"{table.owner}/generation-{len(self._generations(table))}"
+        return f"{self.location}/{generation}{table.name.removeprefix(table.owner)}"
 
     def exists(self, table: Table) -> bool:
-        return notes.exists(self.spark, self.path(table))
+        return len(self._generations(table)) > 0
 
     def claim(self, table: Table) -> None:
         """Mark the folder of ``table`` as this warehouse's own, before anything is put there.
 
         Raises:
-            ValueError: Something else made that folder, so it must not be overwritten.
+            ValueError: Something else made that folder.
         """
-        name = table.name.partition("/")[0]
-        folder, mark = f"{self.location}/{name}", f"{self.location}/_tables/{name}.json"
+        folder = f"{self.location}/{table.owner}"
         with self._claiming:
-            if notes.exists(self.spark, mark):
+            if self.exists(table):
                 return
             if notes.exists(self.spark, folder):
                 raise ValueError(f"{folder} exists, but is not a table of this warehouse")
-            notes.write_note(self.spark, mark, {"table": name})
+            self._generations(table).add("created")
 
     def create(self, tables: Sequence[Table] = CORE_TABLES) -> None:
         """Create those of ``tables`` that are missing, empty and with their declared schemas."""
-        self._write_empty(tables, mode="ignore")
-
-    def reset(self, tables: Sequence[Table] = CORE_TABLES) -> None:
-        """Drop each of ``tables`` with its data and receipts, and create it anew."""
-        self._write_empty(tables, mode="overwrite")
-
-    def _write_empty(self, tables: Sequence[Table], mode: str) -> None:
         for table in tables:
             self.claim(table)
         writes = (
-            partial(self._no_rows(table).write.parquet, self.path(table), mode) for table in tables
+            partial(self._no_rows(table).write.parquet, self.path(table), mode="ignore")
+            for table in tables
         )
         in_parallel(self.spark, *writes)
 
+    def reset(self, tables: Sequence[Table] = CORE_TABLES) -> None:
+        """Drop each of ``tables`` with its rows, receipts and stream progress; create it anew."""
+        for table in filter(self.exists, tables):
+            self._generations(table).add("reset")
+        self.create(tables)
+
     def _no_rows(self, table: Table) -> DataFrame:
         return self.spark.range(0).select().to(table.schema)
 
@@ -133,21 +164,26 @@ class Warehouse:
         """The committed folders of ``table`` that no later load has replaced."""
         return [Folder(*listed) for listed in self.receipts(table).latest("folders", [])]
 
-    def replaced_paths(self, table: Table) -> list[str]:
-        """Folders that new readers no longer see, for the storage's retention rules to remove."""
-        written = {
-            Folder(load, period)
-            for load, receipt in self.receipts(table).newest_first()
-            for period in receipt["periods"]
-        }
-        return sorted(self.path(table, folder) for folder in written - {*self.folders(table)})
+    def unused_paths(self, table: Table) -> list[str]:
+        """Folders that no new reader opens: dropped, replaced, or left by a job that died.
+
+        A write that is still running looks the same, so ask while the table has no writer.
+        """
+        dropped = range(1, len(self._generations(table))) if table.name == table.owner else ()
+        root, any_folder = self.path(table), Folder("*", "*", "*").within(table)
+        present = notes.relative_paths(self.spark, root, any_folder)
+        in_use = {folder.within(table) for folder in self.folders(table)}
+        return [
+            *(f"{self.location}/{table.name}/generation-{number}" for number in dropped),
+            *(f"{root}/{path}" for path in present if path not in in_use),
+        ]
 
     def read(self, table: Table, only: Callable[[Folder], bool] | None = None) -> DataFrame:
         """The committed rows of ``table``; none if it was never written.
 
         Folders that fail the test ``only`` are not even listed.
         """
-        return self.read_with_folders(table, only).select(table.columns)
+        return self.read_with_folders(table, only).selectExpr(*table.columns)
 
     def read_load(self, table: Table, load: str) -> DataFrame:
         return self.read(table, lambda folder: folder.load == load)
@@ -161,11 +197,12 @@ class Warehouse:
         """Like ``read``, with each row's period and ``load`` as partition columns."""
         period = {table.partitioned_by.name: DATE} if table.partitioned_by else {}
         located = table.with_columns(**period, load=STRING)
-        paths = [self.path(table, folder) for folder in filter(only, self.folders(table))]
+        root = self.path(table)
+        paths = [f"{root}/{folder.within(table)}" for folder in filter(only, self.folders(table))]
         if not paths:
             return self._no_rows(located)
-        reader = self.spark.read.schema(located.schema).option("basePath", self.path(table))
-        return reader.parquet(*paths)
+        rows = self.spark.read.schema(located.schema).option("basePath", root).parquet(*paths)
+        return rows.withColumn(LOAD, F.substring_index(LOAD, ".", 1))
 
     def register_views(self, tables: Sequence[Table] = CORE_TABLES) -> None:
         """Make ``tables`` available to ``spark.sql``. A filter on the period prunes folders."""
@@ -173,38 +210,37 @@ class Warehouse:
             self.read_with_folders(table).drop(LOAD).createOrReplaceTempView(table.name)
 
     def write(self, table: Table, rows: DataFrame, load: str) -> dict:
-        """Write the files of a load, over those of an earlier attempt, without committing it.
+        """Write the files of a load, which then waits for ``commit`` or ``discard``.
 
         Columns are matched by name. Returns the facts that belong on the load's receipt.
         """
         if not re.fullmatch(r"[\w-]+", load, re.ASCII):
             raise ValueError(f"a load name holds only letters, digits, '_' and '-': {load!r}")
         self.claim(table)
-        arranged = arrange(table, rows.select(table.columns).to(table.schema))
-        written, row_count = Observation(), F.count("*").alias("rows")
-        if not table.partitioned_by:
-            folder = self.path(table, Folder(load, None))
-            arranged.observe(written, row_count).write.parquet(folder, "overwrite")
-            return {"periods": [None], **written.get}
-
-        period = table.partitioned_by.name
-        periods = F.collect_set(F.coalesce(F.col(period).cast("string"), F.lit(_NO_PERIOD)))
-        (
-            arranged.observe(written, row_count, periods.alias("periods"))
-            .withColumn(LOAD, F.lit(load))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path(table), "overwrite", partitionBy=[period, LOAD])
-        )
-        return {"rows": written.get["rows"], "periods": sorted(written.get["periods"])}
+        root, folder = self.path(table), Folder(load, uuid.uuid4().hex[-12:])
+        arranged = arrange(table, rows.selectExpr(*table.columns).to(table.schema))
+        row_count, periods = _write_files(table, arranged, root, folder)
+        self._uncommitted[table.name, load] = [
+            f"{root}/{folder._replace(period=period).within(table)}" for period in periods
+        ]
+        return {"rows": row_count, "periods": periods, "write_id": folder.write_id}
 
     def commit(self, table: Table, load: str, **facts) -> None:
         """Make a written load visible, with the ``facts`` from ``write`` and any others."""
+        # From here on the receipt may exist even if this call fails, so the files must stay.
+        self._uncommitted.pop((table.name, load), None)
         replaces = facts.get("replaces", ())
         earlier = [] if replaces == EVERYTHING else self.folders(table)
         kept = [old for old in earlier if old.load != load and old.period not in replaces]
-        added = [Folder(load, period) for period in facts["periods"]]
+        added = [Folder(load, facts["write_id"], period) for period in facts["periods"]]
         self.receipts(table).add(load, **facts, folders=kept + added)
 
+    def discard(self, table: Table, load: str) -> None:
+        """Remove the folders that this object has written for ``load`` and not committed."""
+        for path in self._uncommitted.pop((table.name, load), ()):
+            file_system, located = notes.locate(self.spark, path)
+            file_system.delete(located, True)
+
     def put(self, table: Table, rows: DataFrame, load: str, **facts) -> dict:
         """Write and commit a load, in place of any earlier one of that name; return its receipt."""
         receipt = {**self.write(table, rows, load), **facts}

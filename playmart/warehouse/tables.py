@@ -39,6 +39,7 @@ class Table:
     """A table of the warehouse.
 
     Attributes:
+        name: A helper table is named ``<owner>/_<name>``, and is reset with its owner.
         key: The primary key. It is audited, not enforced.
         sorted_by: Files cover disjoint ranges of this column and are sorted by it, so that a
             reader who filters on it skips the other files.
@@ -53,6 +54,10 @@ class Table:
     partitioned_by: Periods | None = None
     spread_evenly: bool = False
 
+    @property
+    def owner(self) -> str:
+        return self.name.partition("/")[0]
+
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
@@ -186,7 +191,7 @@ FOREIGN_KEYS = (
 )
 
 # What the dimensions remember beyond their declared columns, so that a new delivery can be merged
-# in without the earlier ones. The leaders lie inside the artists' folder and are reset with it.
+# in without the earlier ones.
 
 DATED_USERS = USERS.with_columns(last_play_ts=TIMESTAMP)
 DATED_SONGS = SONGS.with_columns(first_delivery=DATE)
@@ -209,3 +214,5 @@ LOAD_ERRORS = Table(
 )
 
 REFUSED_SONGPLAYS = Table("refused_songplays", SONGPLAYS.subset(*FACT_COLUMNS))
+
+SIDE_TABLES = (LOAD_ERRORS, REFUSED_SONGPLAYS)

@@ -5,10 +5,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.analytics import queries as analytics
 from playmart.operators import dimensions
 from playmart.operators.dimensions import BROADCAST_SETTING
 from playmart.plans import stage_queries, upkeep_queries
+from playmart.quality import queries as quality
 from playmart.session import planned_bytes, scratch_table, settings
+from playmart.streaming import queries as streams
 from tests.support import assert_same_table, expected, frame, holds
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -70,8 +73,12 @@ def test_the_rows_of_a_hot_key_stay_in_their_tasks(spark):
         (stage_queries.fact_candidates, "fact_candidates"),
         (upkeep_queries.songplays_as_of_catalog, "songplays_as_of_delivery"),
         (upkeep_queries.songplays_catalog_backfill, "backfill_changes"),
+        (quality.missing_catalog_songs, "missing_songs"),
+        (quality.song_artist_mismatches, "song_artist_mismatches"),
+        (analytics.star_join_all_dims, "joined_star"),
+        (streams.stream_plays_await_catalog, "resolved_plays"),
     ],
 )
-def test_the_fact_is_the_same_when_the_catalog_is_too_large(spark, odd_archive, query, form):
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, odd_archive, query, form):
     with with_limit(spark, 0):
         assert_same_table(query(spark, odd_archive), expected(odd_archive, form))

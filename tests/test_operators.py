@@ -63,7 +63,8 @@ def test_rows_repeat_across_chunks(spark):
 
 
 def test_running_totals_carry_across_blocks(spark, pick):
-    rows = [(pick.choice(["a", "a", None]), place, pick.randrange(-3, 9)) for place in range(-40, 99)]
+    keys = ["a", "a", None]
+    rows = [(pick.choice(keys), place, pick.randrange(-3, 9)) for place in range(-40, 99)]
     found = ordered.with_running_totals(
         frame(spark, "key string, place int, n int", rows),
         ["key"],
@@ -87,12 +88,15 @@ def test_adjacent_rows_are_found_across_hours_and_ties(spark, pick, operator, si
         beyond = [(sign * (t - ts), t, tag) for k, t, tag in rows if k == key]
         return min((row for row in beyond if row[0] > timedelta()), default=(None,) * 3)[1:]
 
-    found = operator(frame(spark, "key int, ts timestamp_ntz, tag int", rows), ["key"], "ts", ["tag"])
+    timed = frame(spark, "key int, ts timestamp_ntz, tag int", rows)
+    found = operator(timed, ["key"], "ts", ["tag"])
     assert holds(found, *((*row, *adjacent(*row[:2])) for row in rows))
 
 
 def test_nearest_points_are_found_across_empty_blocks(spark, pick):
-    points = [(pick.randrange(3), pick.randrange(-20, 80) / 2, pick.randrange(3)) for _ in range(50)]
+    points = [
+        (pick.randrange(3), pick.randrange(-20, 80) / 2, pick.randrange(3)) for _ in range(50)
+    ]
     probes = [(key, quarter / 4) for key in range(4) for quarter in range(-60, 190, 3)]
 
     def nearest(key, target):
@@ -221,7 +225,8 @@ def test_nearest_partners_are_exact_wherever_wide_begins(spark, members, wide):
     assert holds(baskets.nearest_partners(rows, ["basket"], 3, 2, wide), *wanted)
 
 
-def test_frequent_sets_are_those_of_a_full_count(spark, members):
+@pytest.mark.parametrize("wide", [1, 30, 1000])
+def test_frequent_sets_are_those_of_a_full_count(spark, members, wide):
     contents = grouped(members).values()
     counts = Counter(
         (*subset, None)[:3]
@@ -229,7 +234,8 @@ def test_frequent_sets_are_those_of_a_full_count(spark, members):
         for size in (2, 3)
         for subset in combinations(sorted(items), size)
     )
-    found = baskets.frequent_sets(frame(spark, "basket int, item int", members), ["basket"], 3, 30)
+    rows = frame(spark, "basket int, item int", members)
+    found = baskets.frequent_sets(rows, ["basket"], 3, 30, wide)
     frequent = [(*subset, n) for subset, n in counts.items() if n * 30 >= len(contents)]
     assert holds(found.drop("support", "lift"), *frequent)
 

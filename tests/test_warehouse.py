@@ -120,7 +120,7 @@ def test_evenly_spread_tables_do_not_keep_the_shape_of_their_input(spark, wareho
 
 def test_the_layout_report_shows_disjoint_key_ranges(spark, medium_archive):
     with settings(spark, SMALL_FILES):
-        files = queries.sorted_song_files(spark, medium_archive).orderBy("file").collect()
+        files = queries.sorted_song_files(spark, medium_archive).orderBy("file_no").collect()
     bounds = [key for file in files for key in (file.first_key, file.last_key)]
     assert len(files) == 8 and bounds == sorted(bounds)
     assert sum(file.row_count for file in files) == expected(medium_archive, "songs").num_rows
@@ -139,12 +139,12 @@ def numbered_days(spark, days=DAYS):
 
 
 def test_restating_replaces_and_empties_only_the_given_periods(spark, warehouse):
-    warehouse.append(BY_DAY, numbered_days(spark), "first")
+    write_id = warehouse.append(BY_DAY, numbered_days(spark), "first")["write_id"]
     revised = warehouse.read(BY_DAY).where("id = 0").withColumn("id", F.col("id") + 10)
     warehouse.restate(BY_DAY, revised, periods=["2018-11-01", "2018-11-02"])
     assert holds(warehouse.read(BY_DAY), (10, DAYS[0]), (2, DAYS[2]), (3, None))
-    assert warehouse.replaced_paths(BY_DAY) == [
-        f"{warehouse.path(BY_DAY)}/on={replaced}/load=first" for replaced in DAYS[:2]
+    assert warehouse.unused_paths(BY_DAY) == [
+        f"{warehouse.path(BY_DAY)}/on={replaced}/load=first.{write_id}" for replaced in DAYS[:2]
     ]
 
 
@@ -166,8 +166,9 @@ def test_a_stopped_restatement_is_invisible_and_then_done_once(spark, warehouse,
 def test_a_retry_with_fewer_periods_hides_those_of_the_stopped_attempt(spark, warehouse):
     warehouse.write(BY_DAY, numbered_days(spark), "load")
     receipt = warehouse.append(BY_DAY, numbered_days(spark, DAYS[:1]), "load")
-    assert receipt == {"rows": 1, "periods": ["2018-11-01"]}
+    assert (receipt["rows"], receipt["periods"]) == (1, ["2018-11-01"])
     assert holds(warehouse.read(BY_DAY), (0, DAYS[0]))
+    assert len(warehouse.unused_paths(BY_DAY)) == len(DAYS)
 
 
 def test_a_load_that_is_put_again_loses_its_earlier_periods(spark, warehouse):
@@ -190,6 +191,23 @@ def test_a_folder_that_something_else_made_is_never_overwritten(spark, warehouse
     assert foreign.read_text() == "not a table"
 
 
+def test_a_job_removes_only_what_it_wrote_itself_and_did_not_commit(spark, warehouse):
+    def files() -> set[Path]:
+        return set(Path(warehouse.location).rglob("load=*/*.parquet"))
+
+    warehouse.append(BY_DAY, numbered_days(spark), "kept")
+    warehouse.discard(BY_DAY, "kept")
+    warehouse.write(BY_DAY, numbered_days(spark), "stopped")
+    earlier_files, dropped = files(), warehouse.path(BY_DAY)
+
+    later_job = Warehouse(spark, warehouse.location)
+    later_job.write(BY_DAY, numbered_days(spark), "stopped")
+    later_job.discard(BY_DAY, "stopped")
+    later_job.reset([BY_DAY])
+    assert files() == earlier_files and len(earlier_files) == 2 * len(DAYS)
+    assert warehouse.read(BY_DAY).isEmpty() and warehouse.unused_paths(BY_DAY) == [dropped]
+
+
 def test_a_mistyped_location_is_not_read_as_an_empty_warehouse(spark, tmp_path):
     with pytest.raises(ValueError, match="no warehouse"):
         Warehouse.existing(spark, str(tmp_path / "typo"))
