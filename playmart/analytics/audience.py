@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.analytics import measures
 from playmart.functions import times
+from playmart.operators.dimensions import broadcast_if_small
 from playmart.operators.joins import lookup, union_all
 from playmart.plans.star import Star
 
@@ -41,7 +42,7 @@ def audience_cube(star: Star) -> DataFrame:
     cell = ["month_start", "user_level", "gender"]
     genders = star.users.groupBy("user_id").agg(F.min("gender").alias("gender"))
     members = (
-        lookup(star.songplays, genders, ["user_id"], "left")
+        lookup(star.songplays, broadcast_if_small(genders), ["user_id"], "left")
         .withColumn("month_start", measures.month_start())
         .unpivot(cell, ["user_id", "song_id"], "kind", "member")
         .groupBy(*cell, (F.col("kind") == "user_id").alias("is_user"), "member")

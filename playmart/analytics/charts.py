@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.analytics import measures
 from playmart.functions.times import within
-from playmart.operators.dimensions import broadcast_if_small
+from playmart.operators.dimensions import broadcast_if_small, join_dimensions
 from playmart.operators.joins import lookup
 from playmart.operators.numbering import number_rows
 from playmart.operators.ordered import with_running_totals
@@ -22,8 +22,9 @@ SONGS_PER_BLOCK = 100_000
 
 def song_titles(star: Star, start: str, end: str) -> DataFrame:
     """The title of each play from ``start``, inclusive, to ``end``, exclusive; repeats stay."""
-    played = star.songplays.where(within("songplay_timestamp", start, end))
-    return played.join(star.songs, "song_id").select(F.col("title").alias("song_title"))
+    played = star.songplays.where(within("songplay_timestamp", start, end)).select("song_id")
+    titles = star.songs.selectExpr("song_id", "title AS song_title")
+    return join_dimensions(played, titles).select("song_title")
 
 
 def daily_top_songs(star: Star, size: int = 10) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.analytics import audience, charts, engagement, sessions, sketches, traffic
-from playmart.plans.star import archived_star
+from playmart.functions.times import within
+from playmart.plans.star import DerivedStar, archived_star
 from playmart.sources.archive import Archive
 from playmart.warehouse.store import stored
 
@@ -12,7 +13,9 @@ def song_titles_on_day(
     spark: SparkSession, folder: str, start: str = "2018-11-22", end: str = "2018-11-23"
 ) -> DataFrame:
     """The titles of the songs played from ``start`` up to ``end``."""
-    return charts.song_titles(archived_star(spark, folder), start, end)
+    archive = Archive(spark, folder)
+    events = archive.log_events.where(within("ts", start, end))
+    return charts.song_titles(DerivedStar(events, archive.song_records), start, end)
 
 
 def star_join_all_dims(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ that this spares much of the shuffle, and it leaves no hot key in what remains.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.nulls import all_present
@@ -15,7 +15,7 @@ from playmart.operators.joins import lookup
 from playmart.session import planned_bytes, scratch_table
 
 BROADCAST_SETTING = "spark.playmart.broadcastBytes"
-BROADCAST_BYTES = 128 * 2**20
+BROADCAST_BYTES = 256 * 2**20
 
 # A key is hot if it holds one of every HOT_KEYS sampled rows, so no more keys than that can be.
 HOT_KEYS = 100_000
@@ -25,18 +25,20 @@ _HASH_ENTRY_BYTES = 48
 _FIELD_BYTES = 8
 
 
+def _limits(spark: SparkSession) -> tuple[int, int]:
+    """The size up to which Spark broadcasts on its own, and the size up to which it is asked to."""
+    asked = int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    return spark._jconf.autoBroadcastJoinThreshold(), asked
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are small enough to be sent to every executor.
 
     The size of their files settles the clear cases. In between, the rows are measured against
     the setting ``spark.playmart.broadcastBytes``.
     """
-    spark = rows.sparkSession
-    on_disk = planned_bytes(rows)
-    if on_disk <= spark._jconf.autoBroadcastJoinThreshold():
-        return True
-    limit = int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    return on_disk <= limit and _bytes_in_memory(rows) <= limit
+    on_disk, (automatic, limit) = planned_bytes(rows), _limits(rows.sparkSession)
+    return on_disk <= automatic or (on_disk <= limit and _bytes_in_memory(rows) <= limit)
 
 
 def _bytes_in_memory(rows: DataFrame) -> int:
@@ -47,6 +49,10 @@ def _bytes_in_memory(rows: DataFrame) -> int:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark ``rows`` for a broadcast join if they fit; otherwise their join shuffles."""
+    automatic, limit = _limits(rows.sparkSession)
+    if automatic < planned_bytes(rows) <= limit:
+        # They will be measured and then joined, so they are computed only once.
+        rows = scratch_table(rows)
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
@@ -56,17 +62,27 @@ def join_dimensions(
     """Inner-join ``rows`` to each dimension, on the columns that the two have in common.
 
     If a dimension is large, ``rows`` are read three times, so they should come from a plain scan.
-    The sample only decides which way a key takes; both ways give all of its matches.
+    The sample only decides which way a key takes; both ways give all of its matches. A batch that
+    is smaller than its dimensions is left to the planner, which may broadcast the batch instead.
     """
+    if planned_bytes(rows) < sum(map(planned_bytes, dimensions)):
+        return _join_each(rows, dimensions)
+
+    automatic, _ = _limits(rows.sparkSession)
     large = []
     for dimension in dimensions:
+        if planned_bytes(dimension) > automatic:
+            dimension = scratch_table(dimension)
         if fits_broadcast(dimension):
             rows = _join_each(rows, [F.broadcast(dimension)])
         else:
             large.append(dimension)
-    if not large:
-        return rows
+    return _join_hot_keys_apart(rows, large, sampled_share) if large else rows
 
+
+def _join_hot_keys_apart(
+    rows: DataFrame, large: Sequence[DataFrame], sampled_share: float
+) -> DataFrame:
     keys = [name for name in rows.columns if any(name in dimension.columns for dimension in large)]
     hot_keys = scratch_table(_frequent(rows.select(keys).sample(sampled_share, seed=0)))
     hot_matches = scratch_table(_join_each(hot_keys, large))

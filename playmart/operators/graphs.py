@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup, named, union_all, with_group_totals
 from playmart.operators.numbering import number_rows
-from playmart.session import materialize, shuffle_partitions
+from playmart.session import materialize, partitions_for
 
 EDGES_PER_SHARD = 20_000
+EDGES_PER_PARTITION = 50_000
 ITERATIONS_PER_CHECKPOINT = 4
 
 _BASE = -1
@@ -93,12 +94,14 @@ def _chances(weighted: DataFrame, nodes: DataFrame) -> DataFrame:
     """The ``chance`` of each step from ``id`` to ``target``, with the steps to and from the base.
 
     Nodes without links pass everything to the base. As every node holds the base, it passes on
-    the sum of all chances into each target.
+    the sum of all chances into each target. A step to itself keeps it even if nothing flows in.
     """
     targets = nodes.selectExpr("source AS target", "id AS target_id")
     linked = lookup(lookup(weighted, nodes, ["source"]), targets, ["target"])
-    steps = linked.selectExpr("id", "target_id AS target", "weight / outflow AS chance").union(
-        nodes.where("outflow IS NULL").select("id", F.lit(_BASE), F.lit(1.0))
+    steps = (
+        linked.selectExpr("id", "target_id AS target", "weight / outflow AS chance")
+        .union(nodes.where("outflow IS NULL").select("id", F.lit(_BASE), F.lit(1.0)))
+        .union(nodes.where("id = 0").select(F.lit(_BASE), F.lit(_BASE), F.lit(0.0)))
     )
     also_from_base = steps.withColumn("id", F.explode(F.array("id", F.lit(_BASE))))
     return materialize(also_from_base.groupBy("id", "target").agg(F.sum("chance").alias("chance")))
@@ -110,4 +113,5 @@ def _sharded(edges: DataFrame, edges_per_shard: int) -> DataFrame:
     of_targets = shards.toDF("target", "target_shards")
     counted = lookup(lookup(edges, shards, ["id"]), of_targets, ["target"])
     placed = counted.withColumn("shard", F.pmod(F.xxhash64("target"), "shards")).drop("shards")
-    return placed.repartition(shuffle_partitions(edges.sparkSession), "id", "shard")
+    partitions = partitions_for(edges.sparkSession, edges.count(), EDGES_PER_PARTITION)
+    return placed.repartition(partitions, "id", "shard")

@@ -44,6 +44,16 @@ def number_rows(
     return Numbered(numbered, stable.where(~accepted), next_number)
 
 
+def number_in_order(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows from 0 in the order of their columns, however they are partitioned.
+
+    A provisional number tells copies apart, so that the sort can spread a flood of them.
+    """
+    distinct = number_rows(rows, "_provisional").rows
+    in_order = distinct.orderBy(*rows.columns, "_provisional").drop("_provisional")
+    return number_rows(in_order, name).rows
+
+
 def repeat_rows(rows: DataFrame, times: Column, name: str, chunk: int = 10_000) -> DataFrame:
     """Repeat each row ``times`` times, numbering the copies from 1 as ``name``.
 

@@ -2,7 +2,8 @@
 
 It uses the prefix, length and position filters of PPJoin (Xiao, Wang, Lin and Yu, 2008). With
 each set ordered from its rarest item on, two similar sets must meet within their first items.
-Popular items come last and so pair nobody.
+Popular items come last and so pair nobody. Prefixes that are longer by some slack must meet that
+many more times (Wang, Li and Feng, 2012), which leaves few chance pairs to be compared in full.
 """
 
 from collections.abc import Sequence
@@ -40,15 +41,22 @@ def similar_sets(
         """Whether ``shared`` items suffice for two sets whose sizes add up to ``combined``."""
         return shared * threshold.denominator >= (combined - shared) * threshold.numerator
 
+    def slack(size: Column) -> Column:
+        """A fifth of the items that a set of ``size`` must share at least."""
+        return F.floor(size * threshold.numerator / (5 * threshold.denominator))
+
     small_size, large_size = F.col("small_size"), F.col("large_size")
-    small_prefix = small.where(reaches(F.col("small_left"), 2 * small_size))
-    large_prefix = large.where(reaches(F.col("large_left"), F.col("large_left") + large_size))
+    large_reach = F.col("large_left") + slack(large_size)
+    small_prefix = small.where(reaches(F.col("small_left") + slack(small_size), 2 * small_size))
+    large_prefix = large.where(reaches(large_reach, large_reach + large_size))
     candidates = (
         small_prefix.join(large_prefix, "token")
         .where("(small_size, small) < (large_size, large)")
-        .where(reaches(F.least("small_left", "large_left"), small_size + large_size))
-        .select("small", "large", (small_size + large_size).alias("combined"))
-        .distinct()
+        .withColumns({"combined": small_size + large_size, "slack": slack(small_size)})
+        .where(reaches(F.least("small_left", "large_left") + F.col("slack"), F.col("combined")))
+        .groupBy("small", "large", "combined", "slack")
+        .count()
+        .where("count > slack")
     )
     shared, combined = F.col("shared"), F.col("combined")
     return (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.functions.nulls import all_present
 from playmart.functions.times import hour_start
 from playmart.operators.dimensions import join_dimensions
 from playmart.operators.joins import lookup
@@ -48,10 +49,13 @@ def artist_history(song_records: DataFrame) -> DataFrame:
         .where("takes_lead")
         .select("artist_id", "best.*", F.lead("delivery_date").over(by_day).alias("valid_to"))
     )
-    return (
-        lookup(credits.dropna(subset="duration"), reigns, ["artist_id", "year", "duration"])
-        .groupBy(*ARTISTS.columns, "valid_to")
+    arrivals = (
+        credits.where(all_present("duration"))
+        .groupBy(*ARTISTS.columns, "year", "duration")
         .agg(F.min("delivery_date").alias("valid_from"))
+    )
+    return (
+        lookup(arrivals, reigns, ["artist_id", "year", "duration"])
         .where(F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to")))
         .select(*ARTISTS.columns, "valid_from", "valid_to")
     )

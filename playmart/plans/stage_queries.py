@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.dimensions import join_dimensions
-from playmart.operators.numbering import number_rows
+from playmart.operators.numbering import number_in_order
 from playmart.plans import star
 from playmart.plans.star import archived_star
 from playmart.sources.archive import Archive
-from playmart.warehouse.tables import FACT_COLUMNS, SONGPLAYS
+from playmart.warehouse.tables import SONGPLAYS
 
 
 def filter_plays(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,5 +82,4 @@ def fact_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def numbered_songplays(spark: SparkSession, folder: str) -> DataFrame:
     """The fact with keys in the order of time, so that every rebuild gives a row the same key."""
-    in_order = archived_star(spark, folder).songplays.orderBy(*FACT_COLUMNS)
-    return number_rows(in_order, SONGPLAYS.key).rows
+    return number_in_order(archived_star(spark, folder).songplays, SONGPLAYS.key)

@@ -1,5 +1,6 @@
 """The Spark session, the shared folder for intermediate results, and concurrent jobs."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -56,6 +57,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, amount: int, per_partition: int) -> int:
+    """Partitions for work that adaptive execution cannot coalesce, up to the session's number."""
+    return max(1, min(math.ceil(amount / per_partition), shuffle_partitions(spark)))
+
+
 def planned_bytes(rows: DataFrame) -> int:
     """The planner's estimate of the size of ``rows``, made from their files without a job."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.plans import star
-from playmart.session import settings
+from playmart.session import settings, shuffle_partitions
 from playmart.streaming import runner
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import STAGING_EVENTS, Table
@@ -26,7 +26,10 @@ _STATE_ON_DISK = {
 
 
 def pass_on_once(
-    warehouse: Warehouse, events: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    events: DataFrame,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each play to ``UNIQUE_PLAYS`` in the batch that first brings it.
 
@@ -34,6 +37,8 @@ def pass_on_once(
     only its own lookups. An aggregation is used rather than ``dropDuplicates`` because it merges a
     flood of copies before the shuffle. In a stream, ``current_timestamp`` names the batch, and it
     is the same when the batch is run again.
+
+    The first start fixes ``state_partitions`` for good; by default they follow the session.
     """
     new_plays = (
         star.plays(events, "ts")
@@ -49,5 +54,7 @@ def pass_on_once(
             plays.count()
         warehouse.append(UNIQUE_PLAYS, plays, load)
 
-    with settings(events.sparkSession, _STATE_ON_DISK):
+    spark = events.sparkSession
+    partitions = state_partitions or shuffle_partitions(spark)
+    with settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}):
         return runner.start(new_plays, warehouse, UNIQUE_PLAYS, append, every)

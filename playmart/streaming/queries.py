@@ -3,10 +3,12 @@
 Each function returns the table that its job leaves behind.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans import etl
-from playmart.session import scratch_folder
+from playmart.session import partitions_for, planned_bytes, scratch_folder
 from playmart.sources.archive import Archive, write_json_files
 from playmart.streaming import awaiting, dedupe, hourly, ingest, spells, trending
 from playmart.streaming.runner import delivery_waves, replay
@@ -51,7 +53,8 @@ def stream_dedupe_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Pass on each play once, however often it is delivered."""
     warehouse = Warehouse.scratch(spark)
     log = _log(spark, folder, "userid", "sessionid", "iteminsession", "artist", "song", "length")
-    replay(dedupe.pass_on_once, warehouse, log)
+    partitions = partitions_for(spark, planned_bytes(log), per_partition=2**19)
+    replay(partial(dedupe.pass_on_once, state_partitions=partitions), warehouse, log)
     return warehouse.read(dedupe.UNIQUE_PLAYS)
 
 

@@ -9,13 +9,14 @@ A write counts only once a receipt for it stands in the table's ``_loads`` folde
 receipt lists all folders that count, so a stopped write is invisible, and a reader sees a
 restated table either before or after, never in between. Each table has one writer at a time.
 
-Nothing is overwritten, and a job removes only what it has just written itself. Files that a
-reset or a restatement has dropped are left for the storage's retention job: see ``unused_paths``.
+Nothing is overwritten, and a job removes only what it has written itself. Other files that a
+reset or a restatement drops are left for the storage's retention job: see ``unused_paths``.
 """
 
 import re
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -53,8 +54,12 @@ class Folder(NamedTuple):
 def arrange(table: Table, rows: DataFrame) -> DataFrame:
     """Partition and sort ``rows`` as the files of ``table`` should hold them."""
     if periods := table.partitioned_by:
+        dated = rows.withColumn(periods.name, periods.of_row())
+        if table.key:
+            # Each file covers one stretch of time; the key splits even a single crowded moment.
+            return dated.repartitionByRange(periods.column, table.key)
         # Unlike a repartition, a rebalance cuts an oversized period into several files.
-        return rows.withColumn(periods.name, periods.of_row()).hint("rebalance", periods.name)
+        return dated.hint("rebalance", periods.name)
     if table.sorted_by:
         # The hash lets the rows of one oversized key run on into the next file.
         ranges = rows.repartitionByRange(table.sorted_by, F.xxhash64(*table.columns))
@@ -90,7 +95,9 @@ class Warehouse:
         self.spark = spark
         self.location = location.rstrip("/")
         self._claiming = threading.Lock()
+        # The folders that this object has made, which are the only ones that it may remove.
         self._uncommitted: dict[tuple[str, str], list[str]] = {}
+        self._committed: dict[str, list[str]] = defaultdict(list)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -145,6 +152,7 @@ class Warehouse:
         """Drop each of ``tables`` with its rows, receipts and stream progress; create it anew."""
         for table in filter(self.exists, tables):
             self._generations(table).add("reset")
+            self._remove(self._committed.pop(table.owner, ()))
         self.create(tables)
 
     def _no_rows(self, table: Table) -> DataFrame:
@@ -228,7 +236,7 @@ class Warehouse:
     def commit(self, table: Table, load: str, **facts) -> None:
         """Make a written load visible, with the ``facts`` from ``write`` and any others."""
         # From here on the receipt may exist even if this call fails, so the files must stay.
-        self._uncommitted.pop((table.name, load), None)
+        self._committed[table.owner] += self._uncommitted.pop((table.name, load), ())
         replaces = facts.get("replaces", ())
         earlier = [] if replaces == EVERYTHING else self.folders(table)
         kept = [old for old in earlier if old.load != load and old.period not in replaces]
@@ -237,7 +245,10 @@ class Warehouse:
 
     def discard(self, table: Table, load: str) -> None:
         """Remove the folders that this object has written for ``load`` and not committed."""
-        for path in self._uncommitted.pop((table.name, load), ()):
+        self._remove(self._uncommitted.pop((table.name, load), ()))
+
+    def _remove(self, own_folders: Sequence[str]) -> None:
+        for path in own_folders:
             file_system, located = notes.locate(self.spark, path)
             file_system.delete(located, True)
 

@@ -12,7 +12,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "4g",
+        # The jobs are too short to repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # No result may depend on the zone, so the tests run in one with daylight saving.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),

@@ -128,6 +128,9 @@ def write_odd_archive(folder: Path, seed: int = 1) -> str:
     catalog = [_with_nulls(pick, song) for song in catalog]
     resent = {"delivery_date": day("2019-01-25")}
     log += log[:40] + [event | resent for event in log[30:60]]
+    lookalike = {"userid": 3}
+    log += [event | lookalike for event in log[100:] if event["userid"] == 10]
+    catalog.append(_song(pick) | {"artist_id": "A without a year", "year": None})
     catalog += catalog[:5] + [song | resent for song in catalog[3:10]]
     return write_archive(
         folder,

@@ -127,7 +127,7 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 def assert_same_table(actual, wanted: pa.Table) -> None:
     """Same columns, types and rows in any order; sums of doubles may differ in the last digits."""
-    found = actual.toArrow()
+    found = actual if isinstance(actual, pa.Table) else actual.toArrow()
     assert found.schema.names == wanted.schema.names
     assert found.schema.types == wanted.schema.types
     assert found.num_rows == wanted.num_rows

@@ -58,7 +58,7 @@ def test_hot_and_rare_keys_find_all_their_matches(spark, limit, sampled_share):
 
 def test_the_rows_of_a_hot_key_stay_in_their_tasks(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
-    rows = spark.range(60_000, numPartitions=8).select(key)
+    rows = spark.range(60_000, numPartitions=8).select(key, F.lit("a wide row").alias("text"))
     large = spark.range(60_000).selectExpr("id AS key", "-id AS value")
     unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with with_limit(spark, 100_000), settings(spark, unmerged):

@@ -149,7 +149,7 @@ def test_a_load_over_its_allowance_stages_nothing_but_reports(warehouse, tmp_pat
         with pytest.raises(staging.LoadError, match="2 bad records"):
             staging.load_folder(warehouse, EVENT_FEED, str(tmp_path / "logs"), **allowance)
     assert warehouse.read(STAGING_EVENTS).isEmpty()
-    assert warehouse.spark.read.parquet(warehouse.path(STAGING_EVENTS)).isEmpty()
+    assert not list(Path(warehouse.path(STAGING_EVENTS)).rglob("*.parquet"))
     assert holds(
         warehouse.read(LOAD_ERRORS).drop("file_path"),
         ("log_lines", 2, "malformed", None, "broken"),

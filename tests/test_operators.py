@@ -15,9 +15,10 @@ from playmart.operators.calendar import on_days
 from playmart.operators.communities import bipartite_communities
 from playmart.operators.edit_distance import join_within_edits
 from playmart.operators.joins import with_group_totals
-from playmart.operators.numbering import number_rows, repeat_rows
+from playmart.operators.numbering import number_in_order, number_rows, repeat_rows
 from playmart.operators.ranking import keep_greatest
 from playmart.operators.set_similarity import similar_sets
+from playmart.session import settings
 from tests.support import at, bag, day, frame, holds
 
 NOON = at("2018-11-22 12:00")
@@ -47,6 +48,14 @@ def test_numbers_follow_the_order_without_gaps_over_uneven_partitions(spark):
     assert (rejected.count(), following) == (169, 36)
 
 
+def test_ordered_numbers_spread_a_flood_of_copies(spark):
+    values = spark.range(3000).selectExpr("if(id % 2 = 0, 7, -id) AS value")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = number_in_order(values, "n")
+    assert holds(numbered, *enumerate(sorted(value for (value,) in values.collect())))
+    assert max(bag(numbered, F.spark_partition_id()).values()) < 750
+
+
 def test_runs_of_days_include_their_first_and_last_moment(spark):
     days = [day("2018-11-03"), day("2018-11-04"), day("2018-11-06")]
     midnights = [at(f"2018-11-0{n}") for n in range(2, 9)]

@@ -72,6 +72,7 @@ def test_create_keeps_rows_and_reset_drops_only_the_named_tables(spark, warehous
     for _ in range(2):
         warehouse.reset([NUMBERS])
         assert files_of(warehouse, NUMBERS) == [[]]
+        assert not list(Path(warehouse.location, NUMBERS.name).rglob("load=*"))
     assert warehouse.read(other).count() == 3
     warehouse.append(NUMBERS, spark.range(1), "load")
     assert holds(warehouse.read(NUMBERS), (0,))
