@@ -105,10 +105,11 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
     star = StoredStar(Warehouse.existing(spark, args.warehouse))
-    keys = materialize(audits.key_summary(star))
+    keys, links = materialize(audits.key_summary(star)), materialize(audits.foreign_keys(star))
     keys.show()
-    audits.foreign_keys(star).show()
-    return 0 if keys.where("repeated_keys > 0").isEmpty() else 1
+    links.show()
+    orphaned_plays = links.where("child_table = 'songplays' AND orphan_rows > 0")
+    return 0 if keys.where("repeated_keys > 0").isEmpty() and orphaned_plays.isEmpty() else 1
 
 
 def _titles(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,6 +130,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _emit(archive_queries()[args.name](spark, args.archive), args)
 
 
+def _list_queries() -> int:
+    for name, query in archive_queries().items():
+        print(f"{name:29} {inspect.getdoc(query).splitlines()[0]}")
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     warehouse, logs, songs, allowance, output = (
         argparse.ArgumentParser(add_help=False) for _ in range(5)
@@ -172,7 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--max-folders", type=int, default=8, help="folders that a day may keep")
     command("unused", _unused, "list the folders that no reader needs any more", warehouse)
 
-    command("audit", _audit, "check the keys; the status is 1 if any repeats", warehouse)
+    command("audit", _audit, "check the keys; the status is 1 if any is broken", warehouse)
     titles = command("titles", _titles, "titles played in a range of time", warehouse, output)
     titles.add_argument("start", type=datetime.fromisoformat, help="inclusive")
     titles.add_argument("end", type=datetime.fromisoformat, help="exclusive")
@@ -182,11 +189,14 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "run a named job or report on an archive", output)
     query.add_argument("name", choices=sorted(archive_queries()), metavar="name")
     query.add_argument("--archive", required=True, help="folder of archived deliveries")
+    commands.add_parser("list", help="say what each named job and report does")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    if args.command == "list":
+        return _list_queries()
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
     try:

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import union_all
@@ -19,8 +19,8 @@ from playmart.session import in_parallel, running
 from playmart.sources import json_files
 from playmart.sources.json_records import SONG_FEED, Feed, event_feed
 from playmart.sources.path_mapping import PathMapping
+from playmart.warehouse import notes
 from playmart.warehouse.inventory import row_counts
-from playmart.warehouse.notes import Journal
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import (
     ARTISTS,
@@ -58,6 +58,13 @@ class Sources:
     song_folder: str
     max_errors: int | None = 0
 
+    def verify(self, spark: SparkSession) -> None:
+        """Raise ``ValueError`` for a missing folder or a mapping that does not fit."""
+        event_feed(self.log_paths)
+        for folder in (self.log_folder, self.song_folder):
+            if not notes.exists(spark, folder):
+                raise ValueError(f"there is no folder {folder}")
+
 
 @dataclass(frozen=True)
 class Run:
@@ -178,9 +185,9 @@ def write_fact(warehouse: Warehouse, events: DataFrame, load: str) -> dict:
     return {**facts, "next_id": next_id, "refused_rows": refused["rows"]}
 
 
-def run_log(warehouse: Warehouse) -> Journal:
+def run_log(warehouse: Warehouse) -> notes.Journal:
     """One note per attempt. It outlasts resets, so no run name is ever used twice."""
-    return Journal(warehouse.spark, f"{warehouse.location}/_runs")
+    return notes.Journal(warehouse.spark, f"{warehouse.location}/_runs")
 
 
 def start_run(
@@ -206,7 +213,8 @@ def _complete(run: Run, sources: Sources) -> Run:
 
 
 def reload(warehouse: Warehouse, sources: Sources, should_stop: StopCheck | None = None) -> Run:
-    """Reset the seven tables and fill them from ``sources``."""
+    """Reset the seven tables and fill them from ``sources``. A mistyped source resets nothing."""
+    sources.verify(warehouse.spark)
     return _complete(start_run(warehouse, reset=True, should_stop=should_stop), sources)
 
 

@@ -39,6 +39,8 @@ class Feed:
             raise ValueError(
                 f"{self.table.name} needs {len(self.table.columns)} paths, not {len(self.paths)}"
             )
+        for path in filter(None, self.paths):
+            split_path(path)
 
     @property
     def keys(self) -> list[str]:

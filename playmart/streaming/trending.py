@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.numeric import sum_where
-from playmart.functions.times import hour_start
+from playmart.functions.times import HOUR, epoch_micros, from_epoch_micros, hour_start
 from playmart.operators.calendar import distinct_dates, on_days
 from playmart.operators.ranking import top_k
 from playmart.plans import star
@@ -22,6 +21,7 @@ from playmart.warehouse.tables import BIGINT, INT, STRING, TIMESTAMP, Table, by_
 
 DAY = timedelta(days=1)
 SLOT_HOURS = 6
+SLOT = SLOT_HOURS * HOUR
 SLOTS_PER_DAY = 24 // SLOT_HOURS
 LIST_SIZE = 10
 
@@ -70,15 +70,33 @@ def _is_near(days: Sequence[date], folder: Folder) -> bool:
 
 
 def _gains(slot_plays: DataFrame) -> DataFrame:
-    """Each song's ``plays`` and ``gain`` in the windows in which it gained."""
-    offset = F.col("offset")
-    now, day_before = sum_where(offset <= 0, "plays"), sum_where(offset > 0, "plays")
-    window_start = F.col("slot_start") + offset * F.lit(timedelta(hours=SLOT_HOURS))
+    """Each song's ``plays`` and ``gain`` in the windows in which it gained.
+
+    A song has at most four slots a day. Each speaks for the windows in which it is the song's
+    first, and finds all that those need among its few neighbours.
+    """
+    song, slot, first = ["artist", "song"], F.col("slot"), F.col("first_slot")
+    in_order = Window.partitionBy(song).orderBy(slot)
+    neighbours = {
+        f"near_{n}": F.lag(F.struct(slot, "plays"), back).over(in_order)
+        for n, back in enumerate(range(1 - SLOTS_PER_DAY, SLOTS_PER_DAY + 1))
+    }
+
+    def plays_of_day(start: Column) -> Column:
+        return sum(
+            F.when(near.slot.between(start, start + SLOTS_PER_DAY - 1), near.plays).otherwise(0)
+            for near in map(F.col, neighbours)
+        )
+
+    earliest = F.greatest(F.lag(slot).over(in_order), slot - SLOTS_PER_DAY) + 1
     return (
-        # A song has few slots. Shuffling them before they are repeated moves an eighth of the rows.
-        slot_plays.repartition("artist", "song")
-        .withColumn("offset", F.explode(F.sequence(F.lit(1 - SLOTS_PER_DAY), F.lit(SLOTS_PER_DAY))))
-        .groupBy(window_start.alias("window_start"), "artist", "song")
-        .agg(now.alias("plays"), (now - day_before).alias("gain"))
+        slot_plays.repartition(*song)
+        .groupBy(*song, F.floor(epoch_micros("slot_start") / SLOT).alias("slot"))
+        .agg(F.sum("plays").alias("plays"))
+        .withColumns({**neighbours, "earliest": earliest})
+        .withColumn("first_slot", F.explode(F.sequence("earliest", slot)))
+        .withColumn("plays", plays_of_day(first))
+        .withColumn("gain", F.col("plays") - plays_of_day(first - SLOTS_PER_DAY))
         .where("gain > 0")
+        .select(from_epoch_micros(first * SLOT).alias("window_start"), *song, "plays", "gain")
     )

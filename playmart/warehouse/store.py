@@ -94,7 +94,7 @@ class Warehouse:
             raise ValueError("a warehouse needs a folder of its own")
         self.spark = spark
         self.location = location.rstrip("/")
-        self._claiming = threading.Lock()
+        self._lock = threading.Lock()
         # The folders that this object has made, which are the only ones that it may remove.
         self._uncommitted: dict[tuple[str, str], list[str]] = {}
         self._committed: dict[str, list[str]] = defaultdict(list)
@@ -131,7 +131,7 @@ class Warehouse:
             ValueError: Something else made that folder.
         """
         folder = f"{self.location}/{table.owner}"
-        with self._claiming:
+        with self._lock:
             if self.exists(table):
                 return
             if notes.exists(self.spark, folder):
@@ -235,13 +235,14 @@ class Warehouse:
 
     def commit(self, table: Table, load: str, **facts) -> None:
         """Make a written load visible, with the ``facts`` from ``write`` and any others."""
-        # From here on the receipt may exist even if this call fails, so the files must stay.
-        self._committed[table.owner] += self._uncommitted.pop((table.name, load), ())
         replaces = facts.get("replaces", ())
-        earlier = [] if replaces == EVERYTHING else self.folders(table)
-        kept = [old for old in earlier if old.load != load and old.period not in replaces]
         added = [Folder(load, facts["write_id"], period) for period in facts["periods"]]
-        self.receipts(table).add(load, **facts, folders=kept + added)
+        with self._lock:
+            # From here on the receipt may exist even if this call fails, so the files must stay.
+            self._committed[table.owner] += self._uncommitted.pop((table.name, load), ())
+            earlier = [] if replaces == EVERYTHING else self.folders(table)
+            kept = [old for old in earlier if old.load != load and old.period not in replaces]
+            self.receipts(table).add(load, **facts, folders=kept + added)
 
     def discard(self, table: Table, load: str) -> None:
         """Remove the folders that this object has written for ``load`` and not committed."""

@@ -160,6 +160,21 @@ def test_a_load_over_its_allowance_stages_nothing_but_reports(warehouse, tmp_pat
     assert holds(warehouse.read(STAGING_EVENTS).select("userid"), (1,))
 
 
+@pytest.mark.parametrize("feed", [EVENT_FEED, SONG_FEED], ids=lambda feed: feed.source)
+def test_a_load_without_any_good_record_still_fails(warehouse, tmp_path, feed):
+    write_file(tmp_path / "in/a.json", "broken")
+    with pytest.raises(staging.LoadError, match="1 bad records"):
+        staging.load_folder(warehouse, feed, str(tmp_path / "in"))
+    assert holds(warehouse.read(LOAD_ERRORS).select("body"), ("broken",))
+
+
+@pytest.mark.parametrize("feed", [EVENT_FEED, SONG_FEED], ids=lambda feed: feed.source)
+def test_a_load_of_blank_files_succeeds_without_rows(warehouse, tmp_path, feed):
+    write_file(tmp_path / "in/a.json", " ")
+    staging.load_folder(warehouse, feed, str(tmp_path / "in"))
+    assert warehouse.read(feed.table).isEmpty() and warehouse.read(LOAD_ERRORS).isEmpty()
+
+
 def test_line_numbers_hold_when_a_file_is_read_in_splits(spark, warehouse, tmp_path):
     lines = [f"line {n}" if n % 97 == 0 else {"userId": n} for n in range(1, 1001)]
     for name in "ab":

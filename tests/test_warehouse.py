@@ -1,3 +1,4 @@
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.plans import staging
-from playmart.session import CHECKPOINT_SETTING, scratch_folder, settings, shared_folder
+from playmart.session import (
+    CHECKPOINT_SETTING,
+    in_parallel,
+    scratch_folder,
+    settings,
+    shared_folder,
+)
 from playmart.sources.archive import Archive
 from playmart.warehouse import inventory, queries
 from playmart.warehouse.notes import Journal
@@ -57,6 +64,13 @@ def test_receipts_keep_their_order_and_tell_similar_names_apart(spark, tmp_path)
     assert journal.note("batch-2") == {"said": "batch-2"} and "2" not in journal
 
 
+def test_loads_that_one_job_commits_side_by_side_all_count(spark, warehouse):
+    written = {load: warehouse.write(NUMBERS, spark.range(1), load) for load in "abcd"}
+    commits = (partial(warehouse.commit, NUMBERS, load, **facts) for load, facts in written.items())
+    in_parallel(spark, *commits)
+    assert warehouse.read(NUMBERS).count() == 4
+
+
 def test_a_load_name_cannot_leave_the_table_folder(spark, warehouse):
     with pytest.raises(ValueError, match="load name"):
         warehouse.append(NUMBERS, spark.range(1), "x/../../elsewhere")
