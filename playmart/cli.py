@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart import reports
 from playmart.analytics import charts
-from playmart.plans import daily, etl, incremental
+from playmart.plans import daily, etl
 from playmart.plans.staging import LoadError
 from playmart.plans.star import StoredStar
 from playmart.quality import audits
 from playmart.session import build_session, materialize
 from playmart.sources import json_files, path_mapping
 from playmart.sources.json_records import SONG_FEED, event_feed
-from playmart.streaming import ingest
+from playmart.streaming import awaiting, dedupe, hourly, ingest, spells, trending
 from playmart.warehouse.store import Warehouse
-from playmart.warehouse.tables import ARTIST_LEADERS, CORE_TABLES, SIDE_TABLES
+from playmart.warehouse.tables import ARTIST_LEADERS, CORE_TABLES, SIDE_TABLES, SONGPLAYS
 
 QUERY_MODULES = (
     "sources.queries",
@@ -35,6 +35,18 @@ QUERY_MODULES = (
     "discovery.queries",
     "models.queries",
 )
+STREAM_TABLES = (
+    awaiting.RESOLVED_PLAYS,
+    awaiting.HELD_PLAYS,
+    awaiting.ARRIVALS,
+    dedupe.UNIQUE_PLAYS,
+    hourly.HOURLY_PLAYS,
+    hourly.HOURLY_USERS,
+    hourly.LATE_PLAYS,
+    spells.SPELLS,
+    trending.TRENDING_SONGS,
+    trending.SLOT_PLAYS,
+)
 RUNS = {"reload": etl.reload, "append": etl.append, "resume": etl.resume}
 
 
@@ -87,12 +99,12 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    incremental.compact_days(Warehouse.existing(spark, args.warehouse), args.max_folders)
+    Warehouse.existing(spark, args.warehouse).compact(SONGPLAYS, args.max_folders)
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse.existing(spark, args.warehouse)
-    for table in (*CORE_TABLES, *SIDE_TABLES, ARTIST_LEADERS):
+    for table in (*CORE_TABLES, *SIDE_TABLES, ARTIST_LEADERS, *STREAM_TABLES):
         for path in warehouse.unused_paths(table):
             print(path)
 

@@ -1,6 +1,6 @@
 """The days that occur in a table, by which a job decides which folders to touch."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import groupby
 
@@ -33,6 +33,6 @@ def touches_days(start: str, end: str, days: Sequence[date], margin: timedelta)
     return F.expr(" OR ".join(ranges))
 
 
-def weeks_of(days: Iterable[date]) -> set[str]:
-    """The Monday of each of ``days``, as the folders of a weekly table are named."""
-    return {str(day - timedelta(days=day.weekday())) for day in days}
+def week_of(day: date) -> str:
+    """The Monday on or before ``day``, as the folders of a weekly table are named."""
+    return str(day - timedelta(days=day.weekday()))

@@ -4,7 +4,6 @@ The dimensions remember enough of earlier deliveries that those are never read a
 work on an empty warehouse as on one that a whole run filled, and can be repeated after a stop.
 """
 
-from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -123,19 +122,6 @@ def apply_deliveries(
     return append_plays(warehouse, events)
 
 
-def compact_days(warehouse: Warehouse, max_folders: int = 1) -> list[str]:
-    """Rewrite as one the folders of each play day that has more than ``max_folders``.
-
-    Late plays add a small folder to their day with every delivery, which slows its readers. Rows
-    and ids stay as they are. Returns the days that were rewritten.
-    """
-    folders = Counter(folder.period for folder in warehouse.folders(SONGPLAYS))
-    days = sorted(day for day, count in folders.items() if count > max_folders)
-    if days:
-        warehouse.restate(SONGPLAYS, warehouse.read_periods(SONGPLAYS, days), periods=days)
-    return days
-
-
 def days_touched(warehouse: Warehouse, load: str | None) -> DataFrame:
     """Each play day's rows without and with a load, and whether it created or restated the day."""
     days = (

@@ -82,7 +82,7 @@ def songplays_compaction(spark: SparkSession, folder: str, cutoff: str = CUTOFF)
     incremental.merge_catalog(warehouse, archive.song_records)
     for events in split_deliveries(archive.log_events, cutoff):
         incremental.append_plays(warehouse, events)
-    rewritten = incremental.compact_days(warehouse)
+    rewritten = warehouse.compact(SONGPLAYS)
     return (
         warehouse.read_with_folders(SONGPLAYS)
         .groupBy("play_date")

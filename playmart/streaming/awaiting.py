@@ -1,13 +1,13 @@
 """Resolve plays whose song is described only in the days after they were delivered."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.nulls import all_present
-from playmart.operators.calendar import weeks_of
+from playmart.operators.calendar import week_of
 from playmart.operators.dimensions import join_dimensions
 from playmart.operators.joins import union_all
 from playmart.plans import star
@@ -26,7 +26,7 @@ from playmart.warehouse.tables import (
     schema,
 )
 
-MAX_DAYS_WAITED = 7
+MAX_WAIT = timedelta(days=7)
 
 DESCRIPTION = ["song_id", "title", "duration"]
 _PLAY = {"userid": BIGINT, "sessionid": BIGINT, "ts": TIMESTAMP}
@@ -61,11 +61,14 @@ def resolve_plays(
 
 
 def resolve_batch(warehouse: Warehouse, batch: DataFrame, load: str) -> None:
-    """Store the batch's plays and first arrivals, then the matches in which either side is new."""
-    first_day = batch.agg(F.min("delivery_date")).first()[0]
+    """Store the batch's plays and first arrivals, then the matches in which either side is new.
+
+    Plays are let go once the catalog has moved more than a week past them.
+    """
+    is_play, day = F.col("song_id").isNull(), F.col("delivery_date")
+    first_day, catalog_day = batch.agg(F.min(day), F.max(F.when(~is_play, day))).first()
     if first_day is None:
         return
-    is_play = F.col("song_id").isNull()
     plays = batch.where(is_play).withColumnRenamed("delivery_date", "play_delivery")
     delivered = batch.where(~is_play).groupBy(DESCRIPTION)
     unseen = delivered.agg(F.min("delivery_date").alias("arrived")).join(
@@ -73,22 +76,26 @@ def resolve_batch(warehouse: Warehouse, batch: DataFrame, load: str) -> None:
     )
     in_parallel(
         warehouse.spark,
-        lambda: warehouse.append(HELD_PLAYS, plays, load),
-        lambda: warehouse.append(ARRIVALS, unseen, load),
+        lambda: runner.add_state(warehouse, HELD_PLAYS, plays, load),
+        lambda: runner.add_state(warehouse, ARRIVALS, unseen, load),
     )
 
-    oldest = first_day - timedelta(days=MAX_DAYS_WAITED)
-    (oldest_week,) = weeks_of([oldest])
+    warehouse.append(RESOLVED_PLAYS, _new_matches(warehouse, load, first_day), load)
+    if catalog_day:
+        warehouse.expire(HELD_PLAYS, before=week_of(catalog_day - MAX_WAIT))
+
+
+def _new_matches(warehouse: Warehouse, load: str, first_day: date) -> DataFrame:
+    oldest = first_day - MAX_WAIT
     waiting = (
-        warehouse.read_with_folders(HELD_PLAYS, lambda folder: folder.period >= oldest_week)
+        warehouse.read_with_folders(HELD_PLAYS, lambda folder: folder.period >= week_of(oldest))
         .where(F.col("play_delivery") >= oldest)
         .withColumnRenamed(LOAD, "play_load")
     )
     recent = warehouse.read_with_folders(ARRIVALS).where(F.col("arrived") >= first_day)
-    matches = (
+    return (
         join_dimensions(waiting, recent)
         .withColumn("days_waited", F.datediff("arrived", "play_delivery"))
-        .where(F.col("days_waited").between(1, MAX_DAYS_WAITED))
+        .where(F.col("days_waited").between(1, MAX_WAIT.days))
         .where((F.col("play_load") == load) | (F.col(LOAD) == load))
     )
-    warehouse.append(RESOLVED_PLAYS, matches, load)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.times import hour_start
-from playmart.operators.calendar import distinct_dates, on_days, weeks_of
+from playmart.operators.calendar import distinct_dates, on_days, week_of
 from playmart.plans import star
 from playmart.session import in_parallel
 from playmart.streaming import runner
@@ -60,14 +60,14 @@ def count_batch(warehouse: Warehouse, plays: DataFrame, load: str) -> None:
     )
     in_parallel(
         warehouse.spark,
-        lambda: warehouse.append(HOURLY_USERS, by_user, load),
+        lambda: runner.add_state(warehouse, HOURLY_USERS, by_user, load),
         lambda: warehouse.put(LATE_PLAYS, plays.where(too_late), load),
     )
 
     days = distinct_dates(warehouse.read_load(HOURLY_USERS, load), F.to_date("hour_start"))
     is_affected = on_days("hour_start", days)
     recounted = (
-        warehouse.read_periods(HOURLY_USERS, weeks_of(days))
+        warehouse.read_periods(HOURLY_USERS, set(map(week_of, days)))
         .where(is_affected)
         .groupBy("hour_start", "level")
         .agg(F.sum("plays").alias("plays"), F.count_distinct("userid").alias("listeners"))

@@ -21,6 +21,7 @@ from playmart.warehouse.tables import Table
 
 BatchStep = Callable[[Warehouse, DataFrame, str], None]
 
+MAX_STATE_FOLDERS = 32
 REPLAY_WAVES = 3
 
 
@@ -48,6 +49,16 @@ def start(
     )
 
 
+def add_state(warehouse: Warehouse, table: Table, rows: DataFrame, load: str) -> None:
+    """Append a batch's rows to a table that every batch reads, and keep its folders few.
+
+    Only earlier batches are compacted, so a batch that is run again still finds its own rows.
+    """
+    if not warehouse.is_committed(table, load):
+        warehouse.compact(table, MAX_STATE_FOLDERS)
+        warehouse.put(table, rows, load)
+
+
 def delivery_waves(*tables: DataFrame, waves: int = REPLAY_WAVES) -> Iterator[Column]:
     """Conditions that cut the deliveries of ``tables`` into runs of days, earliest first."""
     days = distinct_dates(union_all(tables), "delivery_date")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.operators.calendar import distinct_dates, touches_days, weeks_of
+from playmart.operators.calendar import distinct_dates, touches_days, week_of
 from playmart.operators.ordered import merge_intervals
 from playmart.plans import star
 from playmart.streaming import runner
@@ -38,7 +38,7 @@ def merge_batch(warehouse: Warehouse, plays: DataFrame, load: str) -> None:
     days = distinct_dates(plays, F.to_date("ts"))
     is_near = touches_days("spell_start", "spell_end", days, SILENCE)
     filed_under = distinct_dates(warehouse.read_with_folders(SPELLS).where(is_near), "week")
-    weeks = weeks_of([*days, *filed_under])
+    weeks = set(map(week_of, [*days, *filed_under]))
 
     stored = warehouse.read_periods(SPELLS, weeks)
     instants = plays.selectExpr("userid", "ts AS spell_start", "ts AS spell_end", "1L AS plays")

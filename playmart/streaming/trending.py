@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.functions.numeric import sum_where
 from playmart.functions.times import HOUR, epoch_micros, from_epoch_micros, hour_start
 from playmart.operators.calendar import distinct_dates, on_days
 from playmart.operators.ranking import top_k
@@ -52,7 +53,7 @@ def rank_batch(warehouse: Warehouse, plays: DataFrame, load: str) -> None:
     up to a day after it. Those windows in turn need the slots of one more day on either side.
     """
     counts = plays.groupBy(hour_start("ts", SLOT_HOURS).alias("slot_start"), "artist", "song")
-    warehouse.append(SLOT_PLAYS, counts.agg(F.count("*").alias("plays")), load)
+    runner.add_state(warehouse, SLOT_PLAYS, counts.agg(F.count("*").alias("plays")), load)
 
     days = distinct_dates(warehouse.read_load(SLOT_PLAYS, load), F.to_date("slot_start"))
     is_affected = on_days("window_start", days, DAY)
@@ -72,31 +73,25 @@ def _is_near(days: Sequence[date], folder: Folder) -> bool:
 def _gains(slot_plays: DataFrame) -> DataFrame:
     """Each song's ``plays`` and ``gain`` in the windows in which it gained.
 
-    A song has at most four slots a day. Each speaks for the windows in which it is the song's
-    first, and finds all that those need among its few neighbours.
+    A song gets a row for each slot at which a window with a play starts, so at most four a day.
+    Both days of a comparison are then sliding sums over those rows.
     """
-    song, slot, first = ["artist", "song"], F.col("slot"), F.col("first_slot")
-    in_order = Window.partitionBy(song).orderBy(slot)
-    neighbours = {
-        f"near_{n}": F.lag(F.struct(slot, "plays"), back).over(in_order)
-        for n, back in enumerate(range(1 - SLOTS_PER_DAY, SLOTS_PER_DAY + 1))
-    }
-
-    def plays_of_day(start: Column) -> Column:
-        return sum(
-            F.when(near.slot.between(start, start + SLOTS_PER_DAY - 1), near.plays).otherwise(0)
-            for near in map(F.col, neighbours)
-        )
-
-    earliest = F.greatest(F.lag(slot).over(in_order), slot - SLOTS_PER_DAY) + 1
+    song, slot, played = ["artist", "song"], F.col("slot"), F.col("played_slot")
+    by_song = Window.partitionBy(song)
+
+    def plays_of_day(first: int) -> Column:
+        day = by_song.orderBy(slot).rangeBetween(first, first + SLOTS_PER_DAY - 1)
+        return F.zeroifnull(sum_where(slot == played, "slot_plays").over(day))
+
+    covered = F.greatest(F.lag(played).over(by_song.orderBy(played)), played - SLOTS_PER_DAY)
     return (
         slot_plays.repartition(*song)
-        .groupBy(*song, F.floor(epoch_micros("slot_start") / SLOT).alias("slot"))
-        .agg(F.sum("plays").alias("plays"))
-        .withColumns({**neighbours, "earliest": earliest})
-        .withColumn("first_slot", F.explode(F.sequence("earliest", slot)))
-        .withColumn("plays", plays_of_day(first))
-        .withColumn("gain", F.col("plays") - plays_of_day(first - SLOTS_PER_DAY))
+        .groupBy(*song, F.floor(epoch_micros("slot_start") / SLOT).alias("played_slot"))
+        .agg(F.sum("plays").alias("slot_plays"))
+        .withColumn("first_slot", covered + 1)
+        .withColumn("slot", F.explode(F.sequence("first_slot", played)))
+        .withColumns({"plays": plays_of_day(0), "plays_before": plays_of_day(-SLOTS_PER_DAY)})
+        .withColumn("gain", F.col("plays") - F.col("plays_before"))
         .where("gain > 0")
-        .select(from_epoch_micros(first * SLOT).alias("window_start"), *song, "plays", "gain")
+        .select(from_epoch_micros(slot * SLOT).alias("window_start"), *song, "plays", "gain")
     )

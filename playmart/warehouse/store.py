@@ -16,7 +16,7 @@ reset or a restatement drops are left for the storage's retention job: see ``unu
 import re
 import threading
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -280,6 +280,24 @@ class Warehouse:
         load = load or self.next_load(table, "restate")
         return self.append(table, rows, load, replaces=replaces, **facts)
 
+    def compact(self, table: Table, max_folders: int = 1) -> list[str]:
+        """Rewrite as one the folders of each period that has more than ``max_folders``.
+
+        Late rows add a small folder to their period with every load, which slows its readers. The
+        rows stay as they are. Returns the periods that were rewritten.
+        """
+        folders = Counter(folder.period for folder in self.folders(table))
+        periods = sorted(period for period, count in folders.items() if count > max_folders)
+        if periods:
+            self.restate(table, self.read_periods(table, periods), periods=periods)
+        return periods
+
+    def expire(self, table: Table, before: str) -> None:
+        """Drop the periods that begin before the ISO date ``before``. No file is rewritten."""
+        periods = sorted({folder.period for folder in self.folders(table)})
+        if expired := [period for period in periods if period < before]:
+            self.commit(table, self.next_load(table, "expire"), periods=[], replaces=expired)
+
 
 def stored(table: Table, rows: DataFrame) -> DataFrame:
     """Write ``rows`` as ``table`` of a scratch warehouse, and read them back."""

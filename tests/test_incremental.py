@@ -165,8 +165,8 @@ def test_compaction_keeps_rows_and_ids_and_skips_whole_days(spark, warehouse):
     incremental.append_plays(warehouse, late)
     before = bag(warehouse.read(SONGPLAYS))
 
-    assert incremental.compact_days(warehouse) == ["2018-11-22"]
-    assert incremental.compact_days(warehouse) == []
+    assert warehouse.compact(SONGPLAYS) == ["2018-11-22"]
+    assert warehouse.compact(SONGPLAYS) == []
     assert incremental.append_plays(warehouse, late) is None
     assert bag(warehouse.read(SONGPLAYS)) == before
     assert (len(warehouse.folders(SONGPLAYS)), etl.next_songplay_id(warehouse)) == (2, 3)

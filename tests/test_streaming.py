@@ -21,6 +21,8 @@ from tests.support import (
     expected,
     holds,
     play,
+    record,
+    song_records,
     write_file,
 )
 
@@ -34,6 +36,11 @@ JOBS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def compaction_in_every_batch(monkeypatch):
+    monkeypatch.setattr(runner, "MAX_STATE_FOLDERS", 0)
+
+
 def land(rows, inbox):
     """Add ``rows`` to a folder, and return that folder as a stream."""
     rows.write.mode("append").parquet(str(inbox))
@@ -122,6 +129,19 @@ def test_a_late_play_can_take_a_song_off_the_trending_list(spark, warehouse, tmp
     assert holds(listed, *((at(start), 1) for start in starts))
 
 
+def test_plays_are_held_for_their_whole_week_and_then_let_go(spark, warehouse, tmp_path):
+    sunday = events(spark, play(delivery_date=day("2018-11-25")))
+    plays, held = land(sunday, tmp_path / "plays"), []
+    for song_id, arrived in {"S1": "2018-12-02", "S2": "2018-12-02", "S3": "2018-12-03"}.items():
+        described = song_records(spark, record(song_id=song_id, delivery_date=day(arrived)))
+        songs = land(described, tmp_path / "songs")
+        awaiting.resolve_plays(warehouse, plays, songs).awaitTermination()
+        held.append(warehouse.read(awaiting.HELD_PLAYS).count())
+    assert held == [1, 1, 0]
+    resolved = warehouse.read(awaiting.RESOLVED_PLAYS).select("song_id", "days_waited")
+    assert holds(resolved, ("S1", 7), ("S2", 7))
+
+
 @pytest.mark.parametrize("cuts", [("2018-11-25", "2019-01-05"), ("2019-01-05", "2018-11-25")])
 def test_either_stream_may_run_ahead_of_the_other(
     spark, warehouse, odd_archive, tmp_path, monkeypatch, cuts
