@@ -13,7 +13,7 @@ from playmart.operators.dimensions import broadcast_if_small
 from playmart.operators.joins import lookup, named, union_all
 from playmart.operators.numbering import number_rows
 from playmart.operators.ranking import top_k
-from playmart.session import materialize, scratch_table
+from playmart.session import materialize, scratch_table, shuffle_partitions
 
 WIDE_BASKET = 256
 
@@ -35,6 +35,17 @@ def _count_pairs(lists: DataFrame, first: str, second: str) -> DataFrame:
     return pairs.groupBy(first, second).agg(F.count("*").alias("shared"))
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Add the mirror image of each row of two different ends and a count."""
+    one, other, count = pairs.columns
+    mirrored = F.explode(F.sequence(F.lit(0), (F.col(one) != F.col(other)).cast("int")))
+    return pairs.withColumn("_mirrored", mirrored).selectExpr(
+        f"if(_mirrored = 0, {one}, {other}) AS {one}",
+        f"if(_mirrored = 0, {other}, {one}) AS {other}",
+        count,
+    )
+
+
 def nearest_partners(
     members: DataFrame, basket: Sequence[str], k: int, min_shared: int, wide: int = WIDE_BASKET
 ) -> DataFrame:
@@ -44,7 +55,7 @@ def nearest_partners(
     class: items that lie in exactly the same wide baskets share the same number of them with any
     other item. Among such equals the rarest are the most similar, so only the first ``k + 1`` can
     win a place by wide baskets alone. A basket that holds the whole catalog thus costs no more
-    than its rows.
+    than its rows. Many wide baskets make many classes, and cost the square of their number.
     """
     members = materialize(members)
     sizes = members.groupBy(*basket).agg(F.count("*").alias("width"))
@@ -58,10 +69,10 @@ def nearest_partners(
     )
 
     narrow = _item_lists(marked.where(F.col("width").isNull()), basket)
-    both_ways = "inline(array(struct(a AS item, b AS partner), struct(b AS item, a AS partner)))"
-    pairs = _count_pairs(narrow, "a", "b").selectExpr(both_ways, "shared")
+    pairs = _both_ways(_count_pairs(narrow, "item", "partner"))
     if has_wide:
-        overlaps = materialize(_class_overlaps(marked.dropna(subset="width"), basket, items, wide))
+        items = materialize(_with_numbered_classes(items))
+        overlaps = _class_overlaps(marked.dropna(subset="width"), basket, items, wide)
         strangers = _wide_only_candidates(items, overlaps, k, min_shared)
         pairs = union_all([pairs, strangers]).groupBy("item", "partner")
         pairs = pairs.agg(F.sum("shared").alias("shared"))
@@ -86,6 +97,13 @@ def _class_of_item(basket: Sequence[str]) -> Column:
     return F.concat(F.hex(halves[0]), F.lit("-"), F.hex(halves[1]))
 
 
+def _with_numbered_classes(items: DataFrame) -> DataFrame:
+    """Replace the fingerprints by numbers, which are far cheaper to pair."""
+    numbers = number_rows(items.select("class").dropna().distinct(), "number").rows
+    numbered = lookup(items, numbers, ["class"], "left")
+    return numbered.selectExpr("item", "baskets", "number AS class")
+
+
 def _class_overlaps(
     wide_members: DataFrame, basket: Sequence[str], items: DataFrame, tile: int
 ) -> DataFrame:
@@ -97,11 +115,16 @@ def _class_overlaps(
     others = tiled.selectExpr(
         *basket, "class AS partner_class", "explode(sequence(0L, tiles - 1)) AS tile"
     )
-    return (
+    # Both sides are small for the work that they cause, so their tasks must not be coalesced.
+    tasks = shuffle_partitions(own.sparkSession)
+    own, others = (side.repartition(tasks, *basket, "tile") for side in (own, others))
+    overlaps = (
         own.join(others, [*basket, "tile"])
+        .where("class <= partner_class")
         .groupBy("class", "partner_class")
         .agg(F.count("*").alias("overlap"))
     )
+    return _both_ways(materialize(overlaps))
 
 
 def _wide_only_candidates(
@@ -147,11 +170,12 @@ def frequent_sets(
         proposed = scratch_table(counts.where(F.col("shared") >= needed - set_aside))
         if not set_aside:
             return proposed
-        completed = _add_baskets(proposed, items, widest, basket)
+        completed = _add_baskets(proposed, items, widest)
         return scratch_table(completed.where(F.col("shared") >= needed))
 
     names = first, second, third = ["item_1", "item_2", "item_3"]
-    listed_pairs = _pick_next(_pick_next(materialize(_item_lists(narrow, basket)), first), second)
+    lists = _item_lists(narrow, basket).repartition(shuffle_partitions(members.sparkSession))
+    listed_pairs = _pick_next(_pick_next(materialize(lists), first), second)
     pairs = frequent(listed_pairs, [first, second])
     pair_keys = broadcast_if_small(pairs.drop("shared"))
 
@@ -165,30 +189,35 @@ def frequent_sets(
 
 def _set_aside_widest(
     members: DataFrame, basket: Sequence[str], wide: int, at_most: int
-) -> tuple[DataFrame, DataFrame, int]:
+) -> tuple[DataFrame, DataFrame | None, int]:
     """Take out up to ``at_most`` baskets of more than ``wide`` items, the widest first.
 
-    Returns the members of the other baskets, the members of these, and their number.
+    Returns the members of the other baskets, those taken out as each item's ``bits`` per ``word``
+    of 64 baskets, and the number taken out.
     """
     sizes = members.groupBy(*basket).agg(F.count("*").alias("width"))
     widest_first = sizes.where(F.col("width") > wide).orderBy(F.desc("width"), *basket)
     ranked, _, found = number_rows(widest_first, "place")
     if not found:
-        return members, members.limit(0), 0
+        return members, None, 0
     chosen = ranked.where(F.col("place") < at_most)
-    others, widest = (lookup(members, chosen, basket, how) for how in ("left_anti", "left_semi"))
-    return others, materialize(widest), min(found, at_most)
+    masks = (
+        lookup(members, chosen, basket)
+        .groupBy("item", F.expr("place div 64 AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(place % 64))) AS bits"))
+    )
+    others = lookup(members, chosen, basket, "left_anti")
+    return others, broadcast_if_small(scratch_table(masks)), min(found, at_most)
 
 
-def _add_baskets(
-    sets: DataFrame, items: Sequence[str], members: DataFrame, basket: Sequence[str]
-) -> DataFrame:
-    """Raise each set's ``shared`` by the baskets of ``members`` that hold all of its ``items``."""
+def _add_baskets(sets: DataFrame, items: Sequence[str], masks: DataFrame) -> DataFrame:
+    """Raise each set's ``shared`` by the baskets in ``masks`` that hold all of its ``items``."""
     first, *others = items
-    held = lookup(sets, members.withColumnRenamed("item", first), [first])
+    held = sets.join(masks.toDF(first, "word", "common"), first)
     for name in others:
-        held = lookup(held, members.withColumnRenamed("item", name), [*basket, name], "left_semi")
-    both = sets.unionByName(held.select(*items, F.lit(1).alias("shared")))
+        held = held.join(masks.toDF(name, "word", "bits"), [name, "word"])
+        held = held.withColumn("common", F.expr("common & bits")).drop("bits")
+    both = sets.unionByName(held.select(*items, F.bit_count("common").alias("shared")))
     return both.groupBy(*items).agg(F.sum("shared").alias("shared"))
 
 

@@ -249,6 +249,15 @@ def test_frequent_sets_are_those_of_a_full_count(spark, members, wide):
     assert holds(found.drop("support", "lift"), *frequent)
 
 
+def test_frequent_sets_count_more_wide_baskets_than_one_mask_holds(spark):
+    contents = [range(6)] * 70 + [range(3)] * 80 + [range(3, 6)] * 79
+    members = [(basket, item) for basket, items in enumerate(contents) for item in items]
+    rows = frame(spark, "basket int, item int", members)
+    found = baskets.frequent_sets(rows, ["basket"], min_baskets=150, one_in=1000, wide=3)
+    wanted = [(0, 1, None), (0, 2, None), (1, 2, None), (0, 1, 2)]
+    assert holds(found.drop("support", "lift"), *((*items, 150) for items in wanted))
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(1, 2), Fraction(1)])
 def test_the_similarity_join_misses_no_pair(spark, members, threshold):
     sets = {owner: items for owner, items in grouped(members).items() if len(items) >= 2}
