@@ -1,11 +1,13 @@
 """Pass on each play once, however often and however late it is delivered."""
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.plans import star
-from playmart.session import settings, shuffle_partitions
+from playmart.session import settings
 from playmart.streaming import runner
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import STAGING_EVENTS, Table
@@ -24,12 +26,12 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Two starts at once would each put back the other's settings instead of the session's own.
+_starting = threading.Lock()
+
 
 def pass_on_once(
-    warehouse: Warehouse,
-    events: DataFrame,
-    every: str | None = None,
-    state_partitions: int | None = None,
+    warehouse: Warehouse, events: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append each play to ``UNIQUE_PLAYS`` in the batch that first brings it.
 
@@ -38,7 +40,7 @@ def pass_on_once(
     flood of copies before the shuffle. In a stream, ``current_timestamp`` names the batch, and it
     is the same when the batch is run again.
 
-    The first start fixes ``state_partitions`` for good; by default they follow the session.
+    The state keeps for good as many partitions as the session shuffles to at the first start.
     """
     new_plays = (
         star.plays(events, "ts")
@@ -54,7 +56,5 @@ def pass_on_once(
             plays.count()
         warehouse.append(UNIQUE_PLAYS, plays, load)
 
-    spark = events.sparkSession
-    partitions = state_partitions or shuffle_partitions(spark)
-    with settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}):
+    with _starting, settings(events.sparkSession, _STATE_ON_DISK):
         return runner.start(new_plays, warehouse, UNIQUE_PLAYS, append, every)

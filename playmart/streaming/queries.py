@@ -3,8 +3,6 @@
 Each function returns the table that its job leaves behind.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans import etl
@@ -50,11 +48,16 @@ def stream_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dedupe_plays(spark: SparkSession, folder: str) -> DataFrame:
-    """Pass on each play once, however often it is delivered."""
-    warehouse = Warehouse.scratch(spark)
-    log = _log(spark, folder, "userid", "sessionid", "iteminsession", "artist", "song", "length")
-    partitions = partitions_for(spark, planned_bytes(log), per_partition=2**19)
-    replay(partial(dedupe.pass_on_once, state_partitions=partitions), warehouse, log)
+    """Pass on each play once, however often it is delivered.
+
+    The replay has a session of its own, whose state partitions suit the size of the archive.
+    """
+    partitions = partitions_for(spark, planned_bytes(Archive(spark, folder).log_events), 2**20)
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", partitions)
+    warehouse = Warehouse(own, scratch_folder(spark, "warehouse"))
+    log = _log(own, folder, "userid", "sessionid", "iteminsession", "artist", "song", "length")
+    replay(dedupe.pass_on_once, warehouse, log)
     return warehouse.read(dedupe.UNIQUE_PLAYS)
 
 

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from playmart.plans import incremental
+from playmart.session import in_parallel
 from playmart.sources.archive import Archive, split_deliveries
 from playmart.sources.json_records import event_feed
 from playmart.streaming import awaiting, dedupe, hourly, ingest, queries, runner, spells, trending
@@ -91,6 +92,12 @@ def test_a_replayed_fact_has_the_rows_of_the_batch_build(spark, small_archive):
     assert holds(fact.select("songplay_id"), *((n,) for n in range(fact.count())))
 
 
+def test_streams_that_start_together_leave_the_session_as_it_was(spark, odd_archive):
+    before = spark.conf.getAll
+    in_parallel(spark, *[lambda: queries.stream_dedupe_plays(spark, odd_archive)] * 2)
+    assert spark.conf.getAll == before
+
+
 def test_each_file_is_staged_once_and_bad_lines_stop_nothing(warehouse, tmp_path, monkeypatch):
     feed, inbox = event_feed(LOG_PATHS), tmp_path / "logs"
     write_file(inbox / "01/a.json", {"userId": 1}, {"userId": 1})
