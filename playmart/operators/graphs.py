@@ -1,11 +1,11 @@
-"""Connected components and PageRank on edge lists. Checkpoints keep their lineage short."""
+"""Connected components and PageRank on edge lists. Stored steps keep their lineage short."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup, named, union_all, with_group_totals
 from playmart.operators.numbering import number_rows
-from playmart.session import materialize, partitions_for
+from playmart.session import materialize, partitions_for, scratch_table
 
 EDGES_PER_SHARD = 20_000
 EDGES_PER_PARTITION = 50_000
@@ -23,11 +23,12 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = links.select(
         F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
     ).where("node != root")
-    edges = materialize(edges.distinct())
+    edges = scratch_table(edges.distinct())
     while True:
-        edges = materialize(_small_star(_large_star(edges.select("node", "root"))))
-        if edges.where("moved").isEmpty():
-            return edges.drop("moved")
+        step, seen = _small_star(_large_star(edges)), Observation()
+        edges = scratch_table(step.observe(seen, F.count_if("moved").alias("moves")).drop("moved"))
+        if not seen.get["moves"]:
+            return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -67,6 +67,14 @@ def planned_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def is_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` come straight from storage, so that reading them again repeats no work."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.children().isEmpty()
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan before costly work per row, if its splits would leave most cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -96,7 +104,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    They keep the planner's estimate of their size, which every join multiplies. In a loop the
+    estimate would grow until planning stalls, so loops use ``scratch_table``.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -18,7 +18,7 @@ from playmart.operators.joins import with_group_totals
 from playmart.operators.numbering import number_in_order, number_rows, repeat_rows
 from playmart.operators.ranking import keep_greatest
 from playmart.operators.set_similarity import similar_sets
-from playmart.session import settings
+from playmart.session import planned_bytes, scratch_table, settings
 from tests.support import at, bag, day, frame, holds
 
 NOON = at("2018-11-22 12:00")
@@ -169,6 +169,20 @@ def test_components_span_long_chains_hubs_and_cycles(spark, pick):
     assert holds(found, *((n, min(part)) for part in parts for n in part if n != min(part)))
 
 
+def test_a_very_long_chain_does_not_inflate_the_plans(spark, monkeypatch):
+    estimates = []
+
+    def stored(rows):
+        rows = scratch_table(rows)
+        estimates.append(planned_bytes(rows))
+        return rows
+
+    monkeypatch.setattr(graphs, "scratch_table", stored)
+    found = graphs.component_roots(spark.range(1, 20_000).selectExpr("id", "id - 1 AS other"))
+    assert bag(found, "root") == {(0,): 19_999}
+    assert 10 < len(estimates) < 20 and max(estimates) < 10**6
+
+
 def plain_pagerank(links, iterations: int) -> dict:
     nodes = {node for link in links for node in link[:2]}
     outflow = Counter()
