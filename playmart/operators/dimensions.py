@@ -1,18 +1,21 @@
 """Joins of a long table to dimensions that grow with it.
 
-A dimension is broadcast only after a check of its size. Beyond that size, the rows of frequent
+A dimension is broadcast only after its rows were measured. Beyond the limit, the rows of frequent
 keys meet their matches by broadcast and only the long tail is shuffled. Listening is so uneven
 that this spares much of the shuffle, and it leaves no hot key in what remains.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playmart.functions.nulls import all_present
 from playmart.operators.joins import lookup
-from playmart.session import planned_bytes, scratch_table
+from playmart.session import in_parallel, is_scan, planned_bytes, scratch_table
 
 BROADCAST_SETTING = "spark.playmart.broadcastBytes"
 BROADCAST_BYTES = 256 * 2**20
@@ -23,37 +26,69 @@ SAMPLED_SHARE = 0.01
 
 _HASH_ENTRY_BYTES = 48
 _FIELD_BYTES = 8
+_HEAP_SHARE = 16
 
 
-def _limits(spark: SparkSession) -> tuple[int, int]:
-    """The size up to which Spark broadcasts on its own, and the size up to which it is asked to."""
-    asked = int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    return spark._jconf.autoBroadcastJoinThreshold(), asked
+class _Side(NamedTuple):
+    """One side of a join, with the hint that its size calls for."""
+
+    rows: DataFrame
+    is_broadcast: bool
+
+
+def _limit(spark: SparkSession) -> int:
+    """The most bytes to broadcast. Unless it is set, it also leaves room in a small heap."""
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return int(spark.conf.get(BROADCAST_SETTING, str(min(BROADCAST_BYTES, heap // _HEAP_SHARE))))
+
+
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StringType | T.BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, T.StructType):
+        content = sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, T.ArrayType):
+        content = F.aggregate(
+            value, F.expr("0L"), lambda total, item: total + _value_bytes(item, kind.elementType)
+        )
+    else:
+        return F.lit(_FIELD_BYTES)
+    return F.zeroifnull(content) + _FIELD_BYTES
+
+
+def _bytes_in_memory(rows: DataFrame) -> Column:
+    fields = (_value_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return F.coalesce(F.sum(sum(fields, F.lit(_HASH_ENTRY_BYTES))), F.lit(0)).alias("bytes")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are small enough to be sent to every executor.
+    """Whether stored ``rows`` are small enough to be sent to every executor.
 
-    The size of their files settles the clear cases. In between, the rows are measured against
-    the setting ``spark.playmart.broadcastBytes``.
+    Large files settle it. Small ones do not, as they may unpack to hundreds of times their size,
+    so their rows are measured against the setting ``spark.playmart.broadcastBytes``.
     """
-    on_disk, (automatic, limit) = planned_bytes(rows), _limits(rows.sparkSession)
-    return on_disk <= automatic or (on_disk <= limit and _bytes_in_memory(rows) <= limit)
+    limit = _limit(rows.sparkSession)
+    return planned_bytes(rows) <= limit and rows.agg(_bytes_in_memory(rows)).first()[0] <= limit
 
 
-def _bytes_in_memory(rows: DataFrame) -> int:
-    fixed = F.lit(_HASH_ENTRY_BYTES + _FIELD_BYTES * len(rows.columns))
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
-    return rows.agg(F.sum(sum(texts, fixed))).first()[0] or 0
+def _sized(rows: DataFrame) -> _Side:
+    """Measure ``rows``. Derived rows are stored meanwhile, so that they are computed only once."""
+    spark = rows.sparkSession
+    if is_scan(rows):
+        fits = fits_broadcast(rows)
+    else:
+        seen = Observation()
+        rows = scratch_table(rows.observe(seen, _bytes_in_memory(rows)))
+        fits = seen.get["bytes"] <= _limit(spark)
+    if fits:
+        return _Side(F.broadcast(rows), True)
+    looks_small = planned_bytes(rows) <= spark._jconf.autoBroadcastJoinThreshold()
+    return _Side(rows.hint("merge") if looks_small else rows, False)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark ``rows`` for a broadcast join if they fit; otherwise their join shuffles."""
-    automatic, limit = _limits(rows.sparkSession)
-    if automatic < planned_bytes(rows) <= limit:
-        # They will be measured and then joined, so they are computed only once.
-        rows = scratch_table(rows)
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    return _sized(rows).rows
 
 
 def join_dimensions(
@@ -61,33 +96,37 @@ def join_dimensions(
 ) -> DataFrame:
     """Inner-join ``rows`` to each dimension, on the columns that the two have in common.
 
-    If a dimension is large, ``rows`` are read three times, so they should come from a plain scan.
-    The sample only decides which way a key takes; both ways give all of its matches. A batch that
-    is smaller than its dimensions is left to the planner, which may broadcast the batch instead.
+    If a dimension is large, ``rows`` are read several times, so they should come from a plain
+    scan. The sample only decides which way a key takes; both ways give all of its matches. A batch
+    that is smaller than its dimensions is left to the planner, which may broadcast the batch.
     """
-    if planned_bytes(rows) < sum(map(planned_bytes, dimensions)):
-        return _join_each(rows, dimensions)
+    sides = in_parallel(rows.sparkSession, *(partial(_sized, each) for each in dimensions))
+    joined = _join_each(rows, [side.rows for side in sides if side.is_broadcast])
+    large = [side.rows for side in sides if not side.is_broadcast]
+    if not large or planned_bytes(rows) < sum(map(planned_bytes, large)):
+        return _join_each(joined, large)
 
-    automatic, _ = _limits(rows.sparkSession)
-    large = []
-    for dimension in dimensions:
-        if planned_bytes(dimension) > automatic:
-            dimension = scratch_table(dimension)
-        if fits_broadcast(dimension):
-            rows = _join_each(rows, [F.broadcast(dimension)])
-        else:
-            large.append(dimension)
-    return _join_hot_keys_apart(rows, large, sampled_share) if large else rows
+    sampled = joined.select(_keys(rows, *large)).sample(sampled_share, seed=0)
+    counts = scratch_table(sampled.groupBy(sampled.columns).count())
+    for dimension in large:
+        joined = _join_hot_keys_apart(joined, dimension, _frequent(counts, _keys(rows, dimension)))
+    return joined
 
 
-def _join_hot_keys_apart(
-    rows: DataFrame, large: Sequence[DataFrame], sampled_share: float
-) -> DataFrame:
-    keys = [name for name in rows.columns if any(name in dimension.columns for dimension in large)]
-    hot_keys = scratch_table(_frequent(rows.select(keys).sample(sampled_share, seed=0)))
-    hot_matches = scratch_table(_join_each(hot_keys, large))
-    head = rows.join(broadcast_if_small(hot_matches), keys)
-    tail = _join_each(rows.join(broadcast_if_small(hot_keys), keys, "left_anti"), large)
+def _keys(rows: DataFrame, *others: DataFrame) -> list[str]:
+    return [name for name in rows.columns if any(name in other.columns for other in others)]
+
+
+def _frequent(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    total = counts.agg(F.sum("count")).scalar()
+    by_key = counts.groupBy(*keys).agg(F.sum("count").alias("sampled"))
+    return scratch_table(by_key.where(F.col("sampled") * HOT_KEYS >= total).drop("sampled"))
+
+
+def _join_hot_keys_apart(rows: DataFrame, dimension: DataFrame, hot_keys: DataFrame) -> DataFrame:
+    keys = hot_keys.columns
+    head = rows.join(broadcast_if_small(hot_keys.join(dimension, keys)), keys)
+    tail = rows.join(broadcast_if_small(hot_keys), keys, "left_anti").join(dimension, keys)
     return tail.unionByName(head)
 
 
@@ -100,19 +139,13 @@ def summarize_unmatched(
     the rows where they lie, all are summarized first, so that a hot key joins as few rows.
     """
     keys = known.columns
-    known = known.where(all_present(*keys))
-    if fits_broadcast(known):
-        return summarize(rows.join(F.broadcast(known), keys, "left_anti"))
-    return lookup(summarize(rows), known.distinct(), keys, "left_anti")
+    known, is_broadcast = _sized(known.where(all_present(*keys)).distinct())
+    if is_broadcast:
+        return summarize(rows.join(known, keys, "left_anti"))
+    return lookup(summarize(rows), known, keys, "left_anti")
 
 
 def _join_each(rows: DataFrame, dimensions: Sequence[DataFrame]) -> DataFrame:
     for dimension in dimensions:
-        rows = rows.join(dimension, [name for name in dimension.columns if name in rows.columns])
+        rows = rows.join(dimension, _keys(dimension, rows))
     return rows
-
-
-def _frequent(keys: DataFrame) -> DataFrame:
-    counts = scratch_table(keys.groupBy(keys.columns).count())
-    total = counts.agg(F.sum("count")).scalar()
-    return counts.where(F.col("count") * HOT_KEYS >= total).drop("count").hint("rebalance")

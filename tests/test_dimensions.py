@@ -30,6 +30,18 @@ def test_rows_that_compress_well_are_measured_before_a_broadcast(spark):
         assert dimensions.fits_broadcast(rows)
 
 
+def test_small_files_of_large_rows_are_not_broadcast_under_the_default_settings(spark):
+    padded = spark.range(30_000).selectExpr("id AS key", "repeat('x', 10000) AS text")
+    dimension = scratch_table(padded)
+    assert planned_bytes(dimension) < 10 * 2**20
+    rows = spark.range(10**8).toDF("key")
+    for joined in (
+        rows.join(dimensions.broadcast_if_small(dimension), "key"),
+        rows.join(dimensions.broadcast_if_small(dimension.coalesce(8)), "key"),
+    ):
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("limit", [0, 2000, 10**6], ids=["none fits", "one fits", "both fit"])
 @pytest.mark.parametrize("sampled_share", [0.0, 0.1, 1.0])
 def test_hot_and_rare_keys_find_all_their_matches(spark, limit, sampled_share):
@@ -67,6 +79,18 @@ def test_the_rows_of_a_hot_key_stay_in_their_tasks(spark):
     assert sum(sizes) == 60_000 and max(sizes) < 6000
 
 
+def test_a_hot_artist_of_rare_songs_is_spread_over_tasks(spark):
+    plays = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS artist", "id AS song", *(f"'wide' AS text_{n}" for n in range(3))
+    )
+    artists, songs = (spark.range(60_000).toDF(key) for key in ("artist", "song"))
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with with_limit(spark, 100_000), settings(spark, unmerged):
+        joined = dimensions.join_dimensions(plays, songs, artists)
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 6000
+
+
 @pytest.mark.parametrize(
     "query, form",
     [
