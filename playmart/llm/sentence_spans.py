@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.documents import DOCUMENT, keyed_texts, revised
 from playmart.llm.expressions import WORD, let, matches, record, total, whole_text
-from playmart.operators.dimensions import broadcast_if_small
+from playmart.operators.joins import lookup
 from playmart.session import scratch_table
 
 _CLOSERS = r"""["')\]”’»」]{0,3}"""
@@ -94,7 +94,7 @@ def repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFram
     )
     covered = F.sequence("first", F.col("first") + F.col("length") - 1)
     return (
-        spans.join(broadcast_if_small(repeated), _SPAN)
+        lookup(spans, repeated, _SPAN)
         .withColumn("is_first", is_owner & (place_in_owner == 1))
         .where(~F.col("is_first"))
         .select(*DOCUMENT, F.explode(covered).alias("sentence"))
