@@ -1,5 +1,6 @@
 """Strict parsing of JSON records, and conversion of their loosely typed values."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -14,7 +15,21 @@ NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 MIN_MILLIS, MAX_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_KEY = "playmart end of record"
+
+# Text that is added to a record for the parser. It is drawn at random, so no record can supply it.
+_MARK = uuid.uuid4().hex
+
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# All up to the next value that is a bare number with a fraction or an exponent, and that number.
+_NEXT_FLOAT = (
+    rf'\G((?:{STRING}|[^"0123456789-]++|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+)
+_NUMBER_PARTS = r"\A(?:\+|(-?))(\d*+)\.?(\d*+)(?:[eE](.++))?\z"
+
+# No whole number is written out with more digits than the greatest double has.
+_MAX_DIGITS = 309
 
 
 def is_blank(body: Column) -> Column:
@@ -30,10 +45,13 @@ def parse_object(body: Column, keys: Sequence[str]) -> Column:
 
     ``from_json`` ignores whatever follows the first value. The body is therefore parsed as the
     first item of an array that ends in a marker, which is reached only if nothing is in between.
-    Fields are renamed by position, because keys that differ in case are different keys.
+    It would also round a bare number with a fraction or an exponent to a double, so those are
+    quoted and marked first. Fields are renamed by position, because keys that differ in case are
+    different keys.
     """
-    framed = F.concat(F.lit("["), body, F.lit(f',{{"{_END_KEY}":""}}]'))
-    parsed = F.from_json(framed, _text_records([*keys, _END_KEY]), _STRICT_JSON)
+    exact = F.regexp_replace(body, _NEXT_FLOAT, f'$1"{_MARK}$2"')
+    framed = F.concat(F.lit("["), exact, F.lit(f',{{"{_MARK}":""}}]'))
+    parsed = F.from_json(framed, _text_records([*keys, _MARK]), _STRICT_JSON)
     return parsed.cast(_text_records([*(f"key_{n}" for n in range(len(keys))), "end"]))
 
 
@@ -42,38 +60,52 @@ def is_one_object(parsed: Column) -> Column:
 
 
 def values_of(parsed: Column, keys: Sequence[str]) -> dict[str, Column]:
-    """The value of each key that was given to ``parse_object``, as text."""
+    """The value of each key given to ``parse_object``, for ``as_sent`` or ``plain_text``."""
     record = F.get(parsed, 0)
     return {key: record[f"key_{n}"] for n, key in enumerate(keys)}
 
 
+def as_sent(value: Column) -> Column:
+    """A parsed value as text; a number has the digits with which it was sent."""
+    return F.replace(value, F.lit(_MARK))
+
+
 def real_number(text: Column) -> Column:
     """A quoted or bare number as a finite double; null for anything else."""
     number = text.try_cast("double")
     return F.when(text.rlike(NUMBER) & (F.abs(number) < float("inf")), number)
 
 
-def whole_number(text: Column) -> Column:
-    """Digits as a bigint, or a form like ``5.0`` or ``1e3`` that a double holds exactly."""
-    number = text.try_cast("double")
-    is_exact = (number == F.rint(number)) & (F.abs(number) < 2**53)
-    return F.when(text.rlike(r"\A[+-]?\d++\z"), text.try_cast("bigint")).when(
-        text.rlike(NUMBER) & is_exact, number.try_cast("bigint")
-    )
+def _whole_digits(number: Column) -> Column:
+    """A whole number in a form like ``5.0`` or ``1e3`` as plain digits; null for a fraction.
 
+    The point is moved within the text, so nothing is rounded. Such forms are rare, and the lambda
+    keeps this long expression out of the generated code.
+    """
 
-def plain_text(text: Column, body: Column) -> Column:
-    """Keep text as it is, but write a bare whole number such as ``1540919166796.0`` in digits.
+    def written_out(text: Column) -> Column:
+        parts = (F.regexp_extract(text, _NUMBER_PARTS, group) for group in range(1, 5))
+        sign, whole, fraction, power = parts
+        digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+        exponent = F.when(power == "", 0).otherwise(power.try_cast("double"))
+        length = F.length(digits) - F.length(fraction) + exponent
+        is_whole = length.between(F.length(F.rtrim(digits, F.lit("0"))), _MAX_DIGITS)
+        padded = F.concat(sign, F.rpad(digits, length.try_cast("int"), F.lit("0")))
+        return F.when(digits == "", "0").when(is_whole, padded)
 
-    The parser hands such numbers over in floating-point notation; ``body`` tells them from
-    quoted text that looks the same.
-    """
-    is_bare_float = (
-        text.between("-", ":")
-        & text.rlike(r"\A-?\d++\.(?:0|\d++E\d++)\z")
-        & ~body.contains(F.concat(F.lit('"'), text, F.lit('"')))
-    )
-    return F.coalesce(F.when(is_bare_float, whole_number(text).cast("string")), text)
+    return F.transform(F.array(number), written_out)[0]
+
+
+def whole_number(text: Column) -> Column:
+    """A number that is exactly whole, in any notation, as a bigint; null for anything else."""
+    is_plain = text.rlike(r"\A[+-]?\d++\z")
+    return F.when(is_plain, text).when(text.rlike(NUMBER), _whole_digits(text)).try_cast("bigint")
+
+
+def plain_text(value: Column) -> Column:
+    """Keep text as it is, but write a bare whole number such as ``1540919166796.0`` in digits."""
+    digits = F.when(value.startswith(_MARK), _whole_digits(as_sent(value)))
+    return F.coalesce(digits, as_sent(value))
 
 
 def typed(text: Column, data_type: T.DataType) -> Column:

@@ -78,6 +78,7 @@ def load_clean_deliveries(warehouse: Warehouse, feed: Feed, records: DataFrame)
 
     All deliveries are judged in one pass and the clean ones appended in a second, so the cost
     does not depend on their number. Returns one row per delivery with its counts and its fate.
+    Nothing is committed unless the rows written are as many as that report says.
     """
     checked = json_records.check(on_all_cores(records), feed)
     tallied = json_records.tally(checked, "delivery_date", "file_path")
@@ -92,9 +93,10 @@ def load_clean_deliveries(warehouse: Warehouse, feed: Feed, records: DataFrame)
 
     load = warehouse.next_load(feed.table, "deliveries")
     warehouse.put(LOAD_ERRORS, json_records.errors(tallied, feed), f"{load}-{feed.source}")
-    warehouse.append(feed.table, json_records.good_rows(clean, feed), load, deliveries=clean_days)
-    return deliveries.select(
-        F.lit(feed.source).alias("source"),
-        "*",
-        F.when(F.col("committed"), F.col("records")).otherwise(0).alias("rows_staged"),
-    )
+    facts = warehouse.write(feed.table, json_records.good_rows(clean, feed), load)
+    rows_staged = F.when(F.col("committed"), F.col("records")).otherwise(0).alias("rows_staged")
+    if facts["rows"] != (deliveries.agg(F.sum(rows_staged)).first()[0] or 0):
+        warehouse.discard(feed.table, load)
+        raise LoadError(f"{feed.source}: the records changed while they were loaded")
+    warehouse.commit(feed.table, load, deliveries=clean_days, **facts)
+    return deliveries.select(F.lit(feed.source).alias("source"), "*", rows_staged)

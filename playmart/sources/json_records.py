@@ -72,7 +72,7 @@ def _once(expression: Column) -> Column:
 
 
 def extract(records: DataFrame, feed: Feed) -> DataFrame:
-    """Add each column's value in ``body`` as text, and whether the body ``is_object``."""
+    """Add each column's value in ``body`` as parsed, and whether the body ``is_object``."""
     keys, parsed = feed.keys, F.col("_parsed")
     values = json_values.values_of(parsed, keys)
 
@@ -92,7 +92,8 @@ def extract(records: DataFrame, feed: Feed) -> DataFrame:
 def objects(records: DataFrame, feed: Feed) -> DataFrame:
     """The records that are one JSON object, with each column's value as text."""
     extracted = extract(records, feed).withColumn("is_object", _once(F.col("is_object")))
-    return extracted.where("is_object").drop("is_object")
+    texts = {name: json_values.as_sent(F.col(name)) for name in feed.table.columns}
+    return extracted.where("is_object").drop("is_object").withColumns(texts)
 
 
 def check(records: DataFrame, feed: Feed) -> DataFrame:
@@ -118,6 +119,7 @@ def check(records: DataFrame, feed: Feed) -> DataFrame:
         judged = judged.when(value.isNull() & (F.col(name) != ""), verdict(BAD_VALUE, name))
     checked = (
         extract(records, feed)
+        .withColumns({name: json_values.as_sent(F.col(name)) for name in typed})
         .withColumns(conversions)
         .withColumn("_verdict", _once(judged.otherwise(verdict(GOOD))))
         .withColumns(typed)
@@ -134,7 +136,7 @@ def _with_plain_texts(extracted: DataFrame, feed: Feed) -> DataFrame:
     too long for the JVM to compile.
     """
     names = [column.name for column in feed.table.schema if column.dataType == STRING]
-    plain = F.transform(F.array(names), lambda text: json_values.plain_text(text, F.col("body")))
+    plain = F.transform(F.array(names), json_values.plain_text)
     texts = {name: F.get("_texts", place) for place, name in enumerate(names)}
     for name, limit in feed.text_limits.items():
         texts[name] = F.substring(texts[name], 1, limit)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions import json_values
+from playmart.operators.joins import union_all
 from playmart.session import on_all_cores
-from playmart.sources import json_files, json_records
+from playmart.sources import drift, json_files, json_records
 from playmart.sources.archive import Archive
 from playmart.sources.json_records import SONG_FEED, Feed
 from playmart.warehouse.tables import STAGING_EVENTS, TIMESTAMP
@@ -58,3 +59,11 @@ def log_file_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def song_file_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run over the song files, whose keys are matched to the columns by name."""
     return json_files.outcomes(spark, Archive(spark, folder).restore(SONG_FEED), SONG_FEED)
+
+
+def json_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery, the JSON keys that the loads expect, miss or ignore, with their value types."""
+    archive = Archive(spark, folder)
+    return union_all(
+        drift.key_report(on_all_cores(archive.raw_records(feed)), feed) for feed in archive.feeds()
+    )

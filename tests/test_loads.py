@@ -8,7 +8,7 @@ import pytest
 
 from playmart.plans import staging
 from playmart.session import settings
-from playmart.sources import json_records, path_mapping
+from playmart.sources import drift, json_records, path_mapping
 from playmart.sources.json_records import SONG_FEED, event_feed
 from playmart.warehouse.tables import LOAD_ERRORS, STAGING_EVENTS, STAGING_SONGS
 from tests.support import LOG_PATHS, at, bag, day, frame, holds, write_file
@@ -30,6 +30,16 @@ ACCEPTED = {
     '{"ts": "-1"}': ("ts", at("1969-12-31 23:59:59.999")),
     '{"registration": 1540919166796}': ("registration", "1540919166796"),
     '{"registration": 1540919166796.0}': ("registration", "1540919166796"),
+    '{"sessionId": 9007199254740993.0}': ("sessionid", 2**53 + 1),
+    '{"sessionId": 1e16}': ("sessionid", 10**16),
+    '{"sessionId": "-0.0e99999999999"}': ("sessionid", 0),
+    '{"sessionId": -1500e-2}': ("sessionid", -15),
+    '{"registration": 1e16}': ("registration", "10000000000000000"),
+    '{"registration": 1.50}': ("registration", "1.50"),
+    '{"registration": 5.0, "song": "5.0"}': ("registration", "5"),
+    '{"song": "5.0", "registration": 5.0}': ("song", "5.0"),
+    '{"song": "\\u0035.0"}': ("song", "5.0"),
+    r'{"song": "\": 5.0,", "status": 2.0}': ("song", '": 5.0,'),
     '{"song": "2.0"}': ("song", "2.0"),
     '{"song": ""}': ("song", ""),
     r'{"song": " \"é😀\n "}': ("song", ' "é😀\n '),
@@ -44,6 +54,10 @@ REFUSED = {
     '{"userId": [1]}': "userid",
     '{"sessionId": 1.5}': "sessionid",
     '{"sessionId": 1e-30}': "sessionid",
+    '{"ts": 1541105830796.0001}': "ts",
+    '{"status": "200.00000000000000001"}': "status",
+    '{"userId": 1e-400}': "userid",
+    '{"userId": 1e99999999999}': "userid",
     '{"status": 32768}': "status",
     '{"length": "NaN"}': "length",
     '{"length": "1d"}': "length",
@@ -66,6 +80,10 @@ MALFORMED = [
     '{"userId": 1}{"userId": 2}',
     '{"userId": 1},{"userId": 2}',
     '{"userId": 1}]',
+    '{"song": "x"},{"playmart end of record": ""}] junk',
+    '{"length": 01.5}',
+    '{"length": 1.}',
+    "{1.5: 2}",
 ]
 BLANKS = ["", " \t\r", "  "]
 
@@ -96,6 +114,35 @@ def test_anything_but_one_object_is_malformed(checked):
         assert (checked[body].outcome, checked[body].column_name) == ("malformed", None), body
 
 
+def test_song_files_are_typed_as_exactly(spark):
+    years = {
+        '{"year":\n 2.001e3\n}': ("good", 2001),
+        '{"year": 2001.0000000000000001}': ("bad_value", None),
+        '{"year": "1e-400"}': ("bad_value", None),
+    }
+    found = check(spark, years, SONG_FEED)
+    assert {body: (row.outcome, row.year) for body, row in found.items()} == years
+
+
+def test_drift_counts_each_top_level_key_once_by_its_type(spark):
+    bodies = [
+        '{"year": 1, "year": 2, "YEAR": "1", "a\\u0062": {"title": "x"}}',
+        '{"year": "\\": 5", "title": null, "ab": true, "duration": -1e999}',
+        "{}",
+        '{"cut": ',
+    ]
+    rows = [(day("2019-02-01"), body) for body in bodies]
+    report = drift.key_report(frame(spark, "delivery_date date, body string", rows), SONG_FEED)
+    assert report.count() == 12 and holds(
+        report.where("present > 0").drop("source", "delivery_date"),
+        ("year", "expected", 3, 2, 0, 1, 1, 0),
+        ("title", "expected", 3, 1, 1, 0, 0, 0),
+        ("duration", "expected", 3, 1, 0, 0, 1, 0),
+        ("YEAR", "wrong_case", 3, 1, 0, 1, 0, 0),
+        ("ab", "unknown", 3, 2, 0, 0, 0, 2),
+    )
+
+
 def test_white_space_is_skipped(checked):
     assert {checked[body].outcome for body in BLANKS} == {"blank"}
 
