@@ -1,6 +1,8 @@
 """Items that occur together in baskets: nearest partners, and frequent sets.
 
-Both operators take distinct rows of a basket's key and an ``item``, and both are exact.
+Both operators take distinct rows of a basket's key and an ``item``, and both are exact. Items are
+paired only within baskets of bounded width. The wider baskets become bit masks, one bit for each,
+and are asked only about the sets that can still matter.
 """
 
 import math
@@ -17,6 +19,12 @@ from playmart.session import materialize, scratch_table, shuffle_partitions
 
 WIDE_BASKET = 256
 
+# Partners by wide baskets are sought above each of these similarities in turn.
+SIMILARITY_FLOORS = (0.25, 0.0)
+
+_BANDS_PER_DOUBLING = 4
+_ROUNDING_SLACK = 1e-9
+
 
 def _pick_next(baskets: DataFrame, name: str) -> DataFrame:
     """One row per entry of the sorted list ``rest``, as ``name``, with the entries after it."""
@@ -36,110 +44,118 @@ def _count_pairs(lists: DataFrame, first: str, second: str) -> DataFrame:
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    """Add the mirror image of each row of two different ends and a count."""
+    """Add the mirror image of each row of two ends and a count."""
     one, other, count = pairs.columns
-    mirrored = F.explode(F.sequence(F.lit(0), (F.col(one) != F.col(other)).cast("int")))
-    return pairs.withColumn("_mirrored", mirrored).selectExpr(
-        f"if(_mirrored = 0, {one}, {other}) AS {one}",
-        f"if(_mirrored = 0, {other}, {one}) AS {other}",
-        count,
-    )
+    mirrored = F.struct(F.col(other).alias(one), F.col(one).alias(other))
+    return pairs.select(F.inline(F.array(F.struct(one, other), mirrored)), count)
 
 
-def nearest_partners(
-    members: DataFrame, basket: Sequence[str], k: int, min_shared: int, wide: int = WIDE_BASKET
-) -> DataFrame:
-    """Each item's ``k`` partners by Jaccard ``similarity`` of their baskets, then by name.
+def _over_all_tasks(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are few for the work that they cause, which Spark would coalesce."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession))
 
-    Pairs are listed only in baskets of at most ``wide`` items. The wider ones are counted by
-    class: items that lie in exactly the same wide baskets share the same number of them with any
-    other item. Among such equals the rarest are the most similar, so only the first ``k + 1`` can
-    win a place by wide baskets alone. A basket that holds the whole catalog thus costs no more
-    than its rows. Many wide baskets make many classes, and cost the square of their number.
+
+def _set_aside_wide(
+    members: DataFrame, basket: Sequence[str], wide: int
+) -> tuple[DataFrame, DataFrame | None, int]:
+    """Take out the baskets of more than ``wide`` items.
+
+    Returns the members of the other baskets, those taken out as each item's ``bits`` per ``word``
+    of 64 baskets, and the number taken out.
     """
-    members = materialize(members)
     sizes = members.groupBy(*basket).agg(F.count("*").alias("width"))
-    wide_baskets = materialize(sizes.where(F.col("width") > wide))
-    has_wide = not wide_baskets.isEmpty()
-    marked = lookup(members, wide_baskets, basket, "left")
-    items = materialize(
-        marked.groupBy("item")
-        .agg(F.count("*").alias("baskets"), _class_of_item(basket).alias("class"))
-        .where(F.col("baskets") >= min_shared)
-    )
-
-    narrow = _item_lists(marked.where(F.col("width").isNull()), basket)
-    pairs = _both_ways(_count_pairs(narrow, "item", "partner"))
-    if has_wide:
-        items = materialize(_with_numbered_classes(items))
-        overlaps = _class_overlaps(marked.dropna(subset="width"), basket, items, wide)
-        strangers = _wide_only_candidates(items, overlaps, k, min_shared)
-        pairs = union_all([pairs, strangers]).groupBy("item", "partner")
-        pairs = pairs.agg(F.sum("shared").alias("shared"))
-
-    partners = items.toDF("partner", "partner_baskets", "partner_class")
-    pairs = lookup(lookup(pairs, items, ["item"]), partners, ["partner"])
-    if has_wide:
-        pairs = lookup(pairs, overlaps, ["class", "partner_class"], "left")
-        pairs = pairs.withColumn("shared", F.col("shared") + F.coalesce("overlap", F.lit(0)))
-
-    either = F.col("baskets") + F.col("partner_baskets") - F.col("shared")
-    scored = pairs.where(F.col("shared") >= min_shared).select(
-        "item", "partner", "shared", (F.col("shared") / either).alias("similarity")
+    chosen, _, found = number_rows(sizes.where(F.col("width") > wide), "place")
+    if not found:
+        return members, None, 0
+    masks = (
+        lookup(members, chosen, basket)
+        .groupBy("item", F.expr("place div 64 AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(place % 64))) AS bits"))
     )
-    return top_k(scored, ["item"], [F.desc("similarity"), "partner"], k)
-
-
-def _class_of_item(basket: Sequence[str]) -> Column:
-    """A 128-bit fingerprint of the set of an item's wide baskets; null if it has none."""
-    is_wide = F.col("width").isNotNull()
-    halves = [F.bit_xor(F.when(is_wide, F.xxhash64(F.lit(half), *basket))) for half in (0, 1)]
-    return F.concat(F.hex(halves[0]), F.lit("-"), F.hex(halves[1]))
+    return lookup(members, chosen, basket, "left_anti"), scratch_table(masks), found
 
 
-def _with_numbered_classes(items: DataFrame) -> DataFrame:
-    """Replace the fingerprints by numbers, which are far cheaper to pair."""
-    numbers = number_rows(items.select("class").dropna().distinct(), "number").rows
-    numbered = lookup(items, numbers, ["class"], "left")
-    return numbered.selectExpr("item", "baskets", "number AS class")
-
-
-def _class_overlaps(
-    wide_members: DataFrame, basket: Sequence[str], items: DataFrame, tile: int
+def nearest_partners(
+    members: DataFrame, basket: Sequence[str], k: int, min_shared: int, wide: int = WIDE_BASKET
 ) -> DataFrame:
-    """The number of wide baskets that two classes share, counted in tiles of bounded height."""
-    classes = lookup(wide_members, items, ["item"]).select(*basket, "class").distinct()
-    tiling = classes.groupBy(*basket).agg(F.ceil(F.count("*") / tile).alias("tiles"))
-    tiled = lookup(classes, tiling, basket)
-    own = tiled.select(*basket, "class", F.pmod(F.xxhash64("class"), "tiles").alias("tile"))
-    others = tiled.selectExpr(
-        *basket, "class AS partner_class", "explode(sequence(0L, tiles - 1)) AS tile"
-    )
-    # Both sides are small for the work that they cause, so their tasks must not be coalesced.
-    tasks = shuffle_partitions(own.sparkSession)
-    own, others = (side.repartition(tasks, *basket, "tile") for side in (own, others))
-    overlaps = (
-        own.join(others, [*basket, "tile"])
-        .where("class <= partner_class")
-        .groupBy("class", "partner_class")
-        .agg(F.count("*").alias("overlap"))
-    )
-    return _both_ways(materialize(overlaps))
-
+    """Each item's ``k`` partners by Jaccard ``similarity`` of their baskets, then by name.
 
-def _wide_only_candidates(
-    items: DataFrame, overlaps: DataFrame, k: int, min_shared: int
-) -> DataFrame:
-    rarest_first = ["partner_baskets", "partner"]
-    classed = items.dropna(subset="class")
-    partners = classed.toDF("partner", "partner_baskets", "partner_class")
-    leaders = top_k(partners, ["partner_class"], rarest_first, k + 1)
-    offers = lookup(overlaps.where(F.col("overlap") >= min_shared), leaders, ["partner_class"])
-    best_offers = top_k(offers, ["class", "overlap"], rarest_first, k + 1)
+    The pairs in baskets of at most ``wide`` items are scored first. An item's ``k``-th score is
+    then a bar for the strangers, with which it shares only wide baskets. A first search for close
+    strangers raises the bars of most items, so that the search for all the rest has little to do.
+    """
+    members = materialize(members)
+    items = members.groupBy("item").agg(F.count("*").alias("baskets"))
+    items = scratch_table(items.where(F.col("baskets") >= min_shared))
+    narrow, masks, set_aside = _set_aside_wide(members, basket, wide)
+    pairs = _count_pairs(_item_lists(narrow, basket), "item", "partner")
+
+    def best(counts: DataFrame) -> DataFrame:
+        sized = lookup(counts.where(F.col("shared") >= min_shared), items, ["item"])
+        sized = lookup(sized, items.toDF("partner", "partner_baskets"), ["partner"])
+        similarity = F.expr("shared / (baskets + partner_baskets - shared) AS similarity")
+        scored = sized.select(*counts.columns, similarity)
+        return top_k(scored, ["item"], [F.desc("similarity"), "partner"], k)
+
+    if not set_aside:
+        return best(_both_ways(pairs))
+    ends, profiles, masks = ["item", "partner"], _profiles(items, masks), broadcast_if_small(masks)
+    # Items in the same wide baskets differ only in size, so just the rarest can win by those alone.
+    leaders = top_k(profiles, ["class"], ["baskets", "item"], k + 1)
+    offers = broadcast_if_small(_offers(leaders.join(masks, "item")))
+    ranked, searched = scratch_table(best(_both_ways(_add_baskets(pairs, ends, masks)))), math.inf
+    for floor in SIMILARITY_FLOORS:
+        last = ranked.where(F.col("position") == k).select("item", "similarity")
+        seekers = (
+            profiles.join(last, "item", "left")
+            .withColumn("bar", F.greatest("similarity", F.lit(floor)))
+            .where(F.col("bar") < searched)
+        )
+        strangers = scratch_table(_strangers(seekers.join(masks, "item"), offers, min_shared))
+        known = ranked.select(*ends, "shared").unionByName(_add_baskets(strangers, ends, masks))
+        ranked = scratch_table(best(known.groupBy(ends).agg(F.max("shared").alias("shared"))))
+        searched = floor
+    return ranked
+
+
+def _profiles(items: DataFrame, masks: DataFrame) -> DataFrame:
+    """Each item's ``baskets``, its ``wide`` ones, and a 128-bit fingerprint of those: its class."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "word", "bits")) for half in (0, 1))
+    summary = F.sum(F.bit_count("bits")).alias("wide"), F.array(*halves).alias("class")
+    return scratch_table(masks.groupBy("item").agg(*summary).join(items, "item"))
+
+
+def _size_band(baskets: Column) -> Column:
+    return F.floor(F.log2(baskets) * _BANDS_PER_DOUBLING)
+
+
+def _offers(leaders: DataFrame) -> DataFrame:
+    renamed = (F.col(name).alias(f"partner_{name}") for name in ("baskets", "wide", "bits"))
+    band = _size_band(F.col("baskets"))
+    return leaders.select("word", *named(partner=F.col("item"), band=band), *renamed)
+
+
+def _strangers(seekers: DataFrame, offers: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs whose wide baskets alone may bring them up to the ``bar`` of the seeking item.
+
+    The bar limits how many baskets a partner can have, so only those bands of size are joined. It
+    also sets the part of the item's wide baskets that a partner must share, and a pair that shares
+    this part of all does so within at least one word.
+    """
+    bar, own = F.col("bar") * (1 - _ROUNDING_SLACK), F.col("baskets")
+    fewest = F.greatest(bar * own, F.lit(max(min_shared, 1)))
+    most = F.try_divide("wide", bar) + F.col("wide") - own
+    last_band = F.least(_size_band(most), offers.agg(F.max("band")).scalar())
+    needed = F.greatest(bar * (own + F.col("partner_baskets")) / (1 + bar), F.lit(min_shared))
+    in_word = F.expr("bit_count(bits & partner_bits)")
     return (
-        lookup(classed, best_offers, ["class"])
-        .where("item != partner")
+        _over_all_tasks(seekers.where(F.col("wide") >= fewest).withColumn("last_band", last_band))
+        .withColumn("band", F.explode(F.sequence(_size_band(fewest), "last_band")))
+        .join(offers, ["word", "band"])
+        .where(in_word * F.col("wide") >= needed * F.bit_count("bits"))
+        .where((F.col("partner_wide") >= needed) & (F.col("item") != F.col("partner")))
         .select("item", "partner", F.lit(0).alias("shared"))
+        .distinct()
     )
 
 
@@ -154,60 +170,64 @@ def frequent_sets(
 
     Returns ``item_1`` to ``item_3`` in rising order, ``baskets``, ``support`` and ``lift``. As in
     Apriori (Agrawal and Srikant, 1994), baskets are cut down to the frequent items, and only
-    frequent pairs are extended. The widest baskets are never listed: they are too few to make a
-    set frequent alone, so the others propose the sets, and the widest are only asked about those.
+    frequent pairs are extended. Baskets of more than ``wide`` items are never listed. A set is
+    proposed by a narrow basket, or else its items must each be frequent by wide baskets alone.
     """
     members = materialize(members)
     total = members.select(*basket).distinct().count()
     needed = max(min_baskets, math.ceil(total / one_in))
     singles = members.groupBy("item").agg(F.count("*").alias("shared"))
-    singles = broadcast_if_small(scratch_table(singles.where(F.col("shared") >= needed)))
+    singles = broadcast_if_small(singles.where(F.col("shared") >= needed))
     common = members.join(singles, "item", "left_semi")
-    narrow, widest, set_aside = _set_aside_widest(common, basket, wide, at_most=needed // 2)
+    narrow, masks, set_aside = _set_aside_wide(common, basket, wide)
+    hinted_masks = broadcast_if_small(masks) if set_aside else None
 
-    def frequent(occurrences: DataFrame, items: Sequence[str]) -> DataFrame:
-        counts = occurrences.groupBy(*items).agg(F.count("*").alias("shared"))
+    def frequent(listed: DataFrame, unlisted: Sequence[DataFrame], items: list[str]) -> DataFrame:
+        proposals = [listed.select(*items, F.lit(1).alias("is_listed")), *unlisted]
+        counts = union_all(proposals).groupBy(items).agg(F.count("is_listed").alias("shared"))
         proposed = scratch_table(counts.where(F.col("shared") >= needed - set_aside))
         if not set_aside:
             return proposed
-        completed = _add_baskets(proposed, items, widest)
+        completed = _add_baskets(proposed, items, hinted_masks)
         return scratch_table(completed.where(F.col("shared") >= needed))
 
     names = first, second, third = ["item_1", "item_2", "item_3"]
-    lists = _item_lists(narrow, basket).repartition(shuffle_partitions(members.sparkSession))
-    listed_pairs = _pick_next(_pick_next(materialize(lists), first), second)
-    pairs = frequent(listed_pairs, [first, second])
-    pair_keys = broadcast_if_small(pairs.drop("shared"))
-
-    def with_frequent_pair(rows: DataFrame, *pair: str) -> DataFrame:
-        return rows.join(pair_keys.toDF(*pair), list(pair), "left_semi")
-
-    grown = _pick_next(with_frequent_pair(listed_pairs, first, second), third)
-    grown = with_frequent_pair(with_frequent_pair(grown, first, third), second, third)
-    return _with_lift(union_all([pairs, frequent(grown, names)]), names, singles, total)
+    lists = materialize(_over_all_tasks(_item_lists(narrow, basket)))
+    listed_pairs = _pick_next(_pick_next(lists, first), second)
+    wide_pairs = [_wide_pairs(masks, needed).toDF(first, second)] if set_aside >= needed else []
+    pairs = frequent(listed_pairs, wide_pairs, [first, second])
 
+    pair_keys = broadcast_if_small(pairs.drop("shared"))
+    grown = _pick_next(_with_pair(listed_pairs, pair_keys, first, second), third)
+    grown = _with_pair(_with_pair(grown, pair_keys, first, third), pair_keys, second, third)
+    triples = frequent(grown, [_triangles(each, third) for each in wide_pairs], names)
+    return _with_lift(union_all([pairs, triples]), names, singles, total)
+
+
+def _with_pair(rows: DataFrame, pairs: DataFrame, *ends: str) -> DataFrame:
+    return rows.join(pairs.toDF(*ends), list(ends), "left_semi")
+
+
+def _wide_pairs(masks: DataFrame, needed: int) -> DataFrame:
+    """The pairs that share at least ``needed`` of the baskets in ``masks``."""
+    totals = masks.groupBy("item").agg(F.sum(F.bit_count("bits")).alias("wide"))
+    able = scratch_table(masks.join(totals.where(F.col("wide") >= needed), "item", "left_semi"))
+    return scratch_table(
+        _over_all_tasks(able)
+        .join(broadcast_if_small(able.toDF("other", "word", "other_bits")), "word")
+        .where("item < other AND (bits & other_bits) != 0")
+        .groupBy("item", "other")
+        .agg(F.expr("sum(bit_count(bits & other_bits)) AS shared"))
+        .where(F.col("shared") >= needed)
+        .drop("shared")
+    )
 
-def _set_aside_widest(
-    members: DataFrame, basket: Sequence[str], wide: int, at_most: int
-) -> tuple[DataFrame, DataFrame | None, int]:
-    """Take out up to ``at_most`` baskets of more than ``wide`` items, the widest first.
 
-    Returns the members of the other baskets, those taken out as each item's ``bits`` per ``word``
-    of 64 baskets, and the number taken out.
-    """
-    sizes = members.groupBy(*basket).agg(F.count("*").alias("width"))
-    widest_first = sizes.where(F.col("width") > wide).orderBy(F.desc("width"), *basket)
-    ranked, _, found = number_rows(widest_first, "place")
-    if not found:
-        return members, None, 0
-    chosen = ranked.where(F.col("place") < at_most)
-    masks = (
-        lookup(members, chosen, basket)
-        .groupBy("item", F.expr("place div 64 AS word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(place % 64))) AS bits"))
-    )
-    others = lookup(members, chosen, basket, "left_anti")
-    return others, broadcast_if_small(scratch_table(masks)), min(found, at_most)
+def _triangles(pairs: DataFrame, third: str) -> DataFrame:
+    """The triples, in rising order, all of whose pairs are among ``pairs``."""
+    (first, second), keys = pairs.columns, broadcast_if_small(pairs)
+    grown = _over_all_tasks(pairs).join(keys.toDF(second, third), second)
+    return _with_pair(grown, keys, first, third)
 
 
 def _add_baskets(sets: DataFrame, items: Sequence[str], masks: DataFrame) -> DataFrame:
