@@ -10,31 +10,44 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import top_k
-from playmart.session import materialize
+from playmart.session import scratch_table
 
+# A smaller rise of the modularity is taken for a rounding error.
+MIN_RISE = 1e-9
 
-def bipartite_communities(links: DataFrame, passes: int = 3) -> DataFrame:
+
+def bipartite_communities(links: DataFrame) -> DataFrame:
     """Assign each ``item`` of ``links``, which are fan, item and weight, to a ``community``.
 
-    ``degree`` is the item's whole weight, and ``inside`` the part from fans of its community.
+    The passes go on for as long as the modularity rises. ``degree`` is the item's whole weight,
+    and ``inside`` the part from fans of its community.
     """
-    edges = materialize(links.toDF("fan", "item", "weight"))
+    edges = scratch_table(links.toDF("fan", "item", "weight"))
     total = float(edges.agg(F.sum("weight")).first()[0] or 1)
     fans, items = (
-        materialize(edges.groupBy(side).agg(F.sum("weight").cast("double").alias("degree")))
+        scratch_table(edges.groupBy(side).agg(F.sum("weight").cast("double").alias("degree")))
         for side in ("fan", "item")
     )
-    items = items.withColumn("community", F.col("item"))
-    for _ in range(passes):
-        pulls = materialize(_pulls(edges, "fan", items, "item"))
-        fans = materialize(_join_strongest(pulls, fans, "fan", items, total))
-        mergers = materialize(_mergers(pulls, fans, items, total))
-        fans = lookup(fans, mergers, ["community"], "left").select(
-            "fan", "degree", F.coalesce("host", "community").alias("community")
-        )
-        pulls = _pulls(edges, "item", fans, "fan")
-        items = materialize(_join_strongest(pulls, items, "item", fans, total))
-    return items
+    items, modularity = items.withColumn("community", F.col("item")), -1.0
+    while True:
+        fans, moved = _next_pass(edges, fans, items, total)
+        reached = (moved.agg(F.sum("beyond_chance")).first()[0] or 0) / total
+        if reached < modularity + MIN_RISE:
+            return items.drop("beyond_chance")
+        items, modularity = moved, reached
+
+
+def _next_pass(
+    edges: DataFrame, fans: DataFrame, items: DataFrame, total: float
+) -> tuple[DataFrame, DataFrame]:
+    pulls = scratch_table(_pulls(edges, "fan", items, "item"))
+    fans = scratch_table(_join_strongest(pulls, fans, "fan", items, total))
+    mergers = scratch_table(_mergers(pulls, fans, items, total))
+    fans = lookup(fans, mergers, ["community"], "left").select(
+        "fan", "degree", F.coalesce("host", "community").alias("community")
+    )
+    pulls = _pulls(edges, "item", fans, "fan")
+    return fans, scratch_table(_join_strongest(pulls, items, "item", fans, total))
 
 
 def _pulls(edges: DataFrame, side: str, others: DataFrame, other_side: str) -> DataFrame:
@@ -54,7 +67,7 @@ def _join_strongest(
     options = lookup(options, _volumes(others, "community", "volume"), ["community"])
     beyond_chance = F.col("inside") - F.col("degree") * F.col("volume") / total
     best = top_k(options, [side], [beyond_chance.desc(), "community"], 1)
-    return best.select(side, "community", "degree", "inside")
+    return best.select(side, "community", "degree", "inside", beyond_chance.alias("beyond_chance"))
 
 
 def _mergers(pulls: DataFrame, fans: DataFrame, items: DataFrame, total: float) -> DataFrame:
