@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from playmart.analytics import measures
 from playmart.functions.times import within
-from playmart.operators.dimensions import broadcast_if_small, join_dimensions
+from playmart.operators.dimensions import broadcast_if_small
 from playmart.operators.joins import lookup
-from playmart.operators.numbering import number_rows
+from playmart.operators.numbering import number_rows, repeat_rows
 from playmart.operators.ordered import with_running_totals
 from playmart.operators.ranking import top_k
 from playmart.plans.star import Star
@@ -22,9 +22,10 @@ SONGS_PER_BLOCK = 100_000
 
 def song_titles(star: Star, start: str, end: str) -> DataFrame:
     """The title of each play from ``start``, inclusive, to ``end``, exclusive; repeats stay."""
-    played = star.songplays.where(within("songplay_timestamp", start, end)).select("song_id")
+    played = star.songplays.where(within("songplay_timestamp", start, end))
     titles = star.songs.selectExpr("song_id", "title AS song_title")
-    return join_dimensions(played, titles).select("song_title")
+    counts = played.groupBy("song_id").agg(measures.plays()).join(titles, "song_id")
+    return repeat_rows(counts, F.col("plays"), "play_no").select("song_title")
 
 
 def daily_top_songs(star: Star, size: int = 10) -> DataFrame:

@@ -10,6 +10,9 @@ from playmart.session import materialize, shuffle_partitions
 
 _SHIFTS = pa.schema([("_partition", pa.int32()), ("_shift", pa.int64())])
 
+# ``monotonically_increasing_id`` counts the rows in this many bits, below the partition's number.
+_ROW_BITS = 33
+
 
 class Numbered(NamedTuple):
     rows: DataFrame
@@ -24,34 +27,36 @@ def number_rows(
 
     Sorted rows are numbered in their order. The rows are checkpointed first, so a task that is
     run again hands out the same numbers. Only one count per partition is collected and broadcast.
+    If the counts show that no row is rejected, none is read again to find them.
     """
     accepted = F.lit(True) if accept is None else accept.eqNullSafe(True)
     stable = materialize(rows)
-    placed = stable.where(accepted).withColumns(
-        {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    )
-    partitions = placed.groupBy("_partition").agg(F.min("_place"), F.count("*")).collect()
+    located = stable.withColumn("_partition", F.spark_partition_id())
+    partitions = located.groupBy("_partition").agg(F.count_if(accepted), F.count("*")).collect()
 
     shifts, next_number = [], start
-    for partition, first_place, size in sorted(partitions):
-        shifts.append({"_partition": partition, "_shift": next_number - first_place})
+    for partition, size, _ in sorted(partitions):
+        shifts.append({"_partition": partition, "_shift": next_number - (partition << _ROW_BITS)})
         next_number += size
     shift_table = rows.sparkSession.createDataFrame(pa.Table.from_pylist(shifts, _SHIFTS))
 
+    placed = stable.where(accepted).withColumns(
+        {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    )
     numbered = placed.join(F.broadcast(shift_table), "_partition").select(
         (F.col("_place") + F.col("_shift")).alias(name), *rows.columns
     )
-    return Numbered(numbered, stable.where(~accepted), next_number)
+    any_rejected = any(size < rows_in_all for _, size, rows_in_all in partitions)
+    return Numbered(numbered, stable.where(~accepted & F.lit(any_rejected)), next_number)
 
 
 def number_in_order(rows: DataFrame, name: str) -> DataFrame:
     """Number the rows from 0 in the order of their columns, however they are partitioned.
 
-    A provisional number tells copies apart, so that the sort can spread a flood of them.
+    Copies are told apart by the task that read them, so that the sort can spread a flood of them.
     """
-    distinct = number_rows(rows, "_provisional").rows
-    in_order = distinct.orderBy(*rows.columns, "_provisional").drop("_provisional")
-    return number_rows(in_order, name).rows
+    in_order = rows.withColumn("_source", F.spark_partition_id()).orderBy(*rows.columns, "_source")
+    return number_rows(in_order.drop("_source"), name).rows
 
 
 def repeat_rows(rows: DataFrame, times: Column, name: str, chunk: int = 10_000) -> DataFrame:
