@@ -1,36 +1,43 @@
 """The days that occur in a table, by which a job decides which folders to touch."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
-from itertools import groupby
+from heapq import nlargest
+from itertools import batched, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_RANGES = 8
+
 
 def distinct_dates(rows: DataFrame, day: Column | str) -> list[date]:
     """The non-null values of a date column, in order. The calendar bounds their number."""
     return sorted(found for (found,) in rows.select(day).distinct().collect() if found)
 
 
-def on_days(ts: str, days: Sequence[date], margin: timedelta = timedelta()) -> Column:
-    """Whether ``ts`` falls on one of the sorted ``days``, or at most ``margin`` away from one."""
-    return touches_days(ts, ts, days, margin)
+def around(days: Iterable[date], margin: int) -> list[date]:
+    """The days at most ``margin`` away from one of ``days``, in order."""
+    numbers = {day.toordinal() + step for day in days for step in range(-margin, margin + 1)}
+    return [date.fromordinal(n) for n in sorted(numbers) if 1 <= n <= date.max.toordinal()]
 
 
-def touches_days(start: str, end: str, days: Sequence[date], margin: timedelta) -> Column:
-    """Whether the time from ``start`` to ``end`` comes within ``margin`` of one of the ``days``.
+def on_days(ts: str, days: Sequence[date]) -> Column:
+    """Whether ``ts`` falls on one of the sorted ``days``.
 
-    Each run of consecutive days becomes one range, by which a Parquet scan can skip row groups.
+    A lookup in a set decides. A few ranges, which leave out the widest gaps between the days, let
+    a Parquet scan skip row groups as well.
     """
-    slack, ranges = f"INTERVAL {margin.total_seconds()} SECOND", ["false"]
-    for _, run in groupby(enumerate(days), lambda placed: placed[1].toordinal() - placed[0]):
-        consecutive = [day for _, day in run]
-        ranges.append(
-            f"`{end}` >= TIMESTAMP_NTZ '{consecutive[0]} 00:00:00' - {slack} "
-            f"AND `{start}` <= TIMESTAMP_NTZ '{consecutive[-1]} 23:59:59.999999' + {slack}"
-        )
-    return F.expr(" OR ".join(ranges))
+    if not days:
+        return F.lit(False)
+    gaps = nlargest(MAX_RANGES - 1, pairwise(days), key=lambda gap: gap[1] - gap[0])
+    ends = [days[0], days[-1], *(day for gap in gaps if (gap[1] - gap[0]).days > 1 for day in gap)]
+    ranges = " OR ".join(
+        f"`{ts}` >= TIMESTAMP_NTZ '{first}' AND `{ts}` <= TIMESTAMP_NTZ '{last} 23:59:59.999999'"
+        for first, last in batched(sorted(ends), 2)
+    )
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"({ranges}) AND to_date(`{ts}`) IN ({listed})")
 
 
 def week_of(day: date) -> str:

@@ -36,7 +36,7 @@ def backfill(warehouse: Warehouse, events: DataFrame, song_records: DataFrame) -
         ),
     )
     names = scratch_table(_changed_names(warehouse.read(ARTISTS), artists))
-    moments = broadcast_if_small(scratch_table(_affected_moments(events, names, new_songs)))
+    moments = broadcast_if_small(_affected_moments(events, names, new_songs))
 
     songs = warehouse.read(SONGS).unionByName(new_songs)
     replayed = events.join(moments, ["userid", "ts"], "left_semi")

@@ -38,6 +38,6 @@ def _resolved_events(warehouse: Warehouse) -> DataFrame:
     """The staged events of the runs and deliveries that have reached the fact."""
     loads = {
         *map(_load_name, incremental.applied_deliveries(warehouse)),
-        *warehouse.receipts(SONGPLAYS).latest("staged_loads", ()),
+        *warehouse.fact(SONGPLAYS, "staged_loads"),
     }
     return warehouse.read(STAGING_EVENTS, lambda folder: folder.load in loads)

@@ -99,9 +99,13 @@ class Run:
 
     def fill_star(self, events: DataFrame, song_records: DataFrame, **facts) -> None:
         """Append the four dimensions and then the fact. Nothing stored is merged or removed."""
+
+        def write_users() -> dict:
+            return self._write(USERS, self._remember(DATED_USERS, star.dated_users(events)))
+
         self._do_steps(
             {
-                USERS: lambda: self._write(DATED_USERS, star.dated_users(events)),
+                USERS: write_users,
                 **self._catalog_steps(song_records),
                 TIMES: lambda: self._write(TIMES, star.times(events)),
             }
@@ -132,12 +136,15 @@ class Run:
 
     def _catalog_steps(self, song_records: DataFrame) -> dict[Table, Step]:
         def write_artists() -> dict:
-            self.warehouse.put(ARTIST_LEADERS, star.artist_leaders(song_records), self.name)
-            leaders = self.warehouse.read_load(ARTIST_LEADERS, self.name)
+            leaders = self._remember(ARTIST_LEADERS, star.artist_leaders(song_records))
             return self._write(ARTISTS, star.credited_artists(leaders))
 
         return {SONGS: lambda: self._write(SONGS, star.songs(song_records)), ARTISTS: write_artists}
 
+    def _remember(self, helper: Table, rows: DataFrame) -> DataFrame:
+        self.warehouse.put(helper, rows, self.name)
+        return self.warehouse.read_load(helper, self.name)
+
     def _write(self, table: Table, rows: DataFrame) -> dict:
         return self.warehouse.write(table, rows, self.name)
 
@@ -164,7 +171,7 @@ class Run:
 
 def next_songplay_id(warehouse: Warehouse) -> int:
     """The first id that was never given out, from the receipts rather than a scan of the fact."""
-    return warehouse.receipts(SONGPLAYS).latest("next_id", 0)
+    return warehouse.fact(SONGPLAYS, "next_id")
 
 
 def write_fact(warehouse: Warehouse, events: DataFrame, load: str) -> dict:

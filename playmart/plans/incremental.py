@@ -22,18 +22,24 @@ from playmart.warehouse.tables import (
     SONGPLAYS,
     SONGS,
     TIMES,
+    USERS,
     Table,
 )
 
 
-def merge_sightings(warehouse: Warehouse, sightings: DataFrame, load: str | None = None) -> None:
-    merged = star.latest_sightings(warehouse.read(DATED_USERS).unionByName(sightings))
-    warehouse.restate(DATED_USERS, merged, load)
-
-
 def merge_users(warehouse: Warehouse, events: DataFrame) -> None:
     """A newer play replaces a user's rows, a tied one adds to them, an older one does nothing."""
-    merge_sightings(warehouse, star.user_sightings(events))
+    stored = warehouse.read_with_folders(DATED_USERS).drop(LOAD)
+    store_users(warehouse, DATED_USERS.settle(stored.unionByName(star.user_sightings(events))))
+
+
+def store_users(warehouse: Warehouse, dated_users: DataFrame) -> None:
+    """Make ``dated_users`` the users, in the dimension's own sorted files."""
+    load = warehouse.next_load(DATED_USERS, "merge")
+    warehouse.restate(DATED_USERS, dated_users, load)
+    warehouse.restate(USERS, warehouse.read_load(DATED_USERS, load))
+    if warehouse.is_behind(USERS):
+        warehouse.commit(DATED_USERS, f"{load}-copied", periods=[], is_ahead=False)
 
 
 def leaders_with(warehouse: Warehouse, song_records: DataFrame) -> DataFrame:
@@ -63,8 +69,9 @@ def unknown_songs(warehouse: Warehouse, song_records: DataFrame) -> DataFrame:
 
 def merge_songs(warehouse: Warehouse, song_records: DataFrame) -> str:
     """Insert the descriptions that are not stored yet, and return the name of their load."""
-    load = warehouse.next_load(DATED_SONGS, "merge")
-    warehouse.append(DATED_SONGS, unknown_songs(warehouse, song_records), load)
+    load = warehouse.next_load(SONGS, "merge")
+    warehouse.put(DATED_SONGS, unknown_songs(warehouse, song_records), load)
+    warehouse.append(SONGS, warehouse.read_load(DATED_SONGS, load), load)
     return load
 
 
@@ -89,7 +96,7 @@ def merge_times(warehouse: Warehouse, events: DataFrame) -> None:
 
 def applied_deliveries(warehouse: Warehouse) -> set[date]:
     """The delivery dates whose plays ``append_plays`` has added to the fact."""
-    return set(map(date.fromisoformat, warehouse.receipts(SONGPLAYS).latest("deliveries", ())))
+    return set(map(date.fromisoformat, warehouse.fact(SONGPLAYS, "deliveries")))
 
 
 def append_plays(warehouse: Warehouse, events: DataFrame) -> str | None:

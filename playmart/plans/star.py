@@ -19,6 +19,7 @@ from playmart.sources.archive import Archive
 from playmart.warehouse.store import Folder, Warehouse
 from playmart.warehouse.tables import (
     ARTISTS,
+    DATED_USERS,
     REQUIRED_FACT_COLUMNS,
     SONGPLAYS,
     SONGS,
@@ -44,7 +45,7 @@ def user_id() -> Column:
     return F.col("userid").cast("string").alias("user_id")
 
 
-def user_sightings(events: DataFrame) -> DataFrame:
+def user_sightings(events: DataFrame, *carried: str) -> DataFrame:
     """What each play says about its user. Other pages say nothing, even if they are newer."""
     return plays(events, "userid", "ts").select(
         user_id(),
@@ -53,16 +54,13 @@ def user_sightings(events: DataFrame) -> DataFrame:
         "gender",
         "level",
         F.col("ts").alias("last_play_ts"),
+        *carried,
     )
 
 
-def latest_sightings(sightings: DataFrame) -> DataFrame:
-    return keep_greatest(sightings, "user_id", ["last_play_ts"])
-
-
 def dated_users(events: DataFrame) -> DataFrame:
     """Each user as of their most recent play, with the time of that play."""
-    return latest_sightings(user_sightings(events))
+    return DATED_USERS.settle(user_sightings(events))
 
 
 def users(events: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.operators.joins import lookup
 from playmart.plans import star
-from playmart.session import settings
+from playmart.session import scratch_table, settings
 from playmart.streaming import runner
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import STAGING_EVENTS, Table
@@ -38,7 +39,8 @@ def pass_on_once(
     A copy may come at any time, so the state keeps one entry per play, on disk; a batch then costs
     only its own lookups. An aggregation is used rather than ``dropDuplicates`` because it merges a
     flood of copies before the shuffle. In a stream, ``current_timestamp`` names the batch, and it
-    is the same when the batch is run again.
+    is the same when the batch is run again. Should the clock stand still or step back between two
+    batches, the later one is compared with the stored plays instead.
 
     The state keeps for good as many partitions as the session shuffles to at the first start.
     """
@@ -46,15 +48,21 @@ def pass_on_once(
         star.plays(events, "ts")
         .withColumn("batch_time", F.current_timestamp())
         .groupBy(UNIQUE_PLAYS.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
+        .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
+        .where("first_seen = last_seen")
     )
+    with _starting, settings(events.sparkSession, _STATE_ON_DISK):
+        return runner.start(new_plays, warehouse, UNIQUE_PLAYS, append_new, every)
 
-    def append(warehouse: Warehouse, plays: DataFrame, load: str) -> None:
-        if warehouse.is_committed(UNIQUE_PLAYS, load):
-            # The state advances only as a batch is read.
-            plays.count()
-        warehouse.append(UNIQUE_PLAYS, plays, load)
 
-    with _starting, settings(events.sparkSession, _STATE_ON_DISK):
-        return runner.start(new_plays, warehouse, UNIQUE_PLAYS, append, every)
+def append_new(warehouse: Warehouse, plays: DataFrame, load: str) -> None:
+    """Append the plays that a batch takes for new, because they were ``first_seen`` at its time.
+
+    They are read even if the load is committed already, as only that makes the state advance.
+    """
+    plays = scratch_table(plays)
+    clock = warehouse.receipts(UNIQUE_PLAYS).latest("clock", 0)
+    batch_time = plays.agg(F.max(F.unix_micros("first_seen"))).first()[0]
+    if batch_time is not None and batch_time <= clock:
+        plays = lookup(plays, warehouse.read(UNIQUE_PLAYS), UNIQUE_PLAYS.columns, "left_anti")
+    warehouse.append(UNIQUE_PLAYS, plays, load, clock=max(clock, batch_time or 0))

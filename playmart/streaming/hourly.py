@@ -34,7 +34,7 @@ HOURLY_USERS = Table(
     partitioned_by=by_week("hour_start"),
 )
 LATE_PLAYS = Table(
-    "late_plays",
+    "hourly_plays/_late",
     STAGING_EVENTS.subset("userid", "sessionid", "iteminsession", "ts", "level", "artist", "song"),
 ).with_columns(delivery_date=DATE)
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.plans import etl, incremental, staging, star
+from playmart.plans import etl, staging, star
 from playmart.sources import json_files
 from playmart.sources.json_records import Feed
 from playmart.streaming import runner
 from playmart.warehouse.store import Warehouse
-from playmart.warehouse.tables import SONGPLAYS, USERS
+from playmart.warehouse.tables import DATED_USERS, SONGPLAYS, USERS
 
 
 def load_files(
@@ -38,6 +38,13 @@ def append_songplays(
 
 
 def keep_users(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Merge arriving plays into the users dimension, in whatever order they come."""
-    sightings = star.user_sightings(events)
-    return runner.start(sightings, warehouse, USERS, incremental.merge_sightings, every)
+    """Keep the users dimension current, in whatever order the plays come.
+
+    A batch appends only the latest plays of its own users. Readers of the dimension get the latest
+    of all batches, and an occasional compaction drops the others.
+    """
+
+    def append(warehouse: Warehouse, sightings: DataFrame, load: str) -> None:
+        runner.add_state(warehouse, DATED_USERS, DATED_USERS.settle(sightings), load, is_ahead=True)
+
+    return runner.start(star.user_sightings(events), warehouse, USERS, append, every)

@@ -49,14 +49,14 @@ def start(
     )
 
 
-def add_state(warehouse: Warehouse, table: Table, rows: DataFrame, load: str) -> None:
-    """Append a batch's rows to a table that every batch reads, and keep its folders few.
+def add_state(warehouse: Warehouse, table: Table, rows: DataFrame, load: str, **facts) -> None:
+    """Append a batch's rows to a table that every batch adds to, and keep its folders few.
 
     Only earlier batches are compacted, so a batch that is run again still finds its own rows.
     """
     if not warehouse.is_committed(table, load):
         warehouse.compact(table, MAX_STATE_FOLDERS)
-        warehouse.put(table, rows, load)
+        warehouse.put(table, rows, load, **facts)
 
 
 def delivery_waves(*tables: DataFrame, waves: int = REPLAY_WAVES) -> Iterator[Column]:

@@ -3,10 +3,8 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.operators.calendar import distinct_dates, touches_days, week_of
 from playmart.operators.ordered import merge_intervals
 from playmart.plans import star
 from playmart.streaming import runner
@@ -15,10 +13,16 @@ from playmart.warehouse.tables import BIGINT, TIMESTAMP, Table, by_week, schema
 
 SILENCE = timedelta(minutes=30)
 
+
+def _united(spells: DataFrame) -> DataFrame:
+    return merge_intervals(spells, "userid", "spell_start", "spell_end", "plays", SILENCE)
+
+
 SPELLS = Table(
     "listening_spells",
     schema(userid=BIGINT, spell_start=TIMESTAMP, spell_end=TIMESTAMP, plays=BIGINT),
     partitioned_by=by_week("spell_start"),
+    settle=_united,
 )
 
 
@@ -31,17 +35,10 @@ def keep_spells(
 
 
 def merge_batch(warehouse: Warehouse, plays: DataFrame, load: str) -> None:
-    """Merge plays with the stored spells near their days, and rewrite the weeks concerned.
+    """Append the spells that the batch's plays form among themselves; no stored spell is read.
 
-    A spell is filed under the week of its start, which may lie long before the play that joins it.
+    Spells can be united in any order. So those of different batches are united for each reader,
+    and for good when a week has gathered enough folders to be compacted.
     """
-    days = distinct_dates(plays, F.to_date("ts"))
-    is_near = touches_days("spell_start", "spell_end", days, SILENCE)
-    filed_under = distinct_dates(warehouse.read_with_folders(SPELLS).where(is_near), "week")
-    weeks = set(map(week_of, [*days, *filed_under]))
-
-    stored = warehouse.read_periods(SPELLS, weeks)
     instants = plays.selectExpr("userid", "ts AS spell_start", "ts AS spell_end", "1L AS plays")
-    intervals = stored.where(is_near).unionByName(instants)
-    merged = merge_intervals(intervals, "userid", "spell_start", "spell_end", "plays", SILENCE)
-    warehouse.restate(SPELLS, stored.where(~is_near).unionByName(merged), load, periods=weeks)
+    runner.add_state(warehouse, SPELLS, _united(instants), load)

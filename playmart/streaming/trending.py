@@ -4,8 +4,7 @@ Plays are counted per six-hour slot, and a window is the sum of four slots.
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
-from functools import partial
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,14 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.numeric import sum_where
 from playmart.functions.times import HOUR, epoch_micros, from_epoch_micros, hour_start
-from playmart.operators.calendar import distinct_dates, on_days
+from playmart.operators.calendar import around, distinct_dates, on_days, week_of
+from playmart.operators.dimensions import broadcast_if_small
+from playmart.operators.joins import union_all
 from playmart.operators.ranking import top_k
 from playmart.plans import star
+from playmart.session import scratch_table
 from playmart.streaming import runner
-from playmart.warehouse.store import Folder, Warehouse
+from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import BIGINT, INT, STRING, TIMESTAMP, Table, by_week, schema
 
-DAY = timedelta(days=1)
+SONG = ["artist", "song"]
 SLOT_HOURS = 6
 SLOT = SLOT_HOURS * HOUR
 SLOTS_PER_DAY = 24 // SLOT_HOURS
@@ -31,7 +33,7 @@ TRENDING_SONGS = Table(
     schema(
         window_start=TIMESTAMP, position=INT, artist=STRING, song=STRING, plays=BIGINT, gain=BIGINT
     ),
-    spread_evenly=True,
+    partitioned_by=by_week("window_start"),
 )
 SLOT_PLAYS = Table(
     "trending_songs/_slots",
@@ -47,27 +49,50 @@ def keep_lists(warehouse: Warehouse, events: DataFrame, every: str | None = None
 
 
 def rank_batch(warehouse: Warehouse, plays: DataFrame, load: str) -> None:
-    """Append the batch's counts per slot, then rank again only the windows near their days.
+    """Append the batch's counts per slot, and correct the lists of the windows near their days.
 
     A play counts for the windows that start up to a day before it, and against those that start
-    up to a day after it. Those windows in turn need the slots of one more day on either side.
+    up to a day after it. Only the batch's songs are counted again, to compete with the listed
+    ones. All songs of a window are looked at only if its list has lost ground.
     """
-    counts = plays.groupBy(hour_start("ts", SLOT_HOURS).alias("slot_start"), "artist", "song")
+    counts = plays.groupBy(hour_start("ts", SLOT_HOURS).alias("slot_start"), *SONG)
     runner.add_state(warehouse, SLOT_PLAYS, counts.agg(F.count("*").alias("plays")), load)
 
-    days = distinct_dates(warehouse.read_load(SLOT_PLAYS, load), F.to_date("slot_start"))
-    is_affected = on_days("window_start", days, DAY)
-    slots = warehouse.read(SLOT_PLAYS, partial(_is_near, days))
-    gains = _gains(slots.where(on_days("slot_start", days, 2 * DAY))).where(is_affected)
-    ranked = top_k(gains, ["window_start"], [F.desc("gain"), "artist", "song"], LIST_SIZE)
-    unaffected = warehouse.read(TRENDING_SONGS).where(~is_affected)
-    warehouse.restate(TRENDING_SONGS, unaffected.unionByName(ranked), load)
+    added = warehouse.read_load(SLOT_PLAYS, load)
+    days = around(distinct_dates(added, F.to_date("slot_start")), 1)
+    weeks, is_affected = set(map(week_of, days)), on_days("window_start", days)
+    stored = warehouse.read_periods(TRENDING_SONGS, weeks)
+    listed, songs = stored.where(is_affected), broadcast_if_small(added.select(SONG).distinct())
+    recounted = _gains(_slots_near(warehouse, days).join(songs, SONG)).where(is_affected)
+    lists = scratch_table(_ranked(union_all([recounted, listed.join(songs, SONG, "left_anti")])))
 
+    if open_days := _days_with_lost_ground(listed, lists):
+        is_open = on_days("window_start", open_days)
+        in_full = _ranked(_gains(_slots_near(warehouse, open_days)).where(is_open))
+        lists = lists.where(~is_open).unionByName(in_full)
+    warehouse.restate(TRENDING_SONGS, stored.where(~is_affected).unionByName(lists), load, weeks)
 
-def _is_near(days: Sequence[date], folder: Folder) -> bool:
-    """Whether the week of ``folder`` comes within two days of one of ``days``."""
-    monday = date.fromisoformat(folder.period)
-    return any(-2 <= (day - monday).days <= 6 + 2 for day in days)
+
+def _slots_near(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
+    """The slots on which the gains of the windows that start on ``days`` depend."""
+    near = around(days, 1)
+    slots = warehouse.read_periods(SLOT_PLAYS, set(map(week_of, near)))
+    return slots.where(on_days("slot_start", near))
+
+
+def _ranked(gains: DataFrame) -> DataFrame:
+    return top_k(gains, ["window_start"], [F.desc("gain"), *SONG], LIST_SIZE)
+
+
+def _days_with_lost_ground(before: DataFrame, after: DataFrame) -> list[date]:
+    """The days with a full list whose last place has got worse, which an unlisted song may take."""
+    standing = F.struct((-F.col("gain")).alias("loss"), *SONG)
+    old, new = (
+        lists.where(F.col("position") == LIST_SIZE).select("window_start", standing.alias(name))
+        for lists, name in ((before, "old"), (after, "new"))
+    )
+    worse = old.join(new, "window_start", "left").where("new IS NULL OR new > old")
+    return distinct_dates(worse, F.to_date("window_start"))
 
 
 def _gains(slot_plays: DataFrame) -> DataFrame:
@@ -76,8 +101,8 @@ def _gains(slot_plays: DataFrame) -> DataFrame:
     A song gets a row for each slot at which a window with a play starts, so at most four a day.
     Both days of a comparison are then sliding sums over those rows.
     """
-    song, slot, played = ["artist", "song"], F.col("slot"), F.col("played_slot")
-    by_song = Window.partitionBy(song)
+    slot, played = F.col("slot"), F.col("played_slot")
+    by_song = Window.partitionBy(SONG)
 
     def plays_of_day(first: int) -> Column:
         day = by_song.orderBy(slot).rangeBetween(first, first + SLOTS_PER_DAY - 1)
@@ -85,13 +110,13 @@ def _gains(slot_plays: DataFrame) -> DataFrame:
 
     covered = F.greatest(F.lag(played).over(by_song.orderBy(played)), played - SLOTS_PER_DAY)
     return (
-        slot_plays.repartition(*song)
-        .groupBy(*song, F.floor(epoch_micros("slot_start") / SLOT).alias("played_slot"))
+        slot_plays.repartition(*SONG)
+        .groupBy(*SONG, F.floor(epoch_micros("slot_start") / SLOT).alias("played_slot"))
         .agg(F.sum("plays").alias("slot_plays"))
         .withColumn("first_slot", covered + 1)
         .withColumn("slot", F.explode(F.sequence("first_slot", played)))
         .withColumns({"plays": plays_of_day(0), "plays_before": plays_of_day(-SLOTS_PER_DAY)})
         .withColumn("gain", F.col("plays") - F.col("plays_before"))
         .where("gain > 0")
-        .select(from_epoch_micros(slot * SLOT).alias("window_start"), *song, "plays", "gain")
+        .select(from_epoch_micros(slot * SLOT).alias("window_start"), *SONG, "plays", "gain")
     )

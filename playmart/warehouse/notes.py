@@ -93,7 +93,16 @@ class Journal:
 
     def latest(self, fact: str, default=None):
         """The value of ``fact`` in the newest note that states it."""
-        return next((note[fact] for _, note in self.newest_first() if fact in note), default)
+        return self.latest_facts(**{fact: default})[fact]
+
+    def latest_facts(self, **defaults) -> dict:
+        """Like ``latest`` for several facts, reading no more notes than it takes to find all."""
+        found = {}
+        for _, note in self.newest_first():
+            found = {fact: note[fact] for fact in defaults if fact in note} | found
+            if len(found) == len(defaults):
+                break
+        return defaults | found
 
     def add(self, name: str, **facts) -> None:
         file = f"{len(self) + 1:0{self._DIGITS}d}-{name}.json"

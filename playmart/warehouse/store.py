@@ -19,6 +19,7 @@ import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,6 +32,9 @@ from playmart.warehouse.tables import CORE_TABLES, DATE, STRING, Table
 LOAD = "load"
 EVERYTHING = "everything"
 
+# Facts that each receipt takes over from the one before, so that only the newest is ever read.
+LASTING_FACTS = {"next_id": 0, "deliveries": [], "staged_loads": [], "is_ahead": False}
+
 # Spark's folder name for a null partition value.
 _NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
@@ -161,6 +165,14 @@ class Warehouse:
     def receipts(self, table: Table) -> notes.Journal:
         return notes.Journal(self.spark, f"{self.path(table)}/_loads")
 
+    def fact(self, table: Table, name: str):
+        """The current value of one of the ``LASTING_FACTS`` of ``table``."""
+        return self.receipts(table).latest(name, LASTING_FACTS[name])
+
+    def is_behind(self, table: Table) -> bool:
+        """Whether a stream has moved the table's live copy past its own files."""
+        return table.live_copy is not None and self.fact(table.live_copy, "is_ahead")
+
     def is_committed(self, table: Table, load: str) -> bool:
         return load in self.receipts(table)
 
@@ -191,10 +203,15 @@ class Warehouse:
 
         Folders that fail the test ``only`` are not even listed.
         """
-        return self.read_with_folders(table, only).selectExpr(*table.columns)
+        if self.is_behind(table):
+            return self.read(table.live_copy, only).selectExpr(*table.columns)
+        rows = self.read_with_folders(table, only).selectExpr(*table.columns)
+        return table.settle(rows) if table.settle else rows
 
     def read_load(self, table: Table, load: str) -> DataFrame:
-        return self.read(table, lambda folder: folder.load == load)
+        """The rows that one load has stored."""
+        rows = self.read_with_folders(table, lambda folder: folder.load == load)
+        return rows.selectExpr(*table.columns)
 
     def read_periods(self, table: Table, periods: Collection[str]) -> DataFrame:
         return self.read(table, lambda folder: folder.period in periods)
@@ -202,7 +219,7 @@ class Warehouse:
     def read_with_folders(
         self, table: Table, only: Callable[[Folder], bool] | None = None
     ) -> DataFrame:
-        """Like ``read``, with each row's period and ``load`` as partition columns."""
+        """The committed rows as they are stored, with their period and ``load``."""
         period = {table.partitioned_by.name: DATE} if table.partitioned_by else {}
         located = table.with_columns(**period, load=STRING)
         root = self.path(table)
@@ -215,7 +232,8 @@ class Warehouse:
     def register_views(self, tables: Sequence[Table] = CORE_TABLES) -> None:
         """Make ``tables`` available to ``spark.sql``. A filter on the period prunes folders."""
         for table in tables:
-            self.read_with_folders(table).drop(LOAD).createOrReplaceTempView(table.name)
+            rows = self.read_with_folders(table) if table.partitioned_by else self.read(table)
+            rows.drop(LOAD).createOrReplaceTempView(table.name)
 
     def write(self, table: Table, rows: DataFrame, load: str) -> dict:
         """Write the files of a load, which then waits for ``commit`` or ``discard``.
@@ -240,14 +258,22 @@ class Warehouse:
         with self._lock:
             # From here on the receipt may exist even if this call fails, so the files must stay.
             self._committed[table.owner] += self._uncommitted.pop((table.name, load), ())
-            earlier = [] if replaces == EVERYTHING else self.folders(table)
+            receipts = self.receipts(table)
+            state = receipts.latest_facts(folders=[], **LASTING_FACTS)
+            earlier = [] if replaces == EVERYTHING else starmap(Folder, state["folders"])
             kept = [old for old in earlier if old.load != load and old.period not in replaces]
-            self.receipts(table).add(load, **facts, folders=kept + added)
+            receipts.add(load, **state | facts | {"folders": kept + added})
 
     def discard(self, table: Table, load: str) -> None:
         """Remove the folders that this object has written for ``load`` and not committed."""
         self._remove(self._uncommitted.pop((table.name, load), ()))
 
+    def release(self, table: Table) -> list[str]:
+        """Remove the replaced folders that this object wrote; return the other unused ones."""
+        unused = self.unused_paths(table)
+        self._remove([path for path in self._committed[table.owner] if path in unused])
+        return self.unused_paths(table)
+
     def _remove(self, own_folders: Sequence[str]) -> None:
         for path in own_folders:
             file_system, located = notes.locate(self.spark, path)

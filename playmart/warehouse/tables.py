@@ -3,11 +3,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.functions.times import week_start
+from playmart.operators.ranking import keep_greatest
 
 STRING, DOUBLE, DATE = T.StringType(), T.DoubleType(), T.DateType()
 SMALLINT, INT, BIGINT = T.ShortType(), T.IntegerType(), T.LongType()
@@ -45,6 +46,9 @@ class Table:
             reader who filters on it skips the other files.
         partitioned_by: Each period has a folder of its own, and can be read or restated alone.
         spread_evenly: Rows are dealt into files of equal size, however they arrived.
+        settle: Turns the stored rows into those that a reader gets. A stream can then append what
+            a batch brings, instead of rewriting the rows that this changes.
+        live_copy: A helper table that is read in place of this one while a stream keeps it ahead.
     """
 
     name: str
@@ -53,6 +57,8 @@ class Table:
     sorted_by: str | None = None
     partitioned_by: Periods | None = None
     spread_evenly: bool = False
+    settle: Callable[[DataFrame], DataFrame] | None = None
+    live_copy: "Table | None" = None
 
     @property
     def owner(self) -> str:
@@ -121,11 +127,26 @@ STAGING_SONGS = Table(
     spread_evenly=True,
 )
 
+# The users with the time of their latest play, against which later plays are merged in.
+DATED_USERS = Table(
+    "users/_dated",
+    schema(
+        user_id=STRING,
+        first_name=STRING,
+        last_name=STRING,
+        gender=STRING,
+        level=STRING,
+        last_play_ts=TIMESTAMP,
+    ),
+    settle=lambda sightings: keep_greatest(sightings, "user_id", ["last_play_ts"]),
+)
+
 USERS = Table(
     "users",
     schema(user_id=STRING, first_name=STRING, last_name=STRING, gender=STRING, level=STRING),
     key="user_id",
     sorted_by="user_id",
+    live_copy=DATED_USERS,
 )
 
 SONGS = Table(
@@ -190,15 +211,16 @@ FOREIGN_KEYS = (
     ForeignKey(SONGS, "artist_id", ARTISTS),
 )
 
-# What the dimensions remember beyond their declared columns, so that a new delivery can be merged
-# in without the earlier ones.
+# What the catalog remembers beyond its declared columns: when each merged description first came,
+# and which credits a new delivery has to beat.
 
-DATED_USERS = USERS.with_columns(last_play_ts=TIMESTAMP)
-DATED_SONGS = SONGS.with_columns(first_delivery=DATE)
+DATED_SONGS = Table("songs/_dated", SONGS.with_columns(first_delivery=DATE).schema)
 ARTIST_LEADERS = Table(
     "artists/_leaders", ARTISTS.with_columns(year=SMALLINT, duration=DOUBLE).schema
 )
 
+HELPER_TABLES = (DATED_USERS, DATED_SONGS, ARTIST_LEADERS)
+
 # Side tables for what the loads and the fact insert turn away.
 
 LOAD_ERRORS = Table(

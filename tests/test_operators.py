@@ -10,7 +10,8 @@ from itertools import combinations, pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.operators import baskets, graphs, ordered
+from playmart.discovery.songs import neighbour_weights
+from playmart.operators import baskets, communities, graphs, ordered
 from playmart.operators.calendar import on_days
 from playmart.operators.communities import bipartite_communities
 from playmart.operators.edit_distance import join_within_edits
@@ -65,6 +66,13 @@ def test_runs_of_days_include_their_first_and_last_moment(spark):
     assert rows.where(on_days("ts", [])).isEmpty()
 
 
+def test_thousands_of_scattered_days_make_a_small_filter(spark):
+    moments = [(NOON + timedelta(days=n),) for n in range(9000)]
+    wanted = on_days("ts", [ts.date() for (ts,) in moments[::3]])
+    assert holds(frame(spark, "ts timestamp_ntz", moments).where(wanted), *moments[::3])
+    assert str(wanted).count(" OR ") < 10
+
+
 def test_rows_repeat_across_chunks(spark):
     counts = frame(spark, "times long", [(0,), (-1,), (None,), (1,), (3,), (7,)])
     repeated = repeat_rows(counts, F.col("times"), "copy", chunk=3)
@@ -102,6 +110,26 @@ def test_adjacent_rows_are_found_across_hours_and_ties(spark, pick, operator, si
     assert holds(found, *((*row, *adjacent(*row[:2])) for row in rows))
 
 
+def test_following_rows_are_found_across_crowded_and_sparse_days(spark, pick):
+    hours = {0: range(100), 1: sorted(pick.sample(range(600), 40)), 2: [0]}
+    wanted = [
+        (key, NOON + timedelta(hours=n), n, [*own[place + 1 :], None, None, None][:3])
+        for key, own in hours.items()
+        for place, n in enumerate(own)
+    ]
+    rows = frame(spark, "key int, ts timestamp_ntz, n int", wanted)
+    assert sorted(ordered.with_following(rows, ["key"], "ts", "n", 3).collect()) == wanted
+
+
+def test_a_session_across_midnight_has_the_neighbours_of_one_at_noon(spark):
+    def weights(start):
+        plays = [("1", 1, start + timedelta(minutes=4 * n), n) for n in range(12)]
+        sequence = frame(spark, "user_id string, session_id long, ts timestamp_ntz, id long", plays)
+        return bag(neighbour_weights(sequence, 5))
+
+    assert weights(at("2018-11-22 23:58")) == weights(NOON) and weights(NOON).total() == 45
+
+
 def test_nearest_points_are_found_across_empty_blocks(spark, pick):
     points = [
         (pick.randrange(3), pick.randrange(-20, 80) / 2, pick.randrange(3)) for _ in range(50)
@@ -216,12 +244,29 @@ def test_planted_communities_are_recovered_despite_a_shared_hit(spark, pick):
     assert len({(row.item // 100, row.community) for row in found}) == 4
 
 
-@pytest.fixture
-def members(pick):
-    """Small baskets of mostly popular items, and a few that hold much of the catalog."""
+def test_communities_go_on_until_the_modularity_stops_rising(spark, pick, monkeypatch):
+    reached, next_pass = [], communities._next_pass
+
+    def watched(*arguments):
+        fans, items = next_pass(*arguments)
+        reached.append(items.agg(F.sum("beyond_chance")).first()[0])
+        return fans, items
+
+    monkeypatch.setattr(communities, "_next_pass", watched)
+    ring = Counter((fan, (fan + pick.randrange(30)) % 2000) for fan in [*range(2000)] * 5)
+    bipartite_communities(frame(spark, "a int, b int, w long", [(*e, n) for e, n in ring.items()]))
+    rises = [later - earlier > 1e-6 for earlier, later in pairwise(reached)]
+    assert len(rises) > 5 and rises == [True] * (len(rises) - 1) + [False]
+
+
+@pytest.fixture(params=[0, 90], ids=["few wide baskets", "many wide baskets"])
+def members(pick, request):
+    """Small baskets of mostly popular items, and others that hold much of the catalog."""
     weights = [1 / (item + 1) for item in range(70)]
     small = [pick.choices(range(70), weights, k=pick.randrange(1, 7)) for _ in range(150)]
     large = [range(70), range(0, 70, 2), range(20, 70), pick.sample(range(70), 25)]
+    rarer = [1 / (item + 5) ** 2 for item in range(120)]
+    large += [pick.choices(range(120), rarer, k=30) for _ in range(request.param)]
     return {(basket, item) for basket, items in enumerate(small + large) for item in items}
 
 

@@ -1,5 +1,9 @@
 """Streams must not care about the order of batches, nor about dying in the middle of one."""
 
+from datetime import timedelta
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -9,7 +13,8 @@ from playmart.session import in_parallel
 from playmart.sources.archive import Archive, split_deliveries
 from playmart.sources.json_records import event_feed
 from playmart.streaming import awaiting, dedupe, hourly, ingest, queries, runner, spells, trending
-from playmart.warehouse.tables import DATED_USERS, LOAD_ERRORS, SONGPLAYS, STAGING_EVENTS
+from playmart.warehouse.store import Warehouse
+from playmart.warehouse.tables import DATED_USERS, LOAD_ERRORS, SONGPLAYS, STAGING_EVENTS, USERS
 from tests.support import (
     LOG_PATHS,
     Crash,
@@ -86,6 +91,56 @@ def test_shuffled_batches_and_crashes_change_nothing(
         assert max(bag(found, "songplay_id").values()) == 1
 
 
+@pytest.mark.parametrize("form", ["dated_users", "trending_songs", "listening_spells"])
+def test_a_small_batch_writes_no_more_after_ten_times_the_history(
+    spark, tmp_path, monkeypatch, form
+):
+    def rows_written(weeks: int) -> int:
+        warehouse, inbox = Warehouse(spark, f"{tmp_path}/{weeks}"), tmp_path / f"in-{weeks}"
+        history = (
+            play(userid=n, song=str(n % 30), ts=at("2018-11-25") - timedelta(hours=n))
+            for n in range(weeks * 7 * 24)
+        )
+        sizes = []
+        for batch in (history, [play(userid=60), play(userid=-1)]):
+            JOBS[form][0](warehouse, land(events(spark, *batch), inbox)).awaitTermination()
+            files = Path(warehouse.location).rglob("*.parquet")
+            sizes.append(sum(pq.read_metadata(file).num_rows for file in files))
+        return sizes[1] - sizes[0]
+
+    monkeypatch.undo()
+    assert rows_written(weeks=2) == rows_written(weeks=20) > 0
+
+
+def test_the_users_dimension_follows_its_stream_and_a_merge_takes_over(spark, warehouse, tmp_path):
+    def levels():
+        return warehouse.read(USERS).select("user_id", "level")
+
+    incremental.merge_users(warehouse, events(spark, play()))
+    upgrade = events(spark, play(level="paid", ts=at("2018-12-01")))
+    ingest.keep_users(warehouse, land(upgrade, tmp_path / "in")).awaitTermination()
+    assert holds(levels(), ("1", "paid"))
+    incremental.merge_users(warehouse, events(spark, play(userid=2)))
+    assert holds(levels(), ("1", "paid"), ("2", "free")) and not warehouse.is_behind(USERS)
+
+
+def test_an_unlisted_song_moves_up_when_a_listed_one_loses_its_gain(spark, warehouse, tmp_path):
+    today = [play(song=f"{n:02d}", ts=at("2018-11-26 03:00")) for n in range(11)]
+    for batch in (today, [play(song="00", ts=at("2018-11-25 03:00"))]):
+        arriving = land(events(spark, *batch), tmp_path / "in")
+        trending.keep_lists(warehouse, arriving).awaitTermination()
+    listed = warehouse.read(trending.TRENDING_SONGS).where("window_start = '2018-11-26'")
+    assert holds(listed.select("position", "song"), *((n, f"{n:02d}") for n in range(1, 11)))
+
+
+def test_two_batches_at_the_same_clock_time_pass_no_copy_on(spark, warehouse):
+    for number, users in enumerate([[1], [1, 2]]):
+        seeming_new = events(spark, *(play(userid=user) for user in users))
+        stamped = seeming_new.withColumn("first_seen", F.timestamp_seconds(F.lit(5)))
+        dedupe.append_new(warehouse, stamped, f"batch-{number}")
+    assert holds(warehouse.read(dedupe.UNIQUE_PLAYS).select("userid"), (1,), (2,))
+
+
 def test_a_replayed_fact_has_the_rows_of_the_batch_build(spark, small_archive):
     fact = queries.stream_songplays(spark, small_archive)
     assert_same_table(fact.drop("songplay_id"), expected(small_archive, "songplays"))
@@ -117,6 +172,8 @@ def test_plays_more_than_three_days_late_are_set_aside(spark, warehouse, tmp_pat
     hourly.keep_counts(warehouse, land(arriving, tmp_path / "in")).awaitTermination()
     assert holds(warehouse.read(hourly.HOURLY_PLAYS).select("plays", "listeners"), (2, 2))
     assert holds(warehouse.read(hourly.LATE_PLAYS).select("userid"), (26,))
+    warehouse.reset([hourly.HOURLY_PLAYS])
+    assert warehouse.read(hourly.LATE_PLAYS).isEmpty()
 
 
 def test_a_late_play_unites_spells_across_a_week_boundary(spark, warehouse, tmp_path):

@@ -1,6 +1,7 @@
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from playmart.session import (
     shared_folder,
 )
 from playmart.sources.archive import Archive
-from playmart.warehouse import inventory, queries
+from playmart.warehouse import inventory, notes, queries
 from playmart.warehouse.notes import Journal
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import BIGINT, CORE_TABLES, DATE, STRING, Periods, Table, schema
@@ -64,6 +65,17 @@ def test_receipts_keep_their_order_and_tell_similar_names_apart(spark, tmp_path)
     assert journal.note("batch-2") == {"said": "batch-2"} and "2" not in journal
 
 
+def test_lasting_facts_cost_one_note_however_long_the_history(warehouse, monkeypatch):
+    warehouse.commit(NUMBERS, "first", periods=[], next_id=7)
+    for number in range(20):
+        warehouse.commit(NUMBERS, f"later-{number}", periods=[])
+    read_note = Mock(wraps=notes.read_note)
+    monkeypatch.setattr(notes, "read_note", read_note)
+    warehouse.commit(NUMBERS, "last", periods=[])
+    assert (warehouse.fact(NUMBERS, "next_id"), warehouse.fact(NUMBERS, "deliveries")) == (7, [])
+    assert read_note.call_count == 3
+
+
 def test_loads_that_one_job_commits_side_by_side_all_count(spark, warehouse):
     written = {load: warehouse.write(NUMBERS, spark.range(1), load) for load in "abcd"}
     commits = (partial(warehouse.commit, NUMBERS, load, **facts) for load, facts in written.items())
