@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart import reports
 from playmart.analytics import charts
-from playmart.plans import daily, etl
+from playmart.plans import daily, erasure, etl, publishing, repair
 from playmart.plans.staging import LoadError
 from playmart.plans.star import StoredStar
 from playmart.quality import audits
@@ -21,7 +21,7 @@ from playmart.sources import json_files, path_mapping
 from playmart.sources.json_records import SONG_FEED, event_feed
 from playmart.streaming import awaiting, dedupe, hourly, ingest, spells, trending
 from playmart.warehouse.store import Warehouse
-from playmart.warehouse.tables import ARTIST_LEADERS, CORE_TABLES, SIDE_TABLES, SONGPLAYS
+from playmart.warehouse.tables import CORE_TABLES, HELPER_TABLES, SIDE_TABLES, SONGPLAYS
 
 QUERY_MODULES = (
     "sources.queries",
@@ -78,17 +78,46 @@ def _create(spark: SparkSession, args: argparse.Namespace) -> None:
     Warehouse(spark, args.warehouse).create()
 
 
+def _unused_paths(warehouse: Warehouse) -> list[str]:
+    tables = (*CORE_TABLES, *SIDE_TABLES, *HELPER_TABLES, *STREAM_TABLES, repair.QUARANTINE)
+    return [path for table in tables for path in warehouse.unused_paths(table)]
+
+
+def _conclude(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Publish the changed star if that was asked for, and say which old folders are left."""
+    if args.database:
+        publishing.publish(warehouse, args.database)
+    if left := _unused_paths(warehouse):
+        print("These folders are no longer read, but keep their rows until you remove them:")
+        print(*left, sep="\n")
+
+
 def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
-    Warehouse(spark, args.warehouse).reset()
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.reset()
+    _conclude(warehouse, args)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    RUNS[args.command](Warehouse(spark, args.warehouse), _sources(spark, args)).report().show()
+    warehouse = Warehouse(spark, args.warehouse)
+    RUNS[args.command](warehouse, _sources(spark, args)).report().show()
+    _conclude(warehouse, args)
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     daily.load_delivery(warehouse, _sources(spark, args), args.day, args.backfill)
+    _conclude(warehouse, args)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    erasure.erase(warehouse, spark.read.parquet(args.accounts))
+    _conclude(warehouse, args)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    publishing.publish(Warehouse.existing(spark, args.warehouse), args.database)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,14 +128,14 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    Warehouse.existing(spark, args.warehouse).compact(SONGPLAYS, args.max_folders)
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    warehouse.compact(SONGPLAYS, args.max_folders)
+    _conclude(warehouse, args)
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse = Warehouse.existing(spark, args.warehouse)
-    for table in (*CORE_TABLES, *SIDE_TABLES, ARTIST_LEADERS, *STREAM_TABLES):
-        for path in warehouse.unused_paths(table):
-            print(path)
+    for path in _unused_paths(Warehouse.existing(spark, args.warehouse)):
+        print(path)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -149,10 +178,11 @@ def _list_queries() -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    warehouse, logs, songs, allowance, output = (
-        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    warehouse, names, logs, songs, allowance, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
     )
     warehouse.add_argument("--warehouse", required=True, help="folder that holds the tables")
+    names.add_argument("--database", help="publish the star in this database of Spark's catalog")
     logs.add_argument("--logs", required=True, help="folder tree of JSON activity logs")
     logs.add_argument("--log-paths", required=True, help="file that maps log keys to columns")
     songs.add_argument("--songs", required=True, help="folder tree of JSON song files")
@@ -161,7 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     output.add_argument("--output", help="new folder for the whole result, as Parquet")
     output.add_argument("--rows", type=int, default=20, help="rows to print without --output")
-    loading = (warehouse, logs, songs, allowance)
+    loading = (warehouse, names, logs, songs, allowance)
 
     parser = argparse.ArgumentParser(
         prog="playmart",
@@ -176,7 +206,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("create", _create, "create the tables that are missing", warehouse)
-    command("reset", _reset, "replace the staging and star tables by empty ones", warehouse)
+    command("reset", _reset, "replace the staging and star tables by empty ones", warehouse, names)
     command("check", _check, "count good and bad records without loading any", logs, songs)
     command("reload", _run, "reset, load the files and build the star", *loading)
     command("append", _run, "load and build again without a reset", *loading)
@@ -187,9 +217,13 @@ def _parser() -> argparse.ArgumentParser:
     deliver.add_argument("--backfill", action="store_true", help="also correct earlier plays")
     watch = command("watch", _watch, "stage log files as they land", warehouse, logs)
     watch.add_argument("--every", help="interval, such as '10 minutes'; without it, run once")
-    compact = command("compact", _compact, "unite the folders of each play day", warehouse)
+    compact = command("compact", _compact, "unite the folders of each play day", warehouse, names)
     compact.add_argument("--max-folders", type=int, default=8, help="folders that a day may keep")
     command("unused", _unused, "list the folders that no reader needs any more", warehouse)
+    erase = command("erase", _erase, "erase accounts from the tables", warehouse, names)
+    erase.add_argument("accounts", help="Parquet table with their numbers in the column userid")
+    publish = command("publish", _publish, "name the star's tables in Spark's catalog", warehouse)
+    publish.add_argument("database", help="the database for the five names")
 
     command("audit", _audit, "check the keys; the status is 1 if any is broken", warehouse)
     titles = command("titles", _titles, "titles played in a range of time", warehouse, output)

@@ -3,13 +3,18 @@
 Deliveries before ``cutoff`` fill the tables, and the later ones are then merged in.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.plans import backfill, history, incremental
+from playmart.analytics import by_name
+from playmart.operators.joins import lookup
+from playmart.plans import backfill, erasure, etl, history, incremental, publishing, repair, staging
+from playmart.session import scratch_table
 from playmart.sources.archive import Archive, split_deliveries
 from playmart.warehouse.store import LOAD, Warehouse, stored
-from playmart.warehouse.tables import ARTISTS, DATED_SONGS, DATED_USERS, SONGPLAYS, USERS
+from playmart.warehouse.tables import ARTISTS, DATED_SONGS, DATED_USERS, SONGPLAYS, SONGS, USERS
 
 CUTOFF = "2019-01-01"
 
@@ -40,7 +45,7 @@ def songs_merge(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataF
     warehouse = Warehouse.scratch(spark)
     incremental.merge_songs(warehouse, earlier)
     merge = incremental.merge_songs(warehouse, later)
-    songs = warehouse.read_with_folders(DATED_SONGS)
+    songs = lookup(warehouse.read_with_folders(SONGS), warehouse.read(DATED_SONGS), SONGS.columns)
     return songs.withColumn("inserted", F.col(LOAD) == merge).drop(LOAD)
 
 
@@ -110,3 +115,35 @@ def user_level_history(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_log_events(spark: SparkSession, folder: str) -> DataFrame:
     """Write the log without the rows that were sent again."""
     return stored(history.CLEAN_EVENTS, history.distinct_events(Archive(spark, folder).log_events))
+
+
+def star_sql_by_name(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Publish a star after each of two merges, and query it by name from another session."""
+    archive, warehouse = Archive(spark, folder), Warehouse.scratch(spark)
+    database = f"star_{uuid.uuid4().hex}"
+    for delivered in zip(
+        split_deliveries(archive.log_events, cutoff), split_deliveries(archive.song_records, cutoff)
+    ):
+        incremental.apply_deliveries(warehouse, *delivered)
+        publishing.publish(warehouse, database)
+    analyst = spark.newSession()
+    analyst.catalog.setCurrentDatabase(database)
+    return by_name.overview(analyst, "2018-11-22", "2018-11-23")
+
+
+def erase_accounts(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Erase the accounts not heard of since the cutoff, and count what each table lost."""
+    archive, warehouse = Archive(spark, folder), Warehouse.scratch(spark)
+    staging.load_archive(warehouse, archive)
+    etl.start_run(warehouse).transform()
+    before = scratch_table(erasure.census(warehouse, "before"))
+    erasure.erase(warehouse, erasure.dormant_accounts(archive.log_events, cutoff))
+    return before.join(erasure.census(warehouse, "after"), "table_name").select(
+        "table_name", "rows_before", "rows_after", "accounts_before", "accounts_after"
+    )
+
+
+def dimension_key_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep one row for each key of users, songs and artists, and show what became of every row."""
+    archive = Archive(spark, folder)
+    return repair.repair_keys(Warehouse.scratch(spark), archive.log_events, archive.song_records)

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         # No result may depend on the zone, so the tests run in one with daylight saving.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
