@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.nulls import all_present
-from playmart.functions.times import HOUR, epoch_micros
-from playmart.operators.joins import lookup, union_all
+from playmart.operators.joins import union_all
+from playmart.session import scratch_table
 
 
 def as_of(
@@ -19,36 +19,36 @@ def as_of(
 ) -> DataFrame:
     """Add the struct ``version`` to each probe: its key's latest row of ``versions`` by ``time``.
 
-    The struct holds ``time``, a ``timestamp_ntz``, and the other columns of ``versions``, the
-    greatest of which win a tie. It is null if there is no such row, or if key or time is null.
+    The struct holds ``time`` and the other columns of ``versions``, the greatest of which win a
+    tie. It is null if there is no such row, or if key or time is null.
 
-    Probes are never paired with versions. Equal moments are merged, those of a key are sorted one
-    clock hour at a time, and a single row carries the latest version into each later hour. Both
-    tables are read more than once, so they should be stored.
+    Probes are never paired with versions. Both are put in one order, which is cut into blocks of
+    equal size, even in the middle of a key or of a crowded moment. Versions are filled forward
+    within each block, and a single row carries the latest one over each cut.
     """
     details = [name for name in versions.columns if name not in (*keys, time)]
-    packed = versions.select(*keys, time, F.struct(time, *details).alias("version"))
-    newest = F.max("version").alias("version")
-    moments = (
-        union_all([packed, probes.select(*keys, time)])
-        .where(all_present(*keys, time))
-        .groupBy(*keys, time)
-        .agg(newest)
-        .withColumn("_hour", F.floor(epoch_micros(time) / HOUR))
+    packed = versions.where(all_present(*keys, time)).select(
+        *keys, time, F.struct(time, *details).alias("version")
     )
-    latest, start = F.last("version", ignorenulls=True), Window.unboundedPreceding
-    earlier_hours = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(start, -1)
-    carried = (
-        moments.groupBy(*keys, "_hour")
-        .agg(newest)
-        .withColumn("version", latest.over(earlier_hours))
-        .where(all_present("version"))
+    line = union_all(
+        rows.withColumns({"_is_probe": F.lit(is_probe), "_source": F.spark_partition_id()})
+        for rows, is_probe in ((probes, True), (packed, False))
     )
-    in_hour = Window.partitionBy(*keys, "_hour").orderBy(F.asc_nulls_first(time))
-    so_far = in_hour.rowsBetween(start, -1 if strictly_earlier else Window.currentRow)
-    answers = (
-        union_all([moments, carried])
-        .select(*keys, time, latest.over(so_far).alias("version"))
-        .where(all_present(time, "version"))
+    order = [time, F.col("_is_probe") != strictly_earlier, "version"]
+    in_blocks = line.repartitionByRange(*keys, *order, "_source")
+    blocks = scratch_table(in_blocks.withColumn("_block", F.spark_partition_id()))
+
+    place = F.struct(*keys, "version")
+    ends = blocks.groupBy("_block").agg(F.array(F.min(place), F.max(place)).alias("ends"))
+    start = Window.unboundedPreceding
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rangeBetween(start, -1)
+    carried = ends.select("_block", F.inline("ends")).withColumn(
+        "version", F.max("version").over(earlier_blocks)
+    )
+    so_far = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(start, 0)
+    return (
+        union_all([blocks, carried])
+        .withColumn("version", F.last("version", ignorenulls=True).over(so_far))
+        .where("_is_probe")
+        .select(*probes.columns, "version")
     )
-    return lookup(probes, answers, [*keys, time], "left")

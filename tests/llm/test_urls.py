@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from playmart.llm.as_of import as_of
 from playmart.llm.url_lists import drop_blocked, judge_captures, validity_intervals
 from playmart.llm.urls import canonical_url
+from playmart.session import settings
 from tests.llm.support import keeps_clashes, nothing_broadcast, runs_python, with_clashes
-from tests.support import at, frame, holds
+from tests.support import at, bag, frame, holds
 
 ENTRIES = (
     "list_name string, pattern string, action string, dated timestamp_ntz, expires timestamp_ntz"
 )
 CAPTURES = "url string, fetched_at timestamp_ntz"
 
+MANY_BLOCKS = {
+    "spark.sql.shuffle.partitions": "40",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 CANONICAL = {
     "HTTP://User:pw@WWW.Example.COM.:80": "http://www.example.com/",
     " <https://example.com:443/a/./b/../C%2fd%7E?z=1&utm_source=x&a=%41#top>\n": (
@@ -43,7 +49,7 @@ def test_spellings_of_a_url_have_one_form(spark):
 
 
 @pytest.mark.parametrize("strictly_earlier", [False, True])
-def test_the_latest_version_is_carried_across_hours_and_ties(spark, pick, strictly_earlier):
+def test_the_latest_version_is_carried_across_blocks_and_ties(spark, pick, strictly_earlier):
     def rows(count):
         keys, times = [*"aabcdef", None], [None, -9000, 0, 0.25, 0.5, 1, 1.5, 4, 4.5, 300]
         return [(pick.choice(keys), hour(pick.choice(times)), n) for n in range(count)]
@@ -55,10 +61,19 @@ def test_the_latest_version_is_carried_across_hours_and_ties(spark, pick, strict
 
     probes, versions, columns = rows(200), rows(30), "key string, ts timestamp_ntz, n int"
     tables = (frame(spark, columns, each) for each in (probes, versions))
-    found = as_of(*tables, ["key"], "ts", strictly_earlier)
+    with settings(spark, MANY_BLOCKS):
+        found = as_of(*tables, ["key"], "ts", strictly_earlier)
     assert holds(found, *((*probe, latest(*probe[:2])) for probe in probes))
 
 
+def test_the_probes_of_one_key_at_one_moment_are_spread_over_tasks(spark):
+    probes = spark.range(20_000, numPartitions=20).selectExpr("0L AS key", "5L AS ts")
+    versions = spark.range(9).selectExpr("0L AS key", "id AS ts")
+    with settings(spark, MANY_BLOCKS):
+        tasks = bag(as_of(probes, versions, ["key"], "ts"), "version.ts", F.spark_partition_id())
+    assert {ts for ts, _ in tasks} == {5} and tasks.total() == 20_000 and max(tasks.values()) < 6000
+
+
 def test_entries_hold_until_they_expire_or_are_followed(spark):
     dated = entries(
         spark,
