@@ -8,13 +8,13 @@ ones in force for each capture. Everything is a Spark expression.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.times import epoch_micros
 from playmart.llm.as_of import as_of
 from playmart.llm.documents import unused_name
 from playmart.llm.expressions import computed_once, let, record, whole_text
 from playmart.llm.urls import url_parts
 from playmart.operators.dimensions import broadcast_if_small
 from playmart.operators.joins import named
-from playmart.operators.ordered import with_next
 from playmart.session import scratch_table
 
 # What an entry can do. Of entries with one date for one pattern on a list, the last here wins.
@@ -59,17 +59,20 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         expires=F.col("expires").cast("timestamp_ntz"),
     )
     strongest = F.max(F.struct("rank", F.col("expires").isNull().alias("is_lasting"), "expires"))
-    changes = (
+    changes = scratch_table(
         entries.select(computed_once(cleaned))
         .dropna(subset=["pattern", "dated", "rank"])
         .groupBy(*_RULE, "dated")
         .agg(strongest.alias("entry"))
+        .withColumn("countdown", -epoch_micros("dated"))
     )
-    intervals = with_next(changes, _RULE, "dated").select(
+    # With time running backwards, the latest earlier entry is the next one.
+    followed = as_of(changes, changes.drop("entry"), _RULE, "countdown", strictly_earlier=True)
+    intervals = followed.select(
         *_RULE,
         F.element_at(F.lit(list(ACTIONS)), F.col("entry.rank").cast("int")).alias("action"),
         F.col("dated").alias("valid_from"),
-        F.least("next_dated", "entry.expires").alias("valid_to"),
+        F.least("version.dated", "entry.expires").alias("valid_to"),
     )
     return intervals.where(f"action != '{REMOVE}' AND (valid_to IS NULL OR valid_from < valid_to)")
 
