@@ -3,9 +3,6 @@
 Byte-level BPE merges the neighbours whose union has the lowest rank, and SentencePiece those whose
 union has the highest score; both take the leftmost of equals. So with one character for each byte,
 the negative rank as the score and no normalisation, the two give the same ids. Nothing is trained.
-
-Which characters are letters or digits is up to the ``regex`` package. Another library may split
-differently around characters that only one of their Unicode versions has assigned.
 """
 
 import base64
@@ -100,11 +97,36 @@ def serialize_model(ranks: Mapping[bytes, int]) -> bytes:
     return b"".join(_message({_PIECES: _message(piece)}) for piece in pieces) + _message(settings)
 
 
+def _recent_characters() -> str:
+    """The letters and digits that the ``regex`` package knows, but Arrow's Unicode tables do not.
+
+    That package follows each new Unicode version at once, and compiled tokenizers only later. Like
+    them, Arrow takes these code points for unassigned, and so they are split as symbols here.
+    """
+    points = np.r_[:0xD800, 0xE000:0x110000].astype("<u4")
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", points.tobytes().decode("utf-32-le")))
+    return "".join(known.filter(pc.invert(pc.utf8_is_printable(known))).to_pylist())
+
+
+class _Splitter:
+    """Cuts texts into pre-tokens, taking the ``unassigned`` characters for symbols."""
+
+    def __init__(self, pattern: str, unassigned: str):
+        self._pattern = regex.compile(pattern)
+        self._unassigned = frozenset(unassigned)
+        self._as_symbols = dict.fromkeys(map(ord, unassigned), "\N{REPLACEMENT CHARACTER}")
+
+    def __call__(self, text: str) -> list[str]:
+        if text.isascii() or self._unassigned.isdisjoint(text):
+            return self._pattern.findall(text, concurrent=False)
+        found = self._pattern.finditer(text.translate(self._as_symbols))
+        return [text[match.start() : match.end()] for match in found]
+
+
 class _Codec(dict):
     """A loaded model. As a dictionary, it holds the packed ids of the pre-tokens seen lately."""
 
-    def __init__(self, model: bytes, split_pattern: str = SPLIT_PATTERN):
-        self._split = regex.compile(split_pattern).findall
+    def __init__(self, model: bytes):
         self._processor = SentencePieceProcessor(model_proto=model)
         self._vocabulary_size = self._processor.unk_id()
         pieces = self._processor.id_to_piece(list(range(self._vocabulary_size)))
@@ -122,8 +144,8 @@ class _Codec(dict):
             self[pre_token] = packed
         return packed
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        packed = [b"".join(map(self.__getitem__, self._split(text))) for text in texts.to_pylist()]
+    def encode(self, texts: pa.Array, split: _Splitter) -> pa.ListArray:
+        packed = [b"".join(map(self.__getitem__, split(text))) for text in texts.to_pylist()]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return lists(ids, np.cumsum([0, *map(len, packed)]) // ids.itemsize)
 
@@ -148,12 +170,13 @@ def encode(
     columns are ignored, and no rows give no rows.
     """
     shared_model = docs.sparkSession.sparkContext.broadcast(model)
+    unassigned = _recent_characters()
 
     def encoder() -> Converter:
-        codec = _Codec(shared_model.value, split_pattern)
+        codec, split = _Codec(shared_model.value), _Splitter(split_pattern, unassigned)
 
         def convert(texts: pa.Array) -> list[pa.Array]:
-            ids = codec.encode(texts)
+            ids = codec.encode(texts, split)
             return [ids, codec.decode(ids)] if round_trip else [ids]
 
         return convert

@@ -1,7 +1,6 @@
 """The serialised model against the tiktoken library, and decoding as an exact round trip."""
 
 import os
-from unicodedata import category
 
 import pytest
 import tiktoken
@@ -40,8 +39,8 @@ def test_odd_and_long_texts(spark, pick, file):
     assert_encodes_like_the_library(spark, ranks_of(file), texts)
 
 
-def test_every_assigned_character_is_split_alike(spark):
-    points = [point for point in range(0xF0000) if category(chr(point)) not in ("Cs", "Cn")]
+def test_every_code_point_is_split_alike(spark):
+    points = [point for point in range(0x40000) if not 0xD800 <= point < 0xE000]
     texts = [
         "".join(f"a{chr(point)}'s {chr(point)}1" for point in points[first : first + 64])
         for first in range(0, len(points), 64)
