@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.expressions import whole_text
+from playmart.llm.expressions import record, whole_text
 from playmart.operators.dimensions import broadcast_if_small
 
 DOCUMENT = ["doc_id", "text_hash"]
@@ -49,4 +49,8 @@ def revised(
     ``findings`` has the ``DOCUMENT`` key and one more column, and at most one row per document.
     """
     joined, names = _join(docs, findings, "left")
-    return joined.withColumns(dict(columns(F.col(names[-1])))).drop(*names)
+    finding = names[-1]
+    changes = columns(F.col(finding))
+    # All are computed before any takes its name, or one could read another as a lateral alias.
+    computed = joined.withColumn(finding, record(**changes))
+    return computed.withColumns({name: F.col(finding)[name] for name in changes}).drop(*names)

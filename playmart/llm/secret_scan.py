@@ -150,12 +150,21 @@ def masked(text: Column, spans: Column, mask: str = MASK) -> Column:
 
 
 def redact_secrets(
-    docs: DataFrame, mask: str = MASK, false_discovery_rate: float = FALSE_DISCOVERY_RATE
+    docs: DataFrame,
+    mask: str = MASK,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    length_column: str | None = None,
 ) -> DataFrame:
-    """Mask what ``with_secrets`` finds in each ``text``. All else stays, null texts included."""
+    """Mask what ``with_secrets`` finds in each ``text``, and correct its ``length_column``, if any.
+
+    Rows without a secret stay exactly as they are, null texts included.
+    """
 
     def redacted(spans: Column) -> dict[str, Column]:
-        text = F.when(spans.isNull(), F.col("text")).otherwise(masked(whole_text(), spans, mask))
-        return {"text": text}
+        changed = {"text": masked(whole_text(), spans, mask)}
+        if length_column in docs.columns:
+            changed[length_column] = F.length(changed["text"])
+        is_clean = spans.isNull()
+        return {name: F.when(is_clean, F.col(name)).otherwise(new) for name, new in changed.items()}
 
     return revised(docs, _spans_by_document(docs, false_discovery_rate), redacted)
