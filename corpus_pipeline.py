@@ -8,7 +8,6 @@ written as Parquet, so a lost executor never costs more than a part of one stage
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playmart.llm import byte_bpe, decontamination, quality, secret_scan, simhash
 from playmart.llm.corpus import Corpus, spread
@@ -33,9 +32,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the secrets in each text, and count its characters again."""
-    redacted = secret_scan.redact_secrets(spread(docs))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Mask the secrets, and count the characters of the changed texts again."""
+    return secret_scan.redact_secrets(spread(docs), length_column="n_chars")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
