@@ -1,5 +1,6 @@
 """Loads of JSON records into the staging tables. Nothing is staged before all of it is checked."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -12,9 +13,6 @@ from playmart.sources.json_records import BLANK, Feed
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import LOAD_ERRORS, STAGING_EVENTS, STAGING_SONGS
 
-# Files are hashed into this many groups, which bounds what a load must remember of flawed ones.
-FILE_GROUPS = 4096
-
 
 class LoadError(Exception):
     """A load met more bad records than it allows, and staged nothing."""
@@ -25,22 +23,23 @@ def write_load(
 ) -> dict:
     """Write the good ones among records read from files, and quarantine the bad ones.
 
-    A single pass checks and writes, and notes which groups of files hold bad records. Only those
-    are read again, to locate the errors. Returns the facts with which to commit the load.
+    Each record is parsed once, and kept in typed form until both tables are written. Returns the
+    facts with which to commit the load.
 
     Raises:
         LoadError: More than ``max_errors`` records are bad. ``None`` allows any number.
     """
-    checked, seen = json_records.check(records, feed), Observation()
-    file_group = F.pmod(F.hash("file_path"), FILE_GROUPS)
-    flawed = F.collect_set(F.when(json_records.is_bad(), file_group))
-    watched = checked.observe(seen, flawed.alias("flawed_groups"))
-    facts = warehouse.write(feed.table, json_records.good_rows(watched, feed), load)
-
-    bad_records = 0
-    if flawed_groups := seen.get["flawed_groups"]:
-        errors = json_files.located_errors(checked.where(file_group.isin(flawed_groups)), feed)
-        bad_records = warehouse.put(LOAD_ERRORS, errors, f"{load}-{feed.source}")["rows"]
+    is_bad, seen = json_records.is_bad(), Observation()
+    checked = json_records.check(records, feed).withColumn("body", F.when(is_bad, F.col("body")))
+    watched = checked.persist(StorageLevel.DISK_ONLY).observe(seen, F.count_if(is_bad).alias("bad"))
+    try:
+        facts = warehouse.write(feed.table, json_records.good_rows(watched, feed), load)
+        bad_records = 0
+        if seen.get["bad"]:
+            errors = json_files.located_errors(checked, feed)
+            bad_records = warehouse.put(LOAD_ERRORS, errors, f"{load}-{feed.source}")["rows"]
+    finally:
+        checked.unpersist()
     if max_errors is not None and bad_records > max_errors:
         warehouse.discard(feed.table, load)
         raise LoadError(
