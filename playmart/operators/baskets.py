@@ -20,7 +20,7 @@ from playmart.session import materialize, scratch_table, shuffle_partitions
 WIDE_BASKET = 256
 
 # Partners by wide baskets are sought above each of these similarities in turn.
-SIMILARITY_FLOORS = (0.25, 0.0)
+SIMILARITY_FLOORS = (0.2, 0.1, 0.05, 0.0)
 
 _BANDS_PER_DOUBLING = 4
 _ROUNDING_SLACK = 1e-9
@@ -81,8 +81,8 @@ def nearest_partners(
     """Each item's ``k`` partners by Jaccard ``similarity`` of their baskets, then by name.
 
     The pairs in baskets of at most ``wide`` items are scored first. An item's ``k``-th score is
-    then a bar for the strangers, with which it shares only wide baskets. A first search for close
-    strangers raises the bars of most items, so that the search for all the rest has little to do.
+    then a bar for the strangers, with which it shares only wide baskets. The closest strangers
+    are sought first, which raises the bars, so that the search for all the rest has little to do.
     """
     members = materialize(members)
     items = members.groupBy("item").agg(F.count("*").alias("baskets"))

@@ -6,6 +6,7 @@ stay, so a dimension key can repeat, which the audits then show.
 
 from abc import ABC, abstractmethod
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from playmart.functions.times import weekday
 from playmart.operators.dimensions import broadcast_if_small, join_dimensions
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import keep_greatest
+from playmart.session import in_parallel
 from playmart.sources.archive import Archive
 from playmart.warehouse.store import Folder, Warehouse
 from playmart.warehouse.tables import (
@@ -191,16 +193,24 @@ class Star(ABC):
 
         The times grow with the plays, so they come first, while the rows are still narrow.
         """
-        fact = self.songplays.drop(SONGPLAYS.key, "location", "user_agent")
         attributes = {
             USERS: ["gender", "level AS current_level"],
             SONGS: ["title", "year AS song_year", "duration"],
             ARTISTS: ["name AS artist_name", "location AS artist_location"],
         }
+
+        def measured(table: Table) -> DataFrame:
+            keyed = self[table].where(all_present(table.key))
+            return broadcast_if_small(keyed.selectExpr(table.key, *attributes[table]))
+
+        fact, *dimensions = in_parallel(
+            self.songs.sparkSession,
+            lambda: self.songplays.drop(SONGPLAYS.key, "location", "user_agent"),
+            *(partial(measured, table) for table in attributes),
+        )
         wide, columns = self._with_calendar(fact), fact.columns
-        for table, chosen in attributes.items():
-            dimension = self[table].where(all_present(table.key)).selectExpr(table.key, *chosen)
-            wide = lookup(wide, broadcast_if_small(dimension), [table.key])
+        for table, dimension in zip(attributes, dimensions):
+            wide = lookup(wide, dimension, [table.key])
             columns = [*columns, *dimension.columns[1:]]
         return wide.select(*columns, "hour", "week", "weekday")
 
