@@ -36,13 +36,20 @@ def _plain_escapes(text: Column) -> Column:
 
 
 def _without_dot_segments(path: Column) -> Column:
-    def follow(kept: Column, segment: Column) -> Column:
-        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
-        deeper = F.concat(kept, F.array(segment))
-        return F.when(segment == ".", kept).when(segment == "..", parent).otherwise(deeper)
+    """Read from the end, each ``..`` cancels the next segment that is still standing."""
 
-    segments = F.split(F.regexp_replace(path, r"/\.\.?\z", "$0/"), "/")
-    resolved = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/")
+    def step_back(seen: Column, segment: Column) -> Column:
+        longer = seen.withField("tail", F.concat(F.lit("/"), segment, seen.tail))
+        return (
+            F.when(segment == "..", seen.withField("owed", seen.owed + 1))
+            .when(seen.owed > 0, seen.withField("owed", seen.owed - 1))
+            .otherwise(longer)
+        )
+
+    closed = F.regexp_replace(path, r"/\.\.?\z", "$0/")
+    undotted = F.regexp_replace(closed, r"/\.(?=/)", "")
+    segments = F.reverse(F.split(F.substr(undotted, F.lit(2)), "/"))
+    resolved = F.aggregate(segments, record(tail=F.lit(""), owed=F.lit(0)), step_back).tail
     return F.when(path == "", "/").when(path.contains("/."), resolved).otherwise(path)
 
 

@@ -28,6 +28,7 @@ CANONICAL = {
         "https://example.com/a/C%2Fd~?a=A&z=1"
     ),
     "https://example.com:80/../a/..": "https://example.com:80/",
+    "example.com" + "/a/./b/.." * 30_000: "http://example.com" + "/a" * 30_000 + "/",
     "example.com:8080/100%?": "http://example.com:8080/100%",
     "//example.com/a//b/": "http://example.com/a//b/",
     "http://[2001:DB8::1]/x@y": "http://[2001:db8::1]/x@y",
