@@ -83,8 +83,8 @@ def close_links(
     Only lists of up to ``max_list`` fingerprints are paired. Longer ones arise in large groups of
     near copies, and their members are connected in another way, which is just as exact.
     """
-    if not 0 <= max_distance < _BYTES or key_bytes < 1:
-        raise ValueError("a close pair must share a byte, and a list must stand for one")
+    if not 0 <= max_distance <= _BYTES - 2 or key_bytes < 1:
+        raise ValueError("a close pair must share two bytes, and a list stand for at least one")
     guaranteed = _BYTES - max_distance
     key_bytes = min(key_bytes, guaranteed)
     bytes_at = [0xFF << 8 * position for position in range(key_bytes + max_distance)]
