@@ -1,6 +1,7 @@
 """Make the declared keys of the dimensions true, so that joins no longer multiply plays.
 
 The star's own rules keep tied and conflicting rows. This is the remedy after a failed audit.
+A later merge follows those rules again, so repeat the repair after it.
 """
 
 from functools import partial
