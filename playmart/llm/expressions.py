@@ -31,6 +31,24 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.expr("0L"), lambda so_far, number: so_far + number)
 
 
+def running_totals(numbers: Column) -> Column:
+    """For each element of an array of whole numbers, its sum with all before it.
+
+    Appending to an array copies it, so one pass would be quadratic. Instead, each of a logarithmic
+    number of passes doubles the stretch that every sum covers (Hillis and Steele, 1986).
+    """
+
+    def doubled(sums: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(sums, lambda own, place: own + F.zeroifnull(F.get(sums, place - reach)))
+
+    def summed(values: Column) -> Column:
+        last_step = F.log2(F.greatest(F.size(values) - 1, F.lit(1)) + 0.5).cast("int")
+        return F.aggregate(F.sequence(F.lit(0), last_step), values, doubled)
+
+    return let(numbers.cast("array<bigint>"), summed)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once per row.
 

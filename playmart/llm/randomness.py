@@ -4,6 +4,7 @@ Each test gives the chance that a random string looks at least as structured as
 """
 
 import math
+from collections.abc import Mapping
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -33,6 +34,9 @@ _CHARACTER_CLASSES = ("[a-z]", "[A-Z]", "[^A-Za-z]")
 _GRADES_PER_DECADE = 20
 _LEAST_P = 1e-20
 
+# The least significant grade of each family of tests that has one.
+Thresholds = Mapping[str, int]
+
 # The coefficients of formula 26.2.17 in Abramowitz and Stegun, highest power first.
 _TAIL_SCALE = 0.2316419
 _TAIL_POLYNOMIAL = (1.330274429, -1.821255978, 1.781477937, -0.356563782, 0.319381530)
@@ -138,24 +142,33 @@ def combined(tests: Column) -> Column:
     return let(tests, simes)
 
 
-def without_discoveries(tested: DataFrame, family: list[str], rate: Column) -> DataFrame:
-    """Drop the rows whose ``p_value`` is significant at the false-discovery ``rate`` of its family.
+def _grade(p_value: Column) -> Column:
+    return F.floor(-F.log10(F.greatest(p_value, F.lit(_LEAST_P))) * _GRADES_PER_DECADE)
+
+
+def discovery_thresholds(tested: DataFrame) -> Thresholds:
+    """Where each ``family`` begins to take a ``p_value`` as significant, at its ``rate``.
 
-    This is the procedure of Benjamini and Hochberg (1995). It runs on counts per grade of p-value,
-    so a family of any size is never sorted. Rounding up to a grade keeps the guarantee. The
-    families must be few, as one threshold for each is broadcast.
+    This is the false-discovery procedure of Benjamini and Hochberg (1995). It runs on counts per
+    grade of p-value, so a family of any size is never sorted. Rounding up to a grade keeps the
+    guarantee. The families must be few, as one number for each is collected.
     """
-    grade = F.floor(-F.log10(F.greatest("p_value", F.lit(_LEAST_P))) * _GRADES_PER_DECADE)
-    whole_family = Window.partitionBy(family)
+    whole_family = Window.partitionBy("family")
     rank = F.sum("count").over(whole_family.orderBy(F.desc("grade")))
     thresholds = (
-        tested.groupBy(*family, grade.alias("grade"))
+        tested.groupBy("family", "rate", _grade(F.col("p_value")).alias("grade"))
         .count()
-        .withColumn("allowed", rate * rank / F.sum("count").over(whole_family))
+        .withColumn("allowed", F.col("rate") * rank / F.sum("count").over(whole_family))
         .where(F.pow(10, -F.col("grade") / _GRADES_PER_DECADE) <= F.col("allowed"))
-        .groupBy(family)
-        .agg(F.min("grade").alias("significant_grade"))
+        .groupBy("family")
+        .agg(F.min("grade"))
     )
-    is_discovery = (grade >= F.col("significant_grade")).eqNullSafe(True)
-    judged = tested.join(F.broadcast(thresholds), family, "left")
-    return judged.where(~is_discovery).select(tested.columns)
+    return dict(thresholds.collect())
+
+
+def is_discovery(p_value: Column, family: Column, thresholds: Thresholds) -> Column:
+    """Whether ``p_value`` is significant. In a family without a threshold, none is."""
+    if not thresholds:
+        return F.lit(False)
+    least_grade = F.map_from_arrays(F.lit([*thresholds]), F.lit([*thresholds.values()]))[family]
+    return (_grade(p_value) >= least_grade).eqNullSafe(True)

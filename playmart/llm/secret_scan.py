@@ -9,18 +9,29 @@ controlled over the whole corpus: of the strings dismissed, only a set share may
 Each encoding and each doubling of length is a family of its own, so that masses of short
 identifiers do not set the bar for long keys. The tests gain power with length, and the share is
 halved with each doubling.
+
+One pass over the corpus sets a threshold for each family. With those, a text's secrets follow from
+the text alone, so finding and masking them needs no join and no shuffle, at any size.
 """
 
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm import randomness
-from playmart.llm.documents import DOCUMENT, keyed_texts, revised
-from playmart.llm.expressions import excerpts, let, matches, record, whole_text
-from playmart.session import scratch_table
+from playmart.llm.documents import DOCUMENT, keyed_texts, unused_name
+from playmart.llm.expressions import (
+    computed_once,
+    excerpts,
+    let,
+    matches,
+    record,
+    running_totals,
+    whole_text,
+)
+from playmart.llm.randomness import Thresholds
 
 
 class Shape(NamedTuple):
@@ -52,83 +63,114 @@ SHAPES = {
 }
 PATTERN_KINDS = tuple(kind for kind in SHAPES if kind != RANDOM)
 
-SPANS = "array<struct<kind:string,start:bigint,end:bigint,encoding:string,p_value:double>>"
+
+def _matches(text: Column, shape: Shape) -> Column:
+    """The ``start``, the ``end`` and the ``secret`` of each match that is long enough."""
+
+    def placed(match: Column, end: Column) -> Column:
+        secret = F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match
+        return let(secret, lambda value: record(start=end - F.length(value), end=end, secret=value))
+
+    def place_all(found: Column) -> Column:
+        gaps = F.slice(F.split(text, shape.pattern), 1, F.size(found))
+        advances = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
+        spans = F.zip_with(found, running_totals(advances), placed)
+        long_enough = F.filter(spans, lambda span: span.end - span.start >= shape.min_length)
+        return F.when(F.size(found) > 0, long_enough).otherwise(F.array())
+
+    return let(matches(text, shape.pattern), place_all)
 
 
-def _matches(text: Column, kind: str) -> Column:
-    """Each match's ``number``, its ``secret``, and the ``advance`` from the last match's end."""
-    shape = SHAPES[kind]
+def _examined(run: Column) -> Column:
+    """The battery's ``p_value`` for a run of key characters; null if it is in no ``encoding``."""
+    doublings = F.floor(F.log2(F.length(run))) - int(math.log2(MIN_RANDOM_LENGTH))
 
-    def describe(gaps: Column, match: Column, number: Column) -> Column:
+    def tested(token: Column, encoding: Column) -> Column:
+        p_value = randomness.combined(randomness.battery(token, encoding))
         return record(
-            kind=F.lit(kind),
-            number=number,
-            advance=F.length(gaps[number]) + F.length(match),
-            secret=F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match,
-            min_length=F.lit(shape.min_length),
+            encoding=encoding,
+            doublings=doublings,
+            family=F.concat_ws(":", encoding, doublings),
+            p_value=F.when(encoding.isNotNull(), p_value),
         )
 
-    def describe_all(found: Column) -> Column:
-        return let(
-            F.when(F.size(found) > 0, F.split(text, shape.pattern)),
-            lambda gaps: F.transform(found, lambda match, number: describe(gaps, match, number)),
-        )
+    def in_its_encoding(token: Column) -> Column:
+        return let(randomness.inferred_encoding(token), lambda encoding: tested(token, encoding))
+
+    return let(F.rtrim(run, F.lit("=")), in_its_encoding)
 
-    return let(matches(text, shape.pattern), describe_all)
 
+def calibrate(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> Thresholds:
+    """The thresholds beyond which a run counts as structured, from all runs in all of ``docs``.
 
-def _candidates(docs: DataFrame) -> DataFrame:
-    """The place of every match, with the battery's result. The secrets themselves stay behind."""
-    found = F.concat(*(_matches(F.col("text"), kind) for kind in SHAPES))
-    token = F.when(F.col("kind") == RANDOM, F.rtrim("secret", F.lit("=")))
-    p_value = randomness.combined(randomness.battery(F.col("token"), F.col("encoding")))
-    end = F.sum("advance").over(Window.partitionBy(*DOCUMENT, "kind").orderBy("number"))
-    return (
+    Eight encodings and texts of under 2 GiB make at most 216 families. Rows with the same id and
+    text count once. Without any runs there are no thresholds, and then nothing is dismissed.
+    """
+    runs = F.posexplode(matches(F.col("text"), SHAPES[RANDOM].pattern)).alias("number", "run")
+    tested = (
         keyed_texts(docs)
-        .select(*DOCUMENT, F.inline(found))
-        .withColumn("token", token)
-        .withColumn("encoding", randomness.inferred_encoding(F.col("token")))
-        .withColumns({"p_value": p_value, "length": F.length("secret")})
-        .drop("secret", "token")
+        .select(*DOCUMENT, runs)
+        .select(*DOCUMENT, "number", computed_once(_examined(F.col("run"))))
+        .dropna(subset="encoding")
         .distinct()
-        .withColumns({"start": end - F.col("length"), "end": end})
-        .where("length >= min_length")
-        .select(*DOCUMENT, "kind", "start", "end", "encoding", "p_value")
+        .withColumn("rate", false_discovery_rate / F.pow(2, "doublings"))
     )
+    return randomness.discovery_thresholds(tested)
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
-    """One row per secret: the ``DOCUMENT`` key, its ``kind``, and its ``start`` and ``end``.
+def secrets_in(text: Column, thresholds: Thresholds) -> Column:
+    """The ``kind``, ``start`` and ``end`` of each secret in ``text``, by start and then by kind.
 
     Offsets count code points from 0, and the end is exclusive. Of an assignment, the span is the
     value. Spans of different kinds may overlap. Those of the kind ``random`` also have their
-    ``encoding`` and the battery's ``p_value``.
+    ``encoding`` and the battery's ``p_value``. A null text has no secrets.
     """
-    candidates = scratch_table(_candidates(docs))
-    doublings = F.floor(F.log2(F.col("end") - F.col("start"))) - int(math.log2(MIN_RANDOM_LENGTH))
-    tested = candidates.where(F.col("encoding").isNotNull()).withColumn("doublings", doublings)
-    rate = false_discovery_rate / F.pow(2, "doublings")
-    random = randomness.without_discoveries(tested, ["encoding", "doublings"], rate)
-    return candidates.where(F.col("kind") != RANDOM).unionByName(random.drop("doublings"))
+    untested = F.lit(None).cast("struct<encoding:string,p_value:double>")
+
+    def entry(kind: str, match: Column, test: Column) -> Column:
+        place = {"kind": F.lit(kind), "start": match.start, "end": match.end}
+        span = record(**place, encoding=test.encoding, p_value=test.p_value)
+        return record(start=match.start, kind_no=F.lit([*SHAPES].index(kind)), span=span)
+
+    def if_random(match: Column, test: Column) -> Column:
+        is_structured = randomness.is_discovery(test.p_value, test.family, thresholds)
+        return F.when(test.encoding.isNotNull() & ~is_structured, entry(RANDOM, match, test))
+
+    def judged(kind: str, match: Column) -> Column:
+        if kind != RANDOM:
+            return entry(kind, match, untested)
+        return let(_examined(match.secret), lambda test: if_random(match, test))
+
+    def of_kind(whole: Column, kind: str) -> Column:
+        return F.transform(_matches(whole, SHAPES[kind]), lambda match: judged(kind, match))
+
+    def in_order(whole: Column) -> Column:
+        entries = F.concat(*(of_kind(whole, kind) for kind in SHAPES))
+        return F.sort_array(F.filter(entries, lambda each: each.isNotNull())).span
+
+    return let(whole_text(text), in_order)
+
+
+def _secrets(docs: DataFrame, thresholds: Thresholds | None) -> Column:
+    return secrets_in(F.col("text"), calibrate(docs) if thresholds is None else thresholds)
+
 
+def find_secrets(docs: DataFrame, thresholds: Thresholds | None = None) -> DataFrame:
+    """One row for each span that ``with_secrets`` finds, with its ``doc_id`` but not the secret."""
+    return docs.select("doc_id", F.inline(_secrets(docs, thresholds)))
 
-def _spans_by_document(docs: DataFrame, false_discovery_rate: float) -> DataFrame:
-    span = F.struct("kind", "start", "end", "encoding", "p_value")
-    kind_no = F.array_position(F.lit(list(SHAPES)), F.col("kind"))
-    ordered = F.sort_array(F.collect_list(record(start=F.col("start"), kind=kind_no, span=span)))
-    found = find_secrets(docs, false_discovery_rate)
-    return found.groupBy(DOCUMENT).agg(ordered.span.alias("spans"))
 
+def with_secrets(docs: DataFrame, thresholds: Thresholds | None = None) -> DataFrame:
+    """Add each document's ``secrets``, which are the spans of ``secrets_in``.
 
-def with_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
-    """Add each document's ``secrets``: the spans of ``find_secrets``, by start and then by kind.
+    By default the ``thresholds`` are those that ``calibrate`` sets for ``docs``. With those of an
+    earlier corpus, ``docs`` are read only once, and may be a stream.
 
     All rows and columns of ``docs`` stay, except for a column of that name. Null and empty texts
     have no spans, and texts are read whole. Repeated rows get the same spans and count once in
     the false-discovery control. The ``doc_id`` may be null, and no rows give no rows.
     """
-    spans = _spans_by_document(docs, false_discovery_rate)
-    return revised(docs, spans, lambda found: {"secrets": F.coalesce(found, F.array().cast(SPANS))})
+    return docs.withColumn("secrets", _secrets(docs, thresholds))
 
 
 def masked(text: Column, spans: Column, mask: str = MASK) -> Column:
@@ -152,7 +194,7 @@ def masked(text: Column, spans: Column, mask: str = MASK) -> Column:
 def redact_secrets(
     docs: DataFrame,
     mask: str = MASK,
-    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    thresholds: Thresholds | None = None,
     length_column: str | None = None,
 ) -> DataFrame:
     """Mask what ``with_secrets`` finds in each ``text``, and correct its ``length_column``, if any.
@@ -160,11 +202,12 @@ def redact_secrets(
     Rows without a secret stay exactly as they are, null texts included.
     """
 
-    def redacted(spans: Column) -> dict[str, Column]:
-        changed = {"text": masked(whole_text(), spans, mask)}
-        if length_column in docs.columns:
-            changed[length_column] = F.length(changed["text"])
-        is_clean = spans.isNull()
-        return {name: F.when(is_clean, F.col(name)).otherwise(new) for name, new in changed.items()}
+    def if_any(spans: Column) -> Column:
+        return F.when(F.size(spans) > 0, masked(whole_text(), spans, mask))
 
-    return revised(docs, _spans_by_document(docs, false_discovery_rate), redacted)
+    redacted = unused_name(docs, "redacted")
+    changes = {"text": F.coalesce(redacted, "text")}
+    if length_column in docs.columns:
+        changes[length_column] = F.coalesce(F.length(redacted), length_column)
+    new_text = computed_once(record(**{redacted: let(_secrets(docs, thresholds), if_any)}))
+    return docs.select("*", new_text).withColumns(changes).drop(redacted)

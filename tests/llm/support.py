@@ -24,7 +24,7 @@ ODD_TEXTS = [
 CLASHING_NAMES = (
     "text_hash found found_doc_id found_text_hash count kind start end rule kept original n_words "
     "fingerprint root seed seeds tokens digest first length content segment version time "
-    "listed_url is_full response_hash a.b"
+    "listed_url is_full response_hash redacted a.b"
 ).split() + ["two words"]
 
 
@@ -62,9 +62,16 @@ def table(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def _plan(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def runs_python(rows) -> bool:
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return bool(re.search("Python|Pandas|InArrow", plan))
+    return bool(re.search("Python|Pandas|InArrow", _plan(rows)))
+
+
+def shuffles(rows) -> bool:
+    return bool(re.search(r"\bExchange", _plan(rows)))
 
 
 def nothing_broadcast(spark):

@@ -3,13 +3,14 @@
 import math
 import re
 import uuid
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from statistics import NormalDist
 
 import pytest
 from pyspark.sql import functions as F
 
 from playmart.llm import queries, randomness, secret_scan
+from playmart.llm.expressions import running_totals
 from playmart.llm.randomness import ALPHABETS
 from tests.llm.support import (
     ODD_TEXTS,
@@ -18,6 +19,7 @@ from tests.llm.support import (
     keeps_clashes,
     nothing_broadcast,
     runs_python,
+    shuffles,
     table,
     with_clashes,
 )
@@ -54,6 +56,33 @@ def test_pattern_spans_are_exact_in_code_points(spark, tricky_texts):
     assert {kind for each in spans for kind, *_ in each} == {"assign", "access", "hex"}
 
 
+def test_running_totals_of_every_short_length(spark, pick):
+    arrays = [[pick.randrange(2**31) for _ in range(size)] for size in [*range(70), 1024, 1025]]
+    rows = frame(spark, "numbers array<int>", [(each,) for each in arrays])
+    for numbers, sums in rows.select("numbers", running_totals(rows.numbers)).collect():
+        assert sums == list(accumulate(numbers))
+
+
+def test_texts_are_not_shuffled_even_if_nothing_may_be_broadcast(spark, tricky_texts):
+    docs = documents(spark, tricky_texts)
+    with nothing_broadcast(spark):
+        assert not shuffles(secret_scan.with_secrets(docs))
+        assert not shuffles(secret_scan.redact_secrets(docs))
+
+
+def test_a_stream_is_masked_by_the_thresholds_of_an_earlier_corpus(spark, pick, tmp_path):
+    key, pattern = "".join(pick.choices(ALPHABETS["base62"], k=40)), "aB3x" * 10
+    thresholds = secret_scan.calibrate(documents(spark, ["Zq7" * 14]))
+    docs, inbox, output = documents(spark, [key, pattern, None]), tmp_path / "in", tmp_path / "out"
+    docs.write.parquet(str(inbox))
+    arriving = spark.readStream.schema(docs.schema).parquet(str(inbox))
+    writer = secret_scan.redact_secrets(arriving, thresholds=thresholds).writeStream
+    progress = str(tmp_path / "progress")
+    stream = writer.trigger(availableNow=True).start(str(output), checkpointLocation=progress)
+    stream.awaitTermination()
+    assert holds(spark.read.parquet(str(output)), (0, "[SECRET]"), (1, pattern), (2, None))
+
+
 def test_masking_covers_the_spans_and_nothing_else(spark, tricky_texts):
     def plain_masking(row):
         hidden = {place for span in row.secrets for place in range(span.start, span.end)}
@@ -102,7 +131,9 @@ def test_the_discoveries_are_those_of_a_sorted_family(spark, pick):
         passing = [p for rank, p in enumerate(rising, 1) if p <= 0.07 * rank / len(rising)]
         wanted += [(family, p) for p in rising if p > max(passing, default=0)]
     tested = frame(spark, "family int, p_value double", rows)
-    assert holds(randomness.without_discoveries(tested, ["family"], F.lit(0.07)), *wanted)
+    thresholds = randomness.discovery_thresholds(tested.withColumn("rate", F.lit(0.07)))
+    is_discovery = randomness.is_discovery(tested.p_value, tested.family, thresholds)
+    assert holds(tested.where(~is_discovery), *wanted)
     assert 200 < len(wanted) < 350
 
 
