@@ -41,6 +41,11 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return _join(docs, unwanted.select(DOCUMENT), "left_anti")[0]
 
 
+def only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose ``DOCUMENT`` key is in ``wanted``."""
+    return _join(docs, wanted.select(DOCUMENT), "left_semi")[0]
+
+
 def revised(
     docs: DataFrame, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.batches import map_texts
-from playmart.llm.documents import DOCUMENT, keyed_texts, without
+from playmart.llm.documents import DOCUMENT, keyed_texts, only, without
 from playmart.operators.dimensions import broadcast_if_small
 from playmart.operators.graphs import component_roots
 from playmart.operators.joins import lookup, with_group_totals
@@ -166,5 +166,8 @@ def drop_near_duplicates(
     surplus = scratch_table(
         groups.groupBy(*DOCUMENT, is_first).count().where("count > 1 OR NOT is_first")
     )
-    kept = without(docs, surplus.where("NOT is_first"))
-    return kept if surplus.where("is_first").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    single, repeated = without(docs, surplus), surplus.where("is_first")
+    if repeated.isEmpty():
+        return single
+    # Only the repeated rows are shuffled to pick one of each, so a few do not move the corpus.
+    return single.union(only(docs, repeated).dropDuplicates(["doc_id", "text"]))

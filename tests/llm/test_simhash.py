@@ -87,6 +87,12 @@ def test_one_document_of_each_group_stays(spark, pick):
     assert simhash.drop_near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_a_repeated_row_stays_once_and_takes_no_other_with_it(spark, pick):
+    rows = list(enumerate(prose(pick, 60) for _ in range(20)))
+    docs = frame(spark, "doc_id long, text string", [*rows, *[rows[3]] * 10, (30, rows[3][1])])
+    assert holds(simhash.drop_near_duplicates(docs), *rows)
+
+
 def test_the_groups_of_a_corpus_are_those_of_all_pairs(spark, medium_archive):
     docs = table(medium_archive, "documents")
     prints = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in docs}
