@@ -2,17 +2,23 @@
 
 ``CORPUS`` is a folder with the tables ``documents``, ``labels`` and ``benchmark``. Each stage
 takes the session, the documents that the stage before it kept, and that folder. Its result is
-written as Parquet, so a lost executor never costs more than a part of one stage.
+written as Parquet, so a lost executor never costs more than a part of one stage. With
+``--work FOLDER``, a run that was stopped goes on after its last finished stage.
 """
 
 import argparse
+import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.llm import byte_bpe, decontamination, quality, secret_scan, simhash
 from playmart.llm.corpus import Corpus, spread
 from playmart.llm.queries import standard_model, token_digests
-from playmart.session import build_session, scratch_table
+from playmart.session import build_session, scratch_folder
+from playmart.warehouse.notes import Journal
+
+log = logging.getLogger("playmart.corpus_pipeline")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,15 +57,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply all stages to the documents of the corpus, and return the result of the last.
 
     Null, empty and short texts go in the first stage, and repeated rows in the second. Texts are
     never cut, other columns pass through up to the last stage, and no documents give no rows.
+
+    Stages are written below ``work_dir``, by default a new folder in the shared one. Those that
+    are finished there are not run again, so name a new folder whenever the corpus has changed.
+
+    Raises:
+        ValueError: ``work_dir`` holds the stages of another corpus.
     """
+    work_dir = work_dir or scratch_folder(spark, "pipeline")
+    finished = Journal(spark, f"{work_dir}/_stages")
+    if (other := finished.latest("corpus", sf_dir)) != sf_dir:
+        raise ValueError(f"{work_dir} holds the stages of {other}")
+
     docs = Corpus(spark, sf_dir).documents
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if name not in finished:
+            # Each attempt has a folder of its own, so what a stopped one left is never read.
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{work_dir}/{attempt}")
+            finished.add(name, corpus=sf_dir, folder=attempt)
+        docs = spark.read.parquet(f"{work_dir}/{finished.note(name)['folder']}")
+        log.info("%s kept %d documents", name, docs.count())
     return docs
 
 
@@ -67,8 +90,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Clean a corpus and encode it as token ids.")
     parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
     parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    parser.add_argument("--work", help="shared folder for the stages; name it again to resume")
     args = parser.parse_args()
-    run(build_session(), args.corpus).write.parquet(args.output)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    run(build_session(), args.corpus, args.work).write.parquet(args.output)
 
 
 if __name__ == "__main__":
