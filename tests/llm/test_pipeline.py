@@ -55,3 +55,26 @@ def test_each_stage_removes_or_changes_just_what_it_is_for(spark, tmp_path, text
 def test_no_documents_give_no_tokens(spark, tmp_path, texts):
     folder = write_corpus(spark, tmp_path, documents(spark, []), texts)
     assert corpus_pipeline.run(spark, folder).isEmpty()
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    corpus, work, started = str(tmp_path / "corpus"), str(tmp_path / "work"), []
+    documents(spark, ["a", "b", "c"]).write.parquet(f"{corpus}/documents.parquet")
+
+    def keeping(name, condition):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    first, failing = keeping("first", "doc_id > 0"), keeping("second", "1 / (doc_id - 2) < 0")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, failing])
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        corpus_pipeline.run(spark, corpus, work)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, keeping("second", "doc_id < 2")])
+    assert holds(corpus_pipeline.run(spark, corpus, work), (1, "b"))
+    assert started == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.run(spark, str(tmp_path / "other"), work)
