@@ -133,6 +133,16 @@ def _links_halfway(prints: DataFrame, max_distance: int) -> DataFrame:
     return reached.join(hubs, "point").select("fingerprint", "other")
 
 
+def _rooted(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """The ``fingerprints``, each with the one that stands for its group as its ``root``."""
+    prints = scratch_table(fingerprints(docs, shingle_words))
+    distinct = scratch_table(prints.select("fingerprint").distinct())
+    roots = component_roots(close_links(distinct, max_distance)).toDF("fingerprint", "root")
+    return lookup(prints, roots, ["fingerprint"], "left").withColumn(
+        "root", F.coalesce("root", "fingerprint")
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
@@ -145,12 +155,7 @@ def near_duplicate_groups(
     Repeated rows repeat. A null ``doc_id`` names a component only if it has no other. Other
     columns are ignored, and no rows give no rows.
     """
-    prints = scratch_table(fingerprints(docs, shingle_words))
-    distinct = scratch_table(prints.select("fingerprint").distinct())
-    roots = component_roots(close_links(distinct, max_distance)).toDF("fingerprint", "root")
-    rooted = lookup(prints, roots, ["fingerprint"], "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
+    rooted = _rooted(docs, shingle_words, max_distance)
     return with_group_totals(rooted, ["root"], component_id=F.min("doc_id")).drop("root")
 
 
@@ -159,10 +164,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the least ``doc_id`` of each group, with all its columns.
 
-    Of rows with the same id and text, one stays. Different texts that share the least id all stay.
+    Exactly one row of each group of ``near_duplicate_groups`` stays. A null id comes last, of
+    different texts under one id the one with the least hash stays, and of repeated rows any one.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    is_first = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("is_first")
+    rank = F.struct(F.isnull("doc_id").alias("is_nameless"), *DOCUMENT)
+    rooted = _rooted(docs, shingle_words, max_distance)
+    groups = with_group_totals(rooted, ["root"], least=F.min(rank))
+    is_first = (rank == F.col("least")).alias("is_first")
     surplus = scratch_table(
         groups.groupBy(*DOCUMENT, is_first).count().where("count > 1 OR NOT is_first")
     )

@@ -87,6 +87,13 @@ def test_one_document_of_each_group_stays(spark, pick):
     assert simhash.drop_near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_near_copies_under_one_id_or_none_leave_one_row(spark, pick):
+    named, nameless = prose(pick, 100), prose(pick, 100)
+    texts = [named, named.upper(), f" {named}", nameless, nameless.upper(), nameless.upper()]
+    docs = documents(spark, texts, [1, 1, 1, None, None, None])
+    assert holds(simhash.drop_near_duplicates(docs).select("doc_id"), (1,), (None,))
+
+
 def test_a_repeated_row_stays_once_and_takes_no_other_with_it(spark, pick):
     rows = list(enumerate(prose(pick, 60) for _ in range(20)))
     docs = frame(spark, "doc_id long, text string", [*rows, *[rows[3]] * 10, (30, rows[3][1])])
