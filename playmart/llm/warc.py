@@ -208,8 +208,9 @@ def _payloads(records: DataFrame, responses: DataFrame, usable: DataFrame) -> Da
 
 
 def _end_to_end(headers: Column) -> Column:
-    """``headers`` without those of the connection, including any that ``Connection`` names."""
-    listed = F.split(F.lower(whole_text(header(headers, "Connection"))), r"\s*,\s*")
+    """``headers`` without those of the connection, including any that a ``Connection`` names."""
+    options = F.filter(headers, lambda each: _lower_name(each) == "connection").value
+    listed = F.split(F.lower(F.array_join(options, ",")), r"\s*,\s*")
     return _except(headers, F.concat(F.lit(list(CONNECTION_HEADERS)), listed))
 
 

@@ -111,6 +111,12 @@ def test_only_permitted_headers_are_merged(spark):
     ]
 
 
+def test_every_connection_header_names_headers_that_are_not_merged(spark):
+    fresh = "Connection: close", "connection: X-Hop , X-Other", "X-Hop: 1", "x-other: 2", "Age: 9"
+    (row,) = resolved(spark, response("page", 1), revisit("again", 2, *fresh)).collect()
+    assert row.headers == [("Age", "9")]
+
+
 def test_a_url_with_most_of_the_records_is_resolved_like_any_other(spark, pick):
     def visits(count):
         return [(f"{URL}{pick.choice('aaaabcd')}", pick.randrange(1, 29)) for _ in range(count)]
