@@ -25,10 +25,15 @@ _RULE = ["list_name", "pattern"]
 _DETAILS = [*_RULE, "valid_from", "valid_to"]
 
 
-def _labels_and_segments(url: Column) -> Column:
+def _place(url: Column) -> Column:
+    """The host's ``labels``, the path's ``segments``, and the ``query`` with its question mark."""
+
     def split(parts: Column) -> Column:
-        segments = F.array_remove(F.split(parts.path, "/"), "")
-        return record(labels=F.split(parts.host, r"\."), segments=segments)
+        return record(
+            labels=F.split(parts.host, r"\."),
+            segments=F.array_remove(F.split(parts.path, "/"), ""),
+            query=F.when(parts.query != "", F.concat(F.lit("?"), parts.query)).otherwise(""),
+        )
 
     return let(url_parts(url), lambda parts: F.when(parts.isNotNull(), split(parts)))
 
@@ -38,8 +43,12 @@ def _pattern(labels: Column, segments: Column) -> Column:
 
 
 def _specificity(pattern: Column) -> list[Column]:
-    host = F.substring_index(pattern, "/", 1)
-    return named(labels=F.size(F.split(host, r"\.")), segments=F.size(F.split(pattern, "/")) - 1)
+    address = F.substring_index(pattern, "?", 1)
+    return named(
+        labels=F.size(F.split(F.substring_index(address, "/", 1), r"\.")),
+        segments=F.size(F.split(address, "/")) - 1,
+        has_query=pattern.contains("?"),
+    )
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -50,10 +59,10 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     next entry for the pattern, or null if there is neither. Entries without a date, a known
     action or a host in their pattern are ignored. A null list is the list with the empty name.
     """
-    place = _labels_and_segments(F.regexp_replace("pattern", r"\A\s*\*?\.", ""))
+    place = _place(F.regexp_replace("pattern", r"\A\s*\*?\.", ""))
     cleaned = record(
         list_name=whole_text("list_name"),
-        pattern=let(place, lambda found: _pattern(found.labels, found.segments)),
+        pattern=let(place, lambda at: F.concat(_pattern(at.labels, at.segments), at.query)),
         dated=F.col("dated").cast("timestamp_ntz"),
         rank=F.nullifzero(F.array_position(F.lit(list(ACTIONS)), F.lower("action"))),
         expires=F.col("expires").cast("timestamp_ntz"),
@@ -77,8 +86,11 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return intervals.where(f"action != '{REMOVE}' AND (valid_to IS NULL OR valid_from < valid_to)")
 
 
-def _covering_patterns(url: Column, max_labels: int, max_segments: int) -> Column:
-    """Every parent domain with every leading part of the path, as far as any list goes."""
+def _covering_patterns(url: Column, max_labels: int, max_segments: int, queries: bool) -> Column:
+    """Every parent domain with every leading part of the path, as far as any list goes.
+
+    If the lists name ``queries``, each domain also comes with the whole path and its query.
+    """
 
     def patterns(place: Column) -> Column:
         widths = F.sequence(F.lit(1), F.least(F.size(place.labels), F.lit(max_labels)))
@@ -86,11 +98,13 @@ def _covering_patterns(url: Column, max_labels: int, max_segments: int) -> Colum
 
         def of_domain(width: Column) -> Column:
             labels = F.slice(place.labels, -width, width)
-            return F.transform(depths, lambda n: _pattern(labels, F.slice(place.segments, 1, n)))
+            leading = F.transform(depths, lambda n: _pattern(labels, F.slice(place.segments, 1, n)))
+            whole = F.concat(_pattern(labels, place.segments), place.query)
+            return F.array_union(leading, F.array(whole)) if queries else leading
 
         return F.when(place.isNotNull(), F.flatten(F.transform(widths, of_domain)))
 
-    return let(_labels_and_segments(url), patterns)
+    return let(_place(url), patterns)
 
 
 def _fetch_time() -> Column:
@@ -101,8 +115,8 @@ def _deciding_entries(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """The ``entry`` that decides each ``url`` and fetch ``time`` for which any is in force."""
     intervals = scratch_table(validity_intervals(entries))
     specificity = _specificity(F.col("pattern"))
-    max_labels, max_segments = intervals.agg(*map(F.max, specificity)).first()
-    covering = F.explode(_covering_patterns(F.col("url"), max_labels or 1, max_segments or 0))
+    labels, segments, queries = intervals.agg(*map(F.max, specificity)).first()
+    covering = F.explode(_covering_patterns(F.col("url"), labels or 1, segments or 0, queries))
     asked = captures.select("url", _fetch_time().alias("time"), covering.alias("pattern"))
     rules = broadcast_if_small(intervals.select(_RULE).distinct())
     listed = scratch_table(asked.join(rules, "pattern"))
@@ -134,8 +148,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Judge each capture's ``url`` by the list entries in force at its time ``fetched_at``.
 
     A pattern is a domain, which covers its subdomains, and may go on with whole segments of a
-    path: ``example.com/forum``. See ``validity_intervals`` for the entries. Of several in force,
-    the longest domain decides, then the longest path, then a block, then the last list by name.
+    path: ``example.com/forum``. With a query, as in ``example.com/watch?v=7``, it covers just that
+    path with just those parameters. See ``validity_intervals`` for the entries. Of several in
+    force, the longest domain decides, then the longest path, then one with a query, then a block,
+    then the last list by name.
 
     Returns all rows and columns of ``captures``, and in place of any columns of those names the
     ``verdict``, with the ``list_name``, ``pattern``, ``valid_from`` and ``valid_to`` of the

@@ -32,7 +32,11 @@ def _plain_escapes(text: Column) -> Column:
             .otherwise(F.concat(F.lit("%"), piece))
         )
 
-    return F.array_join(F.transform(F.split(text, "%"), after_percent), "")
+    def rewritten(whole: Column) -> Column:
+        pieces = F.transform(F.split(whole, "%"), after_percent)
+        return F.when(whole.contains("%"), F.array_join(pieces, "")).otherwise(whole)
+
+    return let(text, rewritten)
 
 
 def _without_dot_segments(path: Column) -> Column:
@@ -68,7 +72,7 @@ def url_parts(url: Column) -> Column:
         )
         return record(
             scheme=F.regexp_replace(F.lower(scheme), r"\A\z", "http"),
-            host=F.rtrim(F.lower(host), F.lit(".")),
+            host=F.rtrim(F.lower(_plain_escapes(host)), F.lit(".")),
             port=port,
             path=let(_plain_escapes(path), _without_dot_segments),
             query=F.array_join(F.sort_array(parameters), "&"),

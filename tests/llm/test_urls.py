@@ -49,6 +49,11 @@ def test_spellings_of_a_url_have_one_form(spark):
     assert dict(urls.select("url", canonical_url(F.col("url"))).collect()) == CANONICAL
 
 
+def test_percent_escapes_do_not_disguise_a_host(spark):
+    urls = frame(spark, "url string", [("http://%41%2eexample/",)])
+    assert holds(urls.select(canonical_url(F.col("url"))), ("http://a.example/",))
+
+
 @pytest.mark.parametrize("strictly_earlier", [False, True])
 def test_the_latest_version_is_carried_across_blocks_and_ties(spark, pick, strictly_earlier):
     def rows(count):
@@ -134,6 +139,26 @@ def test_verdicts_are_those_of_a_look_at_every_entry(spark, pick):
     assert {row[2] for row in wanted} == {"block", "allow", "unlisted"}
 
 
+def test_an_entry_with_a_query_covers_only_that_page(spark):
+    dated = entries(
+        spark,
+        ("spam", "a.example/watch?v=7&from=x/y/z", "block", 0, None),
+        ("spam", "b.example/watch", "block", 0, None),
+        ("spam", "b.example/watch?v=7", "allow", 0, None),
+    )
+    wanted = {
+        "http://www.a.example/watch?from=x/y/z&utm_source=mail&v=7": "block",
+        "http://a.example/watch?v=8&from=x/y/z": "unlisted",
+        "http://a.example/watch/more?v=7&from=x/y/z": "unlisted",
+        "http://a.example/watch": "unlisted",
+        "http://b.example/watch?v=7": "allow",
+        "http://b.example/watch?v=8": "block",
+        "http://b.example/watch": "block",
+    }
+    captures = frame(spark, CAPTURES, [(url, hour(1)) for url in wanted])
+    assert holds(judge_captures(captures, dated).select("url", "verdict"), *wanted.items())
+
+
 def test_odd_captures_and_empty_tables(spark):
     endless = f"http://{'x.' * 20_000}a.example{'/y' * 20_000}"
     rows = [(None, hour(1)), ("", hour(1)), ("a.example", None), *[(endless, hour(1))] * 2]
