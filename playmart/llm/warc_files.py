@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from itertools import batched
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +54,12 @@ def _file_reader(spark: SparkSession) -> SparkSession:
     reader = spark.newSession()
     changed = dict(spark.conf.getAll.items() - reader.conf.getAll.items())
     for name, value in (changed | _ONE_TASK_PER_FILE).items():
-        reader.conf.set(name, value)
+        try:
+            reader.conf.set(name, value)
+        except AnalysisException as error:
+            # A later ``getOrCreate`` leaves start-up settings in a session, which no other takes.
+            if not (error.getCondition() or "").startswith("CANNOT_MODIFY"):
+                raise
     return reader
 
 

@@ -3,6 +3,7 @@
 import gzip
 
 import pytest
+from pyspark.sql import SparkSession
 
 from playmart.llm.warc import parse_records
 from playmart.llm.warc_files import read_records
@@ -43,3 +44,9 @@ def test_a_record_with_a_wrong_length_costs_no_other(spark, tmp_path, length):
     (tmp_path / "crawl.warc").write_bytes(b"".join(records))
     found = read(spark, tmp_path).select("record_id", "truncated")
     assert holds(found, *((name, name in "be") for name in "abcde"))
+
+
+def test_a_start_up_setting_given_to_a_running_session_does_no_harm(spark, tmp_path):
+    assert SparkSession.builder.config("spark.task.maxFailures", "4").getOrCreate() is spark
+    (tmp_path / "crawl.warc").write_bytes(response("a", 1))
+    assert holds(read(spark, tmp_path).select("record_id"), ("a",))
