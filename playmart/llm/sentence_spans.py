@@ -1,8 +1,9 @@
 """Substring deduplication by sliding spans of sentences (after Raffel et al., 2020).
 
-Every run of a few consecutive sentences is hashed. The first occurrence of a run in the corpus
-stays, and the sentences under all later ones are removed. Only hashes are shuffled to find them,
-and a run that is in a third of all documents is one row after each task's own count.
+Every run of a few consecutive sentences is hashed, with more sentences where they are short. The
+first occurrence of a run in the corpus stays, and the sentences under all later ones are removed.
+Only hashes are shuffled to find them, and a run that is in a third of all documents is one row
+after each task's own count.
 """
 
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.documents import DOCUMENT, keyed_texts, revised
-from playmart.llm.expressions import WORD, let, matches, record, total, whole_text
+from playmart.llm.expressions import WORD, let, matches, record, running_totals, whole_text
 from playmart.operators.joins import lookup
 from playmart.session import scratch_table
 
@@ -34,8 +35,9 @@ class SpanRule:
     """Which runs of sentences are spans. They are compared by their words, ignoring case.
 
     Attributes:
-        sentences: The sentences in a span.
-        min_words: A run with fewer words is no span, as short phrases repeat by chance.
+        sentences: The sentences in a span, if they have enough words.
+        min_words: Short phrases repeat by chance, so a run with fewer words is extended until it
+            has this many: once forwards and once backwards, to reach both ends of a passage.
         long_words: With this many words, a run of fewer sentences is a span too. That catches
             passages that consist of only one or two long sentences.
     """
@@ -52,27 +54,51 @@ def _summary(sentence: Column) -> Column:
     )
 
 
+def _lengths(words_before: Column, first: Column, rule: SpanRule) -> Column:
+    """The lengths of the spans that begin with the sentence ``first``.
+
+    ``words_before`` counts the words before each sentence and before the end of the text. A run is
+    left out if it is long enough without its first sentence and also without its last, as those
+    two runs cover it and repeat wherever it does.
+    """
+
+    def is_long_enough(start: Column, length: Column) -> Column:
+        words = F.get(words_before, start + length) - F.get(words_before, start)
+        return words >= F.when(length < rule.sentences, rule.long_words).otherwise(rule.min_words)
+
+    def is_needed(length: Column) -> Column:
+        is_covered = is_long_enough(first, length - 1) & is_long_enough(first + 1, length - 1)
+        return (length == 1) | ~is_covered
+
+    # Only the first sentence of a text can be without words, so no run has to grow beyond this.
+    extended = max(rule.sentences, rule.min_words + 1)
+    longest = F.when(is_needed(F.lit(rule.sentences + 1)), extended).otherwise(rule.sentences)
+    lengths = F.sequence(F.lit(1), F.least(longest, F.size(words_before) - 1 - first))
+    return F.filter(lengths, lambda length: is_needed(length) & is_long_enough(first, length))
+
+
 def _spans(text: Column, rule: SpanRule) -> Column:
     """Each span's hashes, the number of its ``first`` sentence and its ``length``."""
 
-    def of_length(summaries: Column, length: int) -> Column:
-        needed = rule.min_words if length == rule.sentences else rule.long_words
+    def among(summaries: Column, words_before: Column) -> Column:
+        def span(first: Column, length: Column) -> Column:
+            def hashed(run: Column) -> Column:
+                hashes = {"long_hash": F.xxhash64(run), "short_hash": F.hash(run)}
+                return record(**hashes, first=first, length=length)
 
-        def span(first: Column, run: Column) -> Column:
-            hashes = {"long_hash": F.xxhash64(run), "short_hash": F.hash(run)}
-            is_span = (F.size(run) == length) & (total(run.words) >= needed)
-            return F.when(is_span, record(**hashes, first=first, length=F.lit(length)))
+            return let(F.slice(summaries, first + 1, length), hashed)
 
         def starting_at(_: Column, first: Column) -> Column:
-            return let(F.slice(summaries, first + 1, length), lambda run: span(first, run))
+            lengths = _lengths(words_before, first, rule)
+            return F.transform(lengths, lambda length: span(first, length))
 
-        return F.filter(F.transform(summaries, starting_at), lambda found: found.isNotNull())
+        return F.flatten(F.transform(summaries, starting_at))
 
-    lengths = range(1, rule.sentences + 1)
-    return let(
-        F.transform(matches(text, SENTENCE), _summary),
-        lambda summaries: F.concat(*(of_length(summaries, length) for length in lengths)),
-    )
+    def counted(summaries: Column) -> Column:
+        words_before = F.array_prepend(running_totals(summaries.words), F.expr("0L"))
+        return let(words_before, lambda counts: among(summaries, counts))
+
+    return let(F.transform(matches(text, SENTENCE), _summary), counted)
 
 
 def repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -88,13 +114,16 @@ def repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFram
         .where("copies > 1")
         .drop("copies")
     )
-    is_owner = F.col("doc_id").eqNullSafe(F.col("owner"))
-    place_in_owner = F.dense_rank().over(
-        Window.partitionBy("doc_id", *_SPAN).orderBy("text_hash", "first")
-    )
+    is_owner = F.col("is_owner")
+    # Outside its owner a span always goes. There it sheds its hashes and joins the other spans of
+    # its text, so that their overlaps are merged before the last shuffle.
+    rivals = Window.partitionBy("doc_id", *_SPAN, F.when(~is_owner, F.col("text_hash")))
+    place_in_owner = F.dense_rank().over(rivals.orderBy("text_hash", "first"))
     covered = F.sequence("first", F.col("first") + F.col("length") - 1)
     return (
         lookup(spans, repeated, _SPAN)
+        .withColumn("is_owner", F.col("doc_id").eqNullSafe(F.col("owner")))
+        .withColumns({name: F.when(is_owner, F.col(name)) for name in _SPAN})
         .withColumn("is_first", is_owner & (place_in_owner == 1))
         .where(~F.col("is_first"))
         .select(*DOCUMENT, F.explode(covered).alias("sentence"))
@@ -103,6 +132,15 @@ def repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFram
     )
 
 
+def _stretches(numbers: Column) -> Column:
+    """Sorted, distinct numbers as the ``first`` and ``last`` of each stretch without a gap."""
+
+    def edges(step: int) -> Column:
+        return F.filter(numbers, lambda own, at: ~F.get(numbers, at + step).eqNullSafe(own + step))
+
+    return F.zip_with(edges(-1), edges(1), lambda first, last: record(first=first, last=last))
+
+
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Cut the sentences of every span but its first occurrence out of each ``text``.
 
@@ -119,13 +157,17 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
         kept = F.array_except(F.sequence(F.lit(0), F.size(sentences) - 1), removed)
         return F.array_join(F.transform(kept, lambda number: sentences[number]), "")
 
-    def cut(removed: Column) -> dict[str, Column]:
+    def cut(stretches: Column) -> dict[str, Column]:
+        removed = F.flatten(F.transform(stretches, lambda ends: F.sequence(ends.first, ends.last)))
         shorter = let(matches(whole_text(), SENTENCE), lambda found: remaining(found, removed))
         return {
-            "text": F.when(removed.isNull(), F.col("text")).otherwise(shorter),
+            "text": F.when(stretches.isNull(), F.col("text")).otherwise(shorter),
             "removed_sentences": F.zeroifnull(F.array_size(removed)).cast("bigint"),
-            "removed_chars": F.when(removed.isNotNull(), F.length(whole_text())),
+            "removed_chars": F.when(stretches.isNotNull(), F.length(whole_text())),
         }
 
     lost = F.zeroifnull(F.col("removed_chars") - F.length("text")).cast("bigint")
-    return revised(docs, repeated_sentences(docs, rule), cut).withColumn("removed_chars", lost)
+    # A passage is two numbers however long it is, so far more findings fit a broadcast.
+    passages = _stretches(F.col("sentences")).alias("stretches")
+    findings = repeated_sentences(docs, rule).select(*DOCUMENT, passages)
+    return revised(docs, findings, cut).withColumn("removed_chars", lost)

@@ -23,8 +23,8 @@ def plain_removal(docs, rule):
     seen = set()
     for doc_id, sentences in enumerate(docs):
         words, cut = [tuple(split_words(sentence.lower())) for sentence in sentences], set()
-        for length in range(1, rule.sentences + 1):
-            needed = rule.min_words if length == rule.sentences else rule.long_words
+        for length in range(1, len(words) + 1):
+            needed = rule.min_words if length >= rule.sentences else rule.long_words
             for first in range(len(words) - length + 1):
                 span = tuple(words[first : first + length])
                 if span in seen and sum(map(len, span)) >= needed:
@@ -38,6 +38,10 @@ def passage(pick, sentences=4):
     return "".join(f"{prose(pick, 9)}. " for _ in range(sentences))
 
 
+def lines(pick, *word_counts):
+    return "".join(f"{prose(pick, count)}\n" for count in word_counts)
+
+
 def test_sentences_add_up_to_their_text(spark):
     sentences = [" \n", "Pi is 3.14 at a.example. ", '"Really?!"  ', "No stop\n\n", "文。", "End..."]
     found = documents(spark, ["".join(sentences)]).select(matches(F.col("text"), SENTENCE))
@@ -65,6 +69,29 @@ def test_a_passage_of_one_long_sentence_goes_and_short_phrases_stay(spark, pick)
     assert holds(found.select("doc_id", "text"), (0, long + first + short), (1, short + second))
 
 
+def test_a_passage_of_short_lines_goes_whole(spark, pick):
+    verse, ragged = lines(pick, *[5] * 11), lines(pick, 1, 1, 1, 18, 18, 18, 1, 1, 1)
+    start, end = passage(pick), passage(pick)
+    found = remove_repeated_spans(documents(spark, [verse, ragged, start + verse + ragged + end]))
+    assert holds(found.select("doc_id", "text"), (0, verse), (1, ragged), (2, start + end))
+
+
+def test_an_exact_copy_becomes_empty_unless_it_has_too_few_words(spark, pick):
+    texts = [lines(pick, *[1] * 155), lines(pick, 2, 2, 2, 50, 2, 2, 2), lines(pick, 0, *[1] * 20)]
+    short = lines(pick, *[1] * 19)
+    found = remove_repeated_spans(documents(spark, [*texts, short] * 2))
+    assert holds(found.select("doc_id", "text"), *enumerate([*texts, short, "", "", "", short]))
+
+
+def test_excerpts_lose_what_comparing_runs_of_every_length_finds(spark, pick):
+    source = [lines(pick, pick.choice([1, 1, 1, 2, 3, 5, 12, 26])) for _ in range(600)]
+    starts = [pick.randrange(len(source)) for _ in range(120)]
+    excerpts = [source[start : start + pick.randrange(16)] for start in starts]
+    docs = [one + other for one, other in zip(excerpts[::2], excerpts[1::2])]
+    found = remove_repeated_spans(documents(spark, list(map("".join, docs))))
+    assert holds(found, *plain_removal(docs, SpanRule()))
+
+
 def test_odd_long_and_repeated_rows(spark, pick):
     shared, alone, long = passage(pick), passage(pick), passage(pick, 20_000)
     rows = [
