@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from importlib.resources import files
-from itertools import product
+from itertools import chain, product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -44,25 +44,42 @@ LEAD_INS = (
 
 NO_LICENSE = "LicenseRef-All-Rights-Reserved"
 
+# What follows this line only tells how to apply the licence, and many copies leave it out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 
 def _names(license_id: str) -> list[str]:
     names = [license_id, f"{license_id} License", *NAMES[license_id]]
     return [article + name for article, name in product(("", "the ", "a "), names)]
 
 
+def _packaged_texts(folder: str) -> Iterator[tuple[str, str]]:
+    for file in files(__package__).joinpath(folder).iterdir():
+        license_id, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        yield license_id, text
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        if end:
+            yield license_id, terms
+            yield license_id, terms + end
+
+
 def _common_texts() -> Iterator[tuple[str, str]]:
     yield NO_LICENSE, "All rights reserved."
     for license_id in NAMES:
         for lead_in, name in product(LEAD_INS, _names(license_id)):
             yield license_id, f"{lead_in} {name}"
-    for file in files(__package__).joinpath("license_texts").iterdir():
-        license_id, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+    packaged = chain(_packaged_texts("license_texts"), _packaged_texts("license_headers"))
+    for license_id, text in packaged:
         for title in ("", f"The {license_id} License ({license_id})", *_names(license_id)):
             yield license_id, f"{title}\n{text}"
 
 
 def common_licenses(spark: SparkSession) -> DataFrame:
-    """Short licences and standard headers, with and without a title, and one-line notices."""
+    """Entire licences and standard headers, with and without a title, and one-line notices.
+
+    An id without a file in ``license_texts`` or ``license_headers`` is known only by its notices.
+    The text of a GNU licence does not say whether later versions apply, and has the ``-only`` id.
+    """
     license_ids, texts = zip(*_common_texts())
     return spark.createDataFrame(pa.table({"license_id": license_ids, "text": texts}))
 

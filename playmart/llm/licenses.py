@@ -35,9 +35,6 @@ EQUIVALENT_WORDS = {
     "judgement": "judgment",
     "labelling": "labeling",
     "labour": "labor",
-    "licence": "license",
-    "licenced": "licensed",
-    "licences": "licenses",
     "maximise": "maximize",
     "modelled": "modeled",
     "modelling": "modeling",
@@ -52,7 +49,6 @@ EQUIVALENT_WORDS = {
     "realise": "realize",
     "recognise": "recognize",
     "signalling": "signaling",
-    "sublicence": "sublicense",
     "utilisation": "utilization",
     "whilst": "while",
     "wilful": "willful",
@@ -65,7 +61,7 @@ _COMMENT_MARKS = r"\A[^\p{L}\p{N}(©]*+"
 _RUNNING_TEXT = "notices?|holders?|owners?|laws?|licen[cs]e|interest|statements?|and|or|in|is|on"
 _COPYRIGHT_LINE = (
     rf"{_COMMENT_MARKS}(?:portions\s+)?"
-    rf"(?:©|\(c\)\s*(?:\d{{4}}|copyright)|copyright(?:[(©:]|\s++(?!(?:{_RUNNING_TEXT})\b)\S))"
+    rf"(?:©|\(c\)\s*(?:\d{{4}}|copyright)|copyright(?:[(©:]|\s++(?!&|(?:{_RUNNING_TEXT})\b)\S))"
 )
 _LIST_MARK = rf"{_COMMENT_MARKS}\(?(?:\d{{1,2}}|[a-z]|[ivx]{{2,4}})[.)]\s"
 
@@ -83,7 +79,9 @@ def _canonical_line(line: Column) -> Column:
 
 
 def _canonical_lines(text: Column) -> Column:
-    return F.transform(F.split(F.lower(text), r"\r\n?|\n"), _canonical_line)
+    # This spelling also varies inside longer words, such as "licencee" and "sublicences".
+    respelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    return F.transform(F.split(respelled, r"\r\n?|\n"), _canonical_line)
 
 
 def _entire(lines: Column) -> Column:

@@ -9,10 +9,15 @@ from playmart.llm.licenses import scan_licenses
 from tests.llm.support import ODD_TEXTS, digest, documents, nothing_broadcast, table, with_clashes
 from tests.support import frame, holds
 
-TEXTS = {
-    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
-    for file in files("playmart.llm").joinpath("license_texts").iterdir()
-}
+
+def packaged(folder):
+    return {
+        file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+        for file in files("playmart.llm").joinpath(folder).iterdir()
+    }
+
+
+TEXTS = packaged("license_texts")
 
 
 def entire_matches(spark, texts, known=None):
@@ -30,8 +35,30 @@ def test_every_licence_is_recognised_in_each_disguise(spark):
         lambda text: text.replace("HOLDER", "OWNER").replace("https:", "http:"),
         lambda text: text.replace("\n1. ", "\n- ").replace("\n2. ", "\n(b) "),
     ]
-    texts = [disguise(text) for text in TEXTS.values() for disguise in disguises]
-    assert entire_matches(spark, texts) == [name for name in TEXTS for _ in disguises]
+    known = [*TEXTS.items(), *packaged("license_headers").items()]
+    texts = [disguise(text) for _, text in known for disguise in disguises]
+    assert entire_matches(spark, texts) == [name for name, _ in known for _ in disguises]
+
+
+def test_long_licences_are_known_by_their_entire_text(spark):
+    clauses = {
+        "Apache-2.0": "9. Accepting Warranty or Additional Liability.",
+        "CC-BY-SA-4.0": "Section 8 -- Interpretation.",
+        "CC0-1.0": "4. Limitations and Disclaimers.",
+        "GPL-2.0-only": "12. IN NO EVENT UNLESS REQUIRED BY APPLICABLE LAW",
+        "GPL-3.0-only": "17. Interpretation of Sections 15 and 16.",
+        "LGPL-3.0-only": "6. Revised Versions of the GNU Lesser General Public License.",
+        "MPL-2.0": "10. Versions of the License",
+        "Unlicense": "relinquishment in perpetuity",
+    }
+    assert [name for name, clause in clauses.items() if clause not in TEXTS.get(name, "")] == []
+    assert entire_matches(spark, [TEXTS[name] for name in clauses]) == [*clauses]
+
+
+def test_the_appendix_of_a_licence_may_be_missing_but_none_of_its_terms(spark):
+    apache = TEXTS["Apache-2.0"]
+    cut = [apache[: apache.index(end)] for end in ("APPENDIX", "END OF TERMS", "9. Accepting")]
+    assert entire_matches(spark, cut) == ["Apache-2.0", "Apache-2.0", None]
 
 
 def test_a_line_that_merely_begins_with_the_word_copyright_counts(spark):
