@@ -64,18 +64,22 @@ SHAPES = {
 PATTERN_KINDS = tuple(kind for kind in SHAPES if kind != RANDOM)
 
 
-def _matches(text: Column, shape: Shape) -> Column:
-    """The ``start``, the ``end`` and the ``secret`` of each match that is long enough."""
+def _matches(text: Column, shape: Shape, with_names: bool) -> Column:
+    """The ``start``, the ``end`` and the ``secret`` of each match whose secret is long enough."""
 
     def placed(match: Column, end: Column) -> Column:
+        def span(value: Column) -> Column:
+            covered = match if with_names else value
+            return record(start=end - F.length(covered), end=end, secret=value)
+
         secret = F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match
-        return let(secret, lambda value: record(start=end - F.length(value), end=end, secret=value))
+        return let(secret, span)
 
     def place_all(found: Column) -> Column:
         gaps = F.slice(F.split(text, shape.pattern), 1, F.size(found))
         advances = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
         spans = F.zip_with(found, running_totals(advances), placed)
-        long_enough = F.filter(spans, lambda span: span.end - span.start >= shape.min_length)
+        long_enough = F.filter(spans, lambda span: F.length(span.secret) >= shape.min_length)
         return F.when(F.size(found) > 0, long_enough).otherwise(F.array())
 
     return let(matches(text, shape.pattern), place_all)
@@ -118,12 +122,13 @@ def calibrate(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RAT
     return randomness.discovery_thresholds(tested)
 
 
-def secrets_in(text: Column, thresholds: Thresholds) -> Column:
+def secrets_in(text: Column, thresholds: Thresholds, with_names: bool = False) -> Column:
     """The ``kind``, ``start`` and ``end`` of each secret in ``text``, by start and then by kind.
 
     Offsets count code points from 0, and the end is exclusive. Of an assignment, the span is the
-    value. Spans of different kinds may overlap. Those of the kind ``random`` also have their
-    ``encoding`` and the battery's ``p_value``. A null text has no secrets.
+    value; ``with_names`` makes it the whole match, from the credential's name on. Spans of
+    different kinds may overlap. Those of the kind ``random`` also have their ``encoding`` and the
+    battery's ``p_value``. A null text has no secrets.
     """
     untested = F.lit(None).cast("struct<encoding:string,p_value:double>")
 
@@ -142,7 +147,8 @@ def secrets_in(text: Column, thresholds: Thresholds) -> Column:
         return let(_examined(match.secret), lambda test: if_random(match, test))
 
     def of_kind(whole: Column, kind: str) -> Column:
-        return F.transform(_matches(whole, SHAPES[kind]), lambda match: judged(kind, match))
+        found = _matches(whole, SHAPES[kind], with_names)
+        return F.transform(found, lambda match: judged(kind, match))
 
     def in_order(whole: Column) -> Column:
         entries = F.concat(*(of_kind(whole, kind) for kind in SHAPES))
@@ -151,8 +157,9 @@ def secrets_in(text: Column, thresholds: Thresholds) -> Column:
     return let(whole_text(text), in_order)
 
 
-def _secrets(docs: DataFrame, thresholds: Thresholds | None) -> Column:
-    return secrets_in(F.col("text"), calibrate(docs) if thresholds is None else thresholds)
+def _secrets(docs: DataFrame, thresholds: Thresholds | None, with_names: bool = False) -> Column:
+    thresholds = calibrate(docs) if thresholds is None else thresholds
+    return secrets_in(F.col("text"), thresholds, with_names)
 
 
 def find_secrets(docs: DataFrame, thresholds: Thresholds | None = None) -> DataFrame:
@@ -160,7 +167,9 @@ def find_secrets(docs: DataFrame, thresholds: Thresholds | None = None) -> DataF
     return docs.select("doc_id", F.inline(_secrets(docs, thresholds)))
 
 
-def with_secrets(docs: DataFrame, thresholds: Thresholds | None = None) -> DataFrame:
+def with_secrets(
+    docs: DataFrame, thresholds: Thresholds | None = None, with_names: bool = False
+) -> DataFrame:
     """Add each document's ``secrets``, which are the spans of ``secrets_in``.
 
     By default the ``thresholds`` are those that ``calibrate`` sets for ``docs``. With those of an
@@ -170,7 +179,7 @@ def with_secrets(docs: DataFrame, thresholds: Thresholds | None = None) -> DataF
     have no spans, and texts are read whole. Repeated rows get the same spans and count once in
     the false-discovery control. The ``doc_id`` may be null, and no rows give no rows.
     """
-    return docs.withColumn("secrets", _secrets(docs, thresholds))
+    return docs.withColumn("secrets", _secrets(docs, thresholds, with_names))
 
 
 def masked(text: Column, spans: Column, mask: str = MASK) -> Column:

@@ -29,9 +29,9 @@ ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z
 RULES = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
 
 
-def plain_spans(text):
+def plain_spans(text, with_names=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if with_names else group))
         for kind, pattern, group, min_length in RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_length
@@ -172,9 +172,21 @@ def test_long_repeated_and_nameless_rows(spark, pick):
 
 def test_every_document_of_a_corpus_gets_its_summary(spark, medium_archive):
     def summary(doc):
-        spans = plain_spans(doc["text"])
+        spans = plain_spans(doc["text"], with_names=True)
         counts = (sum(span[0] == kind for span in spans) for kind, *_ in RULES)
         return doc["doc_id"], *counts, digest(",".join(":".join(map(str, span)) for span in spans))
 
     wanted = map(summary, table(medium_archive, "documents"))
     assert holds(queries.secret_spans(spark, medium_archive).drop("spans"), *wanted)
+
+
+def test_a_summary_lists_whole_matches_whose_value_is_long_enough(spark, tricky_texts, tmp_path):
+    texts = ["😀 Token = '0000000000000000' password=too-short", *tricky_texts]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    listed = "assign:2:27,hex:11:27"
+    assert tuple(found[0]) == (0, 1, 0, 1, digest(listed), listed)
+    for text, row in zip(texts, found, strict=True):
+        wanted = [":".join(map(str, span)) for span in plain_spans(text, with_names=True)]
+        assert row.base_sha256 == digest(",".join(wanted))
+        assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == wanted
