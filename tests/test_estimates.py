@@ -14,6 +14,7 @@ from playmart.functions.times import moment
 from playmart.models import forecast, recommend, skips, subscribers
 from playmart.models import queries as models
 from playmart.plans.star import archived_star
+from playmart.session import settings
 from playmart.sources.archive import Archive
 from tests.support import assert_same_table, expected, frame, holds
 from tests.test_operators import plain_pagerank
@@ -111,6 +112,20 @@ def test_embeddings_tell_later_transitions_from_chance(spark, medium_archive):
     assert best.similarity == pytest.approx(vectors[closest[0]] @ vectors[song], abs=1e-5)
 
 
+def test_embeddings_send_vectors_to_few_blocks_and_release_each_pass(
+    spark, small_archive, monkeypatch
+):
+    fitted, fit = [], songs.ALS.fit
+    monkeypatch.setattr(songs.ALS, "fit", lambda als, cells: fitted.append(als) or fit(als, cells))
+    monkeypatch.setattr(songs, "CELLS_PER_BLOCK", 10)
+    with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        assert not discovery.song_embeddings(spark, small_archive).isEmpty()
+    (als,) = fitted
+    assert (als.getNumUserBlocks(), als.getNumItemBlocks()) == (5, 5)
+    assert (als.getCheckpointInterval(), als.getMaxIter(), als.getRank()) == (1, 8, 16)
+    assert songs._blocks_for(300 * songs.MAX_CELLS_PER_BLOCK) == 300
+
+
 def test_recommendations_are_unheard_and_beat_popularity(spark, medium_archive):
     fact = exact(medium_archive, "songplays")
     is_past = fact.songplay_timestamp < AS_OF
