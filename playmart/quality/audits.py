@@ -1,6 +1,8 @@
 """Audits of the star's declared but unenforced constraints."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from playmart.functions.numeric import sum_where
 from playmart.operators.dimensions import summarize_unmatched
 from playmart.operators.joins import lookup, named, union_all, with_group_totals
 from playmart.plans.star import Star
-from playmart.session import materialize
+from playmart.session import in_even_tasks, in_parallel, materialize
 from playmart.warehouse.tables import (
     ARTISTS,
     DIMENSIONS,
@@ -22,6 +24,8 @@ from playmart.warehouse.tables import (
     Table,
 )
 
+VALUES_PER_TASK = 1_000_000
+
 
 def key_counts(rows: DataFrame, key: str) -> DataFrame:
     """Rows per value of ``key``, most first. A null key counts 0; above 1 the key is broken."""
@@ -71,12 +75,25 @@ def not_null(candidates: DataFrame, required: Sequence[str] = REQUIRED_FACT_COLU
     ).select(F.inline("per_column"), "candidate_rows", "refused_rows")
 
 
+def _linked_columns(star: Star, links: Sequence[ForeignKey]) -> dict[Table, DataFrame]:
+    """Each table's columns that ``links`` name, in tasks of about ``VALUES_PER_TASK`` at most."""
+    columns = defaultdict(set)
+    for link in links:
+        columns[link.child].add(link.column)
+        columns[link.parent].add(link.parent.key)
+    narrow = [star[table].select(*sorted(names)) for table, names in columns.items()]
+    jobs = (partial(in_even_tasks, rows, VALUES_PER_TASK // len(rows.columns)) for rows in narrow)
+    return dict(zip(columns, in_parallel(narrow[0].sparkSession, *jobs)))
+
+
 def _references(star: Star, links: Sequence[ForeignKey]) -> DataFrame:
     """Each ``value`` of each ``link``, with its ``uses`` by child rows and its ``parents``.
 
     Child and parent values of all links are counted in one aggregation, so each child table is
     read once and nothing is joined. Values keep their own types until they have been counted.
+    A task holds a count for each value that it sees, and nearly every play has a time of its own.
     """
+    linked = _linked_columns(star, links)
     slots = [link.parent.schema[link.parent.key].dataType.simpleString() for link in links]
 
     def value(n: int, column: str) -> Column:
@@ -85,7 +102,7 @@ def _references(star: Star, links: Sequence[ForeignKey]) -> DataFrame:
 
     def values(table: Table, columns: dict[int, str], is_child: bool) -> DataFrame:
         listed = F.array([value(n, column) for n, column in columns.items()])
-        return star[table].select(F.inline(listed), F.lit(is_child).alias("is_child"))
+        return linked[table].select(F.inline(listed), F.lit(is_child).alias("is_child"))
 
     children = [
         values(child, {n: link.column for n, link in enumerate(links) if link.child == child}, True)

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -124,6 +125,17 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def in_even_tasks(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    """Deal out ``rows`` by their number, before work that holds a task's rows in memory.
+
+    Spark sizes tasks by compressed bytes, which can be many millions of narrow rows. Derived rows
+    are stored first, so they are computed once and a task that is run again deals them alike.
+    """
+    stored = rows if is_scan(rows) else scratch_table(rows)
+    tasks = math.ceil(stored.count() / rows_per_task)
+    return stored.repartition(tasks, F.monotonically_increasing_id()) if tasks > 1 else stored
+
+
 @contextmanager
 def running(spark: SparkSession, *jobs: Callable[[], object]) -> Iterator[list[Future]]:
     """Submit independent jobs together, so that one's last tasks do not leave the cluster idle.

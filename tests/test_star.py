@@ -1,11 +1,13 @@
 """The star's rules on a dozen rows, each of which is there for one edge of a rule."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.analytics.charts import song_titles
 from playmart.plans import etl
 from playmart.plans.star import DerivedStar, StoredStar
 from playmart.quality import audits
+from playmart.session import in_even_tasks
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.tables import REFUSED_SONGPLAYS, STAR_TABLES, USERS
 from tests.support import at, bag, events, holds, play, record, song_records
@@ -154,3 +156,18 @@ def test_the_foreign_key_audit_finds_plays_of_lost_users(warehouse, staged):
     assert holds(findings, ("songplays", "users", 6, 6, 3, 0))
     orphans = audits.orphans(damaged).where("parent_table = 'users'")
     assert holds(orphans.select("key_value", "child_rows"), ("10", 2), ("11", 3), ("12", 1))
+
+
+def test_orphans_are_counted_in_tasks_of_bounded_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(audits, "VALUES_PER_TASK", 100)
+    catalog = song_records(spark, record(), record(song_id="S2", artist_id="A2", year=None))
+    orphans = audits.orphans(DerivedStar(events(spark, *[play()] * 150), catalog))
+    orphans.explain()
+    assert ", 12), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert holds(orphans, ("songs", "artists", "A2", 1))
+
+
+def test_even_a_flood_of_copies_is_dealt_out_evenly(spark):
+    flood = spark.range(10_000, numPartitions=1).select(F.lit("S1"))
+    sizes = bag(in_even_tasks(flood, 1000), F.spark_partition_id())
+    assert sizes.total() == 10_000 and len(sizes) == 10 and max(sizes.values()) < 1200
