@@ -171,3 +171,12 @@ def test_even_a_flood_of_copies_is_dealt_out_evenly(spark):
     flood = spark.range(10_000, numPartitions=1).select(F.lit("S1"))
     sizes = bag(in_even_tasks(flood, 1000), F.spark_partition_id())
     assert sizes.total() == 10_000 and len(sizes) == 10 and max(sizes.values()) < 1200
+
+
+def test_foreign_key_counts_add_up_over_tasks_of_bounded_size(built, monkeypatch, capsys):
+    wanted = bag(audits.foreign_keys(built))
+    monkeypatch.setattr(audits, "VALUES_PER_TASK", 4)
+    findings = audits.foreign_keys(built)
+    findings.explain()
+    assert ", 6), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert bag(findings) == wanted and ("songs", "artists", 10, 3, 2, 2) in wanted
