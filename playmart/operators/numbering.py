@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.numeric import sum_where
 from playmart.session import materialize, shuffle_partitions
 
 _SHIFTS = pa.schema([("_partition", pa.int32()), ("_shift", pa.int64())])
@@ -21,18 +22,28 @@ class Numbered(NamedTuple):
 
 
 def number_rows(
-    rows: DataFrame, name: str, start: int = 0, accept: Column | None = None
+    rows: DataFrame,
+    name: str,
+    start: int = 0,
+    accept: Column | None = None,
+    copies: str | None = None,
 ) -> Numbered:
     """Number the rows that pass ``accept`` from ``start``, without gaps and without a shuffle.
 
     Sorted rows are numbered in their order. The rows are checkpointed first, so a task that is
     run again hands out the same numbers. Only one count per partition is collected and broadcast.
     If the counts show that no row is rejected, none is read again to find them.
+
+    If the column ``copies`` says for how many rows each stands, one or more, it takes that many
+    numbers and shows the first. ``expand_copies`` then gives the rows themselves.
     """
     accepted = F.lit(True) if accept is None else accept.eqNullSafe(True)
     stable = materialize(rows)
-    located = stable.withColumn("_partition", F.spark_partition_id())
-    partitions = located.groupBy("_partition").agg(F.count_if(accepted), F.count("*")).collect()
+    located = stable.withColumns(
+        {"_partition": F.spark_partition_id(), "_size": F.col(copies) if copies else F.lit(1)}
+    )
+    sizes = sum_where(accepted, "_size"), F.sum("_size")
+    partitions = located.groupBy("_partition").agg(*sizes).collect()
 
     shifts, next_number = [], start
     for partition, size, _ in sorted(partitions):
@@ -40,8 +51,12 @@ def number_rows(
         next_number += size
     shift_table = rows.sparkSession.createDataFrame(pa.Table.from_pylist(shifts, _SHIFTS))
 
-    placed = stable.where(accepted).withColumns(
-        {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = (
+        stable.where(accepted)
+        .withColumn("_copy", _copy_numbers(copies) if copies else F.lit(0))
+        .withColumn("_partition", F.spark_partition_id())
+        .withColumn("_place", F.monotonically_increasing_id())
+        .where("_copy = 0")
     )
     numbered = placed.join(F.broadcast(shift_table), "_partition").select(
         (F.col("_place") + F.col("_shift")).alias(name), *rows.columns
@@ -50,6 +65,18 @@ def number_rows(
     return Numbered(numbered, stable.where(~accepted & F.lit(any_rejected)), next_number)
 
 
+def _copy_numbers(copies: str) -> Column:
+    return F.explode(F.sequence(F.expr("0L"), F.col(copies) - 1))
+
+
+def expand_copies(rows: DataFrame, copies: str, number: str | None = None) -> DataFrame:
+    """Turn each row into its one or more ``copies`` where it lies, counting ``number`` upwards."""
+    expanded = rows.withColumn("_copy", _copy_numbers(copies))
+    if number:
+        expanded = expanded.withColumn(number, F.col(number) + F.col("_copy"))
+    return expanded.drop(copies, "_copy")
+
+
 def number_in_order(rows: DataFrame, name: str) -> DataFrame:
     """Number the rows from 0 in the order of their columns, however they are partitioned.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import union_all
-from playmart.operators.numbering import number_rows
+from playmart.operators.numbering import expand_copies, number_rows
 from playmart.plans import staging, star
 from playmart.session import in_parallel, running
 from playmart.sources import json_files
@@ -118,7 +118,12 @@ class Run:
 
     def fill_fact(self, events: DataFrame, **facts) -> None:
         """Append the plays among ``events`` to the fact, with ``facts`` on their receipt."""
-        self._do_steps({SONGPLAYS: lambda: write_fact(self.warehouse, events, self.name) | facts})
+
+        def write_plays() -> dict:
+            catalog_repeats = len(self.warehouse.folders(ARTISTS)) > 1
+            return write_fact(self.warehouse, events, self.name, catalog_repeats) | facts
+
+        self._do_steps({SONGPLAYS: write_plays})
 
     def report(self) -> DataFrame:
         """One row per step: the attempt that committed it, if any, and its table's rows."""
@@ -174,19 +179,31 @@ def next_songplay_id(warehouse: Warehouse) -> int:
     return warehouse.fact(SONGPLAYS, "next_id")
 
 
-def write_fact(warehouse: Warehouse, events: DataFrame, load: str) -> dict:
+def write_fact(
+    warehouse: Warehouse, events: DataFrame, load: str, catalog_repeats: bool = False
+) -> dict:
     """Resolve plays against the stored artists and songs, and write them with the next free ids.
 
     Rows that break a not-null rule are reported in the table of refused rows. Returns the facts
     with which to commit the load.
+
+    Where several runs have stored the catalog, plays multiply with the square of their number.
+    With ``catalog_repeats``, the same rows are written, but copies are made after all shuffles.
     """
-    candidates = star.fact_candidates(events, warehouse.read(ARTISTS), warehouse.read(SONGS))
+    catalog, copies = (warehouse.read(ARTISTS), warehouse.read(SONGS)), None
+    if catalog_repeats:
+        copies = "copies"
+        candidates = star.counted_fact_candidates(events, *catalog, copies)
+    else:
+        candidates = star.fact_candidates(events, *catalog)
+    first_id = next_songplay_id(warehouse)
     accepted, rejected, next_id = number_rows(
-        candidates, SONGPLAYS.key, next_songplay_id(warehouse), accept=star.is_complete_fact()
+        candidates, SONGPLAYS.key, first_id, star.is_complete_fact(), copies
     )
+    rejected = expand_copies(rejected, copies) if copies else rejected
     facts, refused = in_parallel(
         warehouse.spark,
-        lambda: warehouse.write(SONGPLAYS, accepted, load),
+        lambda: warehouse.write(SONGPLAYS, accepted, load, next_id - first_id, copies),
         lambda: warehouse.put(REFUSED_SONGPLAYS, rejected.hint("rebalance"), load),
     )
     return {**facts, "next_id": next_id, "refused_rows": refused["rows"]}

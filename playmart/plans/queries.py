@@ -28,11 +28,9 @@ from playmart.warehouse.tables import (
 )
 
 
-def _restored_sources(archive: Archive) -> etl.Sources:
-    feed = archive.event_feed()
-    logs, songs = in_parallel(
-        archive.spark, lambda: archive.restore(feed), lambda: archive.restore(SONG_FEED)
-    )
+def _restored_sources(archive: Archive, by_day: bool = True) -> etl.Sources:
+    feed, write = archive.event_feed(), archive.restore if by_day else archive.unpack
+    logs, songs = in_parallel(archive.spark, lambda: write(feed), lambda: write(SONG_FEED))
     return etl.Sources(logs, feed.paths, songs, max_errors=None)
 
 
@@ -117,7 +115,9 @@ def etl_append_run(spark: SparkSession, folder: str) -> DataFrame:
     """Build the star, run again on the JSON files without a reset, and count rows after each."""
     archive, warehouse = Archive(spark, folder), Warehouse.scratch(spark)
     sources, _ = in_parallel(
-        spark, lambda: _restored_sources(archive), lambda: staging.load_archive(warehouse, archive)
+        spark,
+        lambda: _restored_sources(archive, by_day=False),
+        lambda: staging.load_archive(warehouse, archive),
     )
     etl.start_run(warehouse).transform()
     first = inventory.row_counts(warehouse, CORE_TABLES, "rows_after_first")

@@ -161,6 +161,22 @@ def fact_candidates(events: DataFrame, artist_rows: DataFrame, song_rows: DataFr
     return as_fact(join_dimensions(plays(events, "userid"), *catalog))
 
 
+def counted_fact_candidates(
+    events: DataFrame, artist_rows: DataFrame, song_rows: DataFrame, copies: str
+) -> DataFrame:
+    """Like ``fact_candidates``, but equal matches give one row with their number as ``copies``."""
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(rows.columns).agg(F.count("*").alias(name))
+
+    matched = join_dimensions(
+        plays(events, "userid"),
+        counted(artists_as_logged(artist_rows), "artist_rows"),
+        counted(songs_as_logged(song_rows), "song_rows"),
+    )
+    return as_fact(matched.withColumn(copies, F.expr("artist_rows * song_rows")), copies)
+
+
 def is_complete_fact() -> Column:
     """Whether a candidate keeps the fact's not-null rules."""
     return all_present(*REQUIRED_FACT_COLUMNS)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,19 +67,30 @@ class Archive:
         write_json_files(self.raw_records(feed), feed, folder)
         return folder
 
+    def unpack(self, feed: Feed) -> str:
+        """Like ``restore``, for a run that reads all at once: no shuffle sorts records by day."""
+        folder = scratch_folder(self.spark, feed.source)
+        bodies = on_all_cores(self.raw_records(feed).select(_body(feed)))
+        bodies.write.text(folder, compression="gzip", lineSep=feed.separator)
+        return folder
+
+
+def _body(feed: Feed) -> Column:
+    return F.replace("body", F.lit(feed.separator), F.lit(_STAND_INS[feed.separator])).alias("body")
+
 
 def write_json_files(records: DataFrame, feed: Feed, folder: str) -> None:
-    """Add archived records to a tree of JSON files with a folder per delivery month and day.
+    """Add archived records to a tree of gzipped JSON files with a folder per delivery month and day.
 
     Many records share a file, so the number of files follows the volume, not the row count.
     """
     text = records.select(
         F.substring(F.col("delivery_date").cast("string"), 1, 7).alias("month"),
         F.dayofmonth("delivery_date").alias("day"),
-        F.replace("body", F.lit(feed.separator), F.lit(_STAND_INS[feed.separator])).alias("body"),
+        _body(feed),
     )
     writer = text.hint("rebalance", "month", "day").write.partitionBy("month", "day")
-    writer.mode("append").text(folder, lineSep=feed.separator)
+    writer.mode("append").text(folder, compression="gzip", lineSep=feed.separator)
 
 
 def split_deliveries(rows: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:

@@ -13,6 +13,7 @@ Nothing is overwritten, and a job removes only what it has written itself. Other
 reset or a restatement drops are left for the storage's retention job: see ``unused_paths``.
 """
 
+import math
 import re
 import threading
 import uuid
@@ -25,13 +26,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.numbering import expand_copies
 from playmart.session import in_parallel, scratch_folder
 from playmart.warehouse import notes
-from playmart.warehouse.tables import CORE_TABLES, DATE, STRING, Table
+from playmart.warehouse.tables import BIGINT, CORE_TABLES, DATE, STRING, Table
 
 LOAD = "load"
 EVERYTHING = "everything"
 
+COMPRESSION = "zstd"
+
+# A task sorts its rows by period before it writes them; so many fit in memory.
+ROWS_PER_TASK = 1_000_000
+
 # Facts that each receipt takes over from the one before, so that only the newest is ever read.
 LASTING_FACTS = {"next_id": 0, "deliveries": [], "staged_loads": [], "is_ahead": False}
 
@@ -55,13 +62,20 @@ class Folder(NamedTuple):
         return f"{period}{LOAD}={self.name}"
 
 
-def arrange(table: Table, rows: DataFrame) -> DataFrame:
+def arrange(table: Table, rows: DataFrame, expected_rows: int = 0) -> DataFrame:
     """Partition and sort ``rows`` as the files of ``table`` should hold them."""
     if periods := table.partitioned_by:
         dated = rows.withColumn(periods.name, periods.of_row())
         if table.key:
             # Each file covers one stretch of time; the key splits even a single crowded moment.
-            return dated.repartitionByRange(periods.column, table.key)
+            order = periods.column, table.key
+            if expected_rows <= ROWS_PER_TASK:
+                return dated.repartitionByRange(*order)
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            tasks = max(cores, math.ceil(expected_rows / ROWS_PER_TASK))
+            # Rows compress better in the order of time than in the order that a join left.
+            ranges = dated.repartitionByRange(tasks, *order)
+            return ranges.sortWithinPartitions(periods.column)
         # Unlike a repartition, a rebalance cuts an oversized period into several files.
         return dated.hint("rebalance", periods.name)
     if table.sorted_by:
@@ -77,7 +91,8 @@ def _write_files(table: Table, rows: DataFrame, root: str, folder: Folder) -> tu
     """Write ``rows`` in one pass, and return their number and the periods that they fell into."""
     written, row_count = Observation(), F.count("*").alias("rows")
     if not table.partitioned_by:
-        rows.observe(written, row_count).write.parquet(f"{root}/{folder.within(table)}")
+        path = f"{root}/{folder.within(table)}"
+        rows.observe(written, row_count).write.parquet(path, compression=COMPRESSION)
         return written.get["rows"], [None]
 
     period = table.partitioned_by.name
@@ -85,7 +100,7 @@ def _write_files(table: Table, rows: DataFrame, root: str, folder: Folder) -> tu
     (
         rows.observe(written, row_count, periods.alias("periods"))
         .withColumn(LOAD, F.lit(folder.name))
-        .write.parquet(root, mode="append", partitionBy=[period, LOAD])
+        .write.parquet(root, mode="append", partitionBy=[period, LOAD], compression=COMPRESSION)
     )
     return written.get["rows"], sorted(written.get["periods"])
 
@@ -235,16 +250,31 @@ class Warehouse:
             rows = self.read_with_folders(table) if table.partitioned_by else self.read(table)
             rows.drop(LOAD).createOrReplaceTempView(table.name)
 
-    def write(self, table: Table, rows: DataFrame, load: str) -> dict:
+    def write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        load: str,
+        expected_rows: int = 0,
+        copies: str | None = None,
+    ) -> dict:
         """Write the files of a load, which then waits for ``commit`` or ``discard``.
 
         Columns are matched by name. Returns the facts that belong on the load's receipt.
+
+        Args:
+            expected_rows: How many rows will be stored, if known, by which tasks are sized.
+            copies: A column that says how often to store each row, with consecutive keys.
         """
         if not re.fullmatch(r"[\w-]+", load, re.ASCII):
             raise ValueError(f"a load name holds only letters, digits, '_' and '-': {load!r}")
         self.claim(table)
         root, folder = self.path(table), Folder(load, uuid.uuid4().hex[-12:])
-        arranged = arrange(table, rows.selectExpr(*table.columns).to(table.schema))
+        carried = table.with_columns(**{copies: BIGINT}) if copies else table
+        typed = rows.selectExpr(*carried.columns).to(carried.schema)
+        arranged = arrange(table, typed, expected_rows)
+        if copies:
+            arranged = expand_copies(arranged, copies, table.key)
         row_count, periods = _write_files(table, arranged, root, folder)
         self._uncommitted[table.name, load] = [
             f"{root}/{folder._replace(period=period).within(table)}" for period in periods
