@@ -3,6 +3,7 @@
 Plays are counted per six-hour slot, and a window is the sum of four slots.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -27,6 +28,7 @@ SLOT_HOURS = 6
 SLOT = SLOT_HOURS * HOUR
 SLOTS_PER_DAY = 24 // SLOT_HOURS
 LIST_SIZE = 10
+SLOTS_PER_TASK = 100_000
 
 TRENDING_SONGS = Table(
     "trending_songs",
@@ -63,7 +65,7 @@ def rank_batch(warehouse: Warehouse, plays: DataFrame, load: str) -> None:
     weeks, is_affected = set(map(week_of, days)), on_days("window_start", days)
     stored = warehouse.read_periods(TRENDING_SONGS, weeks)
     listed, songs = stored.where(is_affected), broadcast_if_small(added.select(SONG).distinct())
-    recounted = _gains(_slots_near(warehouse, days).join(songs, SONG)).where(is_affected)
+    recounted = _gains(_slots_near(warehouse, days), songs).where(is_affected)
     lists = scratch_table(_ranked(union_all([recounted, listed.join(songs, SONG, "left_anti")])))
 
     if open_days := _days_with_lost_ground(listed, lists):
@@ -95,12 +97,15 @@ def _days_with_lost_ground(before: DataFrame, after: DataFrame) -> list[date]:
     return distinct_dates(worse, F.to_date("window_start"))
 
 
-def _gains(slot_plays: DataFrame) -> DataFrame:
-    """Each song's ``plays`` and ``gain`` in the windows in which it gained.
+def _gains(slot_plays: DataFrame, songs: DataFrame | None = None) -> DataFrame:
+    """The ``plays`` and ``gain`` of ``songs``, or of all, in the windows in which they gained.
 
     A song gets a row for each slot at which a window with a play starts, so at most four a day.
-    Both days of a comparison are then sliding sums over those rows.
+    Both days of a comparison are then sliding sums over those rows. Their sorts take many times
+    the bytes that were shuffled, so the number of tasks follows the number of slots instead.
     """
+    tasks = max(1, math.ceil(slot_plays.count() / SLOTS_PER_TASK))
+    wanted = slot_plays if songs is None else slot_plays.join(songs, SONG)
     slot, played = F.col("slot"), F.col("played_slot")
     by_song = Window.partitionBy(SONG)
 
@@ -110,7 +115,7 @@ def _gains(slot_plays: DataFrame) -> DataFrame:
 
     covered = F.greatest(F.lag(played).over(by_song.orderBy(played)), played - SLOTS_PER_DAY)
     return (
-        slot_plays.repartition(*SONG)
+        wanted.repartition(tasks, *SONG)
         .groupBy(*SONG, F.floor(epoch_micros("slot_start") / SLOT).alias("played_slot"))
         .agg(F.sum("plays").alias("slot_plays"))
         .withColumn("first_slot", covered + 1)

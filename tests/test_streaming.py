@@ -112,6 +112,23 @@ def test_a_small_batch_writes_no_more_after_ten_times_the_history(
     assert rows_written(weeks=2) == rows_written(weeks=20) > 0
 
 
+def test_trends_are_counted_in_more_tasks_as_the_slots_grow(spark, warehouse, monkeypatch):
+    tasks, ranked = [], trending._ranked
+
+    def watched(gains):
+        tasks.append(bag(gains, F.spark_partition_id()))
+        return ranked(gains)
+
+    monkeypatch.setattr(trending, "_ranked", watched)
+    monkeypatch.setattr(trending, "SLOTS_PER_TASK", 50)
+    plays = events(spark, *(play(song=f"{n:03}") for n in range(600)))
+    trending.rank_batch(warehouse, plays, "batch-0")
+    (sizes,) = tasks
+    assert sizes.total() == 4 * 600 and len(sizes) == 12 and max(sizes.values()) < 4 * 100
+    listed = bag(warehouse.read(trending.TRENDING_SONGS), "position", "song")
+    assert listed == {(n + 1, f"{n:03}"): 4 for n in range(10)}
+
+
 def test_the_users_dimension_follows_its_stream_and_a_merge_takes_over(spark, warehouse, tmp_path):
     def levels():
         return warehouse.read(USERS).select("user_id", "level")
