@@ -5,6 +5,7 @@ keys meet their matches by broadcast and only the long tail is shuffled. Listeni
 that this spares much of the shuffle, and it leaves no hot key in what remains.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -61,46 +62,53 @@ def _bytes_in_memory(rows: DataFrame) -> Column:
     return F.coalesce(F.sum(sum(fields, F.lit(_HASH_ENTRY_BYTES))), F.lit(0)).alias("bytes")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame, max_bytes: float = math.inf) -> bool:
     """Whether stored ``rows`` are small enough to be sent to every executor.
 
     Large files settle it. Small ones do not, as they may unpack to hundreds of times their size,
-    so their rows are measured against the setting ``spark.playmart.broadcastBytes``.
+    so their rows are measured against the setting ``spark.playmart.broadcastBytes``, or against
+    ``max_bytes`` if that is less.
     """
-    limit = _limit(rows.sparkSession)
+    limit = min(_limit(rows.sparkSession), max_bytes)
     return planned_bytes(rows) <= limit and rows.agg(_bytes_in_memory(rows)).first()[0] <= limit
 
 
-def _sized(rows: DataFrame) -> _Side:
+def _sized(rows: DataFrame, max_bytes: float = math.inf) -> _Side:
     """Measure ``rows``. Derived rows are stored meanwhile, so that they are computed only once."""
     spark = rows.sparkSession
     if is_scan(rows):
-        fits = fits_broadcast(rows)
+        fits = fits_broadcast(rows, max_bytes)
     else:
         seen = Observation()
         rows = scratch_table(rows.observe(seen, _bytes_in_memory(rows)))
-        fits = seen.get["bytes"] <= _limit(spark)
+        fits = seen.get["bytes"] <= min(_limit(spark), max_bytes)
     if fits:
         return _Side(F.broadcast(rows), True)
     looks_small = planned_bytes(rows) <= spark._jconf.autoBroadcastJoinThreshold()
     return _Side(rows.hint("merge") if looks_small else rows, False)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, max_bytes: float = math.inf) -> DataFrame:
     """Mark ``rows`` for a broadcast join if they fit; otherwise their join shuffles."""
-    return _sized(rows).rows
+    return _sized(rows, max_bytes).rows
 
 
 def join_dimensions(
-    rows: DataFrame, *dimensions: DataFrame, sampled_share: float = SAMPLED_SHARE
+    rows: DataFrame,
+    *dimensions: DataFrame,
+    sampled_share: float = SAMPLED_SHARE,
+    broadcast_bytes: float = math.inf,
 ) -> DataFrame:
     """Inner-join ``rows`` to each dimension, on the columns that the two have in common.
 
     If a dimension is large, ``rows`` are read several times, so they should come from a plain
     scan. The sample only decides which way a key takes; both ways give all of its matches. A batch
     that is smaller than its dimensions is left to the planner, which may broadcast the batch.
+
+    ``broadcast_bytes`` lowers the session's limit on a broadcast dimension for this join alone.
     """
-    sides = in_parallel(rows.sparkSession, *(partial(_sized, each) for each in dimensions))
+    measures = (partial(_sized, each, broadcast_bytes) for each in dimensions)
+    sides = in_parallel(rows.sparkSession, *measures)
     joined = _join_each(rows, [side.rows for side in sides if side.is_broadcast])
     large = [side.rows for side in sides if not side.is_broadcast]
     if not large or planned_bytes(rows) < sum(map(planned_bytes, large)):
@@ -109,7 +117,8 @@ def join_dimensions(
     sampled = joined.select(_keys(rows, *large)).sample(sampled_share, seed=0)
     counts = scratch_table(sampled.groupBy(sampled.columns).count())
     for dimension in large:
-        joined = _join_hot_keys_apart(joined, dimension, _frequent(counts, _keys(rows, dimension)))
+        hot_keys = _frequent(counts, _keys(rows, dimension))
+        joined = _join_hot_keys_apart(joined, dimension, hot_keys, broadcast_bytes)
     return joined
 
 
@@ -123,11 +132,13 @@ def _frequent(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return scratch_table(by_key.where(F.col("sampled") * HOT_KEYS >= total).drop("sampled"))
 
 
-def _join_hot_keys_apart(rows: DataFrame, dimension: DataFrame, hot_keys: DataFrame) -> DataFrame:
+def _join_hot_keys_apart(
+    rows: DataFrame, dimension: DataFrame, hot_keys: DataFrame, max_bytes: float
+) -> DataFrame:
     keys = hot_keys.columns
-    head = rows.join(broadcast_if_small(hot_keys.join(dimension, keys)), keys)
-    tail = rows.join(broadcast_if_small(hot_keys), keys, "left_anti").join(dimension, keys)
-    return tail.unionByName(head)
+    head = rows.join(broadcast_if_small(hot_keys.join(dimension, keys), max_bytes), keys)
+    tail = rows.join(broadcast_if_small(hot_keys, max_bytes), keys, "left_anti")
+    return tail.join(dimension, keys).unionByName(head)
 
 
 def summarize_unmatched(

@@ -4,6 +4,7 @@ Text and durations are compared exactly. No rule repairs data: tied or conflicti
 stay, so a dimension key can repeat, which the audits then show.
 """
 
+import math
 from abc import ABC, abstractmethod
 from datetime import date
 from functools import partial
@@ -32,6 +33,9 @@ from playmart.warehouse.tables import (
 
 PLAY_PAGE = "NextSong"
 
+# Keys alone are cheap to shuffle, so they do not repay a large catalog in every task's memory.
+KEYS_BROADCAST_BYTES = 64 * 2**20
+
 
 def is_play() -> Column:
     return F.col("page") == PLAY_PAGE
@@ -151,14 +155,20 @@ def as_fact(matched: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def fact_candidates(events: DataFrame, artist_rows: DataFrame, song_rows: DataFrame) -> DataFrame:
+def fact_candidates(
+    events: DataFrame,
+    artist_rows: DataFrame,
+    song_rows: DataFrame,
+    broadcast_bytes: float = math.inf,
+) -> DataFrame:
     """Resolve the plays of known users to artist and song ids.
 
     Artist and song are matched independently, the one by name and the other by title and length.
     Unmatched plays vanish, and several matches multiply.
     """
     catalog = artists_as_logged(artist_rows), songs_as_logged(song_rows)
-    return as_fact(join_dimensions(plays(events, "userid"), *catalog))
+    matched = join_dimensions(plays(events, "userid"), *catalog, broadcast_bytes=broadcast_bytes)
+    return as_fact(matched)
 
 
 def counted_fact_candidates(
@@ -182,9 +192,14 @@ def is_complete_fact() -> Column:
     return all_present(*REQUIRED_FACT_COLUMNS)
 
 
-def songplays(events: DataFrame, artist_rows: DataFrame, song_rows: DataFrame) -> DataFrame:
+def songplays(
+    events: DataFrame,
+    artist_rows: DataFrame,
+    song_rows: DataFrame,
+    broadcast_bytes: float = math.inf,
+) -> DataFrame:
     """The rows of the fact, without its generated key."""
-    return fact_candidates(events, artist_rows, song_rows).where(is_complete_fact())
+    return fact_candidates(events, artist_rows, song_rows, broadcast_bytes).where(is_complete_fact())
 
 
 class Star(ABC):
@@ -204,6 +219,10 @@ class Star(ABC):
     times = property(lambda self: self[TIMES])
     songplays = property(lambda self: self[SONGPLAYS])
 
+    def key_columns(self, table: Table, *names: str) -> DataFrame:
+        """The named keys and references of every row of a table."""
+        return self[table].select(*names)
+
     def joined(self) -> DataFrame:
         """One wide table of plays with all four dimensions; repeated keys multiply rows.
 
@@ -253,6 +272,7 @@ class DerivedStar(Star):
     """The star as views on staged rows. Its fact has no generated key."""
 
     def __init__(self, events: DataFrame, song_records: DataFrame):
+        self._events = events
         self._rules = {
             USERS: lambda: users(events),
             SONGS: lambda: songs(song_records),
@@ -267,6 +287,12 @@ class DerivedStar(Star):
             self._views[table] = self._rules[table]()
         return self._views[table]
 
+    def key_columns(self, table: Table, *names: str) -> DataFrame:
+        if table != SONGPLAYS:
+            return super().key_columns(table, *names)
+        fact = songplays(self._events, self.artists, self.songs, KEYS_BROADCAST_BYTES)
+        return fact.select(*names)
+
     def _with_calendar(self, fact: DataFrame) -> DataFrame:
         # Freshly derived times hold each play's moment exactly once, so no join is needed.
         return fact.withColumns(calendar_fields("songplay_timestamp"))

@@ -81,7 +81,7 @@ def _linked_columns(star: Star, links: Sequence[ForeignKey]) -> dict[Table, Data
     for link in links:
         columns[link.child].add(link.column)
         columns[link.parent].add(link.parent.key)
-    narrow = [star[table].select(*sorted(names)) for table, names in columns.items()]
+    narrow = [star.key_columns(table, *sorted(names)) for table, names in columns.items()]
     jobs = (partial(in_even_tasks, rows, VALUES_PER_TASK // len(rows.columns)) for rows in narrow)
     return dict(zip(columns, in_parallel(narrow[0].sparkSession, *jobs)))
 

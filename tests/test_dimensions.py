@@ -99,6 +99,8 @@ def test_a_hot_artist_of_rare_songs_is_spread_over_tasks(spark):
         (upkeep_queries.songplays_catalog_backfill, "backfill_changes"),
         (quality.missing_catalog_songs, "missing_songs"),
         (quality.song_artist_mismatches, "song_artist_mismatches"),
+        (quality.audit_foreign_keys, "foreign_key_findings"),
+        (quality.orphan_references, "orphan_references"),
         (analytics.star_join_all_dims, "joined_star"),
         (streams.stream_plays_await_catalog, "resolved_plays"),
     ],

@@ -180,3 +180,18 @@ def test_foreign_key_counts_add_up_over_tasks_of_bounded_size(built, monkeypatch
     findings.explain()
     assert ", 6), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert bag(findings) == wanted and ("songs", "artists", 10, 3, 2, 2) in wanted
+
+
+def test_the_foreign_key_audit_sends_no_large_catalog_to_every_task(spark, monkeypatch):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sent.append(rows) or broadcast(rows))
+    title = F.expr("rpad(id, 1000, '.')")
+    catalog = spark.range(70_000).crossJoin(song_records(spark, record()))
+    catalog = catalog.withColumns({"song_id": F.expr("'S' || id"), "title": title})
+    log = spark.range(300).crossJoin(events(spark, play())).withColumn("song", title)
+    assert holds(
+        audits.foreign_keys(DerivedStar(log, catalog)),
+        *(("songplays", name, 300, 0, 0, 0) for name in ("users", "songs", "artists", "times")),
+        ("songs", "artists", 70_000, 0, 0, 0),
+    )
+    assert max(rows.count() for rows in sent) <= 300
